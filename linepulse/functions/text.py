@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
+_UNPADDED_LINE = r"\A[^\x00-\x20]++(?:(?<!,) (?!,)[^\x00-\x20]++)*+\z"
+_FIELD_PADDING = r"(?<![^,])[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++(?![^,])"
 
 
 def strip(text: Column) -> Column:
@@ -15,6 +17,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_PADDING))
 
 
+def stripped_fields(line: Column) -> Column:
+    """A line cut at every comma, each part stripped. Few lines are padded, so one quick match spares the rest."""
+    return F.split(F.when(line.rlike(_UNPADDED_LINE), line).otherwise(F.regexp_replace(line, _FIELD_PADDING, "")), ",")
+
+
 def to_integer(text: Column) -> Column:
     """The value of an optional sign and ASCII digits; null for other text or beyond 64 bits."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))

@@ -60,10 +60,10 @@ def slice_archive(archive: DataFrame, output: Folder, slice_seconds: int = SLICE
 def _write_text(rows: DataFrame, output: Folder) -> Written:
     """Write the first column as text, in folders named after the others."""
     version = SnapshotTable(output, rows.schema).replace_with(rows.write.partitionBy(*rows.columns[1:]).text)
-    stored = output.spark.read.schema(rows.schema).text(version.path)
-    accepted, quarantined = (
-        stored.where(F.col("outcome") == outcome).drop("outcome") for outcome in (parsing.ACCEPTED, parsing.QUARANTINED)
-    )
+    outcomes = [parsing.ACCEPTED, parsing.QUARANTINED]
+    has_files = any((version / f"outcome={outcome}").exists() for outcome in outcomes)
+    stored = output.spark.read.schema(rows.schema).text(version.path) if has_files else rows.limit(0)
+    accepted, quarantined = (stored.where(F.col("outcome") == outcome).drop("outcome") for outcome in outcomes)
     return Written(_accepted_folder(version), accepted, quarantined)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.clock import format_time
 from linepulse.functions.records import dslam_name
-from linepulse.functions.text import strip, to_integer
+from linepulse.functions.text import strip, stripped_fields, to_integer
 from linepulse.schemas import INTEGER_FIELDS, TEXT_FIELDS, TIME_FIELDS, WIRE_FIELDS
 
 NO_CAUSE = "none"
@@ -27,16 +27,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``blank``, ``field_count`` or the name of the first field that should be an integer.
     """
-    fields = F.col("_fields")
-    typed = {name: to_integer(text) if name in INTEGER_FIELDS else text for name, text in _stripped_fields().items()}
-    typed["termination_cause"] = F.when(F.element_at(fields, -1) == "", NO_CAUSE).otherwise(typed["termination_cause"])
-    misshapen = F.when(strip(F.col("line")) == "", "blank").otherwise("field_count")
+    line, texts = F.col("line"), _field_texts()
+    integers = F.struct(*(to_integer(texts.pop(name)).alias(name) for name in INTEGER_FIELDS))
+    texts["termination_cause"] = F.when(line.endswith(","), NO_CAUSE).otherwise(texts["termination_cause"])
+    misshapen = F.when(strip(line) == "", "blank").otherwise("field_count")
     reason = F.when(F.col("field_count") != len(WIRE_FIELDS), misshapen)
     for name in INTEGER_FIELDS:
         reason = reason.when(F.col(name).isNull(), name)
     return (
         _split(lines)
-        .withColumns({**typed, "field_count": F.size(fields)})
+        .select("*", F.inline(F.array(integers)))
+        .withColumns(texts | {"field_count": F.size("_fields")})
         .withColumns({"dslam": dslam_name(F.col("nas_port")), "reason": reason})
         .drop("_fields")
     )
@@ -81,7 +82,7 @@ def lenient_records(lines: DataFrame) -> DataFrame:
     return (
         _split(lines)
         .where(F.size("_fields") >= len(WIRE_FIELDS))
-        .withColumns(_stripped_fields())
+        .withColumns(_field_texts())
         .withColumn("dslam", dslam_name(to_integer(F.col("nas_port"))))
         .drop("_fields")
     )
@@ -105,9 +106,9 @@ def _holds_separator(text: Column) -> Column:
 
 def _split(lines: DataFrame) -> DataFrame:
     # Catalyst copies a projected expression into every filter that uses it, but never a generator's output.
-    # Exploding a list of one therefore makes sure that each line is split only once.
-    return lines.withColumn("_fields", F.explode(F.array(F.split("line", ","))))
+    # Exploding a list of one, here and for the integers, makes sure that the work is done once per line.
+    return lines.withColumn("_fields", F.explode(F.array(stripped_fields(F.col("line")))))
 
 
-def _stripped_fields() -> dict[str, Column]:
-    return {name: strip(F.get("_fields", index)) for index, name in enumerate(WIRE_FIELDS)}
+def _field_texts() -> dict[str, Column]:
+    return {name: F.get("_fields", index) for index, name in enumerate(WIRE_FIELDS)}

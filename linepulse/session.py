@@ -6,12 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "linepulse", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit``; results do not depend on the time zone."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(options or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map=_OPTIONS | dict(options or {}))
     return (builder.master(master) if master else builder).getOrCreate()

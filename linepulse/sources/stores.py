@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
@@ -162,25 +163,40 @@ class DatabaseStore(ResultStore):
             self._execute(f"DROP TABLE {name}")
 
     def read(self, table: str) -> DataFrame:
-        def reader():
-            return self._spark.read.format("jdbc").options(**self._options)
-
         time = self._quoted("time_millis")
-        low, high = reader().load(query=f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table}").first()
+        low, high = self._select(f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table}")
         ranges = {} if low == high else {"partitionColumn": "time_millis", "lowerBound": low, "upperBound": high}
-        return reader().load(dbtable=table, customSchema=RESULT_TABLES[table], **ranges)
+        options = self._options | ranges | {"dbtable": table, "customSchema": RESULT_TABLES[table]}
+        return self._spark.read.load(format="jdbc", **options)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._execute(f"DELETE FROM {table}")
-        self._write(table, rows, "append")
+        self._exchange(table, rows, "1 = 1")
 
     def append_statistics(self, batch_id: int, rows: DataFrame, first_millis: int, settled_millis: int) -> None:
-        self._execute(f"DELETE FROM {STATISTICS_TABLE} WHERE {self._quoted('time_millis')} >= {first_millis:d}")
-        self._write(STATISTICS_TABLE, rows, "append")
+        self._exchange(STATISTICS_TABLE, rows, f"{self._quoted('time_millis')} >= {first_millis:d}")
 
     def delete_sessions_before(self, time_millis: int) -> None:
         self._execute(f"DELETE FROM {SESSIONS_TABLE} WHERE {self._quoted('time_millis')} < {time_millis:d}")
 
+    def _exchange(self, table: str, rows: DataFrame, outdated: str) -> None:
+        """Put ``rows`` in place of those that meet the condition ``outdated``, in one transaction.
+
+        Tasks commit one by one, and twice if an executor is lost at the wrong moment. So they fill a staging table,
+        which is counted before it is used.
+        """
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        try:
+            self._write(staging, rows, "errorifexists")
+            if self._select(f"SELECT COUNT(*) AS staged FROM {staging}")[0] != rows.count():
+                raise RuntimeError(f"a repeated task wrote some rows for {table} twice; nothing was changed")
+            self._execute(f"DELETE FROM {table} WHERE {outdated}", f"INSERT INTO {table} SELECT * FROM {staging}")
+        finally:
+            if self.exists(staging):
+                self._execute(f"DROP TABLE {staging}")
+
+    def _select(self, query: str) -> Row:
+        return self._spark.read.load(format="jdbc", query=query, **self._options).first()
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         widths = ", ".join(f"{name} VARCHAR({width})" for name, width in COLUMN_WIDTHS.items())
         rows.write.save(format="jdbc", mode=mode, dbtable=table, createTableColumnTypes=widths, **self._options)
@@ -190,9 +206,16 @@ class DatabaseStore(ResultStore):
             mark = connection.getMetaData().getIdentifierQuoteString()
         return f"{mark}{column}{mark}"
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
     @contextmanager
     def _connection(self) -> Iterator:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -24,6 +25,8 @@ _LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class LiveJob:
     """Checkpoints and state live in the output folder, so a job built on the same folder resumes where it stopped."""
@@ -84,11 +87,9 @@ class LiveJob:
 @contextmanager
 def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options that the user has not, just long enough for starting queries to copy them."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
-    try:
+    with _STARTING, ExitStack() as restore:
+        for key, value in options.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

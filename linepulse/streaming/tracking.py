@@ -87,9 +87,10 @@ def arrival_hold_millis(settings: Settings) -> int:
 
 
 def not_before_settled(records: DataFrame, settled: int, settings: Settings) -> DataFrame:
-    """Move the records of an overdue file to the first unsettled interval, so that no stop is ever lost."""
-    first_unsettled = (settled // settings.interval_millis + 1) * settings.interval_millis
-    return records.withColumn("time_millis", F.greatest("time_millis", F.lit(first_unsettled)))
+    """Move the records of a file whose interval has settled to the newest one, so that its stops take effect."""
+    time = F.col("time_millis")
+    newest = settled + arrival_hold_millis(settings)
+    return records.withColumn("time_millis", F.when(time > settled, time).otherwise(newest))
 
 
 def _is_tick() -> Column:
