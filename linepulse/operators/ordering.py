@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType
 from linepulse.operators.skew import HotKeys
 from linepulse.sources.scratch import materialize
 
-_PIECES_PER_TASK = 4
-_SAMPLES_PER_PIECE = 32
+_PIECES_PER_TASK = 8
+_SAMPLES_PER_PIECE = 16
 _SEED = 11
 # monotonically_increasing_id() keeps the partition above this many bits, and the row's offset in them.
 _OFFSET_BITS = 33
@@ -63,28 +63,32 @@ class KeyOrder:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self.hot_keys = hot = HotKeys(like, keys)
-        self._piece = F.when(hot.contains_row(), self._piece_number(like, hot)) if hot else None
+        self.hot_keys = HotKeys(like, keys)
+        self._piece = self._piece_number(like) if self.hot_keys else None
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Mark the rows of hot keys with their piece. Several scans of a table split beforehand share one shuffle."""
+        return rows.withColumn("_piece", self._piece) if self.hot_keys and "_piece" not in rows.columns else rows
 
     def scan(self, rows: DataFrame, **columns: Earlier) -> DataFrame:
         """Add one column for each keyword."""
-        if self._piece is None:
+        if not self.hot_keys:
             before = _rows_before(self._keys, self._order)
             return rows.withColumns(
                 {name: each.finish(each.aggregate(each.value).over(before)) for name, each in columns.items()}
             )
 
-        rows = rows.withColumn("_piece", self._piece)
+        pieces = self.split(rows)
         before = _rows_before([*self._keys, "_piece"], self._order)
-        local = rows.withColumns({name: each.aggregate(each.value).over(before) for name, each in columns.items()})
+        local = pieces.withColumns({name: each.aggregate(each.value).over(before) for name, each in columns.items()})
         # One row per piece, so the size of the broadcast is set by the number of tasks and not by the data.
-        handed_on = F.broadcast(self._summaries_before(rows, columns))
+        handed_on = F.broadcast(self._summaries_before(pieces, columns))
         joined = local.withColumn("_key", F.struct(*self._keys)).join(handed_on, ["_key", "_piece"], "left")
-        merged = {
-            name: each.finish(_MERGE[each.aggregate](F.col(name), F.col("_before")[name]))
+        merged = (
+            each.finish(_MERGE[each.aggregate](F.col(name), F.col("_before")[name])).alias(name)
             for name, each in columns.items()
-        }
-        return joined.withColumns(merged).drop("_key", "_piece", "_before")
+        )
+        return joined.select(*rows.columns, *merged)
 
     def _summaries_before(self, rows: DataFrame, columns: dict[str, Earlier]) -> DataFrame:
         def summary(each: Earlier) -> Column:
@@ -93,7 +97,7 @@ class KeyOrder:
             return each.aggregate(each.value)
 
         pieces = (
-            rows.where(F.col("_piece").isNotNull())
+            rows.where(self.hot_keys.contains_row())
             .groupBy(F.struct(*self._keys).alias("_key"), "_piece")
             .agg(*(summary(each).alias(name) for name, each in columns.items()))
         )
@@ -101,8 +105,9 @@ class KeyOrder:
         earlier = [each.aggregate(name).over(before).alias(name) for name, each in columns.items()]
         return pieces.select("_key", "_piece", F.struct(*earlier).alias("_before"))
 
-    def _piece_number(self, like: DataFrame, hot: HotKeys) -> Column:
-        """How many of the sampled cut positions lie at or before a row, found by binary search."""
+    def _piece_number(self, like: DataFrame) -> Column:
+        """For a row of a hot key, how many evenly spaced sample positions lie at or before it; else null."""
+        hot = self.hot_keys
         pieces = hot.tasks * _PIECES_PER_TASK
         position = F.struct(*self._keys, *self._order)
         positions = like.where(hot.contains_row()).select(position.alias("position"))
@@ -110,14 +115,23 @@ class KeyOrder:
         stride = max(1, min(_SAMPLES_PER_PIECE, int(hot.estimated_rows // pieces)))
         picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         # As a literal, the cuts are the same in every task and every retry. JSON carries them as one value.
-        cuts_json = sample.agg(F.to_json(picked)).first()[0]
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType)))
-        steps = [1 << power for power in range((2 * pieces).bit_length(), -1, -1)]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-        )
+        [(text, count)] = sample.agg(F.to_json(picked), F.size(picked)).collect()
+        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)))
+        return F.when(hot.contains_row(), _count_up_to(cuts, count, position))
+
+
+def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
+    """Binary search: the number of items in a sorted array that are at most ``value``."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(1, size.bit_length())))])
+
+    def search(sought: Column) -> Column:
+        def narrow(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.get(ascending, passed + step - 1) <= sought, step).otherwise(0)
+
+        return F.aggregate(steps, F.lit(0), narrow)
+
+    # Passing the value through a list of one computes it once, and not at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 _MERGE = {

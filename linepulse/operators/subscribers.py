@@ -69,7 +69,7 @@ def element_history(records: DataFrame) -> DataFrame:
         "phone", F.unix_micros("last_update").alias("micros"), *ELEMENT, "record_id"
     )
     order = KeyOrder(visits, ["phone"], ["micros", *ELEMENT, "record_id"])
-    marked = order.scan(visits, previous=Earlier.row(*ELEMENT)).withColumn(
+    marked = order.scan(order.split(visits), previous=Earlier.row(*ELEMENT)).withColumn(
         "arrives", (~F.col("previous").eqNullSafe(F.struct(*ELEMENT))).cast("int")
     )
     counted = order.scan(marked.drop("previous"), left=Earlier.total("arrives"))

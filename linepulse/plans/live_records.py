@@ -5,11 +5,12 @@ A replay stops the job between deliveries and resumes it from its checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.operators.placement import LOCATING_FIELDS
 from linepulse.plans import shared_sql as sql
 from linepulse.schemas import WIRE_FIELDS
 from linepulse.sources.folders import Folder
@@ -19,17 +20,22 @@ from linepulse.streaming import element_jobs, flood_jobs, session_jobs
 from linepulse.streaming.job import LiveJob
 from linepulse.streaming.replay import Replay
 
+_WHOLE_RECORD = ["record_id", *WIRE_FIELDS]
+_DECIDING_FIELDS = [*LOCATING_FIELDS, "last_update", "state", "record_id"]
 _TIMELY = "abs(epoch_us(arrived_at) - epoch_us(last_update)) <= 600000000"
 
 
-def _replayed(spark: SparkSession, data_dir: str, build: Callable[[DataFrame, Folder], LiveJob]) -> LiveJob:
-    with Replay.of_records(read_table(spark, data_dir, "cdr_records")) as replay:
+def _replayed(
+    spark: SparkSession, data_dir: str, build: Callable[[DataFrame, Folder], LiveJob], fields: Sequence[str]
+) -> LiveJob:
+    """Run a job over all stored records. The replay copies only the ``fields`` that the job's outputs hold or need."""
+    with Replay.of_records(read_table(spark, data_dir, "cdr_records").select("arrived_at", *fields)) as replay:
         return replay.play(build(replay.stream, scratch_folder(spark, "job")))
 
 
 def stream_event_time_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters per element and interval of record time, corrected by records up to ten minutes late."""
-    return _replayed(spark, data_dir, element_jobs.event_time_counters_job).read("counters")
+    return _replayed(spark, data_dir, element_jobs.event_time_counters_job, _WHOLE_RECORD).read("counters")
 
 
 STREAM_EVENT_TIME_COUNTERS_SQL = sql.counters(
@@ -39,7 +45,7 @@ STREAM_EVENT_TIME_COUNTERS_SQL = sql.counters(
 
 def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms raised when a busy element sent nothing for an interval, and when each was cleared."""
-    return _replayed(spark, data_dir, element_jobs.silence_alarms_job).read("alarms")
+    return _replayed(spark, data_dir, element_jobs.silence_alarms_job, LOCATING_FIELDS).read("alarms")
 
 
 STREAM_SILENCE_ALARMS_SQL = f"""
@@ -59,7 +65,7 @@ def stream_masked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(records: DataFrame, folder: Folder) -> LiveJob:
         return element_jobs.masking_job(records, lambda: read_table(spark, data_dir, "element_masks"), folder)
 
-    return _replayed(spark, data_dir, build).read("counts")
+    return _replayed(spark, data_dir, build, _WHOLE_RECORD).read("counts")
 
 
 STREAM_MASKED_COUNTS_SQL = f"""
@@ -70,7 +76,8 @@ STREAM_MASKED_COUNTS_SQL = f"""
 
 def stream_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions open by record time, where a stale start cannot reopen a closed one."""
-    return _replayed(spark, data_dir, session_jobs.active_sessions_job).read("sessions")
+    fields = [*_DECIDING_FIELDS, "phone", "user_ip", "last_server"]
+    return _replayed(spark, data_dir, session_jobs.active_sessions_job, fields).read("sessions")
 
 
 STREAM_ACTIVE_SESSIONS_SQL = sql.open_sessions(f"{sql.LOCATED} AND last_update IS NOT NULL", sql.NEWEST_FIRST)
@@ -78,7 +85,7 @@ STREAM_ACTIVE_SESSIONS_SQL = sql.open_sessions(f"{sql.LOCATED} AND last_update I
 
 def stream_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of sessions opening, moving to another element and closing."""
-    return _replayed(spark, data_dir, session_jobs.session_changes_job).read("changes")
+    return _replayed(spark, data_dir, session_jobs.session_changes_job, _DECIDING_FIELDS).read("changes")
 
 
 STREAM_SESSION_CHANGES_SQL = f"""
@@ -96,7 +103,8 @@ STREAM_SESSION_CHANGES_SQL = f"""
 
 def stream_start_stop_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session start with its stop, or without one if none came within an hour."""
-    return _replayed(spark, data_dir, session_jobs.start_stop_job).read("matches")
+    fields = ["session_id", "last_update", "state", "duration"]
+    return _replayed(spark, data_dir, session_jobs.start_stop_job, fields).read("matches")
 
 
 STREAM_START_STOP_MATCH_SQL = f"""
@@ -112,7 +120,7 @@ STREAM_START_STOP_MATCH_SQL = f"""
 
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records left when retransmissions within an hour of the previous copy are removed."""
-    kept = _replayed(spark, data_dir, flood_jobs.dedupe_job).read("records")
+    kept = _replayed(spark, data_dir, flood_jobs.dedupe_job, _WHOLE_RECORD).read("records")
     return kept.select("record_id", "session_id", "state", F.unix_millis("arrived_at").alias("arrived_millis"))
 
 
@@ -125,7 +133,8 @@ STREAM_DEDUPE_RECORDS_SQL = f"""
 
 def stream_reconnect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which a line started three or more sessions with pauses under five minutes."""
-    return _replayed(spark, data_dir, flood_jobs.reconnect_bursts_job).read("bursts")
+    fields = ["phone", "session_id", "state", "duration"]
+    return _replayed(spark, data_dir, flood_jobs.reconnect_bursts_job, fields).read("bursts")
 
 
 STREAM_RECONNECT_BURSTS_SQL = f"""
@@ -143,4 +152,4 @@ STREAM_RECONNECT_BURSTS_SQL = f"""
 
 def stream_heavy_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins that flood the stream, with counts estimated from a summary of fixed size."""
-    return _replayed(spark, data_dir, flood_jobs.heavy_logins_job).read("logins")
+    return _replayed(spark, data_dir, flood_jobs.heavy_logins_job, ["login"]).read("logins")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.clock import floor_to, to_millis
 from linepulse.functions.records import is_start
-from linepulse.functions.values import present
+from linepulse.functions.values import pack_pair, present, unpack_pair
 from linepulse.operators.skew import HotKeys
 from linepulse.operators.timelines import with_run_start
 from linepulse.schemas import WIRE_FIELDS
@@ -34,19 +34,20 @@ def dedupe_job(
     arrival = F.unix_micros("arrived_at")
     in_later_slot = arrival >= F.unix_micros("window.start") + memory_micros
     batch_time = F.col("batch_time")
+    first_arrival, first_id = unpack_pair(F.col("first"))
     kept = (
         records.withWatermark("arrived_at", f"{settings.file_delay_seconds} seconds")
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumns({"batch_time": F.current_timestamp(), "position": pack_pair(arrival, F.col("record_id"))})
         .withColumn("window", F.window("arrived_at", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds"))
         .groupBy("window", *WIRE_FIELDS)
         .agg(
-            F.min(F.when(in_later_slot, F.struct(arrival.alias("micros"), "record_id"))).alias("first"),
+            F.min(F.when(in_later_slot, F.col("position"))).alias("first"),
             F.max(F.when(~in_later_slot, arrival)).alias("last_before"),
             (F.min(F.when(in_later_slot, batch_time)) == F.max(batch_time)).alias("first_is_new"),
         )
         .where("first_is_new")
-        .where(F.col("last_before").isNull() | (F.col("first.micros") - F.col("last_before") > memory_micros))
-        .withColumns({"record_id": F.col("first.record_id"), "arrived_at": F.timestamp_micros("first.micros")})
+        .where(F.col("last_before").isNull() | (first_arrival - F.col("last_before") > memory_micros))
+        .withColumns({"record_id": first_id, "arrived_at": F.timestamp_micros(first_arrival)})
         .select(*records.columns)
     )
     job.add_query("records", kept, lambda batch, batch_id: log.append(batch_id, batch), mode="update")

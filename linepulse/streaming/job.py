@@ -18,11 +18,13 @@ from linepulse.sources.sinks import BatchLog, SnapshotTable
 _STREAM_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # State with a row per session or record is kept off the heap and checkpointed as a log of changes.
+# Counting its rows for the progress report would cost a lookup on every write.
 _LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTING = threading.Lock()

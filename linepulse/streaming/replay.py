@@ -51,7 +51,7 @@ class Replay:
 
     @classmethod
     def of_records(cls, records: DataFrame, deliveries: int | None = None) -> Replay:
-        """Stored typed records, as Parquet files."""
+        """Stored typed records, as Parquet files. Fields that the job does not read may be left out."""
         return cls(records, records.columns, "parquet", follow_records, deliveries)
 
     def play(self, job: LiveJob) -> LiveJob:
