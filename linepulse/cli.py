@@ -5,22 +5,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linepulse import schemas
+from linepulse.functions.clock import HOUR_MILLIS
 from linepulse.jobs import files, maintenance
 from linepulse.learning.faults import FaultModel, fault_features
+from linepulse.operators import dashboard, parsing, reports
+from linepulse.operators.archive import scan_archive
 from linepulse.plans.catalog import QUERIES
 from linepulse.session import build_session
 from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources import feed
 from linepulse.sources.folders import Folder
-from linepulse.sources.sinks import SnapshotTable, read_parquet
-from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, open_store
+from linepulse.sources.sinks import SnapshotTable, read_folder
+from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, ResultStore, open_store
 from linepulse.sources.tables import read_table
 from linepulse.streaming import element_jobs, feed_jobs, flood_jobs, session_jobs
 from linepulse.streaming.job import LiveJob
@@ -45,6 +50,7 @@ _RECORD_JOBS = {
     "bursts": flood_jobs.reconnect_bursts_job,
     "heavy-logins": flood_jobs.heavy_logins_job,
 }
+_LIVE_JOBS = _FEED_JOBS | _RECORD_JOBS
 _QUERY_OPTIONS = {"now_millis": int, "dslam": str, "dslam_id": int, "model_path": str}
 
 
@@ -60,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _follow(options: Namespace) -> None:
     """Run a live job on a folder of arriving files, resuming from the checkpoints in its output folder."""
-    build = (_FEED_JOBS | _RECORD_JOBS)[options.job]
+    build = _LIVE_JOBS[options.job]
     accepted = inspect.signature(build).parameters
     settings = _settings(options, accepted["settings"].default)
     spark = build_session()
@@ -71,13 +77,15 @@ def _follow(options: Namespace) -> None:
         extras["store"] = open_store(output, settings)
     if "read_masks" in accepted:
         masks = _existing(spark, options.masks, "masks")
-        extras["read_masks"] = lambda: read_parquet(spark, masks, schemas.ELEMENT_MASKS)
+        extras["read_masks"] = lambda: read_folder(spark, masks, schemas.ELEMENT_MASKS)
     if "ticks" in accepted and settings.idle_ticks:
         if options.files_per_batch:
             raise SettingsError("with idle ticks, the clock would overtake the files that --files-per-batch holds back")
         extras["ticks"] = feed.clock_ticks(spark, settings)
     if options.job in _FEED_JOBS:
         stream = feed.follow_lines(source, options.captured, options.files_per_batch)
+    elif options.text or options.captured:
+        stream = parsing.typed_records(feed.follow_lines(source, options.captured, options.files_per_batch))
     else:
         stream = feed.follow_records(source, options.files_per_batch)
 
@@ -88,6 +96,27 @@ def _follow(options: Namespace) -> None:
         job.run()
 
 
+def _report(options: Namespace) -> None:
+    """Print one of the dashboard's JSON documents from the result tables that the main job writes."""
+    _, store = _result_store(options)
+    rows = _result_table(store, SESSIONS_TABLE if options.page == "sessions" else STATISTICS_TABLE)
+    now_millis = time.time_ns() // 1_000_000 if options.now_millis is None else options.now_millis
+    if options.since_millis is not None:
+        rows = rows.where(F.col("time_millis") > options.since_millis)
+    if options.page == "sessions":
+        documents = reports.sessions_report(rows)
+    elif options.page == "rate-changes":
+        documents = reports.rate_change_report(rows, now_millis).orderBy("hour_millis")
+    else:
+        documents = reports.rate_history_report(rows, options.dslam, now_millis)
+
+    if options.save:
+        documents.select("report").write.text(options.save)
+    else:
+        for (document,) in documents.select("report").toLocalIterator():
+            print(document)
+
+
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -105,6 +134,18 @@ def _query(options: Namespace) -> None:
     _deliver(run(build_session(), options.data_dir, **given), options)
 
 
+def _ingest(options: Namespace) -> None:
+    """Parse recorded text files into a typed table and a quarantine."""
+    spark = build_session()
+    lines = feed.read_archive(_existing(spark, options.archive, "archive"))
+    print(files.ingest_lines(lines, Folder(spark, options.output)).folder.path)
+
+
+def _scan(options: Namespace) -> None:
+    """Tell what each recorded text file holds: usable lines, time range and disorder."""
+    _deliver(scan_archive(feed.read_archive(_existing(build_session(), options.archive, "archive"))), options)
+
+
 def _slice(options: Namespace) -> None:
     """Cut recorded text files into time slices."""
     spark = build_session()
@@ -115,16 +156,14 @@ def _slice(options: Namespace) -> None:
 def _export(options: Namespace) -> None:
     """Write a Parquet table of records as text files in the wire format."""
     spark = build_session()
-    records = read_parquet(spark, _existing(spark, options.records, "records"), schemas.RECORDS)
+    records = read_folder(spark, _existing(spark, options.records, "records"), schemas.RECORDS)
     print(files.export_records(records, Folder(spark, options.output)).folder.path)
 
 
 def _tables(options: Namespace) -> None:
     """Create, load, describe or drop the two result tables, or purge old session snapshots from them."""
-    settings = _settings(options)
-    spark = build_session()
-    output = _existing(spark, settings.output_dir, "output")
-    store = open_store(output, settings)
+    output, store = _result_store(options)
+    spark = output.spark
     match options.action:
         case "create":
             store.create()
@@ -141,6 +180,26 @@ def _tables(options: Namespace) -> None:
             maintenance.load_result_tables(store, contents, output / "refused")
 
 
+def _compact(options: Namespace) -> None:
+    """Condense the statistics table into the table "hourly" in the output folder."""
+    output, store = _result_store(options)
+    statistics = _result_table(store, STATISTICS_TABLE)
+    if options.since_millis is not None:
+        # An hour is replaced as a whole, so it has to be read from its beginning.
+        statistics = statistics.where(F.col("time_millis") > options.since_millis // HOUR_MILLIS * HOUR_MILLIS)
+    _deliver(maintenance.compact_statistics(statistics, output / "hourly"), options)
+
+
+def _merge(options: Namespace) -> None:
+    """Bring a stored table of open sessions up to date with a Parquet table of newer records."""
+    spark = build_session()
+    records = read_folder(spark, _existing(spark, options.records, "records"), schemas.RECORDS)
+    state = SnapshotTable(Folder(spark, options.state), schemas.OPEN_SESSIONS)
+    if options.start_from and not state.current():
+        state.replace(read_folder(spark, _existing(spark, options.start_from, "sessions"), schemas.OPEN_SESSIONS))
+    maintenance.merge_session_state(state, records, _settings(options)).groupBy("origin").count().show()
+
+
 def _backfill(options: Namespace) -> None:
     """Recompute statistics from recorded text files into a stored history."""
     spark = build_session()
@@ -153,7 +212,7 @@ def _backfill(options: Namespace) -> None:
 def _score(options: Namespace) -> None:
     """Score a Parquet table of statistics with a saved fault model."""
     spark = build_session()
-    statistics = read_parquet(spark, _existing(spark, options.statistics, "statistics"), schemas.STATISTICS)
+    statistics = read_folder(spark, _existing(spark, options.statistics, "statistics"), schemas.STATISTICS)
     scored = FaultModel.load(options.model).score(fault_features(statistics, _settings(options)))
     _deliver(scored.select(*schemas.ELEMENT_INTERVAL, "score"), options)
 
@@ -171,6 +230,18 @@ def _settings(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
     return replace(settings, **{name: path for name, path in folders.items() if path})
 
 
+def _result_store(options: Namespace) -> tuple[Folder, ResultStore]:
+    settings = _settings(options)
+    output = _existing(build_session(), settings.output_dir, "output")
+    return output, open_store(output, settings)
+
+
+def _result_table(store: ResultStore, table: str) -> DataFrame:
+    if not store.exists(table):
+        raise SettingsError(f"the table {table} does not exist yet")
+    return store.read(table)
+
+
 def _existing(spark: SparkSession, path: str | None, role: str) -> Folder:
     if not path:
         raise SettingsError(f"no {role} folder is given")
@@ -196,14 +267,32 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     follow = command(_follow)
-    follow.add_argument("job", choices=[*_FEED_JOBS, *_RECORD_JOBS])
+    follow.formatter_class = argparse.RawDescriptionHelpFormatter
+    follow.epilog = "\n".join(f"{name:<21}{job.__doc__.splitlines()[0]}" for name, job in _LIVE_JOBS.items())
+    follow.add_argument("job", choices=_LIVE_JOBS, metavar="job", help="one of those below")
     follow.add_argument("input_dir", nargs="?", help="instead of the setting inputDirectory")
-    follow.add_argument("output_dir", nargs="?", help="instead of the setting outputDirectory")
     follow.add_argument("--once", action="store_true", help="stop when the files that are there are done")
     follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this size")
+    follow.add_argument("--text", action="store_true", help="run a job for Parquet records on the text feed")
     follow.add_argument("--captured", action="store_true", help="the lines carry their own arrival and file name")
     follow.add_argument("--masks", metavar="FOLDER", help="the Parquet table of maintenance lists, for the job mask")
 
+    report = command(_report)
+    report.add_argument("page", choices=["sessions", "rate-changes", "rate-history"])
+    report.add_argument("--dslam", default=dashboard.DEFAULT_DSLAM, help="the access node of the page rate-history")
+    report.add_argument("--now-millis", type=int, help="the time from which ages count, instead of the wall clock")
+    report.add_argument("--save", metavar="FOLDER", help="write the documents to this new folder")
+
+    tables = command(_tables)
+    tables.add_argument("action", choices=["create", "load", "describe", "purge", "drop"])
+    tables.add_argument("--data-dir", help="the folder of tables to load from")
+
+    compact = command(_compact, delivers=True)
+    for each in (report, compact):
+        each.add_argument("--since-millis", type=int, help="read only the rows after this time")
+    for each in (follow, report, tables, compact):
+        each.add_argument("output_dir", nargs="?", help="instead of the setting outputDirectory")
+
     command(_list)
     query = command(_query, delivers=True)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -211,12 +300,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, convert in _QUERY_OPTIONS.items():
         query.add_argument(f"--{name.replace('_', '-')}", type=convert)
 
+    command(_ingest, "archive", "output")
+    command(_scan, "archive", delivers=True)
     command(_slice, "archive", "output").add_argument("seconds", nargs="?", type=int, default=files.SLICE_SECONDS)
-    command(_export, "records", "output")
-    tables = command(_tables)
-    tables.add_argument("action", choices=["create", "load", "describe", "purge", "drop"])
-    tables.add_argument("output_dir", nargs="?", help="instead of the setting outputDirectory")
-    tables.add_argument("--data-dir", help="the folder of tables to load from")
     command(_backfill, "archive", "output")
+    command(_export, "records", "output")
+    merge = command(_merge, "records", "state")
+    merge.add_argument("--start-from", metavar="TABLE", help="the open sessions to begin with while state is empty")
     command(_score, "model", "statistics", delivers=True)
     return parser

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import math
 import operator
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LONG_RANGE = Decimal(2**64)
-
 
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
@@ -28,19 +25,6 @@ def at_least(name: str, limit: float) -> Column:
     return (F.col(name) >= limit) & ~F.isnan(name)
 
 
-def pack_pair(major: Column, minor: Column) -> Column:
-    """Two integers, the first of up to 18 digits, as one decimal that sorts like the pair.
-
-    Spark can take the least decimal of a group in a hash table, but has to sort the rows for the least struct.
-    """
-    return major * _LONG_RANGE + minor + _LONG_RANGE // 2
-
-
-def unpack_pair(packed: Column) -> tuple[Column, Column]:
-    rest = F.pmod(packed, F.lit(_LONG_RANGE))
-    return F.call_function("div", packed - rest, F.lit(_LONG_RANGE)), (rest - _LONG_RANGE // 2).cast("bigint")
-
-
 def newest_time(rows: DataFrame) -> Column:
     """The greatest ``time_millis`` of a whole table, as a scalar subquery."""
     return rows.agg(F.max("time_millis")).scalar()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from linepulse.functions.values import present
 from linepulse.operators import baselines, health, network, sessions
 from linepulse.operators.archive import parse_timed_lines
 from linepulse.operators.placement import in_intervals, placed
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.sources.sinks import DailyTable, SnapshotTable
@@ -22,11 +23,14 @@ from linepulse.sources.stores import RESULT_TABLES, SESSIONS_TABLE, ResultStore,
 
 def load_result_tables(store: ResultStore, contents: Mapping[str, DataFrame], quarantine: Folder) -> None:
     """Create the result tables if absent and fill the named ones. Rows that do not fit are refused, never cut."""
-    store.create()
-    for table, rows in contents.items():
-        refused = refused_rows(rows)
+
+    def load(table: str) -> None:
+        refused = refused_rows(contents[table])
         SnapshotTable(quarantine / table, refused.schema).replace(refused)
-        store.replace(table, fitting_rows(rows))
+        store.replace(table, fitting_rows(contents[table]))
+
+    store.create()
+    side_by_side(quarantine.spark, *(partial(load, table) for table in contents))
 
 
 def describe_result_tables(store: ResultStore) -> DataFrame:

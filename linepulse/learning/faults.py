@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.values import finite
+from linepulse.operators.baselines import per_interval
 from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL
 from linepulse.settings import DEFAULTS, Settings
 
@@ -26,12 +26,21 @@ def fault_features(statistics: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
     step = settings.interval_millis
     in_time = Window.partitionBy(*ELEMENT).orderBy("time_millis")
-    cases = statistics.groupBy(*ELEMENT_INTERVAL).agg(
-        F.log1p(_clamped(F.max(finite("cdr_rate")), 1e9) * settings.interval_seconds).alias("volume"),
-        _clamped(-F.min(finite("cdr_rate_change"))).alias("fall"),
-        _clamped(F.max(finite("cdr_rate_change")), 5.0).alias("rise"),
-        _clamped(1 - F.min(finite("start_ratio"))).alias("missing_starts"),
-        _clamped(F.max(finite("short_stop_ratio"))).alias("short_stops"),
+    worst = per_interval(
+        statistics,
+        rate=(F.max, "cdr_rate"),
+        least_change=(F.min, "cdr_rate_change"),
+        greatest_change=(F.max, "cdr_rate_change"),
+        starts=(F.min, "start_ratio"),
+        short_stops=(F.max, "short_stop_ratio"),
+    )
+    cases = worst.select(
+        *ELEMENT_INTERVAL,
+        F.log1p(_clamped(F.col("rate"), 1e9) * settings.interval_seconds).alias("volume"),
+        _clamped(-F.col("least_change")).alias("fall"),
+        _clamped(F.col("greatest_change"), 5.0).alias("rise"),
+        _clamped(1 - F.col("starts")).alias("missing_starts"),
+        _clamped(F.col("short_stops")).alias("short_stops"),
     )
     excess = F.col("volume") - F.avg("volume").over(in_time.rangeBetween(-_USUAL_INTERVALS * step, -1))
     pause = F.col("time_millis") - F.lag("time_millis").over(in_time)

@@ -24,21 +24,25 @@ def forecast_rates(rates: DataFrame, cut_millis: Column) -> DataFrame:
     The forecast is the element's mean for that hour of the day, drawn toward its overall level times the
     network's rhythm where it has few rates. An element without any gets the network's mean for the hour.
     """
-    known = F.when(F.col("time_millis") <= cut_millis, F.col("cdr_rate"))
-    series = rates.withColumns({"hour": quotient(time_of_day(F.col("time_millis")), HOUR_MILLIS), "known": known})
+    series = rates.withColumn("hour", quotient(time_of_day(F.col("time_millis")), HOUR_MILLIS))
+    known = F.col("time_millis") <= cut_millis
+    sums = F.struct(F.sum("cdr_rate").alias("total"), F.count("*").alias("size"))
+    hours = materialize(series.where(known).groupBy(*ELEMENT, "hour").agg(sums.alias("sums")), "rhythms")
+
+    mean = F.sum("sums.total") / F.sum("sums.size")
+    own_hours = F.map_from_entries(F.collect_list(F.struct("hour", "sums")))
+    elements = hours.groupBy(*ELEMENT).agg(mean.alias("flat_rate"), own_hours.alias("own_hours"))
     # At most 24 rows, and therefore safe to broadcast.
-    by_hour = series.groupBy("hour").agg(F.avg("known").alias("network_rate"), F.count("known").alias("size"))
-    network_mean = by_hour.agg(F.try_divide(F.sum(F.col("network_rate") * F.col("size")), F.sum("size"))).scalar()
+    network = F.broadcast(hours.groupBy("hour").agg(mean.alias("network_rate")))
+    network_mean = hours.agg(mean).scalar()
 
-    own_hour = Window.partitionBy(*ELEMENT, "hour")
-    flat, network_rate = F.col("flat_rate"), F.col("network_rate")
+    flat, network_rate, own = F.col("flat_rate"), F.col("network_rate"), F.col("own_hours")[F.col("hour")]
     prior = F.coalesce(flat * F.try_divide(network_rate, network_mean), flat, network_rate, network_mean, F.lit(0.0))
-    forecast = (F.zeroifnull("own_sum") + _PRIOR_WEIGHT * prior) / (F.col("own_size") + _PRIOR_WEIGHT)
+    forecast = (F.zeroifnull(own["total"]) + _PRIOR_WEIGHT * prior) / (F.zeroifnull(own["size"]) + _PRIOR_WEIGHT)
     return (
-        series.withColumn("flat_rate", F.avg("known").over(Window.partitionBy(*ELEMENT)))
-        .withColumns({"own_sum": F.sum("known").over(own_hour), "own_size": F.count("known").over(own_hour)})
-        .where(F.col("known").isNull())
-        .join(F.broadcast(by_hour), "hour")
+        series.where(~known)
+        .join(elements, ELEMENT, "left")
+        .join(network, "hour", "left")
         .withColumn("forecast_rate", forecast)
         .select(
             *ELEMENT_INTERVAL,

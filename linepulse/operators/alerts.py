@@ -72,7 +72,7 @@ def incident_clusters(statistics: DataFrame, settings: Settings = DEFAULTS) -> D
     )
     server_times = alerts.select("bras", "time_millis").distinct()
     runs = with_run_start(server_times, ["bras"], settings.interval_millis, "time_millis", "time_millis")
-    in_runs = alerts.join(runs, ["bras", "time_millis"]).withColumn("node", F.struct("bras", "run_start"))
+    in_runs = alerts.join(runs, ["bras", "time_millis"]).withColumn("node", F.concat_ws("@", "bras", "run_start"))
 
     links = in_runs.where("vlan_wide").select(F.col("node").alias("a"), F.min("node").over(vlan_peers).alias("b"))
     first = F.min(F.struct("first_millis", *ELEMENT))

@@ -18,7 +18,8 @@ def sigma_scores(counters: DataFrame, settings: Settings = DEFAULTS, until: Colu
     The baseline includes the current interval and leaves silent ones out. An element is scored while it has
     records anywhere in the window, so one that has just fallen silent gets a rate of 0 and a score. A window
     function would have no row to hang that score on; each count is handed to the intervals it bears on instead.
-    Scoring ends at ``until``, by default the last interval with records.
+    That happens after the counts are partitioned by element, so the copies are never shuffled, and the operators
+    that follow need no shuffle either. Scoring ends at ``until``, by default the last interval with records.
     """
     totals = counters.select(*ELEMENT_INTERVAL, "total")
     step = settings.interval_millis
@@ -31,7 +32,8 @@ def sigma_scores(counters: DataFrame, settings: Settings = DEFAULTS, until: Colu
     # Sums of integers are exact, so equal counts give a deviation of exactly 0 on any partitioning.
     wide_total = F.col("total").cast("decimal(18, 0)")
     sums = (
-        totals.withColumn("_scored", F.explode(F.sequence("time_millis", F.least(reach, until), F.lit(step))))
+        totals.repartition(*ELEMENT)
+        .withColumn("_scored", F.explode(F.sequence("time_millis", F.least(reach, until), F.lit(step))))
         .groupBy("_scored", *ELEMENT)
         .agg(
             F.sum(F.when(F.col("_scored") == F.col("time_millis"), F.col("total")).otherwise(0)).alias("current"),
@@ -62,12 +64,13 @@ def sigma_events(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return scores.where(is_event(settings)).select(*ELEMENT_INTERVAL, "sigmas")
 
 
-def debounce(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop each event that the element's next event follows closely and exceeds in strength."""
-    in_time = Window.partitionBy(*ELEMENT).orderBy("time_millis")
+def debounce(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Drop each event that the element's next event follows closely and exceeds in strength. Other scores stay."""
+    in_time = Window.partitionBy(*ELEMENT, is_event(settings)).orderBy("time_millis")
     soon = F.lead("time_millis").over(in_time) - F.col("time_millis") < settings.debounce_millis
     stronger = F.abs(F.lead("sigmas").over(in_time)) - F.abs("sigmas") > _SCORE_TOLERANCE
-    return events.withColumn("_outdone", (soon & stronger).eqNullSafe(True)).where(~F.col("_outdone")).drop("_outdone")
+    outdone = (is_event(settings) & soon & stronger).eqNullSafe(True)
+    return scores.withColumn("_outdone", outdone).where(~F.col("_outdone")).drop("_outdone")
 
 
 def event_log(scores: DataFrame, settings: Settings = DEFAULTS, now: Column | None = None) -> DataFrame:

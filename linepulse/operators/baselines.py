@@ -6,12 +6,14 @@ Stored rows are first reduced to one per element and interval, so every window h
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import DAY_MILLIS, hour_of_interval, quotient
 from linepulse.functions.values import finite, present
+from linepulse.operators.skew import HotKeys
 from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL
 
 _TOLERANCE = 1e-9
@@ -19,9 +21,20 @@ _TOLERANCE = 1e-9
 _NEGLIGIBLE_WEIGHT = 1e-60
 
 
+def per_interval(statistics: DataFrame, **extremes: tuple[Callable[[str], Column], str]) -> DataFrame:
+    """One row per element and time, partitioned by element.
+
+    Each keyword names a column and gives ``F.min`` or ``F.max`` and the measure over whose finite values it is taken.
+    """
+    values = [finite(measure).alias(name) for name, (_, measure) in extremes.items()]
+    rows = statistics.select(*ELEMENT_INTERVAL, *values)
+    columns = [extreme(name).alias(name) for name, (extreme, _) in extremes.items()]
+    return HotKeys(rows, ELEMENT).gather(rows, lambda some: some.groupBy(*ELEMENT_INTERVAL).agg(*columns))
+
+
 def interval_rates(statistics: DataFrame) -> DataFrame:
     """One row per element and time with its greatest finite ``cdr_rate``, or null if it has none."""
-    return statistics.groupBy(*ELEMENT_INTERVAL).agg(F.max(finite("cdr_rate")).alias("cdr_rate"))
+    return per_interval(statistics, cdr_rate=(F.max, "cdr_rate"))
 
 
 def element_rates(statistics: DataFrame) -> DataFrame:
@@ -31,21 +44,15 @@ def element_rates(statistics: DataFrame) -> DataFrame:
 
 def hourly_statistics(statistics: DataFrame) -> DataFrame:
     """Per element and hour, the mean and peak rate and the worst of each ratio. Repeated rows count once."""
-    return (
-        statistics.groupBy(*ELEMENT_INTERVAL)
-        .agg(
-            F.max(finite("cdr_rate")).alias("cdr_rate"),
-            F.min(finite("start_ratio")).alias("start_ratio"),
-            F.max(finite("short_stop_ratio")).alias("short_stop_ratio"),
-        )
-        .groupBy(hour_of_interval(F.col("time_millis")).alias("hour_millis"), *ELEMENT)
-        .agg(
-            F.count("*").alias("intervals"),
-            F.avg("cdr_rate").alias("mean_rate"),
-            F.max("cdr_rate").alias("peak_rate"),
-            F.min("start_ratio").alias("min_start_ratio"),
-            F.max("short_stop_ratio").alias("max_short_stop_ratio"),
-        )
+    intervals = per_interval(
+        statistics, rate=(F.max, "cdr_rate"), starts=(F.min, "start_ratio"), short_stops=(F.max, "short_stop_ratio")
+    )
+    return intervals.groupBy(hour_of_interval(F.col("time_millis")).alias("hour_millis"), *ELEMENT).agg(
+        F.count("*").alias("intervals"),
+        F.avg("rate").alias("mean_rate"),
+        F.max("rate").alias("peak_rate"),
+        F.min("starts").alias("min_start_ratio"),
+        F.max("short_stops").alias("max_short_stop_ratio"),
     )
 
 

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.sources.scratch import materialize
 
+# A task looks at this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 50
+
+# Ship this module's functions with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, its ``component``, named after one of its nodes.
 
-    In each pass every node joins its neighbour with the least hash, which shrinks any graph by a constant
-    factor. So a chain of n nodes takes about log n passes and not n, and the total work is linear. Every pass
-    is stored: that cuts the lineage, and it leaves plain joins that adaptive execution can split at a hub.
+    In each pass every node joins the node with the least hash that some task can connect it to. That is a
+    neighbour at worst, which shrinks any graph by a constant factor: a chain of n nodes takes about log n passes
+    and not n. A component whose edges lie in one task is done in a single pass. Every pass is stored, which cuts
+    the lineage and leaves plain joins that adaptive execution can split at a hub.
     """
     passes = []
     for seed in count():
@@ -41,9 +53,35 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
+        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInArrow(_candidates, f"node {node_type}, hash bigint, leader {node_type}")
         .groupBy("node")
-        .agg(F.min("candidate")["node"].alias("component"))
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
     )
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of some edges, the node with the least hash among those that these edges connect it to."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(some)
+        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[numbers] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+
+        by_hash = np.argsort(hashes)
+        ranks = np.argsort(by_hash)
+        leaders = by_hash[_least_connected(len(nodes), *ranks[numbers].reshape(2, -1))[ranks]]
+        yield pa.record_batch({"node": nodes, "hash": hashes[leaders], "leader": nodes.take(leaders)})
+
+
+def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the least one that the edges from ``a`` to ``b`` connect it to."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

@@ -84,18 +84,29 @@ def server_load_share(records: DataFrame) -> DataFrame:
 
     ``previous_share`` is 0 if the server took none of the records then, and null if there were none to take.
     """
-    hour = floor_to(F.unix_millis("arrived_at"), HOUR_MILLIS).alias("hour_millis")
+    keys = ["hour_millis", "bras", "last_server"]
+    counts = (
+        records.where(present("bras", "last_server"))
+        .withColumn("hour_millis", floor_to(F.unix_millis("arrived_at"), HOUR_MILLIS))
+        .groupBy(*keys)
+        .count()
+    )
 
-    def sum_at(offset: int, *keys: str) -> Column:
-        return F.sum("records").over(Window.partitionBy(*keys).orderBy("hour_millis").rangeBetween(offset, offset))
+    def count_from(hours_back: int) -> Column:
+        return F.sum(F.when(F.col("ahead") == hours_back, F.col("count")))
 
+    def share(name: str) -> Column:
+        return F.zeroifnull(name) / F.sum(name).over(Window.partitionBy("hour_millis", "bras"))
+
+    # Each count is also handed to the next hour, so that no window spans the history of an access server.
     return (
-        records.where(present("bras", "last_server"))
-        .groupBy(hour, "bras", "last_server")
-        .agg(F.count("*").alias("records"))
-        .withColumns({"share": F.col("records") / sum_at(0, "bras"), "_before": sum_at(-HOUR_MILLIS, "bras")})
-        .withColumn("previous_share", F.zeroifnull(sum_at(-HOUR_MILLIS, "bras", "last_server")) / F.col("_before"))
-        .drop("_before")
+        counts.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .withColumn("hour_millis", F.col("hour_millis") + F.col("ahead") * HOUR_MILLIS)
+        .repartition("hour_millis", "bras")
+        .groupBy(*keys)
+        .agg(count_from(0).alias("records"), count_from(1).alias("before"))
+        .select(*keys, "records", share("records").alias("share"), share("before").alias("previous_share"))
+        .where(present("records"))
     )
 
 

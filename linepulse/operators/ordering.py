@@ -16,6 +16,7 @@ from linepulse.sources.scratch import materialize
 _PIECES_PER_TASK = 8
 _SAMPLES_PER_PIECE = 16
 _SEED = 11
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # monotonically_increasing_id() keeps the partition above this many bits, and the row's offset in them.
 _OFFSET_BITS = 33
 
@@ -115,7 +116,7 @@ class KeyOrder:
         stride = max(1, min(_SAMPLES_PER_PIECE, int(hot.estimated_rows // pieces)))
         picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         # As a literal, the cuts are the same in every task and every retry. JSON carries them as one value.
-        [(text, count)] = sample.agg(F.to_json(picked), F.size(picked)).collect()
+        [(text, count)] = sample.agg(F.to_json(picked, _WHOLE_TIMES), F.size(picked)).collect()
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)))
         return F.when(hot.contains_row(), _count_up_to(cuts, count, position))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import format_time
+from linepulse.functions.clock import format_time, parse_time
 from linepulse.functions.records import dslam_name
 from linepulse.functions.text import strip, stripped_fields, to_integer
 from linepulse.schemas import INTEGER_FIELDS, TEXT_FIELDS, TIME_FIELDS, WIRE_FIELDS
@@ -43,23 +43,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_valid() -> Column:
+    return F.col("reason").isNull()
+
+
 def valid_records(lines: DataFrame) -> DataFrame:
     """The valid lines with their typed fields and ``dslam``. The two times stay text."""
-    return parse_lines(lines).where(F.col("reason").isNull()).drop("reason", "field_count")
+    return parse_lines(lines).where(is_valid()).drop("reason", "field_count")
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The valid lines of a feed in the shape of stored records. An unreadable time becomes null.
+
+    A feed has no ``record_id``. A hash of file and line takes its place, so that ties fall the same way in every run.
+    """
+    return (
+        valid_records(lines)
+        .withColumns({name: parse_time(F.col(name)) for name in TIME_FIELDS})
+        .select(F.xxhash64("file_name", "line").alias("record_id"), "arrived_at", *WIRE_FIELDS)
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The invalid lines, unchanged, with ``reason`` and ``field_count``."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason", "field_count")
+    return parse_lines(lines).where(~is_valid()).select(*lines.columns, "reason", "field_count")
 
 
 def outcome() -> Column:
-    return F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED).alias("outcome")
+    return F.when(is_valid(), ACCEPTED).otherwise(QUARANTINED).alias("outcome")
 
 
 def triaged_lines(lines: DataFrame) -> DataFrame:
     """Records and rejected lines side by side, so that one pass can write both, partitioned by ``outcome``."""
-    valid = F.col("reason").isNull()
+    valid = is_valid()
     return parse_lines(lines).select(
         *(name for name in lines.columns if name != "line"),
         *(F.when(valid, F.col(name)).alias(name) for name in RECORD_COLUMNS),

@@ -16,6 +16,7 @@ from linepulse.functions.records import ACTIVE, CLOSED, is_active
 from linepulse.functions.values import present
 from linepulse.operators.health import last_interval
 from linepulse.operators.ordering import Earlier, KeyOrder, last_per_key
+from linepulse.operators.skew import HotKeys
 from linepulse.operators.timelines import peak_overlap
 from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL, SESSION_COLUMNS
 from linepulse.settings import DEFAULTS, Settings
@@ -70,30 +71,34 @@ def merge_sessions(saved: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def session_moves(records: DataFrame) -> DataFrame:
-    """Per session and interval with records, its element ``before`` and ``after``; null while closed.
+def deciding_per_interval(records: DataFrame) -> DataFrame:
+    """The deciding record of each session within each interval, with all its columns."""
+    return last_per_key(records, ["session_id", "time_millis"], by_record_time())
+
+
+def with_moves(deciding: DataFrame) -> DataFrame:
+    """Add to each interval's deciding record its session's element ``before`` and ``after``; null while closed.
 
     The window sees at most one row per interval, however many records share the session id.
     """
-    deciding = last_per_key(records, ["session_id", "time_millis"], by_record_time())
-    moves = deciding.select("time_millis", "session_id", F.when(is_active(), F.struct(*ELEMENT)).alias("after"))
+    moves = deciding.withColumn("after", F.when(is_active(), F.struct(*ELEMENT)))
     return moves.withColumn("before", F.lag("after").over(Window.partitionBy("session_id").orderBy("time_millis")))
 
 
-def session_changes(records: DataFrame) -> DataFrame:
+def session_moves(records: DataFrame) -> DataFrame:
+    """Per session and interval with placed records, its element ``before`` and ``after``."""
+    return with_moves(HotKeys(records, ["session_id"]).gather(records, deciding_per_interval))
+
+
+def session_changes(moves: DataFrame) -> DataFrame:
     """The intervals in which a session was ``opened``, ``moved`` to another element or ``closed``."""
     before, after = F.col("before"), F.col("after")
-    kind = F.when(before.isNull(), "opened").when(after.isNull(), "closed").otherwise("moved")
-    return (
-        session_moves(records)
-        .where(~before.eqNullSafe(after))
-        .select(
-            "time_millis",
-            "session_id",
-            kind.alias("change_kind"),
-            before["dslam"].alias("from_dslam"),
-            after["dslam"].alias("to_dslam"),
-        )
+    return moves.where(~before.eqNullSafe(after)).select(
+        "time_millis",
+        "session_id",
+        F.when(before.isNull(), "opened").when(after.isNull(), "closed").otherwise("moved").alias("change_kind"),
+        before["dslam"].alias("from_dslam"),
+        after["dslam"].alias("to_dslam"),
     )
 
 

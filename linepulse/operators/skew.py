@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining on them.
+"""Finding the keys that are too large for one task, and working around them.
 
 A reused session id, a test line or a factory login can hold a third of a table. A sample finds such keys;
 it only decides how work is spread, so results never depend on it.
@@ -6,7 +6,7 @@ it only decides how work is spread, so results never depend on it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ class HotKeys:
         self.keys = list(keys)
         self.tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
 
-        sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        fair_share = sizes.agg(F.sum("count") / self.tasks).scalar()
-        hot = dict(sizes.where(F.col("count") >= F.greatest(fair_share, F.lit(min_rows * fraction))).collect())
-        self._hashes = sorted(hot)
-        self.estimated_rows = sum(hot.values()) / fraction
+        sample = rows.select(*keys).sample(fraction, _SEED).select(F.xxhash64(*keys).alias("hash"))
+        # The rollup adds the size of the whole sample, under a null hash.
+        large = sample.rollup("hash").count().where(F.col("count") >= min_rows * fraction)
+        largest = dict(large.orderBy(F.desc("count")).limit(self.tasks + 1).collect())
+        fair_share = largest.pop(None, 0) / self.tasks
+        self._hashes = sorted(key for key, size in largest.items() if size >= fair_share)
+        self.estimated_rows = sum(largest[key] for key in self._hashes) / fraction
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
@@ -44,6 +46,16 @@ class HotKeys:
     def contains_row(self) -> Column:
         return F.xxhash64(*self.keys).isin(self._hashes)
 
+    def gather(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``condense(rows)``, left partitioned by the keys for the windows and aggregates that follow.
+
+        ``condense`` shrinks a key to a bounded number of rows, such as one per interval. It must keep the columns
+        and accept its own partial results. Only hot keys are condensed beforehand, so the rest is shuffled once.
+        """
+        if self:
+            rows = rows.where(~self.contains_row()).unionByName(condense(rows.where(self.contains_row())))
+        return condense(rows.repartition(*self.keys))
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Inner or left join to a table with one row per key, salting hot keys by the column ``spread_by``.
 

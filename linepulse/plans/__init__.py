@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. Where SQL can
-state the result, a constant ``<NAME>_SQL`` beside the function does so in DuckDB's dialect, written for
-clarity rather than scale; the tests hold each query to it.
+Every public function in these modules takes ``(spark, data_dir)``, perhaps with options, and returns a
+DataFrame. Where SQL can state the result under the default options, a constant ``<NAME>_SQL`` beside the function
+does so in DuckDB's dialect, written for clarity rather than scale; the tests hold each query to it.
 """

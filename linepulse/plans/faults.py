@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators import alerts, outages
 from linepulse.plans import shared_sql as sql
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.tables import read_table
 
 
@@ -25,9 +26,9 @@ _EXPECTED = f"""
 """
 
 
-def ratio_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The intervals in which an element had too many short stops or too few starts."""
-    return alerts.ratio_events(read_table(spark, data_dir, "stats_history"))
+    return alerts.ratio_events(read_table(spark, data_dir, "stats_history"), settings)
 
 
 RATIO_EVENTS_SQL = """
@@ -86,9 +87,9 @@ OUTAGE_SCOPE_SQL = f"""
 """
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each element's successive alerts merged into episodes."""
-    return alerts.alert_episodes(read_table(spark, data_dir, "stats_history"))
+    return alerts.alert_episodes(read_table(spark, data_dir, "stats_history"), settings)
 
 
 ALERT_EPISODES_SQL = f"""
@@ -103,9 +104,9 @@ ALERT_EPISODES_SQL = f"""
 """
 
 
-def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts that spread over an access server or a whole VLAN, grouped into incidents."""
-    return alerts.incident_clusters(read_table(spark, data_dir, "stats_history"))
+    return alerts.incident_clusters(read_table(spark, data_dir, "stats_history"), settings)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

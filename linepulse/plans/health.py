@@ -5,32 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.functions.values import present
 from linepulse.operators import anomalies, health, sessions
 from linepulse.operators.placement import placed
 from linepulse.plans import shared_sql as sql
 from linepulse.schemas import ELEMENT_INTERVAL
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.tables import read_table
 
 
-def cdr_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdr_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Records, starts, short stops and long stops per element and interval of arrival."""
-    return health.count_records(placed(read_table(spark, data_dir, "cdr_records")))
+    return health.count_records(placed(read_table(spark, data_dir, "cdr_records"), settings), settings)
 
 
 CDR_COUNTERS_SQL = sql.counters(sql.LOCATED)
 
 
-def cdr_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdr_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Record rate, rate change, start ratio and short-stop ratio per element and interval."""
-    return health.health_measures(cdr_counters(spark, data_dir))
+    return health.health_measures(cdr_counters(spark, data_dir, settings), settings)
 
 
 CDR_STATS_SQL = sql.measures(CDR_COUNTERS_SQL)
 
 
-def cdr_stats_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdr_stats_by_record_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The statistics by the access servers' own clocks, where a delayed file is no dip followed by a storm."""
+    timed = read_table(spark, data_dir, "cdr_records").where(present("last_update"))
+    counters = health.count_records(placed(timed, settings, clock="last_update"), settings)
+    return health.health_measures(counters, settings)
+
+
+CDR_STATS_BY_RECORD_TIME_SQL = sql.measures(sql.counters(sql.BY_RECORD_TIME))
+
+
+def cdr_stats_gap_filled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The statistics with a row for silent intervals too, so that a total outage is visible."""
-    return health.health_measures(health.fill_silent_intervals(cdr_counters(spark, data_dir).drop("long_stops")))
+    counters = cdr_counters(spark, data_dir, settings).drop("long_stops")
+    return health.health_measures(health.fill_silent_intervals(counters, settings), settings)
 
 
 CDR_STATS_GAP_FILLED_SQL = sql.measures(f"""
@@ -43,17 +56,18 @@ CDR_STATS_GAP_FILLED_SQL = sql.measures(f"""
 """)
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The statistics rows that reach one of the four alert limits."""
-    return cdr_stats(spark, data_dir).where(health.is_alert())
+    return cdr_stats(spark, data_dir, settings).where(health.is_alert(settings))
 
 
 THRESHOLD_ALERTS_SQL = f"SELECT * FROM ({CDR_STATS_SQL}) WHERE {sql.IS_ALERT}"
 
 
-def health_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_by_tier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The statistics of whole access servers, whole VLANs and the network, where thinly spread faults add up."""
-    return health.health_measures(health.tier_counters(cdr_counters(spark, data_dir)), node=["tier", "node"])
+    counters = health.tier_counters(cdr_counters(spark, data_dir, settings))
+    return health.health_measures(counters, settings, node=["tier", "node"])
 
 
 _TIER_RECORDS = f"""
@@ -63,25 +77,25 @@ _TIER_RECORDS = f"""
 HEALTH_BY_TIER_SQL = sql.measures(sql.counters(_TIER_RECORDS, "tier, node"), "tier, node")
 
 
-def sigma_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each element's rate beside the mean and deviation of its last three intervals, and its distance from them."""
-    return anomalies.sigma_scores(cdr_counters(spark, data_dir))
+    return anomalies.sigma_scores(cdr_counters(spark, data_dir, settings), settings)
 
 
 SIGMA_SCORES_SQL = sql.scores(sql.LOCATED)
 
 
-def sigma_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every score beyond the anomaly threshold."""
-    return anomalies.sigma_events(sigma_scores(spark, data_dir))
+    return anomalies.sigma_events(sigma_scores(spark, data_dir, settings), settings)
 
 
 SIGMA_EVENTS_SQL = f"SELECT time_millis, bras, dslam, sigmas FROM ({SIGMA_SCORES_SQL}) WHERE abs(sigmas) > 1.3"
 
 
-def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def debounce_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The anomalies, without those that are only the run-up to a stronger one."""
-    return anomalies.debounce(sigma_events(spark, data_dir))
+    return anomalies.debounce(sigma_events(spark, data_dir, settings), settings)
 
 
 DEBOUNCE_EVENTS_SQL = f"""
@@ -91,10 +105,10 @@ DEBOUNCE_EVENTS_SQL = f"""
 """
 
 
-def event_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each element's anomalies of the last 24 hours of input, and how many older ones have expired."""
-    totals = cdr_counters(spark, data_dir).select(*ELEMENT_INTERVAL, "total")
-    log = anomalies.event_log(anomalies.sigma_scores(totals), now=health.last_interval(totals))
+    totals = cdr_counters(spark, data_dir, settings).select(*ELEMENT_INTERVAL, "total")
+    log = anomalies.event_log(anomalies.sigma_scores(totals, settings), settings, now=health.last_interval(totals))
     rounded = F.transform("events", lambda event: event.withField("sigmas", F.round(event["sigmas"], 6)))
     return log.withColumn("events", rounded)
 
@@ -110,10 +124,10 @@ EVENT_LOG_SNAPSHOT_SQL = f"""
 """
 
 
-def anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each anomaly with its element's open sessions just before and just after it."""
-    deltas = sessions.session_deltas(placed(read_table(spark, data_dir, "cdr_records")))
-    return anomalies.session_impact(sigma_events(spark, data_dir), deltas)
+    deltas = sessions.session_deltas(placed(read_table(spark, data_dir, "cdr_records"), settings))
+    return anomalies.session_impact(sigma_events(spark, data_dir, settings), deltas)
 
 
 ANOMALY_IMPACT_SQL = f"""

@@ -6,7 +6,7 @@ A replay stops the job between deliveries and resumes it from its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,17 +76,18 @@ STREAM_CONSOLE_JOB_SQL = f"""
 """
 
 
-def stream_sigma_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sigma_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every score of every element against its sliding baseline, as the files arrive."""
-    return _replayed(spark, data_dir, feed_jobs.scores_job).read("scores")
+    return _replayed(spark, data_dir, partial(feed_jobs.scores_job, settings=settings)).read("scores")
 
 
 STREAM_SIGMA_SCORES_SQL = sql.scores(sql.feed())
 
 
-def stream_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The events in the log that the anomaly job keeps beside its session counts and current scores."""
-    return anomalies.logged_events(_replayed(spark, data_dir, feed_jobs.anomaly_job).read("events"))
+    job = _replayed(spark, data_dir, partial(feed_jobs.anomaly_job, settings=settings))
+    return anomalies.logged_events(job.read("events"))
 
 
 STREAM_ANOMALY_JOB_SQL = f"""

@@ -38,9 +38,7 @@ def stream_event_time_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, element_jobs.event_time_counters_job, _WHOLE_RECORD).read("counters")
 
 
-STREAM_EVENT_TIME_COUNTERS_SQL = sql.counters(
-    f"SELECT * REPLACE ({sql.interval_end('last_update')} AS time_millis) FROM ({sql.LOCATED}) WHERE {_TIMELY}"
-)
+STREAM_EVENT_TIME_COUNTERS_SQL = sql.counters(f"{sql.BY_RECORD_TIME} AND {_TIMELY}")
 
 
 def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +123,8 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DEDUPE_RECORDS_SQL = f"""
-    SELECT record_id, session_id, state, {sql.millis("arrived_at")} AS arrived_millis FROM cdr_records
-    WINDOW copies AS (PARTITION BY {", ".join(WIRE_FIELDS)} ORDER BY arrived_at, record_id)
-    QUALIFY (arrived_at <= lag(arrived_at) OVER copies + INTERVAL 1 HOUR) IS NOT TRUE
+    SELECT record_id, session_id, state, {sql.millis("arrived_at")} AS arrived_millis
+    FROM ({sql.WITH_RESENT}) WHERE NOT resent
 """
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import DAY_MILLIS
-from linepulse.functions.values import newest_time
 from linepulse.learning import behaviour, rhythms
 from linepulse.learning.faults import FaultModel, fault_features
 from linepulse.operators.baselines import element_rates
@@ -16,11 +15,16 @@ from linepulse.sources.scratch import materialize, scratch_folder
 from linepulse.sources.tables import read_table
 
 
+def _last_day_begins(statistics: DataFrame) -> Column:
+    [(millis,)] = statistics.agg(F.max("time_millis") - DAY_MILLIS).collect()
+    return F.lit(millis)
+
+
 def fault_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn from the fault tickets, save the model, and score every element and interval of the last day."""
     statistics, tickets = (read_table(spark, data_dir, name) for name in ("stats_history", "fault_tickets"))
     cases = materialize(label_faults(fault_features(statistics), tickets), "cases")
-    held_out = F.col("time_millis") > newest_time(statistics) - DAY_MILLIS
+    held_out = F.col("time_millis") > _last_day_begins(statistics)
     model = FaultModel.train(cases.where(~held_out))
     model.save(model_path or (scratch_folder(spark, "faults") / "model").path)
     return model.score(cases.where(held_out)).select(*ELEMENT_INTERVAL, "faulty", "score")
@@ -29,7 +33,7 @@ def fault_classifier(spark: SparkSession, data_dir: str, model_path: str | None
 def rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rate of the last day beside what the element's daily rhythm predicted a day ahead."""
     statistics = read_table(spark, data_dir, "stats_history")
-    return rhythms.forecast_rates(element_rates(statistics), newest_time(statistics) - DAY_MILLIS)
+    return rhythms.forecast_rates(element_rates(statistics), _last_day_begins(statistics))
 
 
 def element_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

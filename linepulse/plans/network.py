@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.jobs import maintenance
-from linepulse.operators import network
+from linepulse.operators import copies, network
 from linepulse.plans import shared_sql as sql
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.scratch import scratch_folder
 from linepulse.sources.tables import read_table
 
@@ -25,9 +26,9 @@ TOPOLOGY_INVENTORY_SQL = f"""
 """
 
 
-def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_record_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How late each accounting server's records arrive, as a basis for the lateness limit."""
-    return network.late_record_profile(read_table(spark, data_dir, "cdr_records"))
+    return network.late_record_profile(read_table(spark, data_dir, "cdr_records"), settings)
 
 
 LATE_RECORD_PROFILE_SQL = f"""
@@ -40,6 +41,18 @@ LATE_RECORD_PROFILE_SQL = f"""
 """
 
 
+def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each access server's hourly traffic is retransmission, which inflates its rates."""
+    return copies.resend_profile(read_table(spark, data_dir, "cdr_records"))
+
+
+RESEND_PROFILE_SQL = f"""
+    SELECT {sql.interval_end("arrived_at", 3_600_000)} - 3600000 AS hour_millis, bras, count(*) AS records,
+        count(*) FILTER (resent) AS resent_records, resent_records / records AS resent_share
+    FROM ({sql.WITH_RESENT}) WHERE bras IS NOT NULL GROUP BY hour_millis, bras
+"""
+
+
 def server_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each access server's records split over the accounting servers by hour, which shows failovers."""
     return network.server_load_share(read_table(spark, data_dir, "cdr_records"))
@@ -58,9 +71,9 @@ SERVER_LOAD_SHARE_SQL = f"""
 """
 
 
-def termination_cause_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def termination_cause_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stops and short stops by access server, accounting server and cause, with every subtotal."""
-    return network.termination_cause_cube(read_table(spark, data_dir, "cdr_records"))
+    return network.termination_cause_cube(read_table(spark, data_dir, "cdr_records"), settings)
 
 
 TERMINATION_CAUSE_CUBE_SQL = """

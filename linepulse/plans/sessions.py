@@ -8,14 +8,15 @@ from linepulse.operators import audits, sessions
 from linepulse.operators.placement import in_intervals, placed
 from linepulse.plans import shared_sql as sql
 from linepulse.schemas import ELEMENT
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.tables import read_table
 
 _TIMED = "SELECT * FROM cdr_records WHERE session_id IS NOT NULL AND last_update IS NOT NULL"
 
 
-def latest_cdr_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_cdr_per_session(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The record that decides each session's state in each interval."""
-    return sessions.latest_per_interval(in_intervals(read_table(spark, data_dir, "cdr_records")))
+    return sessions.latest_per_interval(in_intervals(read_table(spark, data_dir, "cdr_records"), settings))
 
 
 LATEST_CDR_PER_SESSION_SQL = f"""
@@ -26,25 +27,25 @@ LATEST_CDR_PER_SESSION_SQL = f"""
 """
 
 
-def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sessions that a live job would hold open after all stored records."""
-    return sessions.open_sessions(placed(read_table(spark, data_dir, "cdr_records")))
+    return sessions.open_sessions(placed(read_table(spark, data_dir, "cdr_records"), settings))
 
 
 ACTIVE_SESSIONS_SQL = sql.open_sessions(sql.LOCATED)
 
 
-def sessions_per_element(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_per_element(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open sessions per element: the snapshot that the main job would write last."""
-    return sessions.count_sessions(active_sessions(spark, data_dir), *ELEMENT)
+    return sessions.count_sessions(active_sessions(spark, data_dir, settings), *ELEMENT)
 
 
 SESSIONS_PER_ELEMENT_SQL = f"SELECT bras, dslam, count(*) AS sessions FROM ({ACTIVE_SESSIONS_SQL}) GROUP BY ALL"
 
 
-def sessions_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_per_server(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open sessions per element and accounting server."""
-    return sessions.count_sessions(active_sessions(spark, data_dir), *ELEMENT, "last_server")
+    return sessions.count_sessions(active_sessions(spark, data_dir, settings), *ELEMENT, "last_server")
 
 
 SESSIONS_PER_SERVER_SQL = f"""
@@ -57,18 +58,18 @@ _SESSIONS_BY_BRAS = """
 """
 
 
-def sessions_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_sql_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leave the open sessions in the view ``sessions`` for ad hoc SQL, and count them per access server."""
-    active_sessions(spark, data_dir).createOrReplaceTempView("sessions")
+    active_sessions(spark, data_dir, settings).createOrReplaceTempView("sessions")
     return spark.sql(_SESSIONS_BY_BRAS)
 
 
 SESSIONS_SQL_VIEW_SQL = f"WITH sessions AS ({ACTIVE_SESSIONS_SQL}) {_SESSIONS_BY_BRAS}"
 
 
-def session_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open sessions per element at the end of every interval."""
-    return sessions.session_snapshots(placed(read_table(spark, data_dir, "cdr_records")))
+    return sessions.session_snapshots(placed(read_table(spark, data_dir, "cdr_records"), settings), settings)
 
 
 SESSION_SNAPSHOTS_SQL = f"""
@@ -141,9 +142,9 @@ SESSION_LIFECYCLE_AUDIT_SQL = f"""
 """
 
 
-def ghost_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ghost_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sessions still counted as open that have probably ended, and why."""
-    return audits.ghost_sessions(read_table(spark, data_dir, "cdr_records"))
+    return audits.ghost_sessions(read_table(spark, data_dir, "cdr_records"), settings)
 
 
 GHOST_SESSIONS_SQL = f"""

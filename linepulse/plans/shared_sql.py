@@ -42,6 +42,15 @@ LOCATED = f"""
     FROM cdr_records WHERE session_id IS NOT NULL AND bras IS NOT NULL AND nas_port IS NOT NULL
 """
 
+BY_RECORD_TIME = f"""
+    SELECT * REPLACE ({interval_end("last_update")} AS time_millis) FROM ({LOCATED}) WHERE last_update IS NOT NULL
+"""
+
+WITH_RESENT = f"""
+    SELECT *, (arrived_at <= lag(arrived_at) OVER copies + INTERVAL 1 HOUR) IS TRUE AS resent FROM cdr_records
+    WINDOW copies AS (PARTITION BY {", ".join(WIRE_FIELDS)} ORDER BY arrived_at, record_id)
+"""
+
 NEWEST_FIRST = "last_update DESC NULLS LAST, state IS DISTINCT FROM 'A' DESC, record_id DESC"
 
 IS_ALERT = """(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators import addresses, subscribers, usage
 from linepulse.plans import shared_sql as sql
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.tables import read_table
 
 _USAGE = """
@@ -73,9 +74,9 @@ TOP_TALKERS_SQL = f"""
 """
 
 
-def flapping_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def flapping_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines behind a high short-stop ratio: three or more very short sessions within an hour."""
-    return subscribers.flapping_lines(read_table(spark, data_dir, "cdr_records"))
+    return subscribers.flapping_lines(read_table(spark, data_dir, "cdr_records"), settings)
 
 
 FLAPPING_LINES_SQL = f"""

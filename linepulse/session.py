@@ -1,9 +1,11 @@
-"""Spark session for the command line."""
+"""The Spark session of the command line, and running several jobs on a session at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _OPTIONS = {
@@ -20,3 +22,14 @@ def build_session(
     """Start or join a session. Sizing is left to ``spark-submit``; results do not depend on the time zone."""
     builder = SparkSession.builder.appName(name).config(map=_OPTIONS | dict(options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, wait for all, and raise the first failure.
+
+    They stay in the caller's job group, so stopping a stream cancels those that its batch began.
+    """
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

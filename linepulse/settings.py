@@ -9,6 +9,8 @@ from pathlib import Path
 
 log = logging.getLogger(__name__)
 
+SNAPSHOT_FORMATS = ("parquet", "json")
+
 
 class SettingsError(ValueError):
     """A setting is missing, unreadable or out of range."""
@@ -31,11 +33,13 @@ class Settings:
     window_size: int = 3
     sigma_threshold: float = 1.3
     event_timeout_millis: int = 86_400_000
+    debounce_events: bool = False
 
     file_delay_seconds: int = 300
     record_delay_seconds: int = 600
     idle_ticks: bool = False
 
+    snapshot_format: str = "parquet"
     input_dir: str | None = None
     output_dir: str | None = None
     database_url: str | None = None
@@ -48,6 +52,8 @@ class Settings:
         for name in ("min_records", "event_timeout_millis", "file_delay_seconds", "record_delay_seconds"):
             if getattr(self, name) < 0:
                 raise SettingsError(f"{name} must not be negative")
+        if self.snapshot_format not in SNAPSHOT_FORMATS:
+            raise SettingsError(f"snapshot_format must be one of {', '.join(SNAPSHOT_FORMATS)}")
 
     @property
     def interval_millis(self) -> int:
@@ -96,9 +102,11 @@ _PROPERTIES = {
     "windowSize": ("window_size", int),
     "sigmaThreshold": ("sigma_threshold", float),
     "eventTimeoutMillis": ("event_timeout_millis", int),
+    "debounceEvents": ("debounce_events", _switch),
     "fileDelaySeconds": ("file_delay_seconds", int),
     "recordDelaySeconds": ("record_delay_seconds", int),
     "idleTicks": ("idle_ticks", _switch),
+    "snapshotFormat": ("snapshot_format", str),
     "inputDirectory": ("input_dir", str),
     "outputDirectory": ("output_dir", str),
     "databaseURL": ("database_url", str),

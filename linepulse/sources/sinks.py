@@ -1,4 +1,4 @@
-"""Parquet outputs that can be written twice without harm and are never seen half-written."""
+"""Outputs that can be written twice without harm and are never seen half-written."""
 
 from __future__ import annotations
 
@@ -23,9 +23,10 @@ class SnapshotTable:
     A run removes the versions that it wrote itself once they are outdated. Those of earlier runs stay.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str) -> None:
+    def __init__(self, folder: Folder, schema: StructType | str, file_format: str = "parquet") -> None:
         self.folder = folder
         self.schema = schema
+        self._format = file_format
         self._written: deque[OwnFolder] = deque()
 
     def current(self) -> Folder | None:
@@ -33,11 +34,11 @@ class SnapshotTable:
         return self.folder / f"version={versions[-1]}" if versions else None
 
     def read(self) -> DataFrame:
-        return read_parquet(self.folder.spark, self.current(), self.schema)
+        return self._read(self.current(), self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its new content and return that."""
-        return read_parquet(self.folder.spark, self.replace_with(rows.write.parquet), rows.schema)
+        return self._read(self.replace_with(rows.write.format(self._format).save), rows.schema)
 
     def replace_with(self, write: Callable[[str], None]) -> Folder:
         """Make whatever ``write`` puts at the path given to it the new content."""
@@ -46,17 +47,19 @@ class SnapshotTable:
     def before_batch(self, batch_id: int) -> DataFrame:
         """The content that a stream's previous batch left, even if this batch has been tried before."""
         _check_sequence(self.folder, "version", batch_id)
-        previous = self.folder / f"version={batch_id - 1}" if batch_id else None
-        return read_parquet(self.folder.spark, previous, self.schema)
+        return self._read(self.folder / f"version={batch_id - 1}" if batch_id else None, self.schema)
 
     def write_batch(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the content after a stream's batch and return it."""
-        return read_parquet(self.folder.spark, self._publish(batch_id, rows.write.parquet), self.schema)
+        return self._read(self._publish(batch_id, rows.write.format(self._format).save), self.schema)
 
     def remove_outdated(self, kept: int = 1) -> None:
         while len(self._written) > kept:
             self._written.popleft().remove()
 
+    def _read(self, version: Folder | None, schema: StructType | str) -> DataFrame:
+        return read_folder(self.folder.spark, version, schema, self._format)
+
     def _publish(self, version: int, write: Callable[[str], None]) -> Folder:
         if written := self.folder.publish(f"version={version}", write):
             self._written.append(written)
@@ -86,9 +89,13 @@ class BatchLog:
         if len(self._written) > _KEPT:
             self._written.popleft().remove("row_status=pending")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """What one batch appended. If it was run more than once, these are the rows of the attempt that counts."""
+        return read_folder(self.folder.spark, self.folder / f"batch={batch_id}", self.schema).drop("row_status")
+
     def read(self, include_pending: bool = True) -> DataFrame:
         batches = self.folder.numbers("batch")
-        rows = read_parquet(self.folder.spark, self.folder if batches else None, self.schema)
+        rows = read_folder(self.folder.spark, self.folder if batches else None, self.schema)
         if "batch" not in rows.columns:
             return rows
         wanted = (F.col("row_status") == "final") & (F.col("batch") <= batches[-1])
@@ -113,7 +120,7 @@ class DailyTable:
         """The whole table, or the days that begin at the given epoch milliseconds."""
         paths = [folder.path for day, folder in self._day_folders().items() if days is None or day in days]
         spark = self.folder.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else read_parquet(spark, None, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths) if paths else read_folder(spark, None, self.schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of all stored rows with the same ``keys``, which must include the time column."""
@@ -129,11 +136,13 @@ class DailyTable:
         return {day: version / f"day={day}" for version in versions for day in version.numbers("day")}
 
 
-def read_parquet(spark: SparkSession, folder: Folder | None, schema: StructType | str) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: Folder | None, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
     """The rows in a folder; none if there is no folder."""
     if folder is None:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(folder.path)
+    return spark.read.load(folder.path, file_format, schema)
 
 
 def _next_version(folder: Folder) -> int:

@@ -14,7 +14,7 @@ from linepulse import schemas
 from linepulse.functions.values import finite, present
 from linepulse.settings import Settings
 from linepulse.sources.folders import Folder
-from linepulse.sources.sinks import BatchLog, SnapshotTable, read_parquet
+from linepulse.sources.sinks import BatchLog, SnapshotTable, read_folder
 
 STATISTICS_TABLE = "cdrstats"
 SESSIONS_TABLE = "sessions"
@@ -113,7 +113,7 @@ class FolderStore(ResultStore):
         current = self._current(table)
         if table == STATISTICS_TABLE:
             return self._log(current.path).read()
-        return read_parquet(self._spark, current, RESULT_TABLES[table])
+        return read_folder(self._spark, current, RESULT_TABLES[table])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         if table == STATISTICS_TABLE:
@@ -156,7 +156,7 @@ class DatabaseStore(ResultStore):
 
     def create(self) -> None:
         for name, schema in RESULT_TABLES.items():
-            self._write(name, read_parquet(self._spark, None, schema), "ignore")
+            self._write(name, read_folder(self._spark, None, schema), "ignore")
 
     def drop(self) -> None:
         for name in filter(self.exists, RESULT_TABLES):

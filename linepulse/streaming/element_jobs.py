@@ -13,12 +13,16 @@ from linepulse.functions.values import present
 from linepulse.operators import health
 from linepulse.operators.masks import flag_masked
 from linepulse.operators.placement import LOCATING_FIELDS, located
-from linepulse.schemas import ELEMENT
+from linepulse.schemas import COUNTERS, ELEMENT, ELEMENT_INTERVAL
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
-from linepulse.streaming.carry import Progress
+from linepulse.streaming.carry import Carry, Progress
 from linepulse.streaming.job import LiveJob
-from linepulse.streaming.tracking import track_counters
+from linepulse.streaming.tracking import by_interval, track_counters
+
+# What the maintenance lists can do to a record.
+PASSED = "passed"
+MASKED = "masked"
 
 
 def event_time_counters_job(records: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
@@ -35,14 +39,28 @@ def event_time_counters_job(records: DataFrame, folder: Folder, settings: Settin
 
     set_aside = job.add_log("set_aside", judged.schema)
     job.add_query("set_aside", judged.where(present("reason")), lambda rows, batch_id: set_aside.append(batch_id, rows))
-    counters = job.add_log("counters", schemas.INTERVAL_COUNTERS)
-    track_counters(
-        job,
-        located(judged.where(F.col("reason").isNull())),
-        lambda recent, progress: progress.append(counters, recent),
-        clock="last_update",
-        disorder_seconds=2 * settings.record_delay_seconds,
+
+    # Two timely records that arrive together can lie twice the limit apart.
+    delay_seconds = settings.file_delay_seconds + 2 * settings.record_delay_seconds
+    windows = (
+        located(judged.where(F.col("reason").isNull()))
+        .withWatermark("last_update", f"{delay_seconds} seconds")
+        .groupBy(F.window("last_update", f"{settings.interval_seconds} seconds"), *ELEMENT)
+        .agg(*health.counter_columns(settings))
+        .select(F.unix_millis("window.end").alias("time_millis"), *ELEMENT, *COUNTERS)
     )
+    counters = job.add_log("counters", schemas.INTERVAL_COUNTERS)
+    carry = Carry(job.add_state("counters", schemas.INTERVAL_COUNTERS), settings.interval_millis + delay_seconds * 1000)
+
+    def upsert(updates: DataFrame, batch_id: int) -> None:
+        def merge(previous: DataFrame, settled: int) -> DataFrame:
+            both = previous.where(F.col("time_millis") > settled).unionByName(updates)
+            return both.groupBy(*ELEMENT_INTERVAL).agg(*(F.max(name).alias(name) for name in COUNTERS))
+
+        recent, progress = carry.advance(batch_id, merge)
+        progress.append(counters, recent)
+
+    job.add_query("counters", windows, upsert, mode="update")
     return job
 
 
@@ -59,30 +77,31 @@ def silence_alarms_job(
         unpublished = alarms.where(cleared.isNull() | (cleared > progress.settled_before))
         log.append(progress.batch_id, unpublished, pending=cleared.isNull() | (cleared > progress.settled))
 
-    counted = located(records)
-    track_counters(job, counted if ticks is None else counted.unionByName(ticks, allowMissingColumns=True), publish)
+    job.add_steps("alarms", by_interval(located(records), ticks, settings), track_counters(job, publish))
     return job
 
 
 def masking_job(
     records: DataFrame, read_masks: Callable[[], DataFrame], folder: Folder, settings: Settings = DEFAULTS
 ) -> LiveJob:
-    """Append the records that no maintenance list covers to ``passed``, and keep ``counts`` of both kinds.
+    """Append to ``records`` with the ``outcome`` that the maintenance lists give each, and keep ``counts`` of both.
 
-    ``read_masks`` is called for every batch, so edits to the lists apply without a restart.
+    Passed and masked records lie in separate folders. ``read_masks`` is called for every batch, so edits to the
+    lists apply without a restart. Counts are taken from what was written, so they agree with it even if the lists
+    change before a batch is repeated.
     """
     job = LiveJob(folder, settings)
     stream = located(records)
-    passed = job.add_log("passed", stream.schema)
-    counts = job.add_snapshot("counts", "bras string, dslam string, passed bigint, masked bigint")
+    log = job.add_log("records", f"{stream.schema.toDDL()}, outcome string", partition_by=["outcome"])
+    counts = job.add_snapshot("counts", f"bras string, dslam string, {PASSED} bigint, {MASKED} bigint")
+    outcomes = (PASSED, MASKED)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_masked(batch, read_masks())
-        masked = F.col("masked")
-        passed.append(batch_id, flagged.where(~masked).drop("masked"))
-        added = flagged.select(*ELEMENT, (~masked).cast("bigint"), masked.cast("bigint"))
-        totals = counts.before_batch(batch_id).union(added).groupBy(*ELEMENT)
-        counts.write_batch(batch_id, totals.agg(F.sum("passed").alias("passed"), F.sum("masked").alias("masked")))
+        outcome = F.when(F.col("masked"), MASKED).otherwise(PASSED)
+        log.append(batch_id, flag_masked(batch, read_masks()).withColumn("outcome", outcome).drop("masked"))
+        ones = ((F.col("outcome") == each).cast("bigint").alias(each) for each in outcomes)
+        both = counts.before_batch(batch_id).unionByName(log.read_batch(batch_id).select(*ELEMENT, *ones))
+        counts.write_batch(batch_id, both.groupBy(*ELEMENT).agg(*(F.sum(each).alias(each) for each in outcomes)))
 
     job.add_query("masking", stream, on_batch)
     return job

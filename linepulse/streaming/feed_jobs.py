@@ -15,6 +15,7 @@ from linepulse import schemas
 from linepulse.operators import anomalies, health, parsing
 from linepulse.operators.sessions import count_sessions
 from linepulse.schemas import ELEMENT
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.sources.stores import (
@@ -26,8 +27,8 @@ from linepulse.sources.stores import (
     refused_rows,
 )
 from linepulse.streaming.carry import Progress
-from linepulse.streaming.job import LiveJob
-from linepulse.streaming.tracking import track_counters, track_sessions
+from linepulse.streaming.job import LiveJob, Step
+from linepulse.streaming.tracking import by_interval, track_counters, track_sessions
 
 CONSOLE_SETTINGS = Settings(interval_seconds=5)
 CONSOLE_ROWS = 20
@@ -39,13 +40,8 @@ def health_job(
     """The main job: statistics and the newest session snapshot go to ``store``, invalid lines to ``quarantine``."""
     job = LiveJob(folder, settings)
     store.create()
-    records = _records(lines, ticks)
-    _keep_statistics(job, records, store)
-    _keep_snapshot(job, records, store)
-    rejected = parsing.rejected_lines(lines)
-    quarantine = job.add_log("quarantine", rejected.schema)
-    job.add_query("quarantine", rejected, lambda batch, batch_id: quarantine.append(batch_id, batch))
-    return job
+    steps = _on_valid(_keep_statistics(job, store)), _on_valid(_keep_snapshot(job, store)), _quarantine(job, lines)
+    return _following(job, lines, ticks, *steps)
 
 
 def statistics_job(
@@ -54,8 +50,7 @@ def statistics_job(
     """The statistics side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    _keep_statistics(job, _records(lines, ticks), store)
-    return job
+    return _following(job, lines, ticks, _on_valid(_keep_statistics(job, store)))
 
 
 def sessions_job(
@@ -64,8 +59,7 @@ def sessions_job(
     """The session side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    _keep_snapshot(job, _records(lines, ticks), store)
-    return job
+    return _following(job, lines, ticks, _on_valid(_keep_snapshot(job, store)))
 
 
 def console_job(
@@ -78,8 +72,7 @@ def console_job(
     def publish(sessions: DataFrame, _: Progress) -> None:
         counts.replace(count_sessions(sessions, "dslam")).orderBy("dslam").show(CONSOLE_ROWS, truncate=False)
 
-    track_sessions(job, _records(lines, ticks), publish)
-    return job
+    return _following(job, lines, ticks, _on_valid(track_sessions(job, publish)))
 
 
 def scores_job(
@@ -92,8 +85,7 @@ def scores_job(
     def publish(counters: DataFrame, progress: Progress) -> None:
         progress.append(scores, anomalies.sigma_scores(counters, settings, until=F.lit(progress.current)))
 
-    track_counters(job, _records(lines, ticks), publish)
-    return job
+    return _following(job, lines, ticks, _on_valid(track_counters(job, publish)))
 
 
 def anomaly_job(
@@ -114,13 +106,19 @@ def anomaly_job(
         settled = notable.before_batch(progress.batch_id).where(F.col("time_millis") <= progress.settled_before)
         fresh = progress.unpublished(anomalies.sigma_scores(counters, settings, until=now))
         scores = notable.write_batch(progress.batch_id, _notable_scores(settled.unionByName(fresh), settings))
-        rates.replace(scores.where(F.col("time_millis") == now))
-        events.replace(anomalies.event_log(scores, settings, None if ticks is None else now).drop("expired"))
+        logged = anomalies.debounce(scores, settings) if settings.debounce_events else scores
+        log = anomalies.event_log(logged, settings, None if ticks is None else now)
+        side_by_side(
+            folder.spark,
+            lambda: rates.replace(scores.where(F.col("time_millis") == now)),
+            lambda: events.replace(log.drop("expired")),
+        )
 
-    records = _records(lines, ticks)
-    track_counters(job, records, publish_scores)
-    track_sessions(job, records, lambda open_sessions, progress: sessions.replace(_snapshot(open_sessions, progress)))
-    return job
+    def publish_sessions(open_sessions: DataFrame, progress: Progress) -> None:
+        sessions.replace(_snapshot(open_sessions, progress))
+
+    steps = track_counters(job, publish_scores), track_sessions(job, publish_sessions)
+    return _following(job, lines, ticks, *map(_on_valid, steps))
 
 
 def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
@@ -135,9 +133,21 @@ def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS)
     return job
 
 
-def _records(lines: DataFrame, ticks: DataFrame | None) -> DataFrame:
-    records = parsing.valid_records(lines)
-    return records if ticks is None else records.unionByName(ticks, allowMissingColumns=True)
+def _following(job: LiveJob, lines: DataFrame, ticks: DataFrame | None, *steps: Step) -> LiveJob:
+    """The job with one query, which hands every batch of parsed lines and ticks to the steps."""
+    job.add_steps("feed", by_interval(parsing.parse_lines(lines), ticks, job.settings), *steps)
+    return job
+
+
+def _on_valid(step: Step) -> Step:
+    """The step, shown only valid lines and ticks."""
+    return Step([*step.columns, "reason"], lambda parsed, batch_id: step(parsed.where(parsing.is_valid()), batch_id))
+
+
+def _quarantine(job: LiveJob, lines: DataFrame) -> Step:
+    columns = [*lines.columns, "reason", "field_count"]
+    log = job.add_log("quarantine", f"{lines.schema.toDDL()}, reason string, field_count int")
+    return Step(columns, lambda parsed, batch_id: log.append(batch_id, parsed.where(~parsing.is_valid())))
 
 
 def _snapshot(open_sessions: DataFrame, progress: Progress) -> DataFrame:
@@ -145,7 +155,7 @@ def _snapshot(open_sessions: DataFrame, progress: Progress) -> DataFrame:
     return count_sessions(open_sessions, *ELEMENT).select(time, *ELEMENT, "sessions")
 
 
-def _keep_statistics(job: LiveJob, records: DataFrame, store: ResultStore) -> None:
+def _keep_statistics(job: LiveJob, store: ResultStore) -> Step:
     storable = _storable(job, store, STATISTICS_TABLE)
 
     def publish(counters: DataFrame, progress: Progress) -> None:
@@ -154,16 +164,16 @@ def _keep_statistics(job: LiveJob, records: DataFrame, store: ResultStore) -> No
             rows = rows.where(health.is_alert(job.settings))
         store.append_statistics(progress.batch_id, storable(rows, progress), progress.first, progress.settled)
 
-    track_counters(job, records, publish)
+    return track_counters(job, publish)
 
 
-def _keep_snapshot(job: LiveJob, records: DataFrame, store: ResultStore) -> None:
+def _keep_snapshot(job: LiveJob, store: ResultStore) -> Step:
     storable = _storable(job, store, SESSIONS_TABLE)
 
     def publish(open_sessions: DataFrame, progress: Progress) -> None:
         store.replace(SESSIONS_TABLE, storable(_snapshot(open_sessions, progress), progress))
 
-    track_sessions(job, records, publish)
+    return track_sessions(job, publish)
 
 
 def _storable(job: LiveJob, store: ResultStore, table: str) -> Callable[[DataFrame, Progress], DataFrame]:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.clock import floor_to, to_millis
 from linepulse.functions.records import is_start
-from linepulse.functions.values import pack_pair, present, unpack_pair
+from linepulse.functions.values import present
+from linepulse.operators.copies import MEMORY_SECONDS, flag_resent
 from linepulse.operators.skew import HotKeys
 from linepulse.operators.timelines import with_run_start
-from linepulse.schemas import WIRE_FIELDS
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.streaming.carry import Carry
@@ -20,37 +21,34 @@ from linepulse.streaming.job import LiveJob
 
 
 def dedupe_job(
-    records: DataFrame, folder: Folder, settings: Settings = DEFAULTS, memory_seconds: int = 3600
+    records: DataFrame, folder: Folder, settings: Settings = DEFAULTS, memory_seconds: int = MEMORY_SECONDS
 ) -> LiveJob:
     """Append to ``records`` all but those whose previous copy arrived at most ``memory_seconds`` before them.
 
-    Every copy, kept or not, prolongs the memory, which ``dropDuplicatesWithinWatermark`` cannot express. Time is
-    cut into slots as long as the memory. Only the first copy in a slot can be kept, and it is if the last copy in
-    the slot before is old enough. A sliding window of two slots sees both, and reduces a flood before the shuffle.
+    ``dropDuplicatesWithinWatermark`` would not let a copy prolong the memory, and would lose overdue files. So each
+    batch is compared with a table of the records that are still remembered.
     """
-    job = LiveJob(folder, settings, large_state=True)
+    job = LiveJob(folder, settings)
     log = job.add_log("records", records.schema)
-    memory_micros = memory_seconds * 1_000_000
+    memory = job.add_state("memory", f"{records.schema.toDDL()}, settled boolean")
     arrival = F.unix_micros("arrived_at")
-    in_later_slot = arrival >= F.unix_micros("window.start") + memory_micros
-    batch_time = F.col("batch_time")
-    first_arrival, first_id = unpack_pair(F.col("first"))
-    kept = (
-        records.withWatermark("arrived_at", f"{settings.file_delay_seconds} seconds")
-        .withColumns({"batch_time": F.current_timestamp(), "position": pack_pair(arrival, F.col("record_id"))})
-        .withColumn("window", F.window("arrived_at", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds"))
-        .groupBy("window", *WIRE_FIELDS)
-        .agg(
-            F.min(F.when(in_later_slot, F.col("position"))).alias("first"),
-            F.max(F.when(~in_later_slot, arrival)).alias("last_before"),
-            (F.min(F.when(in_later_slot, batch_time)) == F.max(batch_time)).alias("first_is_new"),
-        )
-        .where("first_is_new")
-        .where(F.col("last_before").isNull() | (first_arrival - F.col("last_before") > memory_micros))
-        .withColumns({"record_id": first_id, "arrived_at": F.timestamp_micros(first_arrival)})
-        .select(*records.columns)
-    )
-    job.add_query("records", kept, lambda batch, batch_id: log.append(batch_id, batch), mode="update")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        known = memory.before_batch(batch_id).unionByName(batch.withColumn("settled", F.lit(False)))
+        [(newest,)] = known.agg(F.zeroifnull(F.max(arrival))).collect()
+        horizon = newest - settings.file_delay_seconds * 1_000_000
+        remembered = known.where(arrival >= horizon - memory_seconds * 1_000_000)
+
+        def append_kept() -> None:
+            kept = flag_resent(known, memory_seconds).where(~F.col("resent") & ~F.col("settled"))
+            log.append(batch_id, kept.select(*batch.columns), pending=arrival >= horizon)
+
+        def remember() -> None:
+            memory.write_batch(batch_id, remembered.withColumn("settled", arrival < horizon))
+
+        side_by_side(folder.spark, append_kept, remember)
+
+    job.add_query("records", records, on_batch)
     return job
 
 

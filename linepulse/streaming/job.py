@@ -5,19 +5,30 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.sources.sinks import BatchLog, SnapshotTable
 
-# Aggregates run in update mode, where a batch without input could change no result.
-_STREAM_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+OnBatch = Callable[[DataFrame, int], object]
 
-# State with a row per session or record is kept off the heap and checkpointed as a log of changes.
+_STREAM_OPTIONS = {
+    # Aggregates run in update mode, where a batch without input could change no result.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A line is dear to parse, so even a batch of a few megabytes is worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A cached batch lives for seconds, which is too short to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# State with a row per session is kept off the heap and checkpointed as a log of changes.
 # Counting its rows for the progress report would cost a lookup on every write.
 _LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,6 +41,17 @@ _LARGE_STATE_OPTIONS = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Step:
+    """Work to do on every batch. Spark cannot prune columns through ``foreachBatch``, so it names those it reads."""
+
+    columns: Sequence[str]
+    on_batch: OnBatch
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.on_batch(batch.select(*self.columns), batch_id)
+
+
 class LiveJob:
     """Checkpoints and state live in the output folder, so a job built on the same folder resumes where it stopped."""
 
@@ -41,23 +63,38 @@ class LiveJob:
         self._writers: list[DataStreamWriter] = []
 
     def add_log(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> BatchLog:
+        """An output that every batch appends to."""
         self.outputs[name] = log = BatchLog(self.folder / name, schema, partition_by)
         return log
 
     def add_snapshot(self, name: str, schema: StructType | str) -> SnapshotTable:
-        self.outputs[name] = table = SnapshotTable(self.folder / name, schema)
+        """An output that every batch replaces, in the format that the settings name."""
+        self.outputs[name] = table = SnapshotTable(self.folder / name, schema, self.settings.snapshot_format)
         return table
 
     def add_state(self, name: str, schema: StructType | str) -> SnapshotTable:
+        """A table that only the job's next batch reads."""
         return SnapshotTable(self.folder / "_state" / name, schema)
 
-    def add_query(
-        self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> None:
+    def add_query(self, name: str, stream: DataFrame, on_batch: OnBatch, mode: str = "append") -> None:
+        """A streaming query with a checkpoint of its own. After a failure, ``on_batch`` sees its batch again."""
         checkpoint = self.folder / "_checkpoints" / name
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path)
         self._writers.append(writer.foreachBatch(on_batch))
 
+    def add_steps(self, name: str, stream: DataFrame, *steps: Step) -> None:
+        """One query that feeds all the steps, so that they share a checkpoint and the input is parsed once."""
+
+        def share(batch: DataFrame, batch_id: int) -> None:
+            try:
+                batch.persist().count()
+                side_by_side(self.folder.spark, *(partial(step, batch, batch_id) for step in steps))
+            finally:
+                batch.unpersist()
+
+        columns = dict.fromkeys(column for step in steps for column in step.columns)
+        self.add_query(name, stream.select(*columns), share if len(steps) > 1 else steps[0])
+
     def read(self, name: str) -> DataFrame:
         """What an output holds now."""
         return self.outputs[name].read()

@@ -16,6 +16,8 @@ from linepulse.streaming.job import LiveJob
 
 _LEAST_DELIVERIES = 2
 _ROWS_PER_DELIVERY = 2_000_000_000
+# A delivery has a file for every core to read, however few the table has, unless these would be smaller than this.
+_LEAST_ROWS_PER_FILE = 20_000
 
 
 class Replay:
@@ -40,7 +42,10 @@ class Replay:
 
         self._files = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._inbox = self._files / "waiting", self._files / "inbox"
-        rows.select(*payload, delivery).write.partitionBy("delivery").save(self._waiting.path, file_format)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        file_rows = max(_LEAST_ROWS_PER_FILE, size // (deliveries * cores))
+        writer = rows.select(*payload, delivery).write.partitionBy("delivery")
+        writer.save(self._waiting.path, file_format, maxRecordsPerFile=file_rows)
         self._inbox.create()
         self.stream = follow(self._inbox)
 

@@ -50,22 +50,22 @@ def session_changes_job(records: DataFrame, folder: Folder, settings: Settings =
     job = LiveJob(folder, settings)
     log = job.add_log("changes", schemas.SESSION_CHANGES)
     stream = placed(records, settings).select("session_id", *ELEMENT_INTERVAL, "last_update", "state", "record_id")
-    carry = Carry(job.add_state("sessions", stream.schema), arrival_hold_millis(settings))
+    carry = Carry(job.add_state("sessions", sessions.with_moves(stream).schema), arrival_hold_millis(settings))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         def merge(previous: DataFrame, settled: int) -> DataFrame:
-            both = previous.unionByName(not_before_settled(batch, settled, settings))
+            both = previous.select(*batch.columns).unionByName(not_before_settled(batch, settled, settings))
             following = F.lead("time_millis").over(Window.partitionBy("session_id").orderBy("time_millis"))
             open_when_settled = is_active() & (following.isNull() | (following > settled))
             return (
-                last_per_key(both, ["session_id", "time_millis"], sessions.by_record_time())
+                sessions.with_moves(sessions.deciding_per_interval(both))
                 .withColumn("_needed", (F.col("time_millis") > settled) | open_when_settled)
                 .where("_needed")
                 .drop("_needed")
             )
 
-        deciding, progress = carry.advance(batch_id, merge)
-        progress.append(log, sessions.session_changes(deciding.repartition("session_id")))
+        moves, progress = carry.advance(batch_id, merge)
+        progress.append(log, sessions.session_changes(moves))
 
     job.add_query("changes", stream, on_batch)
     return job

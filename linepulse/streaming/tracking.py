@@ -1,4 +1,8 @@
-"""The two things that live jobs keep track of: counters per element and interval, and open sessions."""
+"""The two things that live jobs keep track of: counters per element and interval, and open sessions.
+
+Both go by the interval in which a record arrived. A file that shows up after its interval has settled is not
+dropped, as it would be behind a watermark, but takes effect in the newest interval.
+"""
 
 from __future__ import annotations
 
@@ -7,78 +11,76 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse import schemas
 from linepulse.functions.records import is_active
-from linepulse.operators.health import counter_columns
+from linepulse.operators.health import count_records
 from linepulse.operators.ordering import last_per_key
 from linepulse.operators.placement import in_intervals
 from linepulse.operators.sessions import by_arrival
 from linepulse.schemas import COUNTERS, ELEMENT, ELEMENT_INTERVAL, SESSION_COLUMNS
 from linepulse.settings import Settings
 from linepulse.streaming.carry import Carry, Progress
-from linepulse.streaming.job import LiveJob
+from linepulse.streaming.job import LiveJob, Step
 
 Publish = Callable[[DataFrame, Progress], object]
 
+_DECIDING_LINES = f"{schemas.OPEN_SESSIONS}, time_millis bigint, last_update string, state string, line string"
+
+
+def by_interval(records: DataFrame, ticks: DataFrame | None, settings: Settings) -> DataFrame:
+    """A stream of located records, and of the clock's ticks if there are any, in their intervals of arrival."""
+    return in_intervals(records if ticks is None else records.unionByName(ticks, allowMissingColumns=True), settings)
 
-def track_counters(
-    job: LiveJob, records: DataFrame, publish: Publish, clock: str = "arrived_at", disorder_seconds: int = 0
-) -> None:
-    """Count located records in watermarked windows of ``clock``, and ``publish`` recent counters after each batch.
+
+def track_counters(job: LiveJob, publish: Publish) -> Step:
+    """Add each batch of placed records to the counters, and ``publish`` the recent ones.
 
     These are the unsettled intervals, a sliding baseline's length before them, and each element's last interval
-    before that, however old. ``disorder_seconds`` is how far the clock may run backwards within the feed.
+    before that, however old.
     """
     settings = job.settings
-    delay_seconds = settings.file_delay_seconds + disorder_seconds
-    counters = (
-        records.withWatermark(clock, f"{delay_seconds} seconds")
-        .groupBy(F.window(clock, f"{settings.interval_seconds} seconds"), *ELEMENT)
-        .agg(*counter_columns(settings))
-        .select(F.unix_millis("window.end").alias("time_millis"), *ELEMENT, *COUNTERS)
-    )
-    hold_millis = settings.interval_millis + delay_seconds * 1000
-    carry = Carry(job.add_state("counters", counters.schema), hold_millis, _is_tick())
+    carry = Carry(job.add_state("counters", schemas.INTERVAL_COUNTERS), arrival_hold_millis(settings), _is_tick())
     baseline_millis = (settings.window_size - 1) * settings.interval_millis
 
-    def on_batch(updates: DataFrame, batch_id: int) -> None:
-        def upsert(previous: DataFrame, settled: int) -> DataFrame:
+    def on_batch(records: DataFrame, batch_id: int) -> None:
+        def merge(previous: DataFrame, settled: int) -> DataFrame:
+            added = count_records(not_before_settled(records, settled, settings), settings)
             following = F.lead("time_millis").over(Window.partitionBy(*ELEMENT).orderBy("time_millis"))
             return (
-                previous.unionByName(updates)
+                previous.unionByName(added)
                 .repartition(*ELEMENT)
                 .groupBy(*ELEMENT_INTERVAL)
-                .agg(*(F.max(name).alias(name) for name in COUNTERS))
+                .agg(*(F.sum(name).alias(name) for name in COUNTERS))
                 .withColumn("_next", following)
                 .where(F.col("_next").isNull() | (F.col("_next") > settled - baseline_millis))
                 .drop("_next")
             )
 
-        recent, progress = carry.advance(batch_id, upsert)
+        recent, progress = carry.advance(batch_id, merge)
         publish(recent.where(~_is_tick()), progress)
 
-    job.add_query("counters", counters, on_batch, mode="update")
+    return Step([*ELEMENT_INTERVAL, "state", "duration"], on_batch)
 
 
-def track_sessions(job: LiveJob, records: DataFrame, publish: Publish) -> None:
-    """Merge parsed lines into the table of open sessions, and ``publish`` these after each batch.
+def track_sessions(job: LiveJob, publish: Publish) -> Step:
+    """Merge each batch of parsed lines into the table of open sessions, and ``publish`` these.
 
     A closed session is remembered until its interval has settled, since the rest of that interval may still come.
     """
     settings = job.settings
-    changes = in_intervals(records, settings).select(*SESSION_COLUMNS, "time_millis", "last_update", "state", "line")
-    carry = Carry(job.add_state("sessions", changes.schema), arrival_hold_millis(settings), _is_tick())
+    carry = Carry(job.add_state("sessions", _DECIDING_LINES), arrival_hold_millis(settings), _is_tick())
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(records: DataFrame, batch_id: int) -> None:
         def merge(previous: DataFrame, settled: int) -> DataFrame:
             unsettled = F.col("time_millis") > settled
             kept = previous.where(is_active() | unsettled).withColumn("line", F.when(unsettled, F.col("line")))
-            arrived = not_before_settled(batch, settled, settings)
+            arrived = not_before_settled(records, settled, settings)
             return last_per_key(kept.unionByName(arrived), ["session_id"], by_arrival(tie_break="line"))
 
         deciding, progress = carry.advance(batch_id, merge)
         publish(deciding.where(is_active()).select(*SESSION_COLUMNS), progress)
 
-    job.add_query("sessions", changes, on_batch)
+    return Step([*SESSION_COLUMNS, "time_millis", "last_update", "state", "line"], on_batch)
 
 
 def arrival_hold_millis(settings: Settings) -> int:
@@ -87,7 +89,7 @@ def arrival_hold_millis(settings: Settings) -> int:
 
 
 def not_before_settled(records: DataFrame, settled: int, settings: Settings) -> DataFrame:
-    """Move the records of a file whose interval has settled to the newest one, so that its stops take effect."""
+    """Move the records of a file whose interval has settled to the newest one."""
     time = F.col("time_millis")
     newest = settled + arrival_hold_millis(settings)
     return records.withColumn("time_millis", F.when(time > settled, time).otherwise(newest))

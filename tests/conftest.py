@@ -51,6 +51,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffle partitions apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from linepulse.cli import main
 from linepulse.plans.catalog import QUERIES
 from linepulse.settings import DEFAULTS, Settings, SettingsError
+from linepulse.sources.sinks import SnapshotTable
 from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
 from tests.compare import assert_rows
 from tests.rows import Inbox, at, line, millis, record, write_tables
@@ -36,7 +38,9 @@ def test_settings_ignore_comments_and_report_unknown_keys(tmp_path, caplog):
     assert "windowSise" in caplog.text
 
 
-@pytest.mark.parametrize("text", ["batchSeconds = soon", "batchSeconds = 0", "idleTicks = yes", "minCDRThreshold = -1"])
+@pytest.mark.parametrize(
+    "text", ["batchSeconds = soon", "batchSeconds = 0", "idleTicks = yes", "minCDRThreshold = -1", "snapshotFormat = x"]
+)
 def test_bad_settings_are_refused(tmp_path, text):
     with pytest.raises(SettingsError):
         DEFAULTS.updated_from(settings_file(tmp_path, text))
@@ -63,6 +67,66 @@ def test_the_main_job_takes_its_settings_from_a_file_and_its_input_from_an_argum
     assert_rows(stored.select("time_millis", "cdr_rate", "cdr_rate_change"), [(millis(10), 1.2, 0.5)])
 
 
+def test_the_dashboard_documents_come_from_what_the_main_job_wrote(spark, tmp_path, folder, capsys):
+    def report(page: str, *more: str) -> list:
+        main(["report", page, folder.path, "--now-millis", str(millis(300)), *more])
+        return [json.loads(text) for text in capsys.readouterr().out.splitlines()]
+
+    folder.create()
+    with pytest.raises(SystemExit, match="table sessions does not exist"):
+        report("sessions")
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.drop_lines(1, [line(session_id=number) for number in range(12)])
+    inbox.drop_lines(121, [line(session_id=number, state="C") for number in range(3)])
+    main(["follow", "health", inbox.path, folder.path, "--once"])
+
+    bras, node = "10.0.0.4", "10.0.0.4/1"
+    assert report("sessions") == [{"sessionsPerDslam": [[node, bras, 9]], "sessionsPerBras": [[bras, 9]]}]
+    assert report("rate-changes") == [{"dslamMap": {"0": node}, "events": [[60, 0, -2]], "maxTime": 60}]
+    assert report("rate-history", "--dslam", node, "--since-millis", str(millis(120))) == [
+        {"cdrRates": [[60, 0.025]], "dslam": node}
+    ]
+    main(["compact", folder.path, "--since-millis", str(millis(200)), "--save", str(tmp_path / "hourly")])
+    assert_rows(spark.read.parquet(str(tmp_path / "hourly")).select("intervals", "peak_rate"), [(2, 0.1)])
+
+
+def test_a_job_for_typed_records_follows_the_text_feed(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.drop_lines(1, [line(state="C", last_update=at(9)), line(session_id="s2"), "noise"])
+    inbox.drop_lines(500, [line(last_update="2024/01/01 00:00:05"), line(session_id="s3", last_update="soon")])
+    folder.create()
+    main(["follow", "active-sessions", inbox.path, folder.path, "--once", "--text"])
+    assert_rows(SnapshotTable(folder / "sessions", "session_id string").read(), [("s2",)])
+
+
+def test_recorded_files_are_scanned_and_ingested(spark, tmp_path, folder, capsys):
+    recorded = Inbox(spark, tmp_path / "archive")
+    recorded.drop_lines(0, [line(last_update=at(9)), line(last_update=at(5)), "noise"], name="tape.txt")
+    main(["scan", recorded.path, "--save", str(tmp_path / "scan")])
+    assert_rows(spark.read.parquet(str(tmp_path / "scan")), [("tape.txt", 3, 2, 2, millis(5), millis(9), 1)])
+    main(["ingest", recorded.path, folder.path])
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()).select("nas_port"), [(4936,), (4936,)])
+
+
+def test_merging_starts_from_saved_sessions_only_once(tmp_path, folder):
+    saved = [(name, "p", None, "b", "b/9") for name in ("old", "s1")]
+    write_tables(tmp_path, saved_sessions=saved, cdr_records=[record(0, state="C"), record(0, session_id="new")])
+    for part in (0, 1):
+        records = tmp_path / "cdr_records.parquet" / f"{part}.parquet"
+        main(["merge", str(records), folder.path, "--start-from", str(tmp_path / "saved_sessions.parquet")])
+    assert_rows(SnapshotTable(folder, "session_id string").read(), [("old",), ("new",)])
+
+
+def test_a_query_follows_the_settings_file(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, cdr_records=[record(1), record(6), record(7, state="C", duration=60)])
+    settings = settings_file(tmp_path, "batchSeconds=5\nminCDRThreshold=0\nshortStopThresholdSeconds=120")
+    main(["--settings", settings, "query", "cdr_stats", data_dir, "--save", folder.path])
+    assert_rows(
+        spark.read.parquet(folder.path),
+        [(millis(5), "b", "b/1", 0.2, 0, 1, 0), (millis(10), "b", "b/1", 0.4, 1, 0.5, 0.5)],
+    )
+
+
 def test_exported_records_can_be_sliced_and_followed(spark, tmp_path, folder, capsys):
     data_dir = write_tables(tmp_path, cdr_records=[record(0), record(70, session_id="s2", start_time=at(0))])
     main(["export", f"{data_dir}/cdr_records.parquet", str(tmp_path / "exported")])

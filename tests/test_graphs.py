@@ -26,7 +26,10 @@ def groups_of(nodes, links) -> set[frozenset]:
     return set(map(frozenset, group.values()))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
+@pytest.mark.parametrize("scattered", [False, True])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, request, scattered):
+    if scattered:
+        request.getfixturevalue("uncoalesced")
     dice = random.Random(4)
     edges = [*itertools.pairwise(range(400)), *((1000, leaf) for leaf in range(1001, 1400))]
     edges += [tuple(dice.sample(range(2000, 2300), 2)) for _ in range(170)]
@@ -37,6 +40,11 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert all(component in members for component, members in found.items())
 
 
+def test_names_that_differ_only_after_a_zero_byte_are_different_nodes(spark):
+    edges = frame(spark, "a string, b string", [("x\0a", "left"), ("x\0b", "right"), ("", "right")])
+    assert_rows(connected_components(edges).groupBy("component").count().select("count"), [(2,), (3,)])
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_account_groups(spark, request, data):
     data_dir = request.getfixturevalue(data)

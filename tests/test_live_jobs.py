@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from datetime import UTC
 from pathlib import Path
@@ -80,14 +81,15 @@ def test_a_failed_write_fails_the_batch_and_is_made_good_on_restart(inbox, folde
     assert_rows(store.read(STATISTICS_TABLE).select("cdr_rate"), [(3 / 120,)])
 
 
-def test_a_slightly_delayed_file_corrects_its_interval_and_an_overdue_stop_still_closes(inbox, folder):
+def test_a_slightly_delayed_file_corrects_its_interval_and_an_overdue_one_counts_in_the_newest(inbox, folder):
     store = FolderStore(folder)
     job = feed_jobs.health_job(follow_lines(inbox), store, folder)
     for arrived, lines in [(9130, starts(30)), (9000, starts(20)), (0, starts(5, state="C"))]:
         inbox.drop_lines(arrived, lines)
         job.catch_up()
     assert_rows(
-        store.read(STATISTICS_TABLE).select("time_millis", "cdr_rate_change"), [(millis(9120), 0), (millis(9240), 0.5)]
+        store.read(STATISTICS_TABLE).select("time_millis", "cdr_rate", "cdr_rate_change"),
+        [(millis(9120), 20 / 120, 0), (millis(9240), 35 / 120, 0.75)],
     )
     assert_rows(store.read(SESSIONS_TABLE), [(millis(9240), *ELEMENT, 25)])
 
@@ -152,6 +154,19 @@ def test_an_event_of_a_half_counted_interval_is_withdrawn(inbox, folder):
     assert job.read("events").count() == 0
 
 
+@pytest.mark.parametrize(("debounce", "seconds"), [(False, [360, 480]), (True, [480])])
+def test_the_anomaly_job_can_debounce_and_write_text(inbox, folder, debounce, seconds):
+    for arrived, count in [(0, 20), (120, 20), (240, 25)]:
+        inbox.drop_lines(arrived, starts(count))
+    inbox.drop_lines(360, [line(session_id="other", bras="other")])
+    job = feed_jobs.anomaly_job(follow_lines(inbox), folder, Settings(debounce_events=debounce, snapshot_format="json"))
+    job.catch_up()
+    files = Path(job.outputs["events"].current().path).glob("*.json")
+    [log] = [json.loads(text) for path in files for text in path.read_text().splitlines()]
+    assert [event["time_millis"] for event in log["events"]] == [millis(second) for second in seconds]
+    assert_rows(job.read("sessions").select("bras", "sessions"), [("10.0.0.4", 25), ("other", 1)])
+
+
 def test_an_alarm_shows_at_once_and_is_cleared_later(inbox, folder):
     job = element_jobs.silence_alarms_job(follow_records(inbox), folder)
     inbox.drop_records([*(record(0) for _ in range(11)), record(5000, vlan=2)])
@@ -182,7 +197,7 @@ def test_edited_masks_apply_from_the_next_batch(spark, inbox, folder):
     )
     job.catch_up()
     assert_rows(job.read("counts"), [("b", "b/1", 1, 1)])
-    assert_rows(job.read("passed").select("session_id"), [("before",)])
+    assert_rows(job.read("records").select("session_id", "outcome"), [("before", "passed"), ("after", "masked")])
 
 
 def test_a_start_that_arrives_days_after_its_stop_opens_nothing(inbox, folder):
@@ -193,6 +208,32 @@ def test_a_start_that_arrives_days_after_its_stop_opens_nothing(inbox, folder):
     assert_rows(job.read("sessions").select("session_id"), [("open",)])
 
 
+def test_counts_agree_with_the_records_when_a_batch_is_repeated_under_other_masks(spark, inbox, folder, monkeypatch):
+    def refuse(*_):
+        raise OSError("storage is down")
+
+    editions = iter([[], [(1, "bras", "b", at(0), None)]])
+    inbox.drop_records([record(0)])
+    job = element_jobs.masking_job(
+        follow_records(inbox), lambda: frame(spark, schemas.ELEMENT_MASKS, next(editions)), folder
+    )
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr(job.outputs["counts"], "write_batch", refuse)
+        job.catch_up()
+    job.catch_up()
+    assert_rows(job.read("records").select("outcome"), [("passed",)])
+    assert_rows(job.read("counts"), [("b", "b/1", 1, 0)])
+
+
+def test_deduplication_keeps_overdue_records_and_the_least_id_of_a_split_instant(inbox, folder):
+    job = flood_jobs.dedupe_job(follow_records(inbox, files_per_batch=1), folder)
+    inbox.drop_records([record(90_000, record_id=7)])
+    inbox.drop_records([record(90_000, record_id=3), record(0, record_id=9)])
+    inbox.drop_records([record(200_000, record_id=11)])
+    job.catch_up()
+    assert_rows(job.read("records").select("record_id"), [(3,), (9,), (11,)])
+
+
 def test_each_copy_prolongs_the_memory_of_a_record(inbox, folder):
     job = flood_jobs.dedupe_job(follow_records(inbox, files_per_batch=1), folder)
     for arrivals in ([0], [100, 3700], [7300], [10_901, 10_902]):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linepulse import schemas
+from linepulse.operators.copies import flag_resent
 from linepulse.operators.ordering import Earlier, KeyOrder, numbered
 from linepulse.operators.skew import HotKeys
 from tests.compare import assert_rows
-from tests.rows import frame
+from tests.rows import frame, record
 
 ROWS = 6000
 
@@ -26,14 +28,6 @@ def skewed(spark):
     return frame(spark, "key string, time bigint, id bigint, value bigint", rows)
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffle partitions apart, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def tasks_holding(rows, condition: str) -> list[int]:
     tagged = rows.withColumn("task", F.spark_partition_id()).withColumn("wanted", F.expr(condition)).toPandas()
     return tagged[tagged.wanted.eq(True)].groupby("task").size().to_list()
@@ -71,6 +65,25 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, uncoal
     assert len(tasks_holding(joined, "key = 'hot'")) >= 4
 
 
+def test_gathering_condenses_hot_keys_first_and_leaves_each_key_in_one_task(skewed, uncoalesced):
+    def sums(rows):
+        return rows.groupBy("key", "time").agg(F.sum("value").alias("value"), F.count("*").alias("inputs"))
+
+    rows = skewed.select("key", "time", "value", F.lit(1).cast("bigint").alias("inputs"))
+    gathered = HotKeys(rows, ["key"]).gather(rows, sums)
+    assert_rows(gathered.drop("inputs"), sums(rows).drop("inputs").collect())
+    assert_rows(gathered.where("key = 'hot'").select("inputs").distinct(), [(1,)])
+    assert len(tasks_holding(gathered, "key = 'hot'")) == 1
+
+
+def test_a_flood_of_copies_is_spread_over_tasks_and_only_its_first_is_no_resend(spark, uncoalesced):
+    copies = [record(second % 700, updated=0.000001, login=None) for second in range(3000)]
+    flagged = flag_resent(frame(spark, schemas.RECORDS, copies))
+    assert_rows(flagged.where("NOT resent").select("record_id"), [(copies[0]["record_id"],)])
+    sizes = tasks_holding(flagged.select("resent"), "resent")
+    assert len(sizes) >= 5 and max(sizes) < sum(sizes) / 2
+
+
 def test_numbering_has_no_gaps_across_partitions(skewed, uncoalesced):
     times = sorted((row.time for row in skewed.collect()), key=lambda time: -1 if time is None else time)
     assert_rows(numbered(skewed.select("time"), ["time"], "number", first=10), enumerate(times, 10))
