@@ -55,6 +55,7 @@ _QUERY_OPTIONS = {"now_millis": int, "dslam": str, "dslam_id": int, "model_path"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in the settings or a missing folder ends it with a message, not a traceback."""
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
@@ -150,7 +151,7 @@ def _slice(options: Namespace) -> None:
     """Cut recorded text files into time slices."""
     spark = build_session()
     archive = feed.read_archive(_existing(spark, options.archive, "archive"))
-    print(files.slice_archive(archive, Folder(spark, options.output), options.seconds).folder.path)
+    print(files.slice_archive(archive, Folder(spark, options.output), options.seconds, options.time_format).folder.path)
 
 
 def _export(options: Namespace) -> None:
@@ -213,7 +214,7 @@ def _score(options: Namespace) -> None:
     """Score a Parquet table of statistics with a saved fault model."""
     spark = build_session()
     statistics = read_folder(spark, _existing(spark, options.statistics, "statistics"), schemas.STATISTICS)
-    scored = FaultModel.load(options.model).score(fault_features(statistics, _settings(options)))
+    scored = FaultModel.load(spark, options.model).score(fault_features(statistics, _settings(options)))
     _deliver(scored.select(*schemas.ELEMENT_INTERVAL, "score"), options)
 
 
@@ -302,7 +303,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, "archive", "output")
     command(_scan, "archive", delivers=True)
-    command(_slice, "archive", "output").add_argument("seconds", nargs="?", type=int, default=files.SLICE_SECONDS)
+    slices = command(_slice, "archive", "output")
+    slices.add_argument("seconds", nargs="?", type=int, default=files.SLICE_SECONDS)
+    slices.add_argument("--time-format", help="a Spark datetime pattern, for archives that write times another way")
     command(_backfill, "archive", "output")
     command(_export, "records", "output")
     merge = command(_merge, "records", "state")

@@ -18,6 +18,7 @@ def quotient(dividend: Column, divisor: int) -> Column:
 
 
 def floor_to(value: Column, step: int) -> Column:
+    """The greatest multiple of ``step`` that is at most the value, also below zero."""
     return value - F.pmod(value, F.lit(step))
 
 
@@ -42,15 +43,19 @@ def time_of_day(time_millis: Column) -> Column:
 
 
 def seconds_ago(now_millis: Column, time_millis: Column) -> Column:
+    """An age in whole seconds, cut toward zero."""
     return quotient(now_millis - time_millis, 1000)
 
 
 def utc_date(millis: Column) -> Column:
+    """The day on which an instant falls."""
     return F.date_from_unix_date(quotient(floor_to(millis, DAY_MILLIS), DAY_MILLIS).cast("int"))
 
 
-def parse_time(text: Column) -> Column:
-    """The timestamp of a real time written in full with dashes or slashes; null for any other text."""
+def parse_time(text: Column, time_format: str | None = None) -> Column:
+    """The timestamp of a real time written in full with dashes or slashes, or by the pattern given; else null."""
+    if time_format:
+        return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
     with_zone = F.concat(F.replace(text, F.lit("/"), F.lit("-")), F.lit("Z"))
     return F.when(text.rlike(_TIME_SHAPE), with_zone.try_cast("timestamp"))
 

@@ -17,6 +17,7 @@ def json_string(text: Column) -> Column:
 
 
 def json_number(number: Column) -> Column:
+    """An unquoted number, or ``null``."""
     return F.coalesce(number.cast("string"), F.lit("null"))
 
 

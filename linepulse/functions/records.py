@@ -17,10 +17,12 @@ CLOSED = "C"
 
 
 def is_atm() -> Column:
+    """Whether the session id marks an ATM line, whose port has another layout."""
     return F.col("session_id").contains(_ATM_MARK)
 
 
 def vlan_number(port: Column) -> Column:
+    """The VLAN in a port's bits. A negative port counts as two's complement."""
     low_bits = port.bitwiseAND(_PORT_MASK).cast("int")
     return F.when(is_atm(), F.shiftright(low_bits, _ATM_SHIFT)).otherwise(F.shiftright(low_bits, _ETHERNET_SHIFT))
 
@@ -41,10 +43,12 @@ def is_active() -> Column:
 
 
 def is_start() -> Column:
+    """The first record of a session, as opposed to an interim update."""
     return (F.col("state") == ACTIVE) & (F.col("duration") == 0)
 
 
 def is_stop() -> Column:
+    """A record that says that its session has closed."""
     return F.col("state") == CLOSED
 
 
@@ -54,8 +58,10 @@ def clock_gap_within(limit_seconds: int) -> Column:
 
 
 def is_short_stop(limit_seconds: int) -> Column:
+    """The stop of a session that lasted less than the limit, which hints at a failing line."""
     return is_stop() & (F.col("duration") < limit_seconds)
 
 
 def is_long_stop(limit_seconds: int) -> Column:
+    """The stop of a session that lasted at least the limit. Without a duration, a stop is neither."""
     return is_stop() & (F.col("duration") >= limit_seconds)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linepulse.operators import parsing
 from linepulse.operators.archive import with_slice_numbers
+from linepulse.settings import SettingsError
 from linepulse.sources.folders import Folder
 from linepulse.sources.sinks import SnapshotTable
 
@@ -44,12 +45,14 @@ def export_records(records: DataFrame, output: Folder) -> Written:
     return _write_text(parsing.format_records(records).select(line.alias("line"), parsing.outcome()), output)
 
 
-def slice_archive(archive: DataFrame, output: Folder, slice_seconds: int = SLICE_SECONDS) -> Written:
+def slice_archive(
+    archive: DataFrame, output: Folder, slice_seconds: int = SLICE_SECONDS, time_format: str | None = None
+) -> Written:
     """Cut recorded lines into one folder of text files per time slice. Lines without a time are quarantined."""
     if slice_seconds < 1:
-        raise ValueError("a slice must last at least a second")
+        raise SettingsError("a slice must last at least a second")
     outcome = F.when(F.col("slice_no").isNull(), parsing.QUARANTINED).otherwise(parsing.ACCEPTED)
-    sliced = with_slice_numbers(archive.select("line"), slice_seconds)
+    sliced = with_slice_numbers(archive.select("line"), slice_seconds, time_format)
     # Rebalancing gives a quiet slice one file and splits a busy one over as many tasks as it needs.
     balanced = sliced.hint("rebalance", "slice_no")
     return _write_text(

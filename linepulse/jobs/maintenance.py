@@ -68,6 +68,7 @@ def history_table(folder: Folder) -> DailyTable:
 
 
 def add_to_history(history: DailyTable, statistics: DataFrame, recomputed: bool = False) -> None:
+    """Store statistics in place of any stored rows for the same element and interval."""
     history.upsert(statistics.withColumn("recomputed", F.lit(recomputed)), schemas.ELEMENT_INTERVAL)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.baselines import per_interval
@@ -15,6 +17,7 @@ from linepulse.settings import DEFAULTS, Settings
 
 _SYMPTOMS = ["fall", "rise", "missing_starts", "short_stops", "below_usual", "above_usual"]
 FEATURES = [*_SYMPTOMS, *(f"recent_{name}" for name in _SYMPTOMS), "volume", "after_silence"]
+_INTERCEPT = "intercept"
 _RECENT_INTERVALS = 4
 _USUAL_INTERVALS = 30
 
@@ -54,32 +57,40 @@ def fault_features(statistics: DataFrame, settings: Settings = DEFAULTS) -> Data
     ).withColumns({f"recent_{name}": F.avg(name).over(recent) for name in _SYMPTOMS})
 
 
+@dataclass(frozen=True)
 class FaultModel:
-    """A logistic regression on ``FEATURES``. Trained without any example, it scores every case 0."""
+    """A logistic regression: a weight for each of the ``FEATURES`` and one for the intercept.
+
+    Scoring is plain column arithmetic, so it needs no vectors and stays in generated code.
+    """
 
-    def __init__(self, pipeline: PipelineModel) -> None:
-        self._pipeline = pipeline
+    weights: Mapping[str, float]
 
     @classmethod
     def train(cls, cases: DataFrame) -> FaultModel:
-        """Fit to cases that carry the label ``faulty``."""
-        stages = [VectorAssembler(inputCols=FEATURES, outputCol="features")]
-        if not cases.isEmpty():
-            stages.append(LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4))
-        return cls(Pipeline(stages=stages).fit(cases.withColumn("label", F.col("faulty").cast("double"))))
+        """Fit to cases that carry the label ``faulty``. Without any, the model scores every case 0."""
+        if cases.isEmpty():
+            return cls({_INTERCEPT: -math.inf})
+        points = cases.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("faulty").cast("double"))
+        regression = LogisticRegression(labelCol="faulty", family="binomial", regParam=1e-3, maxIter=20, tol=1e-4)
+        fitted = regression.fit(points)
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+        return cls(weights | {_INTERCEPT: fitted.intercept})
 
     @classmethod
-    def load(cls, path: str) -> FaultModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> FaultModel:
+        """A model that ``save`` has stored."""
+        return cls(spark.read.parquet(path).first().asDict())
 
-    def save(self, path: str) -> None:
-        self._pipeline.save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights as a new table of one row, so that scoring can run without training again."""
+        weights = (F.lit(weight).alias(name) for name, weight in self.weights.items())
+        spark.range(1, numPartitions=1).select(*weights).write.parquet(path)
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add ``score``, the probability that a case is faulty."""
-        scored = self._pipeline.transform(cases)
-        score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(0.0)
-        return scored.select(*cases.columns, score.alias("score"))
+        terms = (F.col(name) * weight for name, weight in self.weights.items() if name != _INTERCEPT)
+        return cases.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[_INTERCEPT])))))
 
 
 def _clamped(value: Column, most: float = 1.0) -> Column:

@@ -12,6 +12,7 @@ from linepulse.functions.values import present
 from linepulse.operators.components import connected_components
 from linepulse.operators.health import is_alert, reaches_limit
 from linepulse.operators.ordering import Earlier
+from linepulse.operators.skew import HotKeys
 from linepulse.operators.tickets import CLOSING, INTERVAL, ticket_timeline
 from linepulse.operators.timelines import with_run_start
 from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL
@@ -60,16 +61,14 @@ def incident_clusters(statistics: DataFrame, settings: Settings = DEFAULTS) -> D
     across servers at any time when more than half of a VLAN's elements alert. The graph has the runs as its
     nodes and a star for each such VLAN, so it is far smaller than the pairs of alerts it stands for.
     """
-    vlan_peers = Window.partitionBy("time_millis", vlan_of_dslam())
-    alerting = F.col("alerting")
-    vlan_wide = F.count_if(alerting).over(vlan_peers) * 2 > F.count("*").over(vlan_peers)
-    alerts = materialize(
-        statistics.groupBy(*ELEMENT_INTERVAL)
-        .agg(F.bool_or(is_alert(settings)).alias("alerting"))
-        .withColumn("vlan_wide", vlan_wide)
-        .where(alerting),
-        "alerts",
+    peer_keys = ["time_millis", "vlan"]
+    vlan_peers = Window.partitionBy(*peer_keys)
+    flagged = statistics.select(*ELEMENT_INTERVAL, vlan_of_dslam().alias("vlan"), is_alert(settings).alias("alerting"))
+    intervals = HotKeys(flagged, peer_keys).gather(
+        flagged, lambda rows: rows.groupBy(*ELEMENT_INTERVAL, "vlan").agg(F.bool_or("alerting").alias("alerting"))
     )
+    vlan_wide = F.count_if("alerting").over(vlan_peers) * 2 > F.count("*").over(vlan_peers)
+    alerts = materialize(intervals.withColumn("vlan_wide", vlan_wide).where("alerting"), "alerts")
     server_times = alerts.select("bras", "time_millis").distinct()
     runs = with_run_start(server_times, ["bras"], settings.interval_millis, "time_millis", "time_millis")
     in_runs = alerts.join(runs, ["bras", "time_millis"]).withColumn("node", F.concat_ws("@", "bras", "run_start"))

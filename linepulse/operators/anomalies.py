@@ -56,6 +56,7 @@ def sigma_scores(counters: DataFrame, settings: Settings = DEFAULTS, until: Colu
 
 
 def is_event(settings: Settings = DEFAULTS) -> Column:
+    """Whether a score lies strictly beyond the threshold, in either direction."""
     return F.abs("sigmas") > settings.sigma_threshold
 
 

@@ -11,9 +11,9 @@ from linepulse.operators.ordering import Earlier, KeyOrder
 from linepulse.operators.parsing import parse_lines
 
 
-def line_millis() -> Column:
+def line_millis(time_format: str | None = None) -> Column:
     """The time in a line's first field, whatever the other fields hold; null if it is unreadable."""
-    return F.unix_millis(parse_time(strip(F.substring_index("line", ",", 1))))
+    return F.unix_millis(parse_time(strip(F.substring_index("line", ",", 1)), time_format))
 
 
 def scan_archive(archive: DataFrame) -> DataFrame:
@@ -36,13 +36,15 @@ def scan_archive(archive: DataFrame) -> DataFrame:
     )
 
 
-def with_slice_numbers(archive: DataFrame, slice_seconds: int) -> DataFrame:
+def with_slice_numbers(archive: DataFrame, slice_seconds: int, time_format: str | None = None) -> DataFrame:
     """Add ``slice_no``, counted from 1 at the earliest line; null for a line without a time."""
-    earliest = archive.agg(F.min(line_millis())).scalar()
-    return archive.withColumn("slice_no", quotient(line_millis() - earliest, slice_seconds * 1000) + 1)
+    millis = line_millis(time_format)
+    earliest = archive.agg(F.min(millis)).scalar()
+    return archive.withColumn("slice_no", quotient(millis - earliest, slice_seconds * 1000) + 1)
 
 
 def slice_summary(sliced: DataFrame) -> DataFrame:
+    """The size and time range of each slice, to check that cutting lost nothing."""
     return sliced.groupBy("slice_no").agg(
         F.count("*").alias("line_count"),
         F.sum(F.length("line")).alias("chars"),

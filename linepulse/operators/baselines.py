@@ -98,37 +98,38 @@ def smoothed_baseline(rates: DataFrame, weight: float = 0.1, sigmas: float = 3.0
     sum of squared distances. So both follow from window sums, and a constant series gives exact zeros.
     """
     decay = 1 - weight
-    rate, distance = F.col("cdr_rate"), F.col("distance")
+    block_length = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
+    rate, distance, position = F.col("cdr_rate"), F.col("distance"), F.col("position")
     in_time = Window.partitionBy(*ELEMENT).orderBy("time_millis")
     series = rates.withColumns(
         {"position": F.row_number().over(in_time) - 1, "step": F.zeroifnull(rate - F.lag(rate).over(in_time))}
-    )
-    series = _with_decaying_sum(series, "distance", F.col("step"), decay)
-    series = _with_decaying_sum(series, "variance", decay * weight * distance * distance, decay)
-    alarm = (F.col("position") >= warm_up) & (F.abs(distance) > sigmas * F.col("stdev_rate") + _TOLERANCE)
+    ).withColumns({"block": quotient(position, block_length), "offset": position % block_length})
+    # The same order again, in a form that lets all remaining windows share one sort.
+    in_blocks = Window.partitionBy(*ELEMENT).orderBy("block", "offset")
+
+    def with_decaying_sum(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the recurrence ``sum = value + decay * previous sum``.
+
+        Dividing by powers of the decay makes it a plain running sum. The powers restart in blocks so that they stay
+        in range, and a block is long enough for everything before the previous one to have decayed away.
+        """
+        power = F.pow(decay, "offset")
+        own_block = Window.partitionBy(*ELEMENT, "block").orderBy("offset")
+        local = rows.withColumn(name, F.sum(value / power).over(own_block) * power)
+        block_end = F.last(F.when(F.col("offset") == block_length - 1, F.col(name)), ignorenulls=True)
+        carried = F.zeroifnull(block_end.over(in_blocks.rowsBetween(Window.unboundedPreceding, -1)))
+        return local.withColumn(name, F.col(name) + carried * power * decay)
+
+    series = with_decaying_sum(series, "distance", F.col("step"))
+    series = with_decaying_sum(series, "variance", decay * weight * distance * distance)
+    alarm = (position >= warm_up) & (F.abs(distance) > sigmas * F.col("stdev_rate") + _TOLERANCE)
     return (
         series.withColumns(
             {
-                "expected_rate": F.lag(rate - decay * distance).over(in_time),
-                "stdev_rate": F.sqrt(F.lag("variance").over(in_time)),
+                "expected_rate": F.lag(rate - decay * distance).over(in_blocks),
+                "stdev_rate": F.sqrt(F.lag("variance").over(in_blocks)),
             }
         )
-        .where(F.col("position") > 0)
+        .where(position > 0)
         .select(*ELEMENT_INTERVAL, "cdr_rate", "expected_rate", "stdev_rate", alarm.alias("alarm"))
     )
-
-
-def _with_decaying_sum(series: DataFrame, name: str, value: Column, decay: float) -> DataFrame:
-    """Add the recurrence ``sum = value + decay * previous sum`` along each element's ``position``.
-
-    Dividing by ``decay ** position`` makes it a plain running sum. The powers restart in blocks so that they stay
-    in range, and a block is long enough for everything before the previous one to have decayed away.
-    """
-    length = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
-    offset = F.col("position") % length
-    in_time = Window.partitionBy(*ELEMENT).orderBy("time_millis")
-    in_block = Window.partitionBy(*ELEMENT, quotient(F.col("position"), length)).orderBy("time_millis")
-    local = series.withColumn(name, F.sum(value / F.pow(decay, offset)).over(in_block) * F.pow(decay, offset))
-    block_end = F.last(F.when(offset == length - 1, F.col(name)), ignorenulls=True)
-    carried = F.zeroifnull(block_end.over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-    return local.withColumn(name, F.col(name) + carried * F.pow(decay, offset + 1))

@@ -29,6 +29,7 @@ def latest_snapshot(session_counts: DataFrame) -> DataFrame:
 
 
 def session_totals(snapshot: DataFrame, *keys: str) -> DataFrame:
+    """A snapshot's sessions summed by the keys; unknown counts add nothing."""
     return snapshot.groupBy(*keys).agg(F.zeroifnull(F.sum("sessions")).alias("sessions"))
 
 

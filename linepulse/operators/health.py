@@ -106,6 +106,7 @@ def reaches_limit(rule: str, limit: float) -> Column:
 
 
 def is_alert(settings: Settings = DEFAULTS) -> Column:
+    """Whether a statistics row reaches any of the four limits in the settings."""
     return (
         reaches_limit("decrease", settings.decrease_limit)
         | reaches_limit("increase", settings.increase_limit)

@@ -16,7 +16,6 @@ from linepulse.sources.scratch import materialize
 _PIECES_PER_TASK = 8
 _SAMPLES_PER_PIECE = 16
 _SEED = 11
-_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # monotonically_increasing_id() keeps the partition above this many bits, and the row's offset in them.
 _OFFSET_BITS = 33
 
@@ -39,10 +38,12 @@ class Earlier:
 
     @classmethod
     def greatest(cls, value: Column | str) -> Earlier:
+        """The greatest value; null if there is none."""
         return cls(F.max, value)
 
     @classmethod
     def least(cls, value: Column | str) -> Earlier:
+        """The least value; null if there is none."""
         return cls(F.min, value)
 
     @classmethod
@@ -110,13 +111,14 @@ class KeyOrder:
         """For a row of a hot key, how many evenly spaced sample positions lie at or before it; else null."""
         hot = self.hot_keys
         pieces = hot.tasks * _PIECES_PER_TASK
-        position = F.struct(*self._keys, *self._order)
+        # Pieces need to be in order only within a key, so its hash will do, and keeps the cuts small.
+        position = F.struct(F.xxhash64(*self._keys).alias("_hash"), *self._order)
         positions = like.where(hot.contains_row()).select(position.alias("position"))
         sample = positions.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / hot.estimated_rows), _SEED)
         stride = max(1, min(_SAMPLES_PER_PIECE, int(hot.estimated_rows // pieces)))
         picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         # As a literal, the cuts are the same in every task and every retry. JSON carries them as one value.
-        [(text, count)] = sample.agg(F.to_json(picked, _WHOLE_TIMES), F.size(picked)).collect()
+        [(text, count)] = sample.agg(F.to_json(picked), F.size(picked)).collect()
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)))
         return F.when(hot.contains_row(), _count_up_to(cuts, count, position))
 

@@ -44,6 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_valid() -> Column:
+    """Whether a parsed line gave no reason to refuse it."""
     return F.col("reason").isNull()
 
 
@@ -70,6 +71,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def outcome() -> Column:
+    """``ACCEPTED`` for a row without a ``reason``, else ``QUARANTINED``."""
     return F.when(is_valid(), ACCEPTED).otherwise(QUARANTINED).alias("outcome")
 
 
@@ -86,10 +88,12 @@ def triaged_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_part(triaged: DataFrame) -> DataFrame:
+    """The typed records among triaged lines."""
     return triaged.where(F.col("outcome") == ACCEPTED).drop("line", "reason", "outcome")
 
 
 def quarantined_part(triaged: DataFrame) -> DataFrame:
+    """The refused ones among triaged lines, unchanged and with their ``reason``."""
     return triaged.where(F.col("outcome") == QUARANTINED).drop(*RECORD_COLUMNS, "outcome")
 
 

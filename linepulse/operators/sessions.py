@@ -53,6 +53,7 @@ def open_sessions(records: DataFrame, order: Sequence[Column] | None = None) ->
 
 
 def count_sessions(sessions: DataFrame, *keys: str) -> DataFrame:
+    """The number of open ``sessions`` for each value of the keys that has any."""
     return sessions.groupBy(*keys).agg(F.count("*").alias("sessions"))
 
 

@@ -44,6 +44,7 @@ class HotKeys:
         return bool(self._hashes)
 
     def contains_row(self) -> Column:
+        """Whether a row's key is one of them. Never null."""
         return F.xxhash64(*self.keys).isin(self._hashes)
 
     def gather(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -41,6 +41,8 @@ _TOPICS = [
 
 @dataclass(frozen=True)
 class Query:
+    """A ready-made query, and the SQL that states its result if there is any."""
+
     topic: str
     run: Callable[..., DataFrame]
     sql: str | None

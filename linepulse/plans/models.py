@@ -26,7 +26,7 @@ def fault_classifier(spark: SparkSession, data_dir: str, model_path: str | None
     cases = materialize(label_faults(fault_features(statistics), tickets), "cases")
     held_out = F.col("time_millis") > _last_day_begins(statistics)
     model = FaultModel.train(cases.where(~held_out))
-    model.save(model_path or (scratch_folder(spark, "faults") / "model").path)
+    model.save(spark, model_path or (scratch_folder(spark, "faults") / "model").path)
     return model.score(cases.where(held_out)).select(*ELEMENT_INTERVAL, "faulty", "score")
 
 

@@ -17,12 +17,17 @@ def readable_time(text: str) -> str:
         THEN try_strptime(replace({text}, '/', '-'), '%Y-%m-%d %H:%M:%S') END"""
 
 
+def floor_div(value: str, step: int) -> str:
+    """Division that rounds down; ``//`` cuts toward zero, which is wrong for times before 1970."""
+    return f"({value} // {step} - ({value} % {step} < 0)::INT)"
+
+
 def interval_end(timestamp: str, length_millis: int = 120_000) -> str:
-    return f"(epoch_us({timestamp}) // {length_millis * 1000} + 1) * {length_millis}"
+    return f"({floor_div(f'epoch_us({timestamp})', length_millis * 1000)} + 1) * {length_millis}"
 
 
 def millis(timestamp: str) -> str:
-    return f"(epoch_us({timestamp}) // 1000)"
+    return floor_div(f"epoch_us({timestamp})", 1000)
 
 
 def finite(value: str) -> str:
@@ -30,6 +35,7 @@ def finite(value: str) -> str:
 
 
 def percentile(value: str, percent: int) -> str:
+    """The least value with ``percent`` of the values at or below it."""
     return f"list({value} ORDER BY {value} NULLS LAST)[(count({value}) * {percent} + 99) // 100]"
 
 
@@ -83,11 +89,13 @@ OPEN_STRETCHES = f"""
 
 
 def text_fields(table: str) -> str:
+    """A table of lines with each line's first 14 fields, stripped."""
     columns = ", ".join(f"{stripped(f'fields[{i}]')} AS {name}" for i, name in enumerate(WIRE_FIELDS, 1))
     return f"SELECT *, {columns} FROM (SELECT *, string_split(line, ',') AS fields FROM {table})"
 
 
 def parsed(table: str) -> str:
+    """A table of lines with their typed fields, and the ``reason`` for which each invalid one is refused."""
     integers = ", ".join(f"{integer(name)} AS {name}" for name in INTEGER_FIELDS)
     failures = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in INTEGER_FIELDS)
     return f"""
@@ -100,11 +108,13 @@ def parsed(table: str) -> str:
 
 
 def feed(interval_millis: int = 120_000) -> str:
+    """The valid lines of the feed in their intervals of arrival."""
     time = interval_end("arrived_at", interval_millis)
     return f"SELECT *, {time} AS time_millis FROM ({parsed('cdr_lines')}) WHERE reason IS NULL"
 
 
 def counters(records: str, node: str = "bras, dslam") -> str:
+    """The four counters per node and interval."""
     return f"""
         SELECT time_millis, {node}, count(*) AS total, count(*) FILTER (state = 'A') AS starts,
             count(*) FILTER (state = 'C' AND duration < 5) AS short_stops,
@@ -114,6 +124,7 @@ def counters(records: str, node: str = "bras, dslam") -> str:
 
 
 def measures(counted: str, node: str = "bras, dslam") -> str:
+    """The four health measures, from counters."""
     return f"""
         SELECT time_millis, {node}, total / 120 AS cdr_rate,
             if(p > 10, (total - p) / p, 0) AS cdr_rate_change,
@@ -124,6 +135,7 @@ def measures(counted: str, node: str = "bras, dslam") -> str:
 
 
 def scores(records: str, until: str = "SELECT max(time_millis) FROM counted") -> str:
+    """Each count against the non-empty ones among its last three intervals."""
     return f"""
         WITH counted AS ({counters(records)}),
         scored AS (
@@ -145,6 +157,7 @@ def scores(records: str, until: str = "SELECT max(time_millis) FROM counted") ->
 
 
 def open_sessions(records: str, newest_first: str = f"time_millis DESC, {NEWEST_FIRST}") -> str:
+    """The sessions whose deciding record is active."""
     return f"""
         SELECT session_id, phone, user_ip, bras, dslam, last_server FROM ({records})
         QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY {newest_first}) = 1 AND state = 'A'

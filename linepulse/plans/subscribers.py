@@ -49,7 +49,10 @@ ELEMENT_HOURLY_TRAFFIC_SQL = f"""
             if(last_update - previous_update <= INTERVAL 24 HOUR, epoch_us(previous_update), until) AS since
         FROM ({_USAGE}) WHERE bras IS NOT NULL AND nas_port IS NOT NULL
     ),
-    hours AS (SELECT *, unnest(range(since - since % 3600000000, until + 1, 3600000000)) AS hour FROM spans),
+    hours AS (
+        SELECT *, unnest(range({sql.floor_div("since", 3_600_000_000)} * 3600000000, until + 1, 3600000000)) AS hour
+        FROM spans
+    ),
     shares AS (
         SELECT *, if(since = until, 1, (least(until, hour + 3600000000) - greatest(since, hour)) / (until - since))
             AS share

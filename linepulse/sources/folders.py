@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A path, reached with the session's Hadoop configuration. ``folder / name`` is a subfolder."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -38,6 +40,7 @@ class Folder:
         return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in files.globStatus(pattern) or [])
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder; the target must not exist."""
         files, path = self._locate()
         if target.exists() or not files.rename(path, target._locate()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
@@ -75,9 +78,11 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
 
     def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or only one of its subfolders."""
         files, path = (self / subfolder if subfolder else self)._locate()
         files.delete(path, True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         files, path = self._locate()
         files.deleteOnExit(path)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linepulse.session import is_local
 from linepulse.settings import SettingsError
 from linepulse.sources.folders import Folder, OwnFolder
 
@@ -30,6 +30,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")

@@ -30,10 +30,12 @@ class SnapshotTable:
         self._written: deque[OwnFolder] = deque()
 
     def current(self) -> Folder | None:
+        """The folder of the newest version, if any has been written."""
         versions = self.folder.numbers("version")
         return self.folder / f"version={versions[-1]}" if versions else None
 
     def read(self) -> DataFrame:
+        """The newest version; empty if there is none."""
         return self._read(self.current(), self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -54,6 +56,7 @@ class SnapshotTable:
         return self._read(self._publish(batch_id, rows.write.format(self._format).save), self.schema)
 
     def remove_outdated(self, kept: int = 1) -> None:
+        """Remove all but the newest ``kept`` of the versions that this object wrote."""
         while len(self._written) > kept:
             self._written.popleft().remove()
 
@@ -81,6 +84,7 @@ class BatchLog:
         self._written: deque[OwnFolder] = deque()
 
     def append(self, batch_id: int, rows: DataFrame, pending: Column | bool = False) -> None:
+        """Add a batch's rows, unless an earlier attempt has."""
         _check_sequence(self.folder, "batch", batch_id)
         status = F.when(F.lit(pending), "pending").otherwise("final")
         write = rows.withColumn("row_status", status).write.partitionBy(*self._partition_by).parquet
@@ -94,6 +98,7 @@ class BatchLog:
         return read_folder(self.folder.spark, self.folder / f"batch={batch_id}", self.schema).drop("row_status")
 
     def read(self, include_pending: bool = True) -> DataFrame:
+        """The final rows of all batches, and the pending ones of the newest."""
         batches = self.folder.numbers("batch")
         rows = read_folder(self.folder.spark, self.folder if batches else None, self.schema)
         if "batch" not in rows.columns:

@@ -36,10 +36,12 @@ def with_refusal(rows: DataFrame) -> DataFrame:
 
 
 def fitting_rows(rows: DataFrame) -> DataFrame:
+    """The rows that a result table can hold as they are."""
     return with_refusal(rows).where(F.col("reason").isNull()).drop("reason")
 
 
 def refused_rows(rows: DataFrame) -> DataFrame:
+    """The rows that a result table cannot hold, with the ``reason``."""
     return with_refusal(rows).where(present("reason"))
 
 

@@ -33,6 +33,7 @@ class Progress:
     """Where results end: at the clock's tick, or without a clock at the newest row."""
 
     def unpublished(self, rows: DataFrame) -> DataFrame:
+        """The rows that this batch has to publish: those not yet settled, up to the current time."""
         return rows.where(F.col("time_millis").between(self.settled_before + 1, self.current))
 
     def append(self, log: BatchLog, rows: DataFrame) -> None:

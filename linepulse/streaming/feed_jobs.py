@@ -40,8 +40,7 @@ def health_job(
     """The main job: statistics and the newest session snapshot go to ``store``, invalid lines to ``quarantine``."""
     job = LiveJob(folder, settings)
     store.create()
-    steps = _on_valid(_keep_statistics(job, store)), _on_valid(_keep_snapshot(job, store)), _quarantine(job, lines)
-    return _following(job, lines, ticks, *steps)
+    return _following(job, lines, ticks, _keep_statistics(job, store), _keep_snapshot(job, store), quarantine=True)
 
 
 def statistics_job(
@@ -50,7 +49,7 @@ def statistics_job(
     """The statistics side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    return _following(job, lines, ticks, _on_valid(_keep_statistics(job, store)))
+    return _following(job, lines, ticks, _keep_statistics(job, store))
 
 
 def sessions_job(
@@ -59,7 +58,7 @@ def sessions_job(
     """The session side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    return _following(job, lines, ticks, _on_valid(_keep_snapshot(job, store)))
+    return _following(job, lines, ticks, _keep_snapshot(job, store))
 
 
 def console_job(
@@ -72,7 +71,7 @@ def console_job(
     def publish(sessions: DataFrame, _: Progress) -> None:
         counts.replace(count_sessions(sessions, "dslam")).orderBy("dslam").show(CONSOLE_ROWS, truncate=False)
 
-    return _following(job, lines, ticks, _on_valid(track_sessions(job, publish)))
+    return _following(job, lines, ticks, track_sessions(job, publish))
 
 
 def scores_job(
@@ -85,7 +84,7 @@ def scores_job(
     def publish(counters: DataFrame, progress: Progress) -> None:
         progress.append(scores, anomalies.sigma_scores(counters, settings, until=F.lit(progress.current)))
 
-    return _following(job, lines, ticks, _on_valid(track_counters(job, publish)))
+    return _following(job, lines, ticks, track_counters(job, publish))
 
 
 def anomaly_job(
@@ -117,8 +116,7 @@ def anomaly_job(
     def publish_sessions(open_sessions: DataFrame, progress: Progress) -> None:
         sessions.replace(_snapshot(open_sessions, progress))
 
-    steps = track_counters(job, publish_scores), track_sessions(job, publish_sessions)
-    return _following(job, lines, ticks, *map(_on_valid, steps))
+    return _following(job, lines, ticks, track_counters(job, publish_scores), track_sessions(job, publish_sessions))
 
 
 def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
@@ -133,14 +131,17 @@ def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS)
     return job
 
 
-def _following(job: LiveJob, lines: DataFrame, ticks: DataFrame | None, *steps: Step) -> LiveJob:
-    """The job with one query, which hands every batch of parsed lines and ticks to the steps."""
-    job.add_steps("feed", by_interval(parsing.parse_lines(lines), ticks, job.settings), *steps)
+def _following(
+    job: LiveJob, lines: DataFrame, ticks: DataFrame | None, *steps: Step, quarantine: bool = False
+) -> LiveJob:
+    """The job with one query, which parses each batch and hands its valid lines and its tick to the steps."""
+    parsed = by_interval(parsing.parse_lines(lines), ticks, job.settings)
+    for_invalid = [_quarantine(job, lines)] if quarantine else []
+    job.add_steps("feed", parsed, *map(_on_valid, steps), *for_invalid)
     return job
 
 
 def _on_valid(step: Step) -> Step:
-    """The step, shown only valid lines and ticks."""
     return Step([*step.columns, "reason"], lambda parsed, batch_id: step(parsed.where(parsing.is_valid()), batch_id))
 
 

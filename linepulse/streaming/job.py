@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from linepulse.session import side_by_side
+from linepulse.session import is_local, side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.sources.sinks import BatchLog, SnapshotTable
@@ -60,6 +60,9 @@ class LiveJob:
         self.settings = settings
         self.outputs: dict[str, BatchLog | SnapshotTable] = {}
         self._options = _STREAM_OPTIONS | (_LARGE_STATE_OPTIONS if large_state else {})
+        if is_local(folder.spark):
+            # State partitions are never coalesced, and Spark's default of 200 would cost one machine as many stores.
+            self._options["spark.sql.shuffle.partitions"] = str(folder.spark.sparkContext.defaultParallelism)
         self._writers: list[DataStreamWriter] = []
 
     def add_log(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> BatchLog:

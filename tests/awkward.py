@@ -6,9 +6,10 @@ small pools so that they tie, and any column that may be null sometimes is.
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from linepulse.schemas import TIME_FIELDS, WIRE_FIELDS
 from tests.rows import at, millis
@@ -17,6 +18,7 @@ from tests.rows import at, millis
 _ODD_TEXT = ["", " pad\t", 'quo"te\\', "Ünï", "a/b", "～", "\U0001f600"]
 _ODD_NUMBERS = ["", "+7", "-4096", "007", " 5\t", "1.5", "1e3", "5\x7f", "\u0665", "\xa05", str(2**63), str(-(2**63))]
 _ODD_TIMES = ["", "2024-02-30 10:00:00", "2024-1-1 1:00:00", "2024/01-01 10:00:00", "2024-01-01 24:00:00"]
+_WILD_CLOCKS = [datetime(1582, 10, 10, 1, 2, 3), datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(9999, 12, 31)]
 _SERVERS = ["10.0.0.2", "10.0.0.10", "10.0.0.3"]
 _BUSY_HOURS = [0, 0, 0, 1, 2, 24, 24, 25]
 _DELAYS = [0, 0, 0, 1, 20, 20, 120, 600, 600.000001, -600, -600.000001, 3600, 90_000]
@@ -49,7 +51,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     feed, recorded = _records(dice, 1800), _records(dice, 700)
     activity = [(seq, dice.rarely([None], dice.skewed(1, range(40))), _time(dice)) for seq in range(400)]
     return {
-        "cdr_records": _records(dice, 2400),
+        "cdr_records": _with_wild_clocks(_records(dice, 2400)),
         "cdr_lines": [
             (number, f"a+b\t{row['arrived_at']}%.txt", row["arrived_at"], _line(dice, row))
             for number, row in enumerate(feed)
@@ -73,6 +75,12 @@ def _with_repeats(dice: _Dice, rows: list) -> list:
     return rows + dice.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
 
 
+def _with_wild_clocks(records: list[dict]) -> list[dict]:
+    for row, clock in zip(records[50::100], itertools.cycle(_WILD_CLOCKS)):
+        row["last_update"] = clock
+    return records
+
+
 def _time(dice: _Dice):
     return dice.rarely([None], at(dice.second()))
 

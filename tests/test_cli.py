@@ -32,7 +32,8 @@ def test_the_example_settings_are_the_defaults():
 
 
 def test_settings_ignore_comments_and_report_unknown_keys(tmp_path, caplog):
-    text = "# windowSize = 8\n  batchSeconds: 30 \r\napplyThresholds=TRUE\ndatabaseURL = jdbc:x://h/d;a=b\nwindowSise = 4"
+    text = "# windowSize = 8\n  batchSeconds: 30 \r\napplyThresholds=TRUE\n"
+    text += "databaseURL = jdbc:x://h/d;a=b\nwindowSise = 4"
     settings = DEFAULTS.updated_from(settings_file(tmp_path, text))
     assert settings == Settings(interval_seconds=30, apply_thresholds=True, database_url="jdbc:x://h/d;a=b")
     assert "windowSise" in caplog.text

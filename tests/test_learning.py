@@ -30,7 +30,7 @@ def test_fault_scores_separate_the_last_days_faults_and_the_saved_model_repeats_
 
     features = fault_features(read_table(spark, sample_dir, "stats_history"))
     last_day = features.where(F.col("time_millis") >= int(cases.time_millis.min()))
-    again = FaultModel.load(str(tmp_path / "model")).score(last_day)
+    again = FaultModel.load(spark, str(tmp_path / "model")).score(last_day)
     assert_rows(again.select(*schemas.ELEMENT_INTERVAL, "score"), result.drop("faulty").collect())
 
 

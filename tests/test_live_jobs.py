@@ -136,6 +136,20 @@ def test_the_wall_clock_keeps_snapshots_coming(spark, inbox, folder):
     assert len(seen) >= 3 and all(began - 1 <= each / 1000 <= time.time() for each in seen)
 
 
+def test_ingestion_stopped_in_a_backlog_lands_every_line_once(inbox, folder):
+    def landed() -> list[int]:
+        return [part(job.read("landed")).count() for part in (parsing.accepted_part, parsing.quarantined_part)]
+
+    for arrived in range(3):
+        inbox.drop_lines(arrived, [line(), line(), ""])
+    job = feed_jobs.ingest_job(follow_lines(inbox, files_per_batch=1), folder, Settings(interval_seconds=10**8))
+    job.run(until=lambda: any(landed()))
+    assert landed() == [2, 1]
+    inbox.drop_lines(9, [line()])
+    job.catch_up()
+    assert landed() == [7, 3]
+
+
 def test_a_file_from_the_future_arrives_now(inbox, folder):
     inbox.drop_lines(time.time() - START_MILLIS / 1000 + 86_400, [line()])
     job = feed_jobs.ingest_job(follow_lines(inbox), folder)

@@ -91,5 +91,5 @@ def test_formatting_cuts_fractions_and_names_what_cannot_be_written(spark):
     formatted = parsing.format_records(frame(spark, schemas.RECORDS, records))
     assert_rows(
         formatted.select(F.coalesce("reason", "line")),
-        [('2024-01-01 13:00:00,,s1,A,p1, "x" ,4096,b,0,0,0,,,',), ("duration is missing",), ("login holds a separator",)],
+        zip(['2024-01-01 13:00:00,,s1,A,p1, "x" ,4096,b,0,0,0,,,', "duration is missing", "login holds a separator"]),
     )

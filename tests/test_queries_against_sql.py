@@ -1,4 +1,4 @@
-"""Every ready-made query agrees with the SQL beside it, on sample, awkward and empty tables."""
+"""Every ready-made query agrees with the SQL beside it, on sample, awkward and empty tables, by a parallel plan."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 
 from linepulse.plans.catalog import QUERIES
 from tests.compare import assert_matches_sql
+from tests.explain import assert_parallel_plan
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
 
@@ -19,7 +20,9 @@ def comparisons(request, spark):
     selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir)
+        result = QUERIES[name].run(spark, data_dir)
+        assert_parallel_plan(result)
+        assert_matches_sql(result, QUERIES[name].sql, data_dir)
 
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(compare, name) for name in STATED_IN_SQL if name in selected}

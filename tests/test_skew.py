@@ -20,9 +20,9 @@ ROWS = 6000
 
 @pytest.fixture
 def skewed(spark):
-    dice = random.Random(2)
+    pick = random.Random(2).choice
     rows = [
-        (dice.choice(["hot", None, f"k{i % 500}"]), dice.choice([None, *range(20)]), i, dice.choice([None, i % 97 - 40]))
+        (pick(["hot", None, f"k{i % 500}"]), pick([None, *range(20)]), i, pick([None, i % 97 - 40]))
         for i in range(ROWS)
     ]
     return frame(spark, "key string, time bigint, id bigint, value bigint", rows)

@@ -69,7 +69,7 @@ def test_loading_twice_changes_nothing_and_refuses_what_does_not_fit(spark, stor
     assert_rows(store.read(SESSIONS_TABLE), [])
     assert_rows(
         SnapshotTable(folder / STATISTICS_TABLE, "reason string").read(),
-        [("bras is too long",), ("dslam is too long",), ("cdr_rate_change is not finite",), ("cdr_rate is not finite",)],
+        zip(["bras is too long", "dslam is too long", "cdr_rate_change is not finite", "cdr_rate is not finite"]),
     )
 
 
@@ -170,6 +170,15 @@ def test_slices_lose_no_line_and_replace_those_of_an_earlier_run(spark, tmp_path
     assert names_in(written.folder) == ["slice_no=1", "slice_no=2", "slice_no=4"]
 
 
+def test_slices_follow_another_time_format_in_utc(spark, folder):
+    # The session's own time zone skips an hour between the two times.
+    slices = {"10.03.2024 01:59,x": 1, "10.03.2024 03:00,x": 62}
+    lines = frame(spark, "line string", zip([*slices, line(), "30.02.2024 00:00"]))
+    written = files.slice_archive(lines, folder, slice_seconds=60, time_format="dd.MM.yyyy HH:mm")
+    assert_rows(written.accepted, slices.items())
+    assert written.quarantined.count() == 2
+
+
 def test_a_recorded_file_keeps_its_order_when_read_by_many_tasks(spark, tmp_path):
     recorded = Inbox(spark, tmp_path / "archive")
     seconds = [i - 5 if i % 50 == 49 else i for i in range(400)]
