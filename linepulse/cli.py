@@ -29,6 +29,7 @@ from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, ResultSto
 from linepulse.sources.tables import read_table
 from linepulse.streaming import element_jobs, feed_jobs, flood_jobs, session_jobs
 from linepulse.streaming.job import LiveJob
+from linepulse.streaming.replay import Replay
 
 _FEED_JOBS = {
     "health": feed_jobs.health_job,
@@ -67,36 +68,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _follow(options: Namespace) -> None:
     """Run a live job on a folder of arriving files, resuming from the checkpoints in its output folder."""
-    build = _LIVE_JOBS[options.job]
-    accepted = inspect.signature(build).parameters
-    settings = _settings(options, accepted["settings"].default)
-    spark = build_session()
-    source, output = _existing(spark, settings.input_dir, "input"), _existing(spark, settings.output_dir, "output")
-
-    extras = {}
-    if "store" in accepted:
-        extras["store"] = open_store(output, settings)
-    if "read_masks" in accepted:
-        masks = _existing(spark, options.masks, "masks")
-        extras["read_masks"] = lambda: read_folder(spark, masks, schemas.ELEMENT_MASKS)
-    if "ticks" in accepted and settings.idle_ticks:
-        if options.files_per_batch:
-            raise SettingsError("with idle ticks, the clock would overtake the files that --files-per-batch holds back")
-        extras["ticks"] = feed.clock_ticks(spark, settings)
-    if options.job in _FEED_JOBS:
-        stream = feed.follow_lines(source, options.captured, options.files_per_batch)
-    elif options.text or options.captured:
-        stream = parsing.typed_records(feed.follow_lines(source, options.captured, options.files_per_batch))
+    settings, source, output = _live_setup(options)
+    if settings.idle_ticks and options.files_per_batch:
+        raise SettingsError("with idle ticks, the clock would overtake the files that --files-per-batch holds back")
+    if options.job in _FEED_JOBS or options.text or options.captured:
+        stream = _in_form_for(options.job, feed.follow_lines(source, options.captured, options.files_per_batch))
     else:
         stream = feed.follow_records(source, options.files_per_batch)
 
-    job: LiveJob = build(stream, folder=output, settings=settings, **extras)
+    job = _live_job(options, stream, output, settings)
     if options.once:
         job.catch_up()
     else:
         job.run()
 
 
+def _replay(options: Namespace) -> None:
+    """Run a live job over recorded text files at full speed, as if they arrived at the times they tell."""
+    settings, source, output = _live_setup(options)
+    with Replay.of_archive(feed.read_archive(source), options.batches) as replay:
+        stream = _in_form_for(options.job, replay.stream)
+        replay.play(_live_job(options, stream, output, replace(settings, idle_ticks=False)))
+
+
 def _report(options: Namespace) -> None:
     """Print one of the dashboard's JSON documents from the result tables that the main job writes."""
     _, store = _result_store(options)
@@ -218,6 +212,31 @@ def _score(options: Namespace) -> None:
     _deliver(scored.select(*schemas.ELEMENT_INTERVAL, "score"), options)
 
 
+def _live_setup(options: Namespace) -> tuple[Settings, Folder, Folder]:
+    settings = _settings(options, feed_jobs.CONSOLE_SETTINGS if options.job == "console" else DEFAULTS)
+    spark = build_session()
+    return settings, _existing(spark, settings.input_dir, "input"), _existing(spark, settings.output_dir, "output")
+
+
+def _in_form_for(job: str, lines: DataFrame) -> DataFrame:
+    return lines if job in _FEED_JOBS else parsing.typed_records(lines)
+
+
+def _live_job(options: Namespace, stream: DataFrame, output: Folder, settings: Settings) -> LiveJob:
+    """The chosen job, given a result store, maintenance lists and a clock if it takes them."""
+    build = _LIVE_JOBS[options.job]
+    accepted = inspect.signature(build).parameters
+    extras = {}
+    if "store" in accepted:
+        extras["store"] = open_store(output, settings)
+    if "read_masks" in accepted:
+        masks = _existing(output.spark, options.masks, "masks")
+        extras["read_masks"] = lambda: read_folder(output.spark, masks, schemas.ELEMENT_MASKS)
+    if "ticks" in accepted and settings.idle_ticks:
+        extras["ticks"] = feed.clock_ticks(output.spark, settings)
+    return build(stream, folder=output, settings=settings, **extras)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.save(options.save, options.format)
@@ -267,11 +286,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
         return added
 
-    follow = command(_follow)
-    follow.formatter_class = argparse.RawDescriptionHelpFormatter
-    follow.epilog = "\n".join(f"{name:<21}{job.__doc__.splitlines()[0]}" for name, job in _LIVE_JOBS.items())
-    follow.add_argument("job", choices=_LIVE_JOBS, metavar="job", help="one of those below")
-    follow.add_argument("input_dir", nargs="?", help="instead of the setting inputDirectory")
+    follow, replay = command(_follow), command(_replay)
+    for each in (follow, replay):
+        each.formatter_class = argparse.RawDescriptionHelpFormatter
+        each.epilog = "\n".join(f"{name:<21}{job.__doc__.splitlines()[0]}" for name, job in _LIVE_JOBS.items())
+        each.add_argument("job", choices=_LIVE_JOBS, metavar="job", help="one of those below")
+        each.add_argument("input_dir", nargs="?", help="instead of the setting inputDirectory")
+    replay.add_argument("--batches", type=int, help="cut the recorded time into this many equal stretches")
     follow.add_argument("--once", action="store_true", help="stop when the files that are there are done")
     follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this size")
     follow.add_argument("--text", action="store_true", help="run a job for Parquet records on the text feed")
@@ -291,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = command(_compact, delivers=True)
     for each in (report, compact):
         each.add_argument("--since-millis", type=int, help="read only the rows after this time")
-    for each in (follow, report, tables, compact):
+    for each in (follow, replay, report, tables, compact):
         each.add_argument("output_dir", nargs="?", help="instead of the setting outputDirectory")
 
     command(_list)

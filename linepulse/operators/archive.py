@@ -36,6 +36,23 @@ def scan_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def as_feed(archive: DataFrame) -> DataFrame:
+    """Recorded lines as the feed that they once were, with a ``file_name`` and the time they ``arrived_at``.
+
+    Lines were recorded as they came, so each arrived at the greatest time that its recording had reached: a late
+    or unreadable one along with those before it. Lines ahead of a recording's first time arrive with the archive's.
+    A clock that runs ahead therefore holds back the lines after it; ``scan_archive`` counts them as out of order.
+    """
+    timed = archive.withColumn("millis", line_millis())
+    earliest = timed.agg(F.zeroifnull(F.min("millis"))).scalar()
+    arrived_at = F.timestamp_millis(F.coalesce(F.greatest("millis", "reached"), earliest))
+    return (
+        KeyOrder(archive, ["archive_name"], ["line_id"])
+        .scan(timed, reached=Earlier.greatest("millis"))
+        .select(F.col("archive_name").alias("file_name"), arrived_at.alias("arrived_at"), "line")
+    )
+
+
 def with_slice_numbers(archive: DataFrame, slice_seconds: int, time_format: str | None = None) -> DataFrame:
     """Add ``slice_no``, counted from 1 at the earliest line; null for a line without a time."""
     millis = line_millis(time_format)

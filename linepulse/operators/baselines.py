@@ -74,20 +74,35 @@ def day_over_day(hourly: DataFrame, days: int = 7) -> DataFrame:
 def sigma_clipped_baseline(rates: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each element's mean and deviation after repeatedly discarding rates beyond ``sigmas`` deviations.
 
-    All passes are windows over the same partitioning, so the whole iteration costs one shuffle.
+    A rate is a count divided by the interval, so a long history has few different ones, and the passes work on
+    these with their frequencies. All of them are windows over the same partitioning and add no shuffle.
     """
     element = Window.partitionBy(*ELEMENT)
-    kept = F.when(F.col("discarded_in").isNull(), F.col("cdr_rate"))
-    outlying = F.abs(kept - F.avg(kept).over(element)) > sigmas * F.stddev_pop(kept).over(element) + _TOLERANCE
-    clipped = rates.select(*ELEMENT, "cdr_rate", F.lit(None).cast("int").alias("discarded_in"))
+    still_kept = F.col("discarded_in").isNull()
+    rate, weight = (F.when(still_kept, F.col(name)) for name in ("cdr_rate", "count"))
+    distance = rate - F.col("mean")
+
+    def average(value: Column) -> Column:
+        return F.sum(weight * value).over(element) / F.sum(weight).over(element)
+
+    mean = average(rate)
+    outlying = F.abs(distance) > sigmas * F.sqrt(average(distance * distance)) + _TOLERANCE
+    clipped = rates.groupBy(*ELEMENT, "cdr_rate").count().withColumn("discarded_in", F.lit(None).cast("int"))
     for number in range(1, max_passes + 1):
-        clipped = clipped.withColumn("discarded_in", F.when(outlying, number).otherwise(F.col("discarded_in")))
-    return clipped.groupBy(*ELEMENT).agg(
-        F.count(kept).alias("kept"),
-        F.count("discarded_in").alias("discarded"),
-        F.zeroifnull(F.max("discarded_in")).alias("rounds"),
-        F.avg(kept).alias("mean_rate"),
-        F.stddev_pop(kept).alias("stdev_rate"),
+        discarded_in = F.when(outlying, number).otherwise(F.col("discarded_in"))
+        clipped = clipped.withColumn("mean", mean).withColumn("discarded_in", discarded_in)
+
+    deviation = F.sqrt(F.sum(weight * distance * distance) / F.sum(weight))
+    return (
+        clipped.withColumn("mean", mean)
+        .groupBy(*ELEMENT)
+        .agg(
+            F.sum(weight).alias("kept"),
+            (F.sum("count") - F.sum(weight)).alias("discarded"),
+            F.zeroifnull(F.max("discarded_in")).alias("rounds"),
+            F.max("mean").alias("mean_rate"),
+            F.when(F.count(rate) > 1, deviation).otherwise(0.0).alias("stdev_rate"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ Ages are measured from ``now_millis``, which defaults to the newest time in the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import seconds_ago
@@ -54,7 +54,9 @@ def topology_tree(snapshot: DataFrame) -> DataFrame:
 
 def dslam_index(statistics: DataFrame) -> DataFrame:
     """Dense ids from 0 for all access nodes, in text order of their least access server and their name."""
-    nodes = statistics.select(*ELEMENT).distinct().groupBy("dslam").agg(F.min("bras").alias("bras"))
+    # ``min`` of a text would sort every row of the table, whereas ``distinct`` only hashes them.
+    rank = F.row_number().over(Window.partitionBy("dslam").orderBy("bras"))
+    nodes = statistics.select(*ELEMENT).distinct().withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
     return numbered(nodes, ELEMENT, "dslam_id", first=0).select("dslam", "dslam_id", "bras")
 
 

@@ -22,17 +22,20 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Every line with its ``field_count`` and either the ``reason`` it is invalid for or its typed fields.
 
     The reason is ``blank``, ``field_count`` or the name of the first field that should be an integer.
+    If ``lenient``, fields after the 14th are ignored, and unreadable numbers other than the port become null.
     """
     line, texts = F.col("line"), _field_texts()
     integers = F.struct(*(to_integer(texts.pop(name)).alias(name) for name in INTEGER_FIELDS))
-    texts["termination_cause"] = F.when(line.endswith(","), NO_CAUSE).otherwise(texts["termination_cause"])
+    surplus = F.size("_fields") - len(WIRE_FIELDS)
+    no_cause = line.endswith(",") & (surplus == 0)
+    texts["termination_cause"] = F.when(no_cause, NO_CAUSE).otherwise(texts["termination_cause"])
     misshapen = F.when(strip(line) == "", "blank").otherwise("field_count")
-    reason = F.when(F.col("field_count") != len(WIRE_FIELDS), misshapen)
-    for name in INTEGER_FIELDS:
+    reason = F.when(surplus < 0 if lenient else surplus != 0, misshapen)
+    for name in ["nas_port"] if lenient else INTEGER_FIELDS:
         reason = reason.when(F.col(name).isNull(), name)
     return (
         _split(lines)

@@ -21,6 +21,7 @@ from linepulse.functions.json_text import (
 )
 from linepulse.functions.values import finite, present
 from linepulse.operators.dashboard import DEFAULT_DSLAM, change_band, latest_snapshot, session_totals, with_age
+from linepulse.schemas import ELEMENT
 
 _RATE_DECIMALS = 6
 
@@ -47,29 +48,37 @@ def sessions_report(session_counts: DataFrame) -> DataFrame:
 
 def rate_change_report(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
     """Per hour, a document with its banded rate changes, a dictionary of its access nodes and its age."""
-    event = F.when(present("band"), F.struct("time_millis", "band", "seconds_ago"))
+    # Most rows only tell that their node was there. They are merged, and repeated events counted, before any list.
+    time, band = F.col("time_millis"), change_band()
+    condensed = statistics.groupBy(
+        hour_of_interval(time).alias("hour_millis"), *ELEMENT, band.alias("band"), F.when(band.isNotNull(), time)
+    ).agg(F.max(time).alias("time_millis"), F.count("*").alias("repeats"))
+    event = F.when(present("band"), F.struct("time_millis", "band", "seconds_ago", "repeats"))
     nodes = (
-        with_age(statistics, statistics, now_millis)
-        .withColumn("band", change_band())
-        .groupBy(hour_of_interval(F.col("time_millis")).alias("hour_millis"), "dslam")
+        with_age(condensed, statistics, now_millis)
+        .groupBy("hour_millis", "dslam")
         .agg(
             F.min("bras").alias("bras"),
             F.min("seconds_ago").alias("age"),
+            F.sum(event["repeats"]).alias("size"),
             F.sort_array(F.collect_list(event)).alias("events"),
         )
-        .withColumn("id", F.row_number().over(Window.partitionBy("hour_millis").orderBy("bras", "dslam")) - 1)
+        .withColumn("id", F.row_number().over(Window.partitionBy("hour_millis").orderBy(*ELEMENT)) - 1)
     )
     node_id = F.col("id").cast("string")
+
+    def entries(each: Column) -> Column:
+        entry = json_array(json_number(each["seconds_ago"]), node_id, json_number(each["band"]))
+        return F.concat(entry, F.repeat(F.concat(F.lit(","), entry), each["repeats"] - 1))
+
     member = F.concat(F.lit('"'), node_id, F.lit('":'), json_string(F.col("dslam")))
-    entries = F.transform(
-        "events", lambda each: json_array(json_number(each["seconds_ago"]), node_id, json_number(each["band"]))
-    )
+    node_events = F.when(present("size"), F.array_join(F.transform("events", entries), ","))
     report = json_object(
         dslamMap=json_object(joined_in_order(member, "id")),
-        events=json_array(joined_in_order(F.when(F.size("events") > 0, F.array_join(entries, ",")), "id")),
+        events=json_array(joined_in_order(node_events, "id")),
         maxTime=json_number(F.min("age")),
     )
-    return nodes.groupBy("hour_millis").agg(F.sum(F.size("events")).alias("events"), report.alias("report"))
+    return nodes.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
 
 
 def rate_history_reports(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:

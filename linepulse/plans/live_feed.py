@@ -1,6 +1,7 @@
 """The live jobs on text files, each run over a replay of the stored feed and returning its final output.
 
-A replay stops the job between deliveries and resumes it from its checkpoint.
+A replay stops the job between deliveries and resumes it from its checkpoint. ``linepulse follow`` (``cli.py``) runs
+the same jobs on a folder of arriving files, with a settings file and until they are stopped.
 """
 
 from __future__ import annotations
@@ -55,6 +56,23 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, settings: Settin
 STREAM_THRESHOLD_ALERTS_SQL = f"SELECT * FROM ({STREAM_HEALTH_JOB_SQL}) WHERE {sql.IS_ALERT}"
 
 
+def stream_archive_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The statistics that the main job would have written while the archive was being recorded."""
+    store = open_store(scratch_folder(spark, "results"), settings)
+    with Replay.of_archive(read_table(spark, data_dir, "cdr_archive")) as replay:
+        replay.play(feed_jobs.statistics_job(replay.stream, store, scratch_folder(spark, "job"), settings))
+    return store.read(STATISTICS_TABLE)
+
+
+_ARCHIVED_FEED = f"""
+    SELECT *, coalesce(max(time) OVER (PARTITION BY archive_name ORDER BY line_id), min(time) OVER ()) AS arrived_at
+    FROM (SELECT *, {sql.readable_time("last_update")} AS time FROM ({sql.parsed("cdr_archive")}))
+"""
+STREAM_ARCHIVE_REPLAY_SQL = sql.measures(sql.counters(f"""
+    SELECT *, {sql.interval_end("arrived_at")} AS time_millis FROM ({_ARCHIVED_FEED}) WHERE reason IS NULL
+"""))
+
+
 def stream_sessions_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sessions table that the main job keeps: the newest count of open sessions per element."""
     return _filled_store(spark, data_dir, feed_jobs.sessions_job, settings).read(SESSIONS_TABLE)

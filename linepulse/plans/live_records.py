@@ -1,6 +1,7 @@
 """The live jobs on typed records, each run over a replay of the stored ones and returning its final output.
 
-A replay stops the job between deliveries and resumes it from its checkpoint.
+A replay stops the job between deliveries and resumes it from its checkpoint. ``linepulse follow`` (``cli.py``) runs
+the same jobs on a folder of arriving files, with a settings file and until they are stopped.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ class Settings:
     interval_seconds: int = 120
     short_stop_seconds: int = 5
     min_records: int = 10
+    lenient_lines: bool = False
 
     apply_thresholds: bool = False
     decrease_limit: float = -0.5
@@ -94,6 +95,7 @@ _PROPERTIES = {
     "batchSeconds": ("interval_seconds", int),
     "shortStopThresholdSeconds": ("short_stop_seconds", int),
     "minCDRThreshold": ("min_records", int),
+    "lenientLines": ("lenient_lines", _switch),
     "applyThresholds": ("apply_thresholds", _switch),
     "totalCDRDecreaseThreshold": ("decrease_limit", float),
     "totalCDRIncreaseThreshold": ("increase_limit", float),

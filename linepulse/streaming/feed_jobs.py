@@ -40,7 +40,8 @@ def health_job(
     """The main job: statistics and the newest session snapshot go to ``store``, invalid lines to ``quarantine``."""
     job = LiveJob(folder, settings)
     store.create()
-    return _following(job, lines, ticks, _keep_statistics(job, store), _keep_snapshot(job, store), quarantine=True)
+    steps = _keep_statistics(job, store), _keep_snapshot(job, store)
+    return _following(job, "health", lines, ticks, *steps, quarantine=True)
 
 
 def statistics_job(
@@ -49,7 +50,7 @@ def statistics_job(
     """The statistics side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    return _following(job, lines, ticks, _keep_statistics(job, store))
+    return _following(job, "statistics", lines, ticks, _keep_statistics(job, store))
 
 
 def sessions_job(
@@ -58,7 +59,7 @@ def sessions_job(
     """The session side of the main job alone."""
     job = LiveJob(folder, settings)
     store.create()
-    return _following(job, lines, ticks, _keep_snapshot(job, store))
+    return _following(job, "sessions", lines, ticks, _keep_snapshot(job, store))
 
 
 def console_job(
@@ -71,7 +72,7 @@ def console_job(
     def publish(sessions: DataFrame, _: Progress) -> None:
         counts.replace(count_sessions(sessions, "dslam")).orderBy("dslam").show(CONSOLE_ROWS, truncate=False)
 
-    return _following(job, lines, ticks, track_sessions(job, publish))
+    return _following(job, "console", lines, ticks, track_sessions(job, publish))
 
 
 def scores_job(
@@ -84,7 +85,7 @@ def scores_job(
     def publish(counters: DataFrame, progress: Progress) -> None:
         progress.append(scores, anomalies.sigma_scores(counters, settings, until=F.lit(progress.current)))
 
-    return _following(job, lines, ticks, track_counters(job, publish))
+    return _following(job, "scores", lines, ticks, track_counters(job, publish))
 
 
 def anomaly_job(
@@ -116,7 +117,8 @@ def anomaly_job(
     def publish_sessions(open_sessions: DataFrame, progress: Progress) -> None:
         sessions.replace(_snapshot(open_sessions, progress))
 
-    return _following(job, lines, ticks, track_counters(job, publish_scores), track_sessions(job, publish_sessions))
+    steps = track_counters(job, publish_scores), track_sessions(job, publish_sessions)
+    return _following(job, "anomalies", lines, ticks, *steps)
 
 
 def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
@@ -132,12 +134,12 @@ def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS)
 
 
 def _following(
-    job: LiveJob, lines: DataFrame, ticks: DataFrame | None, *steps: Step, quarantine: bool = False
+    job: LiveJob, name: str, lines: DataFrame, ticks: DataFrame | None, *steps: Step, quarantine: bool = False
 ) -> LiveJob:
     """The job with one query, which parses each batch and hands its valid lines and its tick to the steps."""
-    parsed = by_interval(parsing.parse_lines(lines), ticks, job.settings)
+    parsed = by_interval(parsing.parse_lines(lines, job.settings.lenient_lines), ticks, job.settings)
     for_invalid = [_quarantine(job, lines)] if quarantine else []
-    job.add_steps("feed", parsed, *map(_on_valid, steps), *for_invalid)
+    job.add_steps(name, parsed, *map(_on_valid, steps), *for_invalid)
     return job
 
 

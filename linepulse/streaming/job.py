@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from linepulse.session import is_local, side_by_side
-from linepulse.settings import DEFAULTS, Settings
+from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.folders import Folder
 from linepulse.sources.sinks import BatchLog, SnapshotTable
 
@@ -63,7 +63,8 @@ class LiveJob:
         if is_local(folder.spark):
             # State partitions are never coalesced, and Spark's default of 200 would cost one machine as many stores.
             self._options["spark.sql.shuffle.partitions"] = str(folder.spark.sparkContext.defaultParallelism)
-        self._writers: list[DataStreamWriter] = []
+        self._writers: dict[str, DataStreamWriter] = {}
+        self._states: list[SnapshotTable] = []
 
     def add_log(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> BatchLog:
         """An output that every batch appends to."""
@@ -77,13 +78,13 @@ class LiveJob:
 
     def add_state(self, name: str, schema: StructType | str) -> SnapshotTable:
         """A table that only the job's next batch reads."""
-        return SnapshotTable(self.folder / "_state" / name, schema)
+        self._states.append(SnapshotTable(self.folder / "_state" / name, schema))
+        return self._states[-1]
 
     def add_query(self, name: str, stream: DataFrame, on_batch: OnBatch, mode: str = "append") -> None:
         """A streaming query with a checkpoint of its own. After a failure, ``on_batch`` sees its batch again."""
-        checkpoint = self.folder / "_checkpoints" / name
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path)
-        self._writers.append(writer.foreachBatch(on_batch))
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._checkpoint(name).path)
+        self._writers[name] = writer.foreachBatch(on_batch)
 
     def add_steps(self, name: str, stream: DataFrame, *steps: Step) -> None:
         """One query that feeds all the steps, so that they share a checkpoint and the input is parsed once."""
@@ -102,6 +103,10 @@ class LiveJob:
         """What an output holds now."""
         return self.outputs[name].read()
 
+    def has_run(self) -> bool:
+        """Whether there is a checkpoint to resume from."""
+        return any(self._checkpoint(name).exists() for name in self._writers)
+
     def catch_up(self) -> None:
         """Process the input that is there, then stop."""
         with self._started(availableNow=True) as queries:
@@ -115,12 +120,23 @@ class LiveJob:
                 if any(query.awaitTermination(1) for query in queries):
                     break
 
+    def _checkpoint(self, name: str) -> Folder:
+        return self.folder / "_checkpoints" / name
+
+    def _check_tables_are_own(self) -> None:
+        """A new checkpoint counts batches from 0, so tables that are there already would pass for its own work."""
+        if not self.has_run():
+            for table in [*self.outputs.values(), *self._states]:
+                if table.folder.exists():
+                    raise SettingsError(f"{table.folder.path} has no checkpoint of this job; use a new output folder")
+
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
+        self._check_tables_are_own()
         with ExitStack() as running:
             queries = []
             with _unless_configured(self.folder.spark, self._options):
-                for writer in self._writers:
+                for writer in self._writers.values():
                     queries.append(writer.trigger(**trigger).start())
                     running.callback(queries[-1].stop)
             yield queries

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import quotient
+from linepulse.operators.archive import as_feed
+from linepulse.settings import SettingsError
 from linepulse.sources.feed import capture, follow_lines, follow_records
 from linepulse.sources.folders import Folder
-from linepulse.sources.scratch import scratch_folder
+from linepulse.sources.scratch import materialize, scratch_folder
 from linepulse.streaming.job import LiveJob
 
 _LEAST_DELIVERIES = 2
@@ -54,6 +56,11 @@ class Replay:
         """Stored feed lines, as the text files of a captured feed."""
         return cls(lines, [capture()], "text", lambda inbox: follow_lines(inbox, captured=True), deliveries)
 
+    @classmethod
+    def of_archive(cls, archive: DataFrame, deliveries: int | None = None) -> Replay:
+        """Recorded lines, arriving as they did while they were recorded."""
+        return cls.of_lines(materialize(as_feed(archive), "feed"), deliveries)
+
     @classmethod
     def of_records(cls, records: DataFrame, deliveries: int | None = None) -> Replay:
         """Stored typed records, as Parquet files. Fields that the job does not read may be left out."""
@@ -61,6 +68,8 @@ class Replay:
 
     def play(self, job: LiveJob) -> LiveJob:
         """Let the job catch up with each delivery in turn. It stops after each and resumes from its checkpoint."""
+        if job.has_run():
+            raise SettingsError(f"a replay would add to the results in {job.folder.path}; use a new output folder")
         for number in self._waiting.numbers("delivery"):
             (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
             job.catch_up()

@@ -100,6 +100,28 @@ def test_a_job_for_typed_records_follows_the_text_feed(spark, tmp_path, folder):
     assert_rows(SnapshotTable(folder / "sessions", "session_id string").read(), [("s2",)])
 
 
+def test_recorded_files_are_replayed_by_their_own_times_but_not_twice(spark, tmp_path, folder):
+    recorded = Inbox(spark, tmp_path / "archive")
+    times = ["soon", at(130), at(5), "soon", at(9000)]
+    recorded.drop_lines(0, [line(last_update=time) for time in times])
+    recorded.drop_lines(0, [line(last_update=at(7))] * 10)
+    folder.create()
+    main(["replay", "health", recorded.path, folder.path])
+    counts = FolderStore(folder).read(STATISTICS_TABLE).selectExpr("time_millis", "cdr_rate * 120")
+    assert_rows(counts, [(millis(120), 11), (millis(240), 3), (millis(9120), 1)])
+    with pytest.raises(SystemExit, match="use a new output folder"):
+        main(["replay", "health", recorded.path, folder.path])
+
+
+def test_a_lenient_job_counts_lines_with_extra_fields(spark, tmp_path, folder, capsys):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.drop_lines(1, [line(), f"{line(session_id='s2')},more", "noise"])
+    folder.create()
+    settings = settings_file(tmp_path, "lenientLines = true")
+    main(["--settings", settings, "follow", "console", inbox.path, folder.path, "--once"])
+    assert "|10.0.0.4/1|2 " in capsys.readouterr().out
+
+
 def test_recorded_files_are_scanned_and_ingested(spark, tmp_path, folder, capsys):
     recorded = Inbox(spark, tmp_path / "archive")
     recorded.drop_lines(0, [line(last_update=at(9)), line(last_update=at(5)), "noise"], name="tape.txt")

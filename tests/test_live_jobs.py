@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.operators import parsing
-from linepulse.settings import Settings
+from linepulse.settings import Settings, SettingsError
 from linepulse.sources.feed import clock_ticks, follow_lines, follow_records
 from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
 from linepulse.streaming import element_jobs, feed_jobs, flood_jobs, session_jobs
@@ -81,6 +81,17 @@ def test_a_failed_write_fails_the_batch_and_is_made_good_on_restart(inbox, folde
     assert_rows(store.read(STATISTICS_TABLE).select("cdr_rate"), [(3 / 120,)])
 
 
+def test_the_two_sides_can_share_a_folder_but_no_job_adopts_the_tables_of_another(inbox, folder):
+    store = FolderStore(folder)
+    inbox.drop_lines(10, starts(3))
+    for side in (feed_jobs.statistics_job, feed_jobs.sessions_job):
+        side(follow_lines(inbox), store, folder).catch_up()
+    assert_rows(store.read(STATISTICS_TABLE).select("cdr_rate"), [(3 / 120,)])
+    assert_rows(store.read(SESSIONS_TABLE).select("sessions"), [(3,)])
+    with pytest.raises(SettingsError, match="no checkpoint of this job"):
+        feed_jobs.health_job(follow_lines(inbox), store, folder).catch_up()
+
+
 def test_a_slightly_delayed_file_corrects_its_interval_and_an_overdue_one_counts_in_the_newest(inbox, folder):
     store = FolderStore(folder)
     job = feed_jobs.health_job(follow_lines(inbox), store, folder)

@@ -86,6 +86,14 @@ def test_only_real_times_written_in_full_are_readable(spark):
     assert_rows(lines_of(spark, expected).select("line", F.unix_millis(parse_time(F.col("line")))), expected.items())
 
 
+def test_lenient_parsing_needs_only_enough_fields_and_a_port(spark):
+    texts = [f"{line()},more,", line(duration="1.5"), line(nas_port="x"), line().rpartition(",")[0]]
+    assert_rows(
+        parsing.parse_lines(lines_of(spark, texts), lenient=True).select("reason", "duration", "termination_cause"),
+        [(None, 0, "Idle"), (None, None, "Idle"), ("nas_port", 0, "Idle"), ("field_count", 0, None)],
+    )
+
+
 def test_formatting_cuts_fractions_and_names_what_cannot_be_written(spark):
     records = [record(46_800.9, login=' "x" '), record(0, duration=None), record(0, login="a\rb")]
     formatted = parsing.format_records(frame(spark, schemas.RECORDS, records))

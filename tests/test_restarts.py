@@ -14,16 +14,24 @@ from urllib.parse import quote_plus
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linepulse.operators import anomalies, health, parsing
+from linepulse.operators.placement import in_intervals
 from linepulse.plans import live_feed, live_records
 from linepulse.plans.catalog import QUERIES
+from linepulse.settings import Settings
 from linepulse.sources.feed import follow_lines, follow_records
 from linepulse.sources.folders import Folder
+from linepulse.sources.stores import STATISTICS_TABLE, FolderStore
+from linepulse.sources.tables import read_table
+from linepulse.streaming import feed_jobs
 from linepulse.streaming.job import LiveJob
-from tests.compare import assert_matches_sql, sql_rows
+from linepulse.streaming.replay import Replay
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.rows import Inbox
 
-REPLAYED = [name for name, query in QUERIES.items() if name.startswith("stream_") and query.sql]
-REPLAYED.remove("stream_idle_ticks")
+# These two prepare their input themselves; the jobs that they run are among those of the other queries.
+OWN_INPUT = {"stream_idle_ticks", "stream_archive_replay"}
+REPLAYED = [name for name in QUERIES if name.startswith("stream_") and QUERIES[name].sql and name not in OWN_INPUT]
 CUTS = [0, 0.1, 0.25, 0.26, 0.6, 0.8, 1]
 CRASHING_BATCH = 3
 
@@ -84,3 +92,18 @@ def rough_runs(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", REPLAYED)
 def test_a_rough_run_gives_the_same_result(rough_runs, name):
     rough_runs[name].result()
+
+
+def test_live_and_batch_results_agree_under_other_settings(spark, awkward_dir, folder):
+    settings = Settings(interval_seconds=1700, window_size=7, min_records=2, short_stop_seconds=9, file_delay_seconds=0)
+    lines = read_table(spark, awkward_dir, "cdr_lines")
+    counters = health.count_records(in_intervals(parsing.valid_records(lines), settings), settings)
+
+    store = FolderStore(folder / "store")
+    with Replay.of_lines(lines, deliveries=30) as replay:
+        replay.play(feed_jobs.statistics_job(replay.stream, store, folder / "statistics", settings))
+    assert_rows(store.read(STATISTICS_TABLE), health.health_measures(counters, settings).collect())
+
+    with Replay.of_lines(lines, deliveries=30) as replay:
+        job = replay.play(feed_jobs.scores_job(replay.stream, folder / "scores", settings))
+    assert_rows(job.read("scores"), anomalies.sigma_scores(counters, settings).collect())
