@@ -73,11 +73,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         by_hash = np.argsort(hashes)
         ranks = np.argsort(by_hash)
-        leaders = by_hash[_least_connected(len(nodes), *ranks[numbers].reshape(2, -1))[ranks]]
+        leaders = by_hash[least_connected(len(nodes), *ranks[numbers].reshape(2, -1))[ranks]]
         yield pa.record_batch({"node": nodes, "hash": hashes[leaders], "leader": nodes.take(leaders)})
 
 
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``size - 1``, the least one that the edges from ``a`` to ``b`` connect it to."""
     roots = np.arange(size)
     while (roots[a] != roots[b]).any():

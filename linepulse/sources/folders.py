@@ -34,10 +34,14 @@ class Folder:
         files, path = self._locate()
         files.mkdirs(path)
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the files and subfolders that match a glob pattern."""
+        files, matching = (self / pattern)._locate()
+        return sorted(entry.getPath().getName() for entry in files.globStatus(matching) or [])
+
     def numbers(self, key: str) -> list[int]:
         """The numbers of the subfolders named ``<key>=<number>``, in ascending order."""
-        files, pattern = (self / f"{key}=*")._locate()
-        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in files.globStatus(pattern) or [])
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{key}=*"))
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder; the target must not exist."""
