@@ -51,12 +51,16 @@ def annotate(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], dict
 
     ``facts`` has at most one row per ``KEY``.
     """
-    name = unused_name()
-    found = F.col(name)
-    number, check = key_columns()
-    same_key = (number == found["id"]) & (check == found["check"])
-    joined = docs.join(facts.select(F.struct("*").alias(name)), same_key, "left")
-    return assign(joined, columns(found)).drop(name)
+    found = unused_name()
+    keyed, key = with_key(docs)
+    joined = keyed.join(facts.select(*KEY, F.struct("*")).toDF(*key, found), key, "left")
+    return assign(joined, columns(F.col(found))).drop(*key, found)
+
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their ``KEY`` under unused names, and those names."""
+    names = [unused_name() for _ in KEY]
+    return docs.withColumns(dict(zip(names, key_columns()))), names
 
 
 def assign(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
