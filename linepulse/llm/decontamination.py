@@ -102,12 +102,12 @@ def _alignments(matches: DataFrame) -> DataFrame:
         _union(covered).alias("covered"), _union(filled).alias("fillings")
     )
 
-    def conflicts(pairs: Column, side: str) -> Column:
-        return F.size(pairs) - F.size(F.array_distinct(pairs[side]))
+    def conflict(one: Column, other: Column) -> Column:
+        same_in_item, same_here = (one[side] == other[side] for side in ("item_slots", "slots"))
+        return F.when(same_in_item, ~same_here).otherwise(same_here & (one["slots"].bitwiseAND(TYPE_BITS) == NAME))
 
     fillings = F.col("fillings")
-    names = F.filter(fillings, lambda pair: pair["slots"].bitwiseAND(TYPE_BITS) == NAME)
-    in_conflict = conflicts(fillings, "item_slots") + conflicts(names, "slots")
+    in_conflict = F.size(F.filter(fillings, lambda one: F.exists(fillings, lambda other: conflict(one, other))))
     return alignments.withColumns(
         {
             "consistency": 1 - in_conflict / F.greatest(F.size(fillings), F.lit(1)),
