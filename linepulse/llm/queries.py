@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.llm import block_repeats, decontamination, main_text, mixing, suffix_repeats
+from linepulse.llm import block_repeats, decontamination, main_text, mixing, near_duplicates, quality, suffix_repeats
 from linepulse.llm.corpus import read_corpus_table
 
 
@@ -58,6 +58,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_leaks(docs.select("doc_id", "text"), benchmark).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of four fifths of the ids. The other fifth is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality_model(docs, labels.where(~held_out), F.col("quality") == 1)
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and the number of documents that it is linked to."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs).select("doc_id", "class_id", "n_links", "class_size")
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """Sources weigh 3, 1, 2 in turn and share one and a half times all words; no document is used more than twice."""
     return mixing.mix_sources(docs, mixing.repeating_weights(3, 1, 2), budget_share=1.5, max_epochs=2)
