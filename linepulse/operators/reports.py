@@ -47,7 +47,10 @@ def sessions_report(session_counts: DataFrame) -> DataFrame:
 
 
 def rate_change_report(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
-    """Per hour, a document with its banded rate changes, a dictionary of its access nodes and its age."""
+    """Per hour, a document with its banded rate changes, a dictionary of its access nodes and its age.
+
+    Nodes are numbered and rendered per access server, which counts on from the nodes of the servers before it.
+    """
     # Most rows only tell that their node was there. They are merged, and repeated events counted, before any list.
     time, band = F.col("time_millis"), change_band()
     condensed = statistics.groupBy(
@@ -63,8 +66,9 @@ def rate_change_report(statistics: DataFrame, now_millis: int | None = None) ->
             F.sum(event["repeats"]).alias("size"),
             F.sort_array(F.collect_list(event)).alias("events"),
         )
-        .withColumn("id", F.row_number().over(Window.partitionBy("hour_millis").orderBy(*ELEMENT)) - 1)
     )
+    rank = F.row_number().over(Window.partitionBy("hour_millis", "bras").orderBy("dslam"))
+    numbered = nodes.join(_first_ids(nodes), ["hour_millis", "bras"]).withColumn("id", F.col("first_id") + rank - 1)
     node_id = F.col("id").cast("string")
 
     def entries(each: Column) -> Column:
@@ -73,12 +77,31 @@ def rate_change_report(statistics: DataFrame, now_millis: int | None = None) ->
 
     member = F.concat(F.lit('"'), node_id, F.lit('":'), json_string(F.col("dslam")))
     node_events = F.when(present("size"), F.array_join(F.transform("events", entries), ","))
+    servers = numbered.groupBy("hour_millis", "bras").agg(
+        joined_in_order(member, "id").alias("members"),
+        F.nullif(joined_in_order(node_events, "id"), F.lit("")).alias("entries"),
+        F.min("age").alias("age"),
+        F.sum("size").alias("size"),
+    )
     report = json_object(
-        dslamMap=json_object(joined_in_order(member, "id")),
-        events=json_array(joined_in_order(node_events, "id")),
+        dslamMap=json_object(joined_in_order(F.col("members"), "bras")),
+        events=json_array(joined_in_order(F.col("entries"), "bras")),
         maxTime=json_number(F.min("age")),
     )
-    return nodes.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
+    return servers.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
+
+
+def _first_ids(nodes: DataFrame) -> DataFrame:
+    """Per hour and access server, how many of the hour's nodes belong to servers before it."""
+
+    def count_on(totals: Column, size: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + size)
+
+    sizes = nodes.groupBy("hour_millis", "bras").count()
+    hours = sizes.groupBy("hour_millis").agg(F.sort_array(F.collect_list(F.struct("bras", "count"))).alias("servers"))
+    first_ids = F.aggregate(F.col("servers.count"), F.array(F.lit(0).cast("bigint")), count_on)
+    pairs = F.arrays_zip(F.col("servers.bras").alias("bras"), first_ids.alias("first_id"))
+    return hours.select("hour_millis", F.inline(pairs))
 
 
 def rate_history_reports(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
