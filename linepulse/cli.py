@@ -24,6 +24,7 @@ from linepulse.session import build_session
 from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources import feed
 from linepulse.sources.folders import Folder
+from linepulse.sources.mask_lists import read_masks
 from linepulse.sources.sinks import SnapshotTable, read_folder
 from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, ResultStore, open_store
 from linepulse.sources.tables import read_table
@@ -52,7 +53,8 @@ _RECORD_JOBS = {
     "heavy-logins": flood_jobs.heavy_logins_job,
 }
 _LIVE_JOBS = _FEED_JOBS | _RECORD_JOBS
-_QUERY_OPTIONS = {"now_millis": int, "dslam": str, "dslam_id": int, "model_path": str}
+_QUERY_OPTIONS = {"now_millis": int, "dslam": str, "dslam_id": int, "model_path": str, "masks_path": str}
+_DASHBOARD_VIEWS = ["overview", "tree", "rollup", "index", "events", "pivot", "drilldown", "freshness"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,14 +71,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _follow(options: Namespace) -> None:
     """Run a live job on a folder of arriving files, resuming from the checkpoints in its output folder."""
     settings, source, output = _live_setup(options)
-    if settings.idle_ticks and options.files_per_batch:
-        raise SettingsError("with idle ticks, the clock would overtake the files that --files-per-batch holds back")
     if options.job in _FEED_JOBS or options.text or options.captured:
-        stream = _in_form_for(options.job, feed.follow_lines(source, options.captured, options.files_per_batch))
+        lines = feed.follow_lines(source, options.captured, options.files_per_batch, settings)
+        stream = _in_form_for(options.job, lines, settings)
     else:
-        stream = feed.follow_records(source, options.files_per_batch)
+        stream = feed.follow_records(source, options.files_per_batch, settings)
 
-    job = _live_job(options, stream, output, settings)
+    # The wall clock says nothing about files that are merely caught up with, or that carry their own times.
+    now = F.lit(None).cast("timestamp") if options.once or options.captured else None
+    ticks = feed.clock_ticks(source.spark, settings, now) if settings.idle_ticks else None
+    job = _live_job(options, stream, output, settings, ticks)
     if options.once:
         job.catch_up()
     else:
@@ -86,18 +90,52 @@ def _follow(options: Namespace) -> None:
 def _replay(options: Namespace) -> None:
     """Run a live job over recorded text files at full speed, as if they arrived at the times they tell."""
     settings, source, output = _live_setup(options)
-    with Replay.of_archive(feed.read_archive(source), options.batches) as replay:
-        stream = _in_form_for(options.job, replay.stream)
-        replay.play(_live_job(options, stream, output, replace(settings, idle_ticks=False)))
+    with Replay.of_archive(feed.read_archive(source), options.batches, settings.time_format) as replay:
+        replay.play(_live_job(options, _in_form_for(options.job, replay.stream, settings), output, settings))
+
+
+def _read(options: Namespace) -> None:
+    """Show or store what one of a live job's outputs holds now."""
+    settings = _settings(options)
+    output = _existing(build_session(), settings.output_dir, "output")
+    # The job is only built, never started, so it needs no input.
+    stream = feed.follow_lines(output) if options.job in _FEED_JOBS else feed.follow_records(output)
+    job = _live_job(options, stream, output, settings)
+    if options.table not in job.outputs:
+        raise SettingsError(f"the job {options.job} writes {', '.join(x for x in job.outputs if '/' not in x)}")
+    _deliver(job.read(options.table), options)
+
+
+def _dashboard(options: Namespace) -> None:
+    """Answer one of the dashboard's row-level queries from the result tables that the main job writes."""
+    _, store = _result_store(options)
+    statistics, now_millis = _result_table(store, STATISTICS_TABLE, options.since_millis), _now_millis(options)
+    snapshot = dashboard.latest_snapshot(_result_table(store, SESSIONS_TABLE))
+    match options.view:
+        case "overview":
+            result = dashboard.node_overview(statistics, snapshot, now_millis)
+        case "tree":
+            result = dashboard.topology_tree(snapshot)
+        case "rollup":
+            result = dashboard.topology_rollup(snapshot)
+        case "index":
+            result = dashboard.dslam_index(statistics)
+        case "events":
+            result = dashboard.rate_change_events(statistics, now_millis)
+        case "pivot":
+            result = dashboard.band_pivot(dashboard.rate_change_events(statistics, now_millis, four_bands=True))
+        case "drilldown":
+            result = dashboard.drilldown(statistics, options.dslam_id, now_millis)
+        case "freshness":
+            result = dashboard.data_freshness(statistics, now_millis)
+    _deliver(result, options)
 
 
 def _report(options: Namespace) -> None:
     """Print one of the dashboard's JSON documents from the result tables that the main job writes."""
     _, store = _result_store(options)
-    rows = _result_table(store, SESSIONS_TABLE if options.page == "sessions" else STATISTICS_TABLE)
-    now_millis = time.time_ns() // 1_000_000 if options.now_millis is None else options.now_millis
-    if options.since_millis is not None:
-        rows = rows.where(F.col("time_millis") > options.since_millis)
+    table = SESSIONS_TABLE if options.page == "sessions" else STATISTICS_TABLE
+    rows, now_millis = _result_table(store, table, options.since_millis), _now_millis(options)
     if options.page == "sessions":
         documents = reports.sessions_report(rows)
     elif options.page == "rate-changes":
@@ -138,14 +176,16 @@ def _ingest(options: Namespace) -> None:
 
 def _scan(options: Namespace) -> None:
     """Tell what each recorded text file holds: usable lines, time range and disorder."""
-    _deliver(scan_archive(feed.read_archive(_existing(build_session(), options.archive, "archive"))), options)
+    archive = feed.read_archive(_existing(build_session(), options.archive, "archive"))
+    _deliver(scan_archive(archive, _settings(options).time_format), options)
 
 
 def _slice(options: Namespace) -> None:
     """Cut recorded text files into time slices."""
     spark = build_session()
     archive = feed.read_archive(_existing(spark, options.archive, "archive"))
-    print(files.slice_archive(archive, Folder(spark, options.output), options.seconds, options.time_format).folder.path)
+    time_format = _settings(options).time_format
+    print(files.slice_archive(archive, Folder(spark, options.output), options.seconds, time_format).folder.path)
 
 
 def _export(options: Namespace) -> None:
@@ -178,10 +218,9 @@ def _tables(options: Namespace) -> None:
 def _compact(options: Namespace) -> None:
     """Condense the statistics table into the table "hourly" in the output folder."""
     output, store = _result_store(options)
-    statistics = _result_table(store, STATISTICS_TABLE)
-    if options.since_millis is not None:
-        # An hour is replaced as a whole, so it has to be read from its beginning.
-        statistics = statistics.where(F.col("time_millis") > options.since_millis // HOUR_MILLIS * HOUR_MILLIS)
+    # An hour is replaced as a whole, so it has to be read from its beginning.
+    since_millis = options.since_millis and options.since_millis // HOUR_MILLIS * HOUR_MILLIS
+    statistics = _result_table(store, STATISTICS_TABLE, since_millis)
     _deliver(maintenance.compact_statistics(statistics, output / "hourly"), options)
 
 
@@ -196,12 +235,10 @@ def _merge(options: Namespace) -> None:
 
 
 def _backfill(options: Namespace) -> None:
-    """Recompute statistics from recorded text files into a stored history."""
-    spark = build_session()
-    archive = feed.read_archive(_existing(spark, options.archive, "archive"))
-    output = Folder(spark, options.output)
-    history = maintenance.history_table(output / "history")
-    maintenance.backfill_statistics(history, archive, output / "quarantine", _settings(options))
+    """Recompute statistics from recorded text files into the statistics table that the main job writes."""
+    output, store = _result_store(options)
+    archive = feed.read_archive(_existing(output.spark, options.archive, "archive"))
+    maintenance.backfill_statistics(store, archive, output / "refused" / "backfill", _settings(options))
 
 
 def _score(options: Namespace) -> None:
@@ -215,14 +252,18 @@ def _score(options: Namespace) -> None:
 def _live_setup(options: Namespace) -> tuple[Settings, Folder, Folder]:
     settings = _settings(options, feed_jobs.CONSOLE_SETTINGS if options.job == "console" else DEFAULTS)
     spark = build_session()
+    if options.job == "mask":
+        _existing(spark, options.masks, "masks")
     return settings, _existing(spark, settings.input_dir, "input"), _existing(spark, settings.output_dir, "output")
 
 
-def _in_form_for(job: str, lines: DataFrame) -> DataFrame:
-    return lines if job in _FEED_JOBS else parsing.typed_records(lines)
+def _in_form_for(job: str, lines: DataFrame, settings: Settings) -> DataFrame:
+    return lines if job in _FEED_JOBS else parsing.typed_records(lines, settings.time_format)
 
 
-def _live_job(options: Namespace, stream: DataFrame, output: Folder, settings: Settings) -> LiveJob:
+def _live_job(
+    options: Namespace, stream: DataFrame, output: Folder, settings: Settings, ticks: DataFrame | None = None
+) -> LiveJob:
     """The chosen job, given a result store, maintenance lists and a clock if it takes them."""
     build = _LIVE_JOBS[options.job]
     accepted = inspect.signature(build).parameters
@@ -230,10 +271,9 @@ def _live_job(options: Namespace, stream: DataFrame, output: Folder, settings: S
     if "store" in accepted:
         extras["store"] = open_store(output, settings)
     if "read_masks" in accepted:
-        masks = _existing(output.spark, options.masks, "masks")
-        extras["read_masks"] = lambda: read_folder(output.spark, masks, schemas.ELEMENT_MASKS)
-    if "ticks" in accepted and settings.idle_ticks:
-        extras["ticks"] = feed.clock_ticks(output.spark, settings)
+        extras["read_masks"] = lambda: read_masks(Folder(output.spark, options.masks))
+    if "ticks" in accepted:
+        extras["ticks"] = ticks
     return build(stream, folder=output, settings=settings, **extras)
 
 
@@ -246,8 +286,12 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _settings(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
     settings = defaults.updated_from(options.settings) if options.settings else defaults
-    folders = {name: getattr(options, name, None) for name in ("input_dir", "output_dir")}
-    return replace(settings, **{name: path for name, path in folders.items() if path})
+    given = {name: getattr(options, name, None) for name in ("input_dir", "output_dir", "time_format")}
+    return replace(settings, **{name: value for name, value in given.items() if value})
+
+
+def _now_millis(options: Namespace) -> int:
+    return time.time_ns() // 1_000_000 if options.now_millis is None else options.now_millis
 
 
 def _result_store(options: Namespace) -> tuple[Folder, ResultStore]:
@@ -256,10 +300,10 @@ def _result_store(options: Namespace) -> tuple[Folder, ResultStore]:
     return output, open_store(output, settings)
 
 
-def _result_table(store: ResultStore, table: str) -> DataFrame:
+def _result_table(store: ResultStore, table: str, since_millis: int | None = None) -> DataFrame:
     if not store.exists(table):
         raise SettingsError(f"the table {table} does not exist yet")
-    return store.read(table)
+    return store.read(table, since_millis)
 
 
 def _existing(spark: SparkSession, path: str | None, role: str) -> Folder:
@@ -292,17 +336,24 @@ def _parser() -> argparse.ArgumentParser:
         each.epilog = "\n".join(f"{name:<21}{job.__doc__.splitlines()[0]}" for name, job in _LIVE_JOBS.items())
         each.add_argument("job", choices=_LIVE_JOBS, metavar="job", help="one of those below")
         each.add_argument("input_dir", nargs="?", help="instead of the setting inputDirectory")
-    replay.add_argument("--batches", type=int, help="cut the recorded time into this many equal stretches")
+        each.add_argument("--masks", metavar="PATH", help="for the job mask: a Parquet table or a text file of lists")
+    replay.add_argument("--batches", type=int, help="cut the recordings into this many stretches of equal size")
     follow.add_argument("--once", action="store_true", help="stop when the files that are there are done")
     follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this size")
     follow.add_argument("--text", action="store_true", help="run a job for Parquet records on the text feed")
     follow.add_argument("--captured", action="store_true", help="the lines carry their own arrival and file name")
-    follow.add_argument("--masks", metavar="FOLDER", help="the Parquet table of maintenance lists, for the job mask")
+
+    read = command(_read, delivers=True)
+    read.add_argument("job", choices=_LIVE_JOBS, metavar="job")
+    read.add_argument("table")
+
+    views = command(_dashboard, delivers=True)
+    views.add_argument("view", choices=_DASHBOARD_VIEWS)
+    views.add_argument("--dslam-id", type=int, default=0, help="the access node to drill down to, from the view index")
 
     report = command(_report)
     report.add_argument("page", choices=["sessions", "rate-changes", "rate-history"])
     report.add_argument("--dslam", default=dashboard.DEFAULT_DSLAM, help="the access node of the page rate-history")
-    report.add_argument("--now-millis", type=int, help="the time from which ages count, instead of the wall clock")
     report.add_argument("--save", metavar="FOLDER", help="write the documents to this new folder")
 
     tables = command(_tables)
@@ -310,9 +361,12 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--data-dir", help="the folder of tables to load from")
 
     compact = command(_compact, delivers=True)
-    for each in (report, compact):
+    for each in (report, views):
+        each.add_argument("--now-millis", type=int, help="the time from which ages count, instead of the wall clock")
+    for each in (report, views, compact):
         each.add_argument("--since-millis", type=int, help="read only the rows after this time")
-    for each in (follow, replay, report, tables, compact):
+    backfill = command(_backfill, "archive")
+    for each in (follow, replay, read, views, report, tables, compact, backfill):
         each.add_argument("output_dir", nargs="?", help="instead of the setting outputDirectory")
 
     command(_list)
@@ -323,11 +377,11 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument(f"--{name.replace('_', '-')}", type=convert)
 
     command(_ingest, "archive", "output")
-    command(_scan, "archive", delivers=True)
+    scan = command(_scan, "archive", delivers=True)
     slices = command(_slice, "archive", "output")
     slices.add_argument("seconds", nargs="?", type=int, default=files.SLICE_SECONDS)
-    slices.add_argument("--time-format", help="a Spark datetime pattern, for archives that write times another way")
-    command(_backfill, "archive", "output")
+    for each in (scan, slices, replay, backfill):
+        each.add_argument("--time-format", help="a Spark datetime pattern, instead of the setting dateFormat")
     command(_export, "records", "output")
     merge = command(_merge, "records", "state")
     merge.add_argument("--start-from", metavar="TABLE", help="the open sessions to begin with while state is empty")

@@ -34,6 +34,7 @@ def ingest_lines(lines: DataFrame, output: Folder) -> Written:
     triaged = parsing.triaged_lines(lines)
     table = SnapshotTable(output, triaged.schema)
     version = table.replace_with(triaged.write.partitionBy("outcome").parquet)
+    table.retire_outdated()
     stored = table.read()
     return Written(_accepted_folder(version), parsing.accepted_part(stored), parsing.quarantined_part(stored))
 
@@ -62,7 +63,9 @@ def slice_archive(
 
 def _write_text(rows: DataFrame, output: Folder) -> Written:
     """Write the first column as text, in folders named after the others."""
-    version = SnapshotTable(output, rows.schema).replace_with(rows.write.partitionBy(*rows.columns[1:]).text)
+    table = SnapshotTable(output, rows.schema)
+    version = table.replace_with(rows.write.partitionBy(*rows.columns[1:]).text)
+    table.retire_outdated()
     outcomes = [parsing.ACCEPTED, parsing.QUARANTINED]
     has_files = any((version / f"outcome={outcome}").exists() for outcome in outcomes)
     stored = output.spark.read.schema(rows.schema).text(version.path) if has_files else rows.limit(0)

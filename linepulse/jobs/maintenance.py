@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables. Every change becomes visible at once or not at all, and repeating it is harmless."""
+"""Upkeep of the stored tables. A table, or a day of a long one, changes at once or not at all; repeats are harmless."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse import schemas
 from linepulse.functions.clock import DAY_MILLIS
 from linepulse.functions.values import present
 from linepulse.operators import baselines, health, network, sessions
@@ -17,7 +16,9 @@ from linepulse.operators.placement import in_intervals, placed
 from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
-from linepulse.sources.sinks import DailyTable, SnapshotTable
+from linepulse.sources.history import History
+from linepulse.sources.scratch import materialize
+from linepulse.sources.sinks import SnapshotTable
 from linepulse.sources.stores import RESULT_TABLES, SESSIONS_TABLE, ResultStore, fitting_rows, refused_rows
 
 
@@ -62,31 +63,30 @@ def merge_session_state(state: SnapshotTable, records: DataFrame, settings: Sett
     return state.replace(sessions.merge_sessions(state.read(), placed(records, settings)))
 
 
-def history_table(folder: Folder) -> DailyTable:
-    """A statistics history whose rows say whether a backfill has ``recomputed`` them."""
-    return DailyTable(folder, f"{schemas.STATISTICS}, recomputed boolean", F.col("time_millis"))
-
-
-def add_to_history(history: DailyTable, statistics: DataFrame, recomputed: bool = False) -> None:
-    """Store statistics in place of any stored rows for the same element and interval."""
-    history.upsert(statistics.withColumn("recomputed", F.lit(recomputed)), schemas.ELEMENT_INTERVAL)
-
-
 def backfill_statistics(
-    history: DailyTable, archive: DataFrame, quarantine: Folder, settings: Settings = DEFAULTS
-) -> None:
-    """Recompute statistics from recorded lines, by their own time, in place of the stored ones they overlap."""
-    parsed = parse_timed_lines(archive)
+    store: ResultStore, archive: DataFrame, quarantine: Folder, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Recompute statistics from recorded lines, by their own time, in place of the stored ones they overlap.
+
+    Return the recomputed rows. Unusable ``lines``, and ``rows`` that do not fit the store, go to ``quarantine``.
+    """
+    parsed = parse_timed_lines(archive, settings.time_format)
     unusable = parsed.where(present("reason")).select(*archive.columns, "reason")
-    SnapshotTable(quarantine, unusable.schema).replace(unusable)
+    SnapshotTable(quarantine / "lines", unusable.schema).replace(unusable)
     records = in_intervals(parsed.where(F.col("reason").isNull()), settings, clock="recorded_at")
-    add_to_history(history, health.health_measures(health.count_records(records, settings), settings), recomputed=True)
+    rows = materialize(health.health_measures(health.count_records(records, settings), settings), "backfill")
+    if store.limits_width:
+        refused, rows = refused_rows(rows), fitting_rows(rows)
+        SnapshotTable(quarantine / "rows", refused.schema).replace(refused)
+    store.create()
+    store.upsert_statistics(rows)
+    return rows
 
 
 def compact_statistics(statistics: DataFrame, output: Folder) -> DataFrame:
     """Write the hourly table, replacing the hours that ``statistics`` covers, and return all of it."""
     hourly = baselines.hourly_statistics(statistics)
-    table = DailyTable(output, hourly.schema, F.col("hour_millis"))
+    table = History(output, hourly.schema, F.col("hour_millis"))
     table.upsert(hourly, ["hour_millis"])
     return table.read()
 
@@ -94,6 +94,6 @@ def compact_statistics(statistics: DataFrame, output: Folder) -> DataFrame:
 def store_subscriber_sketches(records: DataFrame, output: Folder) -> DataFrame:
     """Write a subscriber sketch per element and day, replacing the days that ``records`` covers; return all."""
     sketches = network.subscriber_sketches(records)
-    table = DailyTable(output, sketches.schema, F.unix_date("arrival_date").cast("bigint") * DAY_MILLIS)
+    table = History(output, sketches.schema, F.unix_date("arrival_date").cast("bigint") * DAY_MILLIS)
     table.upsert(sketches, ["arrival_date"])
     return table.read()

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import parse_time, quotient
 from linepulse.functions.text import strip
+from linepulse.functions.values import present
 from linepulse.operators.ordering import Earlier, KeyOrder
 from linepulse.operators.parsing import parse_lines
+from linepulse.sources.scratch import materialize
+
+# How many of the following times are asked to confirm a line's own.
+_WITNESSES = 5
+_BLOCK_LINES = 256
 
 
 def line_millis(time_format: str | None = None) -> Column:
@@ -16,10 +22,10 @@ def line_millis(time_format: str | None = None) -> Column:
     return F.unix_millis(parse_time(strip(F.substring_index("line", ",", 1)), time_format))
 
 
-def scan_archive(archive: DataFrame) -> DataFrame:
+def scan_archive(archive: DataFrame, time_format: str | None = None) -> DataFrame:
     """Per recording, its usable lines, its time range, and how many lines are earlier than one before them."""
     lines = parse_lines(archive).select(
-        "archive_name", "line_id", F.col("reason").isNull().alias("valid"), line_millis().alias("millis")
+        "archive_name", "line_id", F.col("reason").isNull().alias("valid"), line_millis(time_format).alias("millis")
     )
     return (
         KeyOrder(archive, ["archive_name"], ["line_id"])
@@ -36,20 +42,40 @@ def scan_archive(archive: DataFrame) -> DataFrame:
     )
 
 
-def as_feed(archive: DataFrame) -> DataFrame:
+def as_feed(archive: DataFrame, time_format: str | None = None) -> DataFrame:
     """Recorded lines as the feed that they once were, with a ``file_name`` and the time they ``arrived_at``.
 
-    Lines were recorded as they came, so each arrived at the greatest time that its recording had reached: a late
-    or unreadable one along with those before it. Lines ahead of a recording's first time arrive with the archive's.
-    A clock that runs ahead therefore holds back the lines after it; ``scan_archive`` counts them as out of order.
+    Lines were recorded as they came, so each arrived at the greatest time that its recording had reached. A line's
+    time counts towards that only if at least half of the next few times are no earlier. So a line that is late,
+    unreadable or stamped by a fast clock arrives along with those before it, and moves no other. Lines ahead of a
+    recording's first time arrive with the archive's.
     """
-    timed = archive.withColumn("millis", line_millis())
-    earliest = timed.agg(F.zeroifnull(F.min("millis"))).scalar()
+    in_order = KeyOrder(archive, ["archive_name"], ["line_id"])
+    timed = archive.select("archive_name", "line_id", "line", line_millis(time_format).alias("millis"))
+    numbered = materialize(in_order.scan(timed, number=Earlier.total(present("millis").cast("int"))), "recorded")
+    confirmed = _with_confirmed_times(numbered.where(present("millis")))
+    lines = confirmed.unionByName(numbered.where(~present("millis")))
+    earliest = confirmed.agg(F.zeroifnull(F.min("millis"))).scalar()
     arrived_at = F.timestamp_millis(F.coalesce(F.greatest("millis", "reached"), earliest))
+    return in_order.scan(lines, reached=Earlier.greatest("millis")).select(
+        F.col("archive_name").alias("file_name"), arrived_at.alias("arrived_at"), "line"
+    )
+
+
+def _with_confirmed_times(lines: DataFrame) -> DataFrame:
+    """Numbered lines, with null for the ``millis`` that the next lines contradict.
+
+    A recording is judged in blocks, each of which borrows the first lines of the next.
+    """
+    block, lent = quotient(F.col("number"), _BLOCK_LINES), F.col("number") % _BLOCK_LINES < _WITNESSES
+    ahead = Window.partitionBy("archive_name", "block").orderBy("number").rowsBetween(1, _WITNESSES)
+    agreeing = F.size(F.filter("following", lambda time: time >= F.col("millis")))
     return (
-        KeyOrder(archive, ["archive_name"], ["line_id"])
-        .scan(timed, reached=Earlier.greatest("millis"))
-        .select(F.col("archive_name").alias("file_name"), arrived_at.alias("arrived_at"), "line")
+        lines.withColumn("block", F.explode(F.sequence(block - lent.cast("int"), block)))
+        .withColumn("following", F.collect_list("millis").over(ahead))
+        .where(F.col("block") == block)
+        .withColumn("millis", F.when(2 * agreeing >= F.size("following"), F.col("millis")))
+        .select(*lines.columns)
     )
 
 
@@ -70,7 +96,7 @@ def slice_summary(sliced: DataFrame) -> DataFrame:
     )
 
 
-def parse_timed_lines(archive: DataFrame) -> DataFrame:
+def parse_timed_lines(archive: DataFrame, time_format: str | None = None) -> DataFrame:
     """Parsed lines with ``recorded_at``. A valid line whose time is unreadable gets the reason ``last_update``."""
-    parsed = parse_lines(archive).withColumn("recorded_at", parse_time(F.col("last_update")))
+    parsed = parse_lines(archive).withColumn("recorded_at", parse_time(F.col("last_update"), time_format))
     return parsed.withColumn("reason", F.coalesce("reason", F.when(F.col("recorded_at").isNull(), "last_update")))

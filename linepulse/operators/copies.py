@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import HOUR_MILLIS, floor_to
 from linepulse.functions.values import present
 from linepulse.operators.ordering import Earlier, KeyOrder
-from linepulse.schemas import WIRE_FIELDS
+from linepulse.schemas import TIME_FIELDS, WIRE_FIELDS
 
 # A copy that follows a longer pause than this is taken for a record in its own right.
 MEMORY_SECONDS = 3600
@@ -28,6 +28,36 @@ def flag_resent(records: DataFrame, memory_seconds: int = MEMORY_SECONDS) -> Dat
     )
 
 
+def fingerprint() -> Column:
+    """A digest that is equal for records that are equal in all 14 fields."""
+    fields = ((F.unix_micros(name) if name in TIME_FIELDS else F.col(name)).cast("string") for name in WIRE_FIELDS)
+    delimited = (F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in fields)
+    return F.unhex(F.sha1(F.concat(*delimited))).alias("fingerprint")
+
+
+def drop_resent(records: DataFrame, known: DataFrame, memory_seconds: int = MEMORY_SECONDS) -> DataFrame:
+    """The records that follow neither one of the others nor a ``known`` copy within ``memory_seconds``.
+
+    ``known`` has the ``fingerprint``, ``arrived_at`` and ``record_id`` of records seen earlier. One that has
+    ``settled`` can no longer be withdrawn, so it also stands for the copies that arrived up to that long before it.
+    """
+    memory, arrival, settled = memory_seconds * 1_000_000, F.unix_micros("arrived_at"), F.col("settled")
+    marked = records.withColumns({"fingerprint": fingerprint(), "_from": arrival, "_known": F.lit(False)})
+    others = known.join(marked.select("fingerprint").distinct(), "fingerprint", "left_semi").select(
+        "fingerprint",
+        "arrived_at",
+        F.when(settled, arrival - memory).otherwise(arrival).alias("_from"),
+        F.when(~settled, F.col("record_id")).alias("record_id"),
+        F.lit(True).alias("_known"),
+    )
+    return (
+        KeyOrder(marked, ["fingerprint"], ["_from", "record_id", "_known"])
+        .scan(marked.unionByName(others, allowMissingColumns=True), _previous=Earlier.greatest(arrival))
+        .where(~F.col("_known") & ~(arrival - F.col("_previous") <= memory).eqNullSafe(True))
+        .select(*records.columns)
+    )
+
+
 def resend_profile(records: DataFrame, memory_seconds: int = MEMORY_SECONDS) -> DataFrame:
     """Per access server and hour of arrival, its records and how many of them were resent."""
     hour = floor_to(F.unix_millis("arrived_at"), HOUR_MILLIS)

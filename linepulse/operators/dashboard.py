@@ -117,6 +117,22 @@ def data_freshness(statistics: DataFrame, now_millis: int) -> DataFrame:
     )
 
 
+def node_overview(statistics: DataFrame, snapshot: DataFrame, now_millis: int | None = None) -> DataFrame:
+    """A row per access node: its id, its ``points`` and their age, its events in each of four bands, its sessions."""
+    band = change_band(four_bands=True)
+    nodes = statistics.groupBy("dslam").agg(
+        F.count("*").alias("points"),
+        F.max("time_millis").alias("time_millis"),
+        *(F.count_if(band == value).alias(name) for name, value in BANDS.items()),
+    )
+    return (
+        with_age(nodes, statistics, now_millis)
+        .join(dslam_index(statistics), "dslam")
+        .join(session_totals(snapshot, "dslam"), "dslam", "left")
+        .select("dslam", "dslam_id", "points", "seconds_ago", *BANDS, F.zeroifnull("sessions").alias("sessions"))
+    )
+
+
 def changes_by_element(statistics: DataFrame) -> DataFrame:
     """All rate changes, numbered in one order by element and time."""
     changes = statistics.select(*ELEMENT_INTERVAL, "cdr_rate_change")

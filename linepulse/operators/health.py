@@ -42,6 +42,18 @@ def count_records(records: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return records.groupBy(*ELEMENT_INTERVAL).agg(*counter_columns(settings))
 
 
+def sum_counters(counters: DataFrame) -> DataFrame:
+    """One row per element and interval, from counters that were taken in parts."""
+    return counters.groupBy(*ELEMENT_INTERVAL).agg(*(F.sum(name).alias(name) for name in COUNTERS))
+
+
+def with_overdue_counts(statistics: DataFrame, overdue: DataFrame) -> DataFrame:
+    """Add to a live job's statistics how many records, from how many files, its log lists as ``overdue`` in each."""
+    counts = {"overdue_records": F.sum("records"), "overdue_files": F.count_distinct("file_name")}
+    totals = overdue.groupBy(*ELEMENT_INTERVAL).agg(*(count.alias(name) for name, count in counts.items()))
+    return statistics.join(totals, ELEMENT_INTERVAL, "left").fillna(0, list(counts))
+
+
 def last_interval(counters: DataFrame) -> Column:
     """The newest interval of a derived table, as a scalar subquery.
 

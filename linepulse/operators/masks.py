@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.records import vlan_number
+from linepulse.functions.records import vlan_of_dslam
 from linepulse.functions.text import strip
+from linepulse.functions.values import present
+from linepulse.schemas import ELEMENT
+
+_KINDS = ("bras", "dslam", "vlan")
 
 
 def flag_masked(records: DataFrame, masks: DataFrame) -> DataFrame:
@@ -15,22 +19,64 @@ def flag_masked(records: DataFrame, masks: DataFrame) -> DataFrame:
     Each list is an existence join on its entry, so overlapping masks never multiply a record. Spark broadcasts
     the lists only as long as their files are small.
     """
-    entry = strip(F.col("entry"))
-    vlan_entry = F.when(entry.rlike(r"\A[0-9]+\z"), entry.try_cast("int"))
-    arrived_at = F.col("arrived_at").outer()
 
-    def listed(kind: str, value: Column, column: str) -> Column:
-        entries = masks.where(F.col("list_kind") == kind).select(value.alias("value"), "listed_from", "listed_until")
-        return entries.where(
-            (F.col("value") == F.col(column).outer())
-            & (F.col("listed_from") <= arrived_at)
-            & (F.col("listed_until").isNull() | (arrived_at < F.col("listed_until")))
-        ).exists()
+    def listed(kind: str) -> Column:
+        entries = _entries(masks).where(F.col("list_kind") == kind)
+        return entries.where((F.col("name") == F.col(kind).outer()) & _holds_at(F.col("arrived_at").outer())).exists()
 
-    masked = listed("bras", entry, "bras") | listed("dslam", entry, "dslam") | listed("vlan", vlan_entry, "_vlan")
-    return records.withColumn("_vlan", vlan_number(F.col("nas_port"))).withColumn("masked", masked).drop("_vlan")
+    masked = listed("bras") | listed("dslam") | listed("vlan")
+    return records.withColumn("vlan", vlan_of_dslam()).withColumn("masked", masked).drop("vlan")
 
 
 def exclude_masked(records: DataFrame, masks: DataFrame) -> DataFrame:
     """The located records that no list covers."""
     return flag_masked(records, masks).where(~F.col("masked")).drop("masked")
+
+
+def faulty_masks(masks: DataFrame) -> DataFrame:
+    """The masks that can cover nothing, with the ``status`` ``unknown_kind`` or ``unreadable``."""
+    return masks.withColumn("status", _fault()).where(present("status"))
+
+
+def audit_masks(records: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per mask: the located ``records`` and the ``dslams`` that it covers, and the ``sole_records`` that no other does.
+
+    Its ``status`` is its fault if it has one, else ``unused``, ``redundant`` or ``effective``. The records of one
+    element and instant share their fate, so they are counted before they meet the masks.
+    """
+    spot = [*ELEMENT, "arrived_at"]
+    spots = records.groupBy(*spot).count().withColumn("vlan", vlan_of_dslam())
+    names = F.array(*(F.struct(F.lit(kind).alias("list_kind"), F.col(kind).alias("name")) for kind in _KINDS))
+    totals = {
+        "records": F.sum("count"),
+        "dslams": F.count_distinct("dslam"),
+        "sole_records": F.sum(F.when(F.col("masks") == 1, F.col("count"))),
+    }
+    covered = (
+        spots.select(*spot, "count", F.inline(names))
+        .join(_entries(masks), ["list_kind", "name"])
+        .where(_holds_at(F.col("arrived_at")))
+        .withColumn("masks", F.count("*").over(Window.partitionBy(*spot)))
+        .groupBy("mask_id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    use = F.when(F.col("records") == 0, "unused").when(F.col("sole_records") == 0, "redundant").otherwise("effective")
+    audited = masks.join(covered, "mask_id", "left").fillna(0, list(totals))
+    return audited.select("mask_id", F.coalesce(_fault(), use).alias("status"), *totals)
+
+
+def _fault() -> Column:
+    kind, entry = F.col("list_kind"), strip(F.col("entry"))
+    unreadable = entry.isNull() | ((kind == "vlan") & ~entry.rlike(r"\A[0-9]+\z"))
+    return F.when(kind.isNull() | ~kind.isin(*_KINDS), "unknown_kind").when(unreadable, "unreadable")
+
+
+def _entries(masks: DataFrame) -> DataFrame:
+    """The usable masks with the ``name`` that they list, spelt as a record spells it."""
+    entry = strip(F.col("entry"))
+    name = F.when(F.col("list_kind") == "vlan", F.regexp_replace(entry, r"\A0+(?=.)", "")).otherwise(entry)
+    return masks.where(_fault().isNull()).withColumn("name", name).drop("entry")
+
+
+def _holds_at(time: Column) -> Column:
+    return (F.col("listed_from") <= time) & (F.col("listed_until").isNull() | (time < F.col("listed_until")))

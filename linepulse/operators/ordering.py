@@ -120,10 +120,10 @@ class KeyOrder:
         # As a literal, the cuts are the same in every task and every retry. JSON carries them as one value.
         [(text, count)] = sample.agg(F.to_json(picked), F.size(picked)).collect()
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)))
-        return F.when(hot.contains_row(), _count_up_to(cuts, count, position))
+        return F.when(hot.contains_row(), count_up_to(cuts, count, position))
 
 
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
+def count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """Binary search: the number of items in a sorted array that are at most ``value``."""
     steps = F.lit([1 << bit for bit in reversed(range(max(1, size.bit_length())))])
 

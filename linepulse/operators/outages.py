@@ -1,6 +1,7 @@
 """Trouble that shows only as missing rows.
 
-These operators go by *ticks*, the times at which any element has a row, so a stopped writer is no outage.
+On the result tables, these operators go by *ticks*, the times at which any element has a row, so a stopped writer is
+no outage.
 """
 
 from __future__ import annotations
@@ -8,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.records import vlan_of_dslam
+from linepulse.functions.clock import DAY_MILLIS, floor_to
+from linepulse.functions.records import is_active, vlan_of_dslam
 from linepulse.functions.values import present
 from linepulse.operators.baselines import interval_rates
+from linepulse.operators.health import count_records, last_interval, silence_alarms
+from linepulse.operators.sessions import by_record_time
 from linepulse.operators.timelines import ticks
 from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL
+from linepulse.settings import DEFAULTS, Settings
 
 # More than ten records in two minutes.
 BUSY_RATE = 0.09
@@ -67,6 +72,38 @@ def outage_scope(statistics: DataFrame, busy_rate: float = BUSY_RATE) -> DataFra
     )
 
 
+def affected_lines(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """From placed records: for each sudden silence of a busy element, the lines that it hit, and when each was back.
+
+    A line is hit if its last record before the silence is on the element, and either left it online or came in the
+    interval just before. Each such record holds until the line's next; these stretches meet the silences by day.
+    """
+    time, step = F.col("time_millis"), settings.interval_millis
+    counters = count_records(records, settings).select(*ELEMENT_INTERVAL, "total")
+    silences = silence_alarms(counters, last_interval(counters), settings)
+
+    later = Window.partitionBy("phone").orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        records.where(present("phone"))
+        .groupBy("phone", "time_millis")
+        .agg(
+            F.max(F.struct(*by_record_time(), *ELEMENT, is_active().alias("was_online"))).alias("last"),
+            F.min(F.when(is_active(), F.unix_millis("arrived_at"))).alias("online_millis"),
+        )
+        .withColumns({"next_millis": F.min(time).over(later), "back_millis": F.min("online_millis").over(later)})
+        .select("phone", "last.*", (time + step).alias("since"), "next_millis", "back_millis")
+    )
+    online_until = F.greatest("since", F.coalesce("next_millis", last_interval(counters)))
+    days = F.sequence(*(floor_to(F.col(end), DAY_MILLIS) for end in ("since", "until")), F.lit(DAY_MILLIS))
+    return (
+        stretches.withColumn("until", F.when(F.col("was_online"), online_until).otherwise(F.col("since")))
+        .withColumn("day", F.explode(days))
+        .join(silences.withColumn("day", floor_to(time, DAY_MILLIS)), [*ELEMENT, "day"])
+        .where(time.between(F.col("since"), F.col("until")))
+        .select(*ELEMENT_INTERVAL, "phone", "was_online", "back_millis")
+    )
+
+
 def session_drop_events(session_counts: DataFrame, least_sessions: int = 10) -> DataFrame:
     """Elements that had over ``least_sessions`` in one snapshot and under half as many, or no row, in the next."""
     following = F.lead(F.struct("time_millis", "sessions")).over(Window.partitionBy(*ELEMENT).orderBy("time_millis"))

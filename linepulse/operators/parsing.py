@@ -56,14 +56,14 @@ def valid_records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(is_valid()).drop("reason", "field_count")
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
+def typed_records(lines: DataFrame, time_format: str | None = None) -> DataFrame:
     """The valid lines of a feed in the shape of stored records. An unreadable time becomes null.
 
     A feed has no ``record_id``. A hash of file and line takes its place, so that ties fall the same way in every run.
     """
     return (
         valid_records(lines)
-        .withColumns({name: parse_time(F.col(name)) for name in TIME_FIELDS})
+        .withColumns({name: parse_time(F.col(name), time_format) for name in TIME_FIELDS})
         .select(F.xxhash64("file_name", "line").alias("record_id"), "arrived_at", *WIRE_FIELDS)
     )
 

@@ -1,10 +1,11 @@
-"""Finding, scoping and grouping faults in the stored statistics and snapshots."""
+"""Finding, scoping and grouping faults in the stored records, statistics and snapshots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators import alerts, outages
+from linepulse.operators.placement import placed
 from linepulse.plans import shared_sql as sql
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.tables import read_table
@@ -87,6 +88,31 @@ OUTAGE_SCOPE_SQL = f"""
 """
 
 
+def outage_affected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The subscriber lines that each sudden silence of a busy element hit, and when each was back online."""
+    return outages.affected_lines(placed(read_table(spark, data_dir, "cdr_records"), settings), settings)
+
+
+OUTAGE_AFFECTED_LINES_SQL = f"""
+    WITH records AS ({sql.LOCATED}), counted AS ({sql.counters("FROM records")}),
+    outages AS (
+        SELECT time_millis + 120000 AS outage_millis, bras, dslam FROM counted
+        WHERE total > 10 AND time_millis < (SELECT max(time_millis) FROM counted)
+        EXCEPT SELECT time_millis, bras, dslam FROM counted
+    ),
+    deciding AS (
+        SELECT * FROM records JOIN (SELECT DISTINCT outage_millis FROM outages) ON time_millis < outage_millis
+        QUALIFY row_number() OVER (PARTITION BY outage_millis, phone ORDER BY time_millis DESC, {sql.NEWEST_FIRST}) = 1
+    )
+    SELECT outage_millis AS time_millis, bras, dslam, phone, state IS NOT DISTINCT FROM 'A' AS was_online, (
+        SELECT min({sql.millis("r.arrived_at")}) FROM records r
+        WHERE r.phone = d.phone AND r.state = 'A' AND r.time_millis >= d.outage_millis
+    ) AS back_millis
+    FROM deciding d SEMI JOIN outages USING (outage_millis, bras, dslam)
+    WHERE phone IS NOT NULL AND (state = 'A' OR d.time_millis = outage_millis - 120000)
+"""
+
+
 def alert_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each element's successive alerts merged into episodes."""
     return alerts.alert_episodes(read_table(spark, data_dir, "stats_history"), settings)

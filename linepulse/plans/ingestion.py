@@ -9,6 +9,8 @@ from linepulse.operators import archive, masks, parsing
 from linepulse.operators.placement import located
 from linepulse.plans import shared_sql as sql
 from linepulse.schemas import ELEMENT, INTEGER_FIELDS, TEXT_FIELDS, TIME_FIELDS, WIRE_FIELDS
+from linepulse.sources.folders import Folder
+from linepulse.sources.mask_lists import read_masks
 from linepulse.sources.scratch import scratch_folder
 from linepulse.sources.tables import read_table
 
@@ -101,3 +103,27 @@ def exclude_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXCLUDE_ELEMENTS_SQL = f"SELECT record_id, session_id, bras, dslam FROM ({sql.LOCATED}) r WHERE NOT {sql.IS_MASKED}"
+
+
+def mask_list_audit(spark: SparkSession, data_dir: str, masks_path: str | None = None) -> DataFrame:
+    """Whether each entry of the maintenance lists can be read, what it hides, and whether others hide that too.
+
+    ``masks_path`` names other lists than the stored table: a Parquet table or a hand-edited text file.
+    """
+    lists = read_masks(Folder(spark, masks_path)) if masks_path else read_table(spark, data_dir, "element_masks")
+    return masks.audit_masks(located(read_table(spark, data_dir, "cdr_records")), lists)
+
+
+MASK_LIST_AUDIT_SQL = f"""
+    WITH covered AS (
+        SELECT mask_id, record_id, dslam, count(*) OVER (PARTITION BY record_id) = 1 AS alone
+        FROM ({sql.MASKS}) JOIN ({sql.LOCATED}) r ON {sql.MASK_COVERS}
+    )
+    SELECT mask_id, CASE
+            WHEN list_kind NOT IN ('bras', 'dslam', 'vlan') THEN 'unknown_kind'
+            WHEN name IS NULL OR list_kind = 'vlan' AND NOT regexp_full_match(name, '[0-9]+') THEN 'unreadable'
+            WHEN count(record_id) = 0 THEN 'unused' WHEN NOT bool_or(alone) THEN 'redundant' ELSE 'effective'
+        END AS status,
+        count(record_id) AS records, count(DISTINCT dslam) AS dslams, count(*) FILTER (alone) AS sole_records
+    FROM ({sql.MASKS}) LEFT JOIN covered USING (mask_id) GROUP BY mask_id, list_kind, name
+"""

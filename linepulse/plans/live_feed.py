@@ -12,9 +12,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.operators import anomalies, parsing
+from linepulse.jobs import maintenance
+from linepulse.operators import anomalies, dashboard, health, parsing
 from linepulse.plans import shared_sql as sql
-from linepulse.schemas import ELEMENT
+from linepulse.schemas import ELEMENT, MEASURES
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.feed import clock_ticks
 from linepulse.sources.folders import Folder
@@ -26,17 +28,31 @@ from linepulse.streaming.job import LiveJob
 from linepulse.streaming.replay import Replay
 
 _THRESHOLDS_ON = Settings(apply_thresholds=True)
+# The column names and types of result tables that an earlier system has set up.
+_EXISTING_TABLES = Settings(
+    statistics_columns=("timeMillis", *ELEMENT, "cdrRate", "cdrRateChange", "startCDRRatio", "shortStopCDRRatio"),
+    sessions_columns=("timeMillis", *ELEMENT, "sessions"),
+    strict_columns=True,
+)
 _LAST_LINE_FIRST = "time_millis DESC, last_update DESC, state <> 'A' DESC, line DESC"
+_DELAYED_FEED = sql.feed(table="delayed_feed", clock="visible_at")
 
 
-def _replayed(spark: SparkSession, data_dir: str, build: Callable[[DataFrame, Folder], LiveJob]) -> LiveJob:
-    with Replay.of_lines(read_table(spark, data_dir, "cdr_lines")) as replay:
+def _replayed(
+    spark: SparkSession, data_dir: str, build: Callable[[DataFrame, Folder], LiveJob], table: str = "cdr_lines"
+) -> LiveJob:
+    """Run a job over a stored feed. Files that were relayed arrive when they became visible."""
+    with Replay.of_lines(read_table(spark, data_dir, table).withColumnRenamed("visible_at", "arrived_at")) as replay:
         return replay.play(build(replay.stream, scratch_folder(spark, "job")))
 
 
+def _writing(store: ResultStore, settings: Settings, build: Callable[..., LiveJob] = feed_jobs.health_job) -> Callable:
+    return lambda lines, folder: build(lines, store, folder, settings)
+
+
 def _filled_store(spark: SparkSession, data_dir: str, build: Callable[..., LiveJob], settings: Settings) -> ResultStore:
     store = open_store(scratch_folder(spark, "results"), settings)
-    _replayed(spark, data_dir, lambda lines, folder: build(lines, store, folder, settings))
+    _replayed(spark, data_dir, _writing(store, settings, build))
     return store
 
 
@@ -56,17 +72,63 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, settings: Settin
 STREAM_THRESHOLD_ALERTS_SQL = f"SELECT * FROM ({STREAM_HEALTH_JOB_SQL}) WHERE {sql.IS_ALERT}"
 
 
+def stream_overdue_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The main job's statistics on a relayed feed, with how many records and files of each row were overdue."""
+    store = open_store(scratch_folder(spark, "results"), settings)
+    job = _replayed(spark, data_dir, _writing(store, settings), table="delayed_feed")
+    return health.with_overdue_counts(store.read(STATISTICS_TABLE), job.read("overdue"))
+
+
+STREAM_OVERDUE_FILES_SQL = f"""
+    SELECT * FROM ({sql.measures(sql.counters(_DELAYED_FEED))}) JOIN (
+        SELECT time_millis, bras, dslam,
+            count(*) FILTER (overdue) AS overdue_records, count(DISTINCT file_name) FILTER (overdue) AS overdue_files
+        FROM (SELECT *, {sql.interval_end("modified_at")} < time_millis AS overdue FROM ({_DELAYED_FEED})) GROUP BY ALL
+    ) USING (time_millis, bras, dslam)
+"""
+
+
+def stream_existing_store(spark: SparkSession, data_dir: str, settings: Settings = _EXISTING_TABLES) -> DataFrame:
+    """A statistics table with its own column names and history, after two main jobs have each added a feed."""
+    folder = scratch_folder(spark, "results")
+    store = open_store(folder, settings)
+    history = {STATISTICS_TABLE: read_table(spark, data_dir, "stats_history")}
+    maintenance.load_result_tables(store, history, folder / "refused")
+    for table in ("cdr_lines", "delayed_feed"):
+        _replayed(spark, data_dir, _writing(store, settings), table=table)
+    return store.read(STATISTICS_TABLE)
+
+
+STREAM_EXISTING_STORE_SQL = f"""
+    SELECT * FROM (
+        FROM stats_history UNION ALL ({STREAM_HEALTH_JOB_SQL}) UNION ALL ({sql.measures(sql.counters(_DELAYED_FEED))})
+    )
+    WHERE length(bras) <= 20 AND length(dslam) <= 40
+        AND {" AND ".join(f"isfinite({name}) IS NOT FALSE" for name in MEASURES)}
+"""
+
+
 def stream_archive_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The statistics that the main job would have written while the archive was being recorded."""
     store = open_store(scratch_folder(spark, "results"), settings)
-    with Replay.of_archive(read_table(spark, data_dir, "cdr_archive")) as replay:
-        replay.play(feed_jobs.statistics_job(replay.stream, store, scratch_folder(spark, "job"), settings))
+    with Replay.of_archive(read_table(spark, data_dir, "cdr_archive"), time_format=settings.time_format) as replay:
+        replay.play(feed_jobs.health_job(replay.stream, store, scratch_folder(spark, "job"), settings))
     return store.read(STATISTICS_TABLE)
 
 
 _ARCHIVED_FEED = f"""
-    SELECT *, coalesce(max(time) OVER (PARTITION BY archive_name ORDER BY line_id), min(time) OVER ()) AS arrived_at
-    FROM (SELECT *, {sql.readable_time("last_update")} AS time FROM ({sql.parsed("cdr_archive")}))
+    WITH timed AS (SELECT *, {sql.readable_time("last_update")} AS time FROM ({sql.parsed("cdr_archive")})),
+    judged AS (
+        SELECT *, if(next IS NULL OR 2 * len([t FOR t IN next IF t >= time]) >= len(next), time, NULL) AS confirmed
+        FROM (
+            SELECT *, list(time) OVER (
+                PARTITION BY archive_name, time IS NULL ORDER BY line_id ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING
+            ) AS next FROM timed
+        )
+    )
+    SELECT *, coalesce(max(confirmed) OVER (PARTITION BY archive_name ORDER BY line_id), min(confirmed) OVER ())
+        AS arrived_at
+    FROM judged
 """
 STREAM_ARCHIVE_REPLAY_SQL = sql.measures(sql.counters(f"""
     SELECT *, {sql.interval_end("arrived_at")} AS time_millis FROM ({_ARCHIVED_FEED}) WHERE reason IS NULL
@@ -84,6 +146,30 @@ STREAM_SESSIONS_JOB_SQL = f"""
 """
 
 
+def stream_dashboard_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The dashboard's overview of one store that was loaded, then fed by the main job, then backfilled."""
+    folder = scratch_folder(spark, "results")
+    store = open_store(folder, settings)
+    store.create()
+    store.replace(STATISTICS_TABLE, read_table(spark, data_dir, "stats_history"))
+    _replayed(spark, data_dir, _writing(store, settings))
+    maintenance.backfill_statistics(store, read_table(spark, data_dir, "cdr_archive"), folder / "quarantine", settings)
+    return dashboard.node_overview(store.read(STATISTICS_TABLE), dashboard.latest_snapshot(store.read(SESSIONS_TABLE)))
+
+
+STREAM_DASHBOARD_JOB_SQL = f"""
+    WITH stored AS ({sql.backfilled(f"FROM stats_history UNION ALL ({STREAM_HEALTH_JOB_SQL})")})
+    SELECT dslam, row_number() OVER (ORDER BY min(bras), dslam) - 1 AS dslam_id, count(*) AS points,
+        (max(max(time_millis)) OVER () - max(time_millis)) // 1000 AS seconds_ago,
+        count(*) FILTER (change < -0.5) AS below_50, count(*) FILTER (change >= -0.5 AND change < -0.25) AS below_25,
+        count(*) FILTER (change > 0.25 AND change <= 0.5) AS above_25, count(*) FILTER (change > 0.5) AS above_50,
+        coalesce(max(sessions), 0) AS sessions
+    FROM (SELECT *, if(isnan(cdr_rate_change), 0, cdr_rate_change) AS change FROM stored)
+    LEFT JOIN (SELECT dslam, sessions FROM ({STREAM_SESSIONS_JOB_SQL})) USING (dslam)
+    GROUP BY dslam
+"""
+
+
 def stream_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open sessions per access node, of which the console job prints the first after each batch."""
     return _replayed(spark, data_dir, feed_jobs.console_job).read("counts")
@@ -129,33 +215,30 @@ STREAM_INGEST_RESUME_SQL = f"""
 """
 
 
-def stream_idle_ticks(spark: SparkSession, data_dir: str, idle_intervals: tuple[int, ...] = (1, 360)) -> DataFrame:
-    """What the anomaly job shows per element after the feed has ended, when only the clock moves it on.
+def stream_idle_ticks(spark: SparkSession, data_dir: str, idle_intervals: int = 4) -> DataFrame:
+    """Per element and interval after the feed has ended: the main job's sessions, the anomaly job's score and events.
 
-    Live, the ticks carry the wall clock. In a replay they have to carry the feed's own time, so the clock is set
-    to each of ``idle_intervals`` after the last file's interval: by default two minutes, when the silence is
-    scored, and twelve hours, when the scores are gone, the older events have expired and the sessions remain.
+    Live, the ticks carry the wall clock. A replay has to go by the feed's own time, so its clock moves on by one
+    interval with every batch after the feed. The default is long enough for the silence to be scored and for the
+    scores to run out, while old events expire and the sessions remain.
     """
-    step = DEFAULTS.interval_millis
-    folder = scratch_folder(spark, "job")
+    step, store = DEFAULTS.interval_millis, open_store(scratch_folder(spark, "results"), DEFAULTS)
     with Replay.of_lines(read_table(spark, data_dir, "cdr_lines"), deliveries=1) as replay:
+        feed_end, batch = (replay.last_millis // step + 1) * step, F.col("value")
+        ticks = clock_ticks(spark, DEFAULTS, now=F.when(batch > 0, F.timestamp_millis(feed_end + batch * step)))
+        main = feed_jobs.health_job(replay.stream, store, scratch_folder(spark, "job"), ticks=ticks)
+        anomaly = feed_jobs.anomaly_job(replay.stream, scratch_folder(spark, "job"), ticks=ticks)
 
-        def job_at(millis: int | None) -> LiveJob:
-            ticks = clock_ticks(spark, DEFAULTS, now=F.timestamp_millis(F.lit(millis).cast("bigint")))
-            return feed_jobs.anomaly_job(replay.stream, folder, ticks=ticks)
-
-        def outputs_at(millis: int) -> DataFrame:
-            job = job_at(millis)
-            job.catch_up()
-            return materialize(_anomaly_outputs(job, millis), "tick")
+        def tick(count: int) -> DataFrame:
+            side_by_side(spark, main.catch_up, anomaly.catch_up)
+            outputs = store.read(SESSIONS_TABLE), anomaly.read("rates"), anomaly.read("events")
+            return materialize(_per_element(*outputs, feed_end + count * step), "tick")
 
-        replay.play(job_at(None))
-        feed_end = (replay.last_millis // step + 1) * step
-        return reduce(DataFrame.union, [outputs_at(feed_end + count * step) for count in sorted(idle_intervals)])
+        replay.play(main, anomaly)
+        return reduce(DataFrame.union, [tick(count) for count in range(1, idle_intervals + 1)])
 
 
-def _anomaly_outputs(job: LiveJob, time_millis: int) -> DataFrame:
-    sessions, rates, events = (job.read(name) for name in ("sessions", "rates", "events"))
+def _per_element(sessions: DataFrame, rates: DataFrame, events: DataFrame, time_millis: int) -> DataFrame:
     return (
         sessions.unionByName(rates, allowMissingColumns=True)
         .unionByName(events, allowMissingColumns=True)
@@ -169,7 +252,7 @@ def _anomaly_outputs(job: LiveJob, time_millis: int) -> DataFrame:
 
 
 _SILENT_TICKS = f"""
-    SELECT (SELECT max({sql.interval_end("arrived_at")}) FROM cdr_lines) + 120000 * unnest([1, 360]) AS time_millis
+    SELECT (SELECT max({sql.interval_end("arrived_at")}) FROM cdr_lines) + 120000 * unnest([1, 2, 3, 4]) AS time_millis
 """
 STREAM_IDLE_TICKS_SQL = f"""
     WITH ticks AS ({_SILENT_TICKS}),

@@ -65,12 +65,16 @@ IS_ALERT = """(
     OR short_stop_ratio >= 0.3 AND NOT isnan(short_stop_ratio)
 )"""
 
-IS_MASKED = f"""EXISTS (
-    SELECT 1 FROM (SELECT *, {stripped("entry")} AS name FROM element_masks)
-    WHERE listed_from <= r.arrived_at AND (listed_until IS NULL OR r.arrived_at < listed_until)
-      AND CASE list_kind WHEN 'bras' THEN name = r.bras WHEN 'dslam' THEN name = r.dslam
-          WHEN 'vlan' THEN regexp_full_match(name, '[0-9]+') AND TRY_CAST(name AS BIGINT) = r.vlan END
-)"""
+MASKS = f"SELECT *, {stripped('entry')} AS name FROM element_masks"
+
+# Whether a row of MASKS covers the located record r.
+MASK_COVERS = """
+    listed_from <= r.arrived_at AND (listed_until IS NULL OR r.arrived_at < listed_until)
+    AND CASE list_kind WHEN 'bras' THEN name = r.bras WHEN 'dslam' THEN name = r.dslam
+        WHEN 'vlan' THEN regexp_full_match(name, '[0-9]+') AND TRY_CAST(name AS BIGINT) = r.vlan END
+"""
+
+IS_MASKED = f"EXISTS (SELECT 1 FROM ({MASKS}) WHERE {MASK_COVERS})"
 
 HOUR_OF_INTERVAL = "(time_millis - 1) // 3600000 * 3600000"
 
@@ -107,10 +111,20 @@ def parsed(table: str) -> str:
     """
 
 
-def feed(interval_millis: int = 120_000) -> str:
-    """The valid lines of the feed in their intervals of arrival."""
-    time = interval_end("arrived_at", interval_millis)
-    return f"SELECT *, {time} AS time_millis FROM ({parsed('cdr_lines')}) WHERE reason IS NULL"
+def feed(interval_millis: int = 120_000, table: str = "cdr_lines", clock: str = "arrived_at") -> str:
+    """The valid lines of a feed in their intervals of arrival."""
+    time = interval_end(clock, interval_millis)
+    return f"SELECT *, {time} AS time_millis FROM ({parsed(table)}) WHERE reason IS NULL"
+
+
+def backfilled(statistics: str) -> str:
+    """Statistics in which the rows ``recomputed`` from the archive replace those of the same time and element."""
+    recorded = feed(table="cdr_archive", clock=readable_time("last_update"))
+    return f"""
+        WITH fresh AS ({measures(counters(f"{recorded} AND time_millis IS NOT NULL"))})
+        SELECT *, true AS recomputed FROM fresh
+        UNION ALL SELECT *, false FROM ({statistics}) ANTI JOIN fresh USING (time_millis, bras, dslam)
+    """
 
 
 def counters(records: str, node: str = "bras, dslam") -> str:

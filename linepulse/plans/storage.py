@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linepulse.jobs import maintenance
 from linepulse.plans import shared_sql as sql
-from linepulse.schemas import MEASURES, OPEN_SESSIONS
+from linepulse.schemas import ELEMENT_INTERVAL, MEASURES, OPEN_SESSIONS
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.scratch import scratch_folder
 from linepulse.sources.sinks import SnapshotTable
@@ -66,22 +67,14 @@ SESSION_STATE_MERGE_SQL = f"""
 def stats_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics history after the archive's intervals have been recomputed into it."""
     folder = scratch_folder(spark, "backfill")
-    history = maintenance.history_table(folder / "history")
-    maintenance.add_to_history(history, read_table(spark, data_dir, "stats_history"))
-    maintenance.backfill_statistics(history, read_table(spark, data_dir, "cdr_archive"), folder / "quarantine")
-    return history.read()
+    store = FolderStore(folder)
+    store.replace(STATISTICS_TABLE, read_table(spark, data_dir, "stats_history"))
+    fresh = maintenance.backfill_statistics(store, read_table(spark, data_dir, "cdr_archive"), folder / "quarantine")
+    recomputed = fresh.select(*ELEMENT_INTERVAL, F.lit(True).alias("recomputed"))
+    return store.read(STATISTICS_TABLE).join(recomputed, ELEMENT_INTERVAL, "left").fillna(False, "recomputed")
 
 
-_ARCHIVED = f"""
-    SELECT * FROM (SELECT *, {sql.interval_end(sql.readable_time("last_update"))} AS time_millis
-                   FROM ({sql.parsed("cdr_archive")}))
-    WHERE reason IS NULL AND time_millis IS NOT NULL
-"""
-STATS_BACKFILL_MERGE_SQL = f"""
-    WITH fresh AS ({sql.measures(sql.counters(_ARCHIVED))})
-    SELECT *, true AS recomputed FROM fresh
-    UNION ALL SELECT *, false FROM stats_history ANTI JOIN fresh USING (time_millis, bras, dslam)
-"""
+STATS_BACKFILL_MERGE_SQL = sql.backfilled("FROM stats_history")
 
 
 def stats_hourly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ RECORDS = (
     "bytes_up bigint, duration bigint, user_ip string, last_server string, termination_cause string"
 )
 FEED_LINES = "line_id bigint, file_name string, arrived_at timestamp, line string"
+DELAYED_LINES = "line_id bigint, file_name string, modified_at timestamp, visible_at timestamp, line string"
 ARCHIVE_LINES = "line_id bigint, archive_name string, line string"
 OPEN_SESSIONS = "session_id string, phone string, user_ip string, bras string, dslam string, last_server string"
 STATISTICS = (
@@ -54,6 +55,10 @@ EVENT_LOG = "bras string, dslam string, events array<struct<time_millis: bigint,
 SILENCE_ALARMS = "time_millis bigint, bras string, dslam string, records_before bigint, cleared_millis bigint"
 SESSION_CHANGES = "time_millis bigint, session_id string, change_kind string, from_dslam string, to_dslam string"
 SESSION_COUNTS = "time_millis bigint, bras string, dslam string, sessions bigint"
+OVERDUE_RECORDS = (
+    "file_name string, modified_at timestamp, arrived_at timestamp, "
+    "time_millis bigint, bras string, dslam string, records bigint"
+)
 FAULT_TICKETS = (
     "ticket_id bigint, bras string, dslam string, opened_at timestamp, closed_at timestamp, fault_kind string"
 )

@@ -7,10 +7,15 @@ import re
 from dataclasses import dataclass, replace
 from pathlib import Path
 
+from linepulse.schemas import ELEMENT_INTERVAL, MEASURES
+
 log = logging.getLogger(__name__)
 
 SNAPSHOT_FORMATS = ("parquet", "json")
 
+_STATISTICS_COLUMNS = (*ELEMENT_INTERVAL, *MEASURES)
+_SESSIONS_COLUMNS = (*ELEMENT_INTERVAL, "sessions")
+
 
 class SettingsError(ValueError):
     """A setting is missing, unreadable or out of range."""
@@ -38,23 +43,35 @@ class Settings:
 
     file_delay_seconds: int = 300
     record_delay_seconds: int = 600
-    idle_ticks: bool = False
+    idle_ticks: bool = True
+    wall_clock: bool = False
+    batch_megabytes: int = 2048
+    max_file_age_days: int = 0
+    time_format: str | None = None
 
     snapshot_format: str = "parquet"
     input_dir: str | None = None
     output_dir: str | None = None
     database_url: str | None = None
     database_class: str | None = None
+    statistics_columns: tuple[str, ...] = _STATISTICS_COLUMNS
+    sessions_columns: tuple[str, ...] = _SESSIONS_COLUMNS
+    strict_columns: bool = False
 
     def __post_init__(self) -> None:
         for name in ("interval_seconds", "window_size"):
             if getattr(self, name) < 1:
                 raise SettingsError(f"{name} must be at least 1")
-        for name in ("min_records", "event_timeout_millis", "file_delay_seconds", "record_delay_seconds"):
+        limits = ("min_records", "batch_megabytes", "max_file_age_days")
+        for name in (*limits, "event_timeout_millis", "file_delay_seconds", "record_delay_seconds"):
             if getattr(self, name) < 0:
                 raise SettingsError(f"{name} must not be negative")
         if self.snapshot_format not in SNAPSHOT_FORMATS:
             raise SettingsError(f"snapshot_format must be one of {', '.join(SNAPSHOT_FORMATS)}")
+        for name, usual in (("statistics_columns", _STATISTICS_COLUMNS), ("sessions_columns", _SESSIONS_COLUMNS)):
+            given = getattr(self, name)
+            if not len(given) == len({column.lower() for column in given if column.isidentifier()}) == len(usual):
+                raise SettingsError(f"{name} must give distinct, plain names for {', '.join(usual)}")
 
     @property
     def interval_millis(self) -> int:
@@ -70,7 +87,7 @@ class Settings:
         if not Path(path).is_file():
             raise SettingsError(f"the settings file {path} does not exist")
         values = {}
-        for key, text in _PROPERTY_LINE.findall(Path(path).read_text(encoding="utf-8")):
+        for key, text in parse_properties(Path(path).read_text(encoding="utf-8")).items():
             if key not in _PROPERTIES:
                 log.warning("%s: unknown setting %s is ignored", path, key)
             elif text:
@@ -82,6 +99,15 @@ class Settings:
         return replace(self, **values)
 
 
+def parse_properties(text: str) -> dict[str, str]:
+    """The ``key = value`` lines of a text, without its comments. Of lines with the same key, the last counts."""
+    return dict(_PROPERTY_LINE.findall("\n".join(text.splitlines())))
+
+
+def comma_separated(text: str) -> tuple[str, ...]:
+    return tuple(filter(None, map(str.strip, text.split(","))))
+
+
 def _switch(text: str) -> bool:
     if text.lower() not in ("true", "false"):
         raise ValueError(text)
@@ -108,11 +134,18 @@ _PROPERTIES = {
     "fileDelaySeconds": ("file_delay_seconds", int),
     "recordDelaySeconds": ("record_delay_seconds", int),
     "idleTicks": ("idle_ticks", _switch),
+    "arrivalByWallClock": ("wall_clock", _switch),
+    "batchMegabytes": ("batch_megabytes", int),
+    "maxFileAgeDays": ("max_file_age_days", int),
+    "dateFormat": ("time_format", str),
     "snapshotFormat": ("snapshot_format", str),
     "inputDirectory": ("input_dir", str),
     "outputDirectory": ("output_dir", str),
     "databaseURL": ("database_url", str),
     "databaseDriver": ("database_class", str),
+    "statisticsColumns": ("statistics_columns", comma_separated),
+    "sessionsColumns": ("sessions_columns", comma_separated),
+    "strictColumns": ("strict_columns", _switch),
 }
 
 DEFAULTS = Settings()

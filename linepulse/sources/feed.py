@@ -8,44 +8,60 @@ from pyspark.sql.streaming import DataStreamReader
 
 from linepulse import schemas
 from linepulse.functions.clock import floor_to
-from linepulse.settings import Settings
+from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 
+# Spark needs some age beyond which it skips files.
+_NO_AGE_LIMIT_DAYS = 3_650_000
 
-def follow_lines(folder: Folder, captured: bool = False, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``file_name``, ``arrived_at`` and ``line`` from the files in a folder, old and new.
 
-    A file arrives when it was last modified. Files of a ``captured`` feed (see ``capture``) bundle many of the
-    original files, and each of their lines tells where it came from and when.
+def follow_lines(
+    folder: Folder, captured: bool = False, files_per_batch: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A stream of ``file_name``, ``modified_at``, ``arrived_at`` and ``line`` from the files in a folder, old and new.
+
+    A file arrives when it was last modified or, by the wall clock, when a batch takes it. Files of a ``captured``
+    feed (see ``capture``) bundle many of the original files, and each line tells where it came from and when.
     """
-    text = _reader(folder, files_per_batch).text(folder.path)
+    text = _reader(folder, files_per_batch, settings).text(folder.path)
     if captured:
         parts = text.select(F.explode(F.array(F.split("value", "\t", 3))).alias("parts"))
+        times = F.col("parts")[0]
         return parts.select(
             F.url_decode(F.col("parts")[1]).alias("file_name"),
-            F.timestamp_micros(F.col("parts")[0].cast("bigint")).alias("arrived_at"),
+            F.timestamp_micros(F.substring_index(times, " ", -1).cast("bigint")).alias("modified_at"),
+            F.timestamp_micros(F.substring_index(times, " ", 1).cast("bigint")).alias("arrived_at"),
             F.col("parts")[2].alias("line"),
         )
-    # A file stamped by a clock that runs ahead would make every file after it seem late.
-    arrived_at = F.least("_metadata.file_modification_time", F.current_timestamp())
-    return text.select(_file_name().alias("file_name"), arrived_at.alias("arrived_at"), F.col("value").alias("line"))
+    modified_at, now = F.col("_metadata.file_modification_time"), F.current_timestamp()
+    return text.select(
+        _file_name().alias("file_name"),
+        modified_at.alias("modified_at"),
+        # A file stamped by a clock that runs ahead would make every file after it seem late.
+        (now if settings.wall_clock else F.least(modified_at, now)).alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
 
 
-def capture() -> Column:
-    """A stored line as the text of a captured feed: arrival, file name and the line itself, joined by tabs."""
-    return F.concat_ws("\t", F.unix_micros("arrived_at"), F.url_encode("file_name"), "line")
+def capture(lines: DataFrame) -> Column:
+    """A stored line as the text of a captured feed: its times, its file's name and itself, joined by tabs.
+
+    The times are its arrival and, if that is known, its file's modification time, in epoch microseconds.
+    """
+    times = (F.unix_micros(name) for name in ("arrived_at", "modified_at") if name in lines.columns)
+    return F.concat_ws("\t", F.concat_ws(" ", *times), F.url_encode("file_name"), "line")
 
 
-def follow_records(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
+def follow_records(folder: Folder, files_per_batch: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """A stream of typed records from the Parquet files in a folder, old and new."""
-    return _reader(folder, files_per_batch).schema(schemas.RECORDS).parquet(folder.path)
+    return _reader(folder, files_per_batch, settings).schema(schemas.RECORDS).parquet(folder.path)
 
 
 def clock_ticks(spark: SparkSession, settings: Settings, now: Column | None = None) -> DataFrame:
     """A stream with one row per batch, whose ``arrived_at`` lies in the last interval that is over.
 
-    Added to a feed, it keeps batches coming while no file does. ``now`` is the wall clock unless given; a null
-    clock gives no tick.
+    Added to a feed, it keeps batches coming while no file does. ``now`` is the wall clock unless given; it may
+    use the column ``value``, which counts the batches from 0. A null clock gives no tick.
     """
     now_millis = F.unix_millis(F.current_timestamp() if now is None else now)
     beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
@@ -68,6 +84,10 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def _reader(folder: Folder, files_per_batch: int | None) -> DataStreamReader:
-    reader = folder.spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(folder: Folder, files_per_batch: int | None, settings: Settings) -> DataStreamReader:
+    options = {"recursiveFileLookup": True, "maxFileAge": f"{settings.max_file_age_days or _NO_AGE_LIMIT_DAYS}d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    elif settings.batch_megabytes:
+        options["maxBytesPerTrigger"] = settings.batch_megabytes << 20
+    return folder.spark.readStream.options(**options)

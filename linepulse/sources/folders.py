@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can reach.
 
 Output is written under a hidden name and renamed when complete. Like Spark's own streaming checkpoints,
-this wants a file system that renames folders atomically. Only an ``OwnFolder`` can be removed, and the only
-way to get one is to make it, so nothing that existed before this run is ever deleted.
+this wants a file system that renames folders atomically. A run deletes only what it has made itself. What an earlier
+run published is at most moved out of sight, and anything else is left where it is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Where a run keeps the outdated folders of earlier runs. Spark skips names that begin with an underscore.
+SUPERSEDED = "_superseded"
+
+_MADE_BY = "_made-by-"
+_MADE_BY_THIS_RUN = f"{_MADE_BY}{uuid.uuid4().hex}"
+
 
 class Folder:
     """A path, reached with the session's Hadoop configuration. ``folder / name`` is a subfolder."""
@@ -34,10 +40,19 @@ class Folder:
         files, path = self._locate()
         files.mkdirs(path)
 
+    def file_size(self) -> int | None:
+        """The size in bytes if the path is a file; None for a folder."""
+        files, path = self._locate()
+        status = files.getFileStatus(path)
+        return status.getLen() if status.isFile() else None
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the files and subfolders that match a glob pattern."""
-        files, matching = (self / pattern)._locate()
-        return sorted(entry.getPath().getName() for entry in files.globStatus(matching) or [])
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many ``names`` there are, without fetching each from the JVM."""
+        return len(self._matching(pattern))
 
     def numbers(self, key: str) -> list[int]:
         """The numbers of the subfolders named ``<key>=<number>``, in ascending order."""
@@ -49,25 +64,47 @@ class Folder:
         if target.exists() or not files.rename(path, target._locate()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def publish(self, name: str, write: Callable[[str], None]) -> OwnFolder | None:
+    def publish(self, name: str, write: Callable[[str], None]) -> Folder:
         """Let ``write`` fill a new path, then show it as subfolder ``name`` all at once.
 
-        If that subfolder exists, an earlier attempt has done the work: it stays, and the result is None.
-        ``write`` runs even then, since a stateful stream expects every batch to be consumed.
+        If that subfolder exists, an earlier attempt has done the work, and it stays. ``write`` runs even then,
+        since a stateful stream expects every batch to be consumed.
         """
         draft = OwnFolder(self, "_draft")
-        target = self / name
         try:
             write(draft.path)
-        except Exception:
-            draft.remove()
-            raise
-        if target.exists():
+            self.adopt(draft, name)
+        finally:
             draft.remove()
-            return None
-        draft.move_to(target)
-        draft.path = target.path
-        return draft
+        return self / name
+
+    def adopt(self, written: Folder, name: str) -> bool:
+        """Move a folder that this run has just written here, as subfolder ``name``. False if that name is taken."""
+        if (self / name).exists():
+            return False
+        self.create()
+        (written / _MADE_BY_THIS_RUN).create()
+        written.move_to(self / name)
+        return True
+
+    def retire(self, part: str | None = None) -> None:
+        """Take a published folder, or its subfolder ``part``, out of use.
+
+        It is deleted if this run published it. One that an earlier run published is kept under ``SUPERSEDED``.
+        """
+        outdated = self / part if part else self
+        if (self / _MADE_BY_THIS_RUN).exists():
+            files, path = outdated._locate()
+            files.delete(path, True)
+        elif outdated.exists() and self.count(f"{_MADE_BY}*"):
+            parent, _, name = outdated.path.rpartition("/")
+            shelf = Folder(self.spark, parent) / SUPERSEDED
+            shelf.create()
+            outdated.move_to(shelf / f"{name}-{uuid.uuid4().hex}")
+
+    def _matching(self, pattern: str):
+        files, matching = (self / pattern)._locate()
+        return files.globStatus(matching) or []
 
     def _locate(self):
         context = self.spark.sparkContext
@@ -81,9 +118,8 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, label: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
 
-    def remove(self, subfolder: str | None = None) -> None:
-        """Remove the folder, or only one of its subfolders."""
-        files, path = (self / subfolder if subfolder else self)._locate()
+    def remove(self) -> None:
+        files, path = self._locate()
         files.delete(path, True)
 
     def remove_on_exit(self) -> None:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Collection, Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.functions.clock import DAY_MILLIS, floor_to
-from linepulse.sources.folders import Folder, OwnFolder
-from linepulse.sources.scratch import materialize
+from linepulse.sources.folders import Folder
+
+MOST_DELTAS_OPTION = "spark.linepulse.mostDeltas"
+_MOST_DELTAS = 30
 
 # A repeated batch needs the output before it, and a slow reader may still be on the one before that.
 _KEPT = 3
@@ -20,14 +21,13 @@ _KEPT = 3
 class SnapshotTable:
     """A table that is replaced as a whole: its content is the subfolder ``version=N`` with the greatest N.
 
-    A run removes the versions that it wrote itself once they are outdated. Those of earlier runs stay.
+    Older versions are retired, but for the few that a stream or a slow reader may still need.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, file_format: str = "parquet") -> None:
         self.folder = folder
         self.schema = schema
         self._format = file_format
-        self._written: deque[OwnFolder] = deque()
 
     def current(self) -> Folder | None:
         """The folder of the newest version, if any has been written."""
@@ -55,19 +55,18 @@ class SnapshotTable:
         """Store the content after a stream's batch and return it."""
         return self._read(self._publish(batch_id, rows.write.format(self._format).save), self.schema)
 
-    def remove_outdated(self, kept: int = 1) -> None:
-        """Remove all but the newest ``kept`` of the versions that this object wrote."""
-        while len(self._written) > kept:
-            self._written.popleft().remove()
+    def retire_outdated(self, kept: int = 1) -> None:
+        """Retire all but the newest ``kept`` versions. With one left, any reader of the folder sees each row once."""
+        for version in self.folder.numbers("version")[:-kept]:
+            (self.folder / f"version={version}").retire()
 
     def _read(self, version: Folder | None, schema: StructType | str) -> DataFrame:
         return read_folder(self.folder.spark, version, schema, self._format)
 
     def _publish(self, version: int, write: Callable[[str], None]) -> Folder:
-        if written := self.folder.publish(f"version={version}", write):
-            self._written.append(written)
-        self.remove_outdated(_KEPT)
-        return self.folder / f"version={version}"
+        published = self.folder.publish(f"version={version}", write)
+        self.retire_outdated(_KEPT)
+        return published
 
 
 class BatchLog:
@@ -81,17 +80,19 @@ class BatchLog:
         self.folder = folder
         self.schema = schema
         self._partition_by = ["row_status", *partition_by]
-        self._written: deque[OwnFolder] = deque()
 
     def append(self, batch_id: int, rows: DataFrame, pending: Column | bool = False) -> None:
         """Add a batch's rows, unless an earlier attempt has."""
         _check_sequence(self.folder, "batch", batch_id)
         status = F.when(F.lit(pending), "pending").otherwise("final")
         write = rows.withColumn("row_status", status).write.partitionBy(*self._partition_by).parquet
-        if written := self.folder.publish(f"batch={batch_id}", write):
-            self._written.append(written)
-        if len(self._written) > _KEPT:
-            self._written.popleft().remove("row_status=pending")
+        self.folder.publish(f"batch={batch_id}", write)
+        (self.folder / f"batch={batch_id - _KEPT}").retire("row_status=pending")
+
+    def pending_before(self, batch_id: int) -> DataFrame:
+        """The rows that a batch has to restate."""
+        pending = self.folder / f"batch={batch_id - 1}" / "row_status=pending"
+        return read_folder(self.folder.spark, pending if pending.exists() else None, self.schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one batch appended. If it was run more than once, these are the rows of the attempt that counts."""
@@ -109,37 +110,45 @@ class BatchLog:
         return rows.where(wanted).drop("batch", "row_status")
 
 
-class DailyTable:
-    """A long history in which an update rewrites only the days it touches.
+class DeltaTable:
+    """A keyed table to which each batch of a stream adds only the rows that it changes, as ``delta=N``.
 
-    An update adds a subfolder ``version=N`` with those days, and each day is read from its newest version.
-    ``millis`` gives the time of a row.
+    ``merge`` reduces the rows of a key to what counts. Now and then the deltas are folded into a ``base=N``, the
+    content before batch N, so that their number stays bounded.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, millis: Column) -> None:
+    def __init__(self, folder: Folder, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]) -> None:
         self.folder = folder
         self.schema = schema
-        self._day = floor_to(millis, DAY_MILLIS)
+        self._merge = merge
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or the days that begin at the given epoch milliseconds."""
-        paths = [folder.path for day, folder in self._day_folders().items() if days is None or day in days]
-        spark = self.folder.spark
+    def read(self) -> DataFrame:
+        return self._merge(self._read(self._parts_before(math.inf)))
+
+    def before_batch(self, batch_id: int, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of all earlier batches, unmerged. If they are due to be folded, only what ``prune`` keeps stays."""
+        _check_sequence(self.folder, "delta", batch_id)
+        parts = self._parts_before(batch_id)
+        if len(parts) <= int(self.folder.spark.conf.get(MOST_DELTAS_OPTION, str(_MOST_DELTAS))):
+            return self._read(parts)
+        base = self.folder.publish(f"base={batch_id}", prune(self._merge(self._read(parts))).write.parquet)
+        for part in parts:
+            part.retire()
+        return self._read([base])
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, unless an earlier attempt has, and return what is stored."""
+        return self._read([self.folder.publish(f"delta={batch_id}", rows.write.parquet)])
+
+    def _parts_before(self, batch_id: float) -> list[Folder]:
+        base = max(self.folder.numbers("base"), default=0)
+        deltas = [f"delta={number}" for number in self.folder.numbers("delta") if base <= number < batch_id]
+        return [self.folder / name for name in ([f"base={base}"] if base else []) + deltas]
+
+    def _read(self, parts: list[Folder]) -> DataFrame:
+        spark, paths = self.folder.spark, [part.path for part in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else read_folder(spark, None, self.schema)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of all stored rows with the same ``keys``, which must include the time column."""
-        if self._day_folders():
-            rows = materialize(rows, "upsert")
-            stored = self.read({day for (day,) in rows.select(self._day).distinct().collect()})
-            rows = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
-        writer = rows.withColumn("day", self._day).hint("rebalance", "day").write.partitionBy("day")
-        self.folder.publish(f"version={_next_version(self.folder)}", writer.parquet)
-
-    def _day_folders(self) -> dict[int, Folder]:
-        versions = (self.folder / f"version={number}" for number in self.folder.numbers("version"))
-        return {day: version / f"day={day}" for version in versions for day in version.numbers("day")}
-
 
 def read_folder(
     spark: SparkSession, folder: Folder | None, schema: StructType | str, file_format: str = "parquet"

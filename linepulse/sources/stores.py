@@ -1,20 +1,27 @@
-"""The two result tables behind the dashboard, on shared storage or in a SQL database."""
+"""The two result tables behind the dashboard, on shared storage or in a SQL database.
+
+Loads, live jobs and backfills all write the one statistics table. Its stored column names, and those of the sessions
+table, are settings; the rows that go in and come out always have the library's names.
+"""
 
 from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.functions.values import finite, present
-from linepulse.settings import Settings
+from linepulse.schemas import ELEMENT_INTERVAL
+from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.folders import Folder
-from linepulse.sources.sinks import BatchLog, SnapshotTable, read_folder
+from linepulse.sources.history import History
+from linepulse.sources.sinks import SnapshotTable, read_folder
 
 STATISTICS_TABLE = "cdrstats"
 SESSIONS_TABLE = "sessions"
@@ -23,6 +30,8 @@ RESULT_TABLES = {STATISTICS_TABLE: schemas.STATISTICS, SESSIONS_TABLE: schemas.S
 # The declared widths of the text columns, in characters.
 COLUMN_WIDTHS = {"bras": 20, "dslam": 40}
 
+_TYPES = {table: dict(column.split() for column in schema.split(",")) for table, schema in RESULT_TABLES.items()}
+
 
 def with_refusal(rows: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row does not fit the declared column types; null if it does."""
@@ -49,7 +58,11 @@ class ResultStore(ABC):
     """Where the statistics and the session snapshot live. A write that fails raises, and may be repeated."""
 
     limits_width: bool
-    """Whether the store itself would fail on a value wider than its column."""
+    """Whether rows that do not fit the declared column types have to be kept out."""
+
+    def __init__(self, settings: Settings) -> None:
+        chosen = {STATISTICS_TABLE: settings.statistics_columns, SESSIONS_TABLE: settings.sessions_columns}
+        self._names = {table: dict(zip(_TYPES[table], names, strict=True)) for table, names in chosen.items()}
 
     @abstractmethod
     def exists(self, table: str) -> bool: ...
@@ -62,93 +75,138 @@ class ResultStore(ABC):
     def drop(self) -> None:
         """Drop the tables that exist."""
 
-    @abstractmethod
-    def read(self, table: str) -> DataFrame: ...
+    def read(self, table: str, since_millis: int | None = None) -> DataFrame:
+        """The whole table, or its rows after a time."""
+        rows = self._scan(table, since_millis)
+        rows = rows.select(*(F.col(self._names[table][x]).cast(kind).alias(x) for x, kind in _TYPES[table].items()))
+        return rows if since_millis is None else rows.where(F.col("time_millis") > since_millis)
 
     @abstractmethod
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, even if there are none."""
 
     @abstractmethod
-    def append_statistics(self, batch_id: int, rows: DataFrame, first_millis: int, settled_millis: int) -> None:
-        """Add a stream's rows from ``first_millis`` on. Its next batch restates those after ``settled_millis``."""
+    def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:
+        """Add a batch of the stream ``writer``, once. Its next batch restates the rows after ``settled_millis``.
+
+        No row that was loaded or that another stream added is ever touched, whatever its time and element.
+        """
+
+    @abstractmethod
+    def upsert_statistics(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all rows with the same time and element."""
 
     @abstractmethod
     def delete_sessions_before(self, time_millis: int) -> None:
         """Delete older snapshots in one step, so that a failure cannot cost the newer ones."""
 
+    @abstractmethod
+    def _scan(self, table: str, since_millis: int | None) -> DataFrame:
+        """At least the rows after that time, under their stored names."""
+
+    def _schema(self, table: str) -> str:
+        return ", ".join(f"{self._names[table][name]} {kind}" for name, kind in _TYPES[table].items())
+
+    def _as_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).alias(stored) for name, stored in self._names[table].items()))
+
 
 def open_store(folder: Folder, settings: Settings) -> ResultStore:
     """The database that the settings name, or else ``folder``."""
-    if settings.database_url:
-        return DatabaseStore(folder.spark, settings.database_url, settings.database_class)
-    return FolderStore(folder)
+    return DatabaseStore(folder.spark, settings) if settings.database_url else FolderStore(folder, settings)
 
 
 class FolderStore(ResultStore):
-    """Parquet tables in a folder. As with external tables, dropping one leaves the files of earlier runs."""
+    """Parquet tables in a folder, the statistics partitioned by day."""
 
-    limits_width = False
-    _DROPPED = "_dropped"
-    _LOADED_BATCH = -1
+    _COLUMNS = "_columns"
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
+        super().__init__(settings)
+        self.limits_width = settings.strict_columns
         self._spark = folder.spark
-        self._tables = {name: SnapshotTable(folder / name, schema) for name, schema in RESULT_TABLES.items()}
-        self._logs: dict[str, BatchLog] = {}
+        self._tables = {name: SnapshotTable(folder / name, self._schema(name)) for name in RESULT_TABLES}
 
     def exists(self, table: str) -> bool:
         current = self._tables[table].current()
-        return current is not None and not (current / self._DROPPED).exists()
+        return current is not None and (current / self._COLUMNS).exists()
 
     def create(self) -> None:
-        for name, table in self._tables.items():
+        for name in self._tables:
             if not self.exists(name):
-                table.replace_with(lambda path: Folder(self._spark, path).create())
+                self._new_version(name, Folder.create)
 
     def drop(self) -> None:
         for name in filter(self.exists, self._tables):
-            self._tables[name].replace_with(lambda path: (Folder(self._spark, path) / self._DROPPED).create())
-            self._tables[name].remove_outdated()
-
-    def read(self, table: str) -> DataFrame:
-        current = self._current(table)
-        if table == STATISTICS_TABLE:
-            return self._log(current.path).read()
-        return read_folder(self._spark, current, RESULT_TABLES[table])
+            self._tables[name].replace_with(lambda path: Folder(self._spark, path).create())
+            self._tables[name].retire_outdated()
 
     def replace(self, table: str, rows: DataFrame) -> None:
         if table == STATISTICS_TABLE:
-            self._tables[table].replace_with(lambda path: self._log(path).append(self._LOADED_BATCH, rows))
+            self._new_version(table, lambda version: self._upsert(version, rows))
+            self._tables[table].retire_outdated()
         else:
-            self._tables[table].replace_with(rows.write.parquet)
+            self._new_version(table, lambda version: self._as_stored(table, rows).write.parquet(version.path))
+
+    def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:
+        is_pending = F.col(self._names[STATISTICS_TABLE]["time_millis"]) > settled_millis
+        history = self._history(self._current(STATISTICS_TABLE))
+        history.append(batch_id, self._as_stored(STATISTICS_TABLE, rows), is_pending, writer)
 
-    def append_statistics(self, batch_id: int, rows: DataFrame, first_millis: int, settled_millis: int) -> None:
-        log = self._log(self._current(STATISTICS_TABLE).path)
-        log.append(batch_id, rows, pending=F.col("time_millis") > settled_millis)
+    def upsert_statistics(self, rows: DataFrame) -> None:
+        self._upsert(self._current(STATISTICS_TABLE), rows)
 
     def delete_sessions_before(self, time_millis: int) -> None:
-        self.replace(SESSIONS_TABLE, self.read(SESSIONS_TABLE).where(F.col("time_millis") >= time_millis))
-        self._tables[SESSIONS_TABLE].remove_outdated()
+        self.replace(SESSIONS_TABLE, self.read(SESSIONS_TABLE, time_millis - 1))
+        self._tables[SESSIONS_TABLE].retire_outdated()
+
+    def _scan(self, table: str, since_millis: int | None) -> DataFrame:
+        if table == SESSIONS_TABLE:
+            return read_folder(self._spark, self._current(table), self._schema(table))
+        history = self._history(self._current(table))
+        return history.read() if since_millis is None else history.read_from(since_millis)
+
+    def _new_version(self, table: str, fill: Callable[[Folder], None]) -> None:
+        def write(path: str) -> None:
+            fill(version := Folder(self._spark, path))
+            self._signature(table, version).create()
+
+        self._tables[table].replace_with(write)
 
     def _current(self, table: str) -> Folder:
-        if not self.exists(table):
-            raise LookupError(f"table {table} does not exist")
-        return self._tables[table].current()
+        current = self._tables[table].current()
+        if current and self._signature(table, current).exists():
+            return current
+        if self.exists(table):
+            raise SettingsError(f"the table {table} has the columns {(current / self._COLUMNS).names()[0]}")
+        raise LookupError(f"table {table} does not exist")
 
-    def _log(self, path: str) -> BatchLog:
-        return self._logs.setdefault(path, BatchLog(Folder(self._spark, path), schemas.STATISTICS))
+    def _signature(self, table: str, version: Folder) -> Folder:
+        """A version notes its column names, because Parquet would answer any others with nulls."""
+        return version / self._COLUMNS / ",".join(self._names[table].values()).lower()
+
+    def _history(self, version: Folder) -> History:
+        return History(version, self._schema(STATISTICS_TABLE), F.col(self._names[STATISTICS_TABLE]["time_millis"]))
+
+    def _upsert(self, version: Folder, rows: DataFrame) -> None:
+        keys = [self._names[STATISTICS_TABLE][name] for name in ELEMENT_INTERVAL]
+        self._history(version).upsert(self._as_stored(STATISTICS_TABLE, rows), keys)
 
 
 class DatabaseStore(ResultStore):
-    """Tables in a SQL database, written and read in parallel through JDBC."""
+    """Tables in a SQL database, written and read in parallel through JDBC. Column names match in any case."""
 
     limits_width = True
 
-    def __init__(self, spark: SparkSession, url: str, jdbc_class: str | None = None, connections: int = 8) -> None:
+    # Each stream's newest batch, and a copy of those of its rows that the next batch will restate.
+    _PENDING = f"{STATISTICS_TABLE}_pending"
+
+    def __init__(self, spark: SparkSession, settings: Settings, connections: int = 8) -> None:
+        super().__init__(settings)
         self._spark = spark
-        self._url = url
-        self._options = {"url": url, "numPartitions": connections} | ({"driver": jdbc_class} if jdbc_class else {})
+        self._options = {"url": settings.database_url, "numPartitions": connections}
+        if settings.database_class:
+            self._options["driver"] = settings.database_class
 
     def exists(self, table: str) -> bool:
         with self._connection() as connection:
@@ -157,56 +215,108 @@ class DatabaseStore(ResultStore):
             return about.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
 
     def create(self) -> None:
-        for name, schema in RESULT_TABLES.items():
-            self._write(name, read_folder(self._spark, None, schema), "ignore")
+        for table, names in self._names.items():
+            self._create(table, self._schema(table), {names[name]: width for name, width in COLUMN_WIDTHS.items()})
+        pending_schema = f"writer string, batch_id bigint, {schemas.STATISTICS}"
+        self._create(self._PENDING, pending_schema, COLUMN_WIDTHS | {"writer": 32})
 
     def drop(self) -> None:
-        for name in filter(self.exists, RESULT_TABLES):
+        for name in filter(self.exists, [*RESULT_TABLES, self._PENDING]):
             self._execute(f"DROP TABLE {name}")
 
-    def read(self, table: str) -> DataFrame:
-        time = self._quoted("time_millis")
-        low, high = self._select(f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table}")
-        ranges = {} if low == high else {"partitionColumn": "time_millis", "lowerBound": low, "upperBound": high}
-        options = self._options | ranges | {"dbtable": table, "customSchema": RESULT_TABLES[table]}
-        return self._spark.read.load(format="jdbc", **options)
-
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._exchange(table, rows, "1 = 1")
+        with self._staged(table, rows) as staging:
+            self._execute(f"DELETE FROM {table}", self._insertion(table, staging))
 
-    def append_statistics(self, batch_id: int, rows: DataFrame, first_millis: int, settled_millis: int) -> None:
-        self._exchange(STATISTICS_TABLE, rows, f"{self._quoted('time_millis')} >= {first_millis:d}")
+    def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:
+        """The table has no key, so a stream's earlier pending rows cannot be deleted alone. All rows of their times
+        and elements go, and come back less one copy of each pending row, in the transaction that adds the batch.
+        """
+        if not writer.isalnum():
+            raise ValueError("a writer's name consists of letters and digits")
+        table, pending = STATISTICS_TABLE, self._PENDING
+        who, batch, time = map(self._quoted, ("writer", "batch_id", "time_millis"))
+        [committed] = self._load(query=f"SELECT MAX({batch}) AS newest FROM {pending} WHERE {who} = '{writer}'").first()
+        if committed == batch_id:
+            return
+        restated = f"{who} = '{writer}' AND {batch} <> {batch_id:d}"
+        affected = f"EXISTS (SELECT 1 FROM {pending} WHERE {restated} AND {self._same_key(pending)})"
+        stored_columns, own_columns = ", ".join(self._columns(table)), ", ".join(map(self._quoted, _TYPES[table]))
+        with self._staged(table, rows) as staging:
+            self._execute(
+                f"INSERT INTO {pending} ({who}, {batch}) VALUES ('{writer}', {batch_id:d})",
+                f"INSERT INTO {pending} SELECT '{writer}', {batch_id:d}, {own_columns} FROM {staging}"
+                f" WHERE {time} > {settled_millis:d}",
+                f"INSERT INTO {staging} SELECT {stored_columns} FROM {table} WHERE {affected}"
+                f" EXCEPT ALL SELECT {own_columns} FROM {pending} WHERE {restated}",
+                f"DELETE FROM {table} WHERE {affected}",
+                self._insertion(table, staging),
+                f"DELETE FROM {pending} WHERE {restated}",
+            )
+
+    def upsert_statistics(self, rows: DataFrame) -> None:
+        table = STATISTICS_TABLE
+        with self._staged(table, rows) as staging:
+            overlapping = f"EXISTS (SELECT 1 FROM {staging} WHERE {self._same_key(staging)})"
+            self._execute(f"DELETE FROM {table} WHERE {overlapping}", self._insertion(table, staging))
 
     def delete_sessions_before(self, time_millis: int) -> None:
-        self._execute(f"DELETE FROM {SESSIONS_TABLE} WHERE {self._quoted('time_millis')} < {time_millis:d}")
+        self._execute(f"DELETE FROM {SESSIONS_TABLE} WHERE {self._columns(SESSIONS_TABLE)[0]} < {time_millis:d}")
+
+    def _scan(self, table: str, since_millis: int | None) -> DataFrame:
+        time = self._columns(table)[0]
+        recent = "" if since_millis is None else f"WHERE {time} > {since_millis:d}"
+        low, high = self._load(query=f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table} {recent}").first()
+        ranges = {} if low == high else {"partitionColumn": time, "lowerBound": low, "upperBound": high}
+        return self._load(dbtable=table, **ranges)
 
-    def _exchange(self, table: str, rows: DataFrame, outdated: str) -> None:
-        """Put ``rows`` in place of those that meet the condition ``outdated``, in one transaction.
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds the rows.
 
         Tasks commit one by one, and twice if an executor is lost at the wrong moment. So they fill a staging table,
-        which is counted before it is used.
+        which is counted before one transaction uses it.
         """
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         try:
-            self._write(staging, rows, "errorifexists")
-            if self._select(f"SELECT COUNT(*) AS staged FROM {staging}")[0] != rows.count():
+            self._create(staging, RESULT_TABLES[table], COLUMN_WIDTHS)
+            rows.select(*_TYPES[table]).write.save(format="jdbc", mode="append", dbtable=staging, **self._options)
+            if self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] != rows.count():
                 raise RuntimeError(f"a repeated task wrote some rows for {table} twice; nothing was changed")
-            self._execute(f"DELETE FROM {table} WHERE {outdated}", f"INSERT INTO {table} SELECT * FROM {staging}")
+            yield staging
         finally:
             if self.exists(staging):
                 self._execute(f"DROP TABLE {staging}")
 
-    def _select(self, query: str) -> Row:
-        return self._spark.read.load(format="jdbc", query=query, **self._options).first()
+    def _insertion(self, table: str, staging: str) -> str:
+        return f"INSERT INTO {table} ({', '.join(self._columns(table))}) SELECT * FROM {staging}"
+
+    def _same_key(self, other: str) -> str:
+        pairs = zip(self._columns(STATISTICS_TABLE), ELEMENT_INTERVAL)
+        return " AND ".join(f"{STATISTICS_TABLE}.{stored} = {other}.{self._quoted(name)}" for stored, name in pairs)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        widths = ", ".join(f"{name} VARCHAR({width})" for name, width in COLUMN_WIDTHS.items())
-        rows.write.save(format="jdbc", mode=mode, dbtable=table, createTableColumnTypes=widths, **self._options)
+    def _columns(self, table: str) -> list[str]:
+        """The stored columns in the library's order, quoted as the database spells them."""
+        spelt = {name.lower(): name for name in self._load(dbtable=table).columns}
+        if missing := [name for name in self._names[table].values() if name.lower() not in spelt]:
+            raise SettingsError(f"the table {table} has no column {missing[0]}; it has {', '.join(spelt.values())}")
+        return [self._quoted(spelt[name.lower()]) for name in self._names[table].values()]
+
+    def _load(self, **options: object) -> DataFrame:
+        return self._spark.read.load(format="jdbc", **self._options, **options)
+
+    def _create(self, table: str, schema: str, widths: Mapping[str, int]) -> None:
+        types = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
+        writer = read_folder(self._spark, None, schema).write
+        writer.save(format="jdbc", mode="ignore", dbtable=table, createTableColumnTypes=types, **self._options)
 
     def _quoted(self, column: str) -> str:
+        return f"{self._quote_mark}{column}{self._quote_mark}"
+
+    @cached_property
+    def _quote_mark(self) -> str:
         with self._connection() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        return f"{mark}{column}{mark}"
+            return connection.getMetaData().getIdentifierQuoteString()
 
     def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -222,5 +332,5 @@ class DatabaseStore(ResultStore):
     @contextmanager
     def _connection(self) -> Iterator:
         manager = getattr(self._spark.sparkContext._jvm, "java.sql.DriverManager")
-        with closing(manager.getConnection(self._url)) as connection:
+        with closing(manager.getConnection(self._options["url"])) as connection:
             yield connection

@@ -9,6 +9,7 @@ from linepulse import schemas
 TABLES = {
     "cdr_records": schemas.RECORDS,
     "cdr_lines": schemas.FEED_LINES,
+    "delayed_feed": schemas.DELAYED_LINES,
     "cdr_archive": schemas.ARCHIVE_LINES,
     "saved_sessions": schemas.OPEN_SESSIONS,
     "stats_history": schemas.STATISTICS,

@@ -2,7 +2,7 @@
 
 Spark allows no window function on a stream, and a Python state function would get all rows of a hot key in one
 task. So the jobs that look back keep the rows that they still need in a small table beside the checkpoint, and
-run the ordinary batch operators on it. Its size follows the open sessions or the elements, not the input so far.
+run the ordinary batch operators on it. Its size follows the elements or the last few minutes, not the input so far.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ class Progress:
     batch_id: int
     settled_before: int
     """Earlier batches have published everything up to here for good."""
-    first: int
-    """The earliest time after that with a row."""
     settled: int
     """No later input can change anything up to here."""
     current: int
@@ -69,8 +67,8 @@ class Carry:
     def _measure(self, rows: DataFrame, batch_id: int, settled_before: int) -> Progress:
         time = F.col("time_millis")
         unsettled = rows.where(time > settled_before)
-        [(first, newest, tick)] = unsettled.agg(F.min(time), F.max(time), F.max(F.when(self._is_tick, time))).collect()
+        [(newest, tick)] = unsettled.agg(F.max(time), F.max(F.when(self._is_tick, time))).collect()
         if newest is None:
-            return Progress(batch_id, settled_before, -_NEVER, settled_before, settled_before)
+            return Progress(batch_id, settled_before, settled_before, settled_before)
         settled = newest - self._hold_millis
-        return Progress(batch_id, settled_before, first, settled, newest if tick is None else max(tick, settled))
+        return Progress(batch_id, settled_before, settled, newest if tick is None else max(tick, settled))

@@ -11,14 +11,15 @@ from linepulse import schemas
 from linepulse.functions.records import clock_gap_within
 from linepulse.functions.values import present
 from linepulse.operators import health
-from linepulse.operators.masks import flag_masked
-from linepulse.operators.placement import LOCATING_FIELDS, located
-from linepulse.schemas import COUNTERS, ELEMENT, ELEMENT_INTERVAL
+from linepulse.operators.masks import faulty_masks, flag_masked
+from linepulse.operators.placement import LOCATING_FIELDS, located, placed
+from linepulse.schemas import ELEMENT
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
-from linepulse.streaming.carry import Carry, Progress
-from linepulse.streaming.job import LiveJob
-from linepulse.streaming.tracking import by_interval, track_counters
+from linepulse.streaming.carry import Progress
+from linepulse.streaming.job import LiveJob, Step
+from linepulse.streaming.tracking import Arrivals, track_counters
 
 # What the maintenance lists can do to a record.
 PASSED = "passed"
@@ -28,8 +29,8 @@ MASKED = "masked"
 def event_time_counters_job(records: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
     """Keep ``counters`` by record time, which late records correct. The rest go to ``set_aside`` with the reason.
 
-    Lateness is judged against each record's own arrival and not against the watermark, so the result does not
-    depend on how the input falls into batches.
+    Lateness is judged against each record's own arrival. There is no watermark: each batch adds its counts to
+    whichever intervals they belong to, so the result depends neither on batching nor on the order of the files.
     """
     job = LiveJob(folder, settings)
     missing = [F.when(F.col(name).isNull(), f"{name} is missing") for name in [*LOCATING_FIELDS, "last_update"]]
@@ -38,29 +39,16 @@ def event_time_counters_job(records: DataFrame, folder: Folder, settings: Settin
     judged = records.withColumn("reason", F.coalesce(*missing, untimely))
 
     set_aside = job.add_log("set_aside", judged.schema)
-    job.add_query("set_aside", judged.where(present("reason")), lambda rows, batch_id: set_aside.append(batch_id, rows))
-
-    # Two timely records that arrive together can lie twice the limit apart.
-    delay_seconds = settings.file_delay_seconds + 2 * settings.record_delay_seconds
-    windows = (
-        located(judged.where(F.col("reason").isNull()))
-        .withWatermark("last_update", f"{delay_seconds} seconds")
-        .groupBy(F.window("last_update", f"{settings.interval_seconds} seconds"), *ELEMENT)
-        .agg(*health.counter_columns(settings))
-        .select(F.unix_millis("window.end").alias("time_millis"), *ELEMENT, *COUNTERS)
-    )
-    counters = job.add_log("counters", schemas.INTERVAL_COUNTERS)
-    carry = Carry(job.add_state("counters", schemas.INTERVAL_COUNTERS), settings.interval_millis + delay_seconds * 1000)
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            both = previous.where(F.col("time_millis") > settled).unionByName(updates)
-            return both.groupBy(*ELEMENT_INTERVAL).agg(*(F.max(name).alias(name) for name in COUNTERS))
-
-        recent, progress = carry.advance(batch_id, merge)
-        progress.append(counters, recent)
-
-    job.add_query("counters", windows, upsert, mode="update")
+    counters = job.add_history("counters", schemas.INTERVAL_COUNTERS, F.col("time_millis"), merge=health.sum_counters)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        timely = placed(batch.where(F.col("reason").isNull()), settings, clock="last_update")
+        counters.append(batch_id, health.count_records(timely, settings))
+
+    def keep_the_rest(batch: DataFrame, batch_id: int) -> None:
+        set_aside.append(batch_id, batch.where(present("reason")))
+
+    job.add_steps("counters", judged, Step(judged.columns, count), Step(judged.columns, keep_the_rest))
     return job
 
 
@@ -77,7 +65,8 @@ def silence_alarms_job(
         unpublished = alarms.where(cleared.isNull() | (cleared > progress.settled_before))
         log.append(progress.batch_id, unpublished, pending=cleared.isNull() | (cleared > progress.settled))
 
-    job.add_steps("alarms", by_interval(located(records), ticks, settings), track_counters(job, publish))
+    arrivals = Arrivals(job, ticks)
+    job.add_steps("alarms", arrivals.stream(located(records)), track_counters(arrivals, publish))
     return job
 
 
@@ -87,18 +76,20 @@ def masking_job(
     """Append to ``records`` with the ``outcome`` that the maintenance lists give each, and keep ``counts`` of both.
 
     Passed and masked records lie in separate folders. ``read_masks`` is called for every batch, so edits to the
-    lists apply without a restart. Counts are taken from what was written, so they agree with it even if the lists
-    change before a batch is repeated.
+    lists apply without a restart; ``faulty_masks`` shows the entries that cannot be used. Counts are taken from what
+    was written, so they agree with it even if the lists change before a batch is repeated.
     """
     job = LiveJob(folder, settings)
     stream = located(records)
     log = job.add_log("records", f"{stream.schema.toDDL()}, outcome string", partition_by=["outcome"])
     counts = job.add_snapshot("counts", f"bras string, dslam string, {PASSED} bigint, {MASKED} bigint")
+    faulty = job.add_snapshot("faulty_masks", f"{schemas.ELEMENT_MASKS}, status string")
     outcomes = (PASSED, MASKED)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        outcome = F.when(F.col("masked"), MASKED).otherwise(PASSED)
-        log.append(batch_id, flag_masked(batch, read_masks()).withColumn("outcome", outcome).drop("masked"))
+        masks, outcome = read_masks(), F.when(F.col("masked"), MASKED).otherwise(PASSED)
+        judged = flag_masked(batch, masks).withColumn("outcome", outcome).drop("masked")
+        side_by_side(folder.spark, lambda: log.append(batch_id, judged), lambda: faulty.replace(faulty_masks(masks)))
         ones = ((F.col("outcome") == each).cast("bigint").alias(each) for each in outcomes)
         both = counts.before_batch(batch_id).unionByName(log.read_batch(batch_id).select(*ELEMENT, *ones))
         counts.write_batch(batch_id, both.groupBy(*ELEMENT).agg(*(F.sum(each).alias(each) for each in outcomes)))

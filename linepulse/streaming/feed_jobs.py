@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.operators import anomalies, health, parsing
-from linepulse.operators.sessions import count_sessions
 from linepulse.schemas import ELEMENT
 from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
@@ -28,7 +27,7 @@ from linepulse.sources.stores import (
 )
 from linepulse.streaming.carry import Progress
 from linepulse.streaming.job import LiveJob, Step
-from linepulse.streaming.tracking import by_interval, track_counters, track_sessions
+from linepulse.streaming.tracking import Arrivals, track_counters, track_sessions
 
 CONSOLE_SETTINGS = Settings(interval_seconds=5)
 CONSOLE_ROWS = 20
@@ -38,28 +37,28 @@ def health_job(
     lines: DataFrame, store: ResultStore, folder: Folder, settings: Settings = DEFAULTS, ticks: DataFrame | None = None
 ) -> LiveJob:
     """The main job: statistics and the newest session snapshot go to ``store``, invalid lines to ``quarantine``."""
-    job = LiveJob(folder, settings)
+    arrivals = Arrivals(LiveJob(folder, settings), ticks)
     store.create()
-    steps = _keep_statistics(job, store), _keep_snapshot(job, store)
-    return _following(job, "health", lines, ticks, *steps, quarantine=True)
+    steps = _keep_statistics(arrivals, store), _keep_snapshot(arrivals, store)
+    return _following(arrivals, "health", lines, *steps, quarantine=True)
 
 
 def statistics_job(
     lines: DataFrame, store: ResultStore, folder: Folder, settings: Settings = DEFAULTS, ticks: DataFrame | None = None
 ) -> LiveJob:
     """The statistics side of the main job alone."""
-    job = LiveJob(folder, settings)
+    arrivals = Arrivals(LiveJob(folder, settings), ticks)
     store.create()
-    return _following(job, "statistics", lines, ticks, _keep_statistics(job, store))
+    return _following(arrivals, "statistics", lines, _keep_statistics(arrivals, store))
 
 
 def sessions_job(
     lines: DataFrame, store: ResultStore, folder: Folder, settings: Settings = DEFAULTS, ticks: DataFrame | None = None
 ) -> LiveJob:
     """The session side of the main job alone."""
-    job = LiveJob(folder, settings)
+    arrivals = Arrivals(LiveJob(folder, settings), ticks, log_name="overdue_sessions")
     store.create()
-    return _following(job, "sessions", lines, ticks, _keep_snapshot(job, store))
+    return _following(arrivals, "sessions", lines, _keep_snapshot(arrivals, store))
 
 
 def console_job(
@@ -69,10 +68,11 @@ def console_job(
     job = LiveJob(folder, settings)
     counts = job.add_snapshot("counts", "dslam string, sessions bigint")
 
-    def publish(sessions: DataFrame, _: Progress) -> None:
-        counts.replace(count_sessions(sessions, "dslam")).orderBy("dslam").show(CONSOLE_ROWS, truncate=False)
+    def publish(snapshot: DataFrame, _: Progress) -> None:
+        counts.replace(snapshot.select("dslam", "sessions")).orderBy("dslam").show(CONSOLE_ROWS, truncate=False)
 
-    return _following(job, "console", lines, ticks, track_sessions(job, publish))
+    arrivals = Arrivals(job, ticks)
+    return _following(arrivals, "console", lines, track_sessions(arrivals, publish))
 
 
 def scores_job(
@@ -85,7 +85,8 @@ def scores_job(
     def publish(counters: DataFrame, progress: Progress) -> None:
         progress.append(scores, anomalies.sigma_scores(counters, settings, until=F.lit(progress.current)))
 
-    return _following(job, "scores", lines, ticks, track_counters(job, publish))
+    arrivals = Arrivals(job, ticks)
+    return _following(arrivals, "scores", lines, track_counters(arrivals, publish))
 
 
 def anomaly_job(
@@ -114,11 +115,9 @@ def anomaly_job(
             lambda: events.replace(log.drop("expired")),
         )
 
-    def publish_sessions(open_sessions: DataFrame, progress: Progress) -> None:
-        sessions.replace(_snapshot(open_sessions, progress))
-
-    steps = track_counters(job, publish_scores), track_sessions(job, publish_sessions)
-    return _following(job, "anomalies", lines, ticks, *steps)
+    arrivals = Arrivals(job, ticks)
+    steps = track_counters(arrivals, publish_scores), track_sessions(arrivals, lambda rows, _: sessions.replace(rows))
+    return _following(arrivals, "anomalies", lines, *steps)
 
 
 def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
@@ -133,11 +132,10 @@ def ingest_job(lines: DataFrame, folder: Folder, settings: Settings = DEFAULTS)
     return job
 
 
-def _following(
-    job: LiveJob, name: str, lines: DataFrame, ticks: DataFrame | None, *steps: Step, quarantine: bool = False
-) -> LiveJob:
+def _following(arrivals: Arrivals, name: str, lines: DataFrame, *steps: Step, quarantine: bool = False) -> LiveJob:
     """The job with one query, which parses each batch and hands its valid lines and its tick to the steps."""
-    parsed = by_interval(parsing.parse_lines(lines, job.settings.lenient_lines), ticks, job.settings)
+    job = arrivals.job
+    parsed = arrivals.stream(parsing.parse_lines(lines, job.settings.lenient_lines))
     for_invalid = [_quarantine(job, lines)] if quarantine else []
     job.add_steps(name, parsed, *map(_on_valid, steps), *for_invalid)
     return job
@@ -153,34 +151,26 @@ def _quarantine(job: LiveJob, lines: DataFrame) -> Step:
     return Step(columns, lambda parsed, batch_id: log.append(batch_id, parsed.where(~parsing.is_valid())))
 
 
-def _snapshot(open_sessions: DataFrame, progress: Progress) -> DataFrame:
-    time = F.lit(progress.current).cast("bigint").alias("time_millis")
-    return count_sessions(open_sessions, *ELEMENT).select(time, *ELEMENT, "sessions")
-
-
-def _keep_statistics(job: LiveJob, store: ResultStore) -> Step:
+def _keep_statistics(arrivals: Arrivals, store: ResultStore) -> Step:
+    job = arrivals.job
     storable = _storable(job, store, STATISTICS_TABLE)
 
     def publish(counters: DataFrame, progress: Progress) -> None:
         rows = progress.unpublished(health.health_measures(counters, job.settings))
         if job.settings.apply_thresholds:
             rows = rows.where(health.is_alert(job.settings))
-        store.append_statistics(progress.batch_id, storable(rows, progress), progress.first, progress.settled)
-
-    return track_counters(job, publish)
-
+        store.append_statistics(job.identity(), progress.batch_id, storable(rows, progress), progress.settled)
 
-def _keep_snapshot(job: LiveJob, store: ResultStore) -> Step:
-    storable = _storable(job, store, SESSIONS_TABLE)
+    return track_counters(arrivals, publish)
 
-    def publish(open_sessions: DataFrame, progress: Progress) -> None:
-        store.replace(SESSIONS_TABLE, storable(_snapshot(open_sessions, progress), progress))
 
-    return track_sessions(job, publish)
+def _keep_snapshot(arrivals: Arrivals, store: ResultStore) -> Step:
+    storable = _storable(arrivals.job, store, SESSIONS_TABLE)
+    return track_sessions(arrivals, lambda rows, progress: store.replace(SESSIONS_TABLE, storable(rows, progress)))
 
 
 def _storable(job: LiveJob, store: ResultStore, table: str) -> Callable[[DataFrame, Progress], DataFrame]:
-    """A filter that logs the rows too wide for the store, any one of which would fail its batch for ever."""
+    """A filter that logs the rows that do not fit the store; in a database, one would fail its batch for ever."""
     if not store.limits_width:
         return lambda rows, _: rows
     refused = job.add_log(f"refused_{table}", f"{RESULT_TABLES[table]}, reason string")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from linepulse.functions.clock import floor_to, to_millis
 from linepulse.functions.records import is_start
 from linepulse.functions.values import present
-from linepulse.operators.copies import MEMORY_SECONDS, flag_resent
+from linepulse.operators.copies import MEMORY_SECONDS, drop_resent, fingerprint
 from linepulse.operators.skew import HotKeys
 from linepulse.operators.timelines import with_run_start
-from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
 from linepulse.streaming.carry import Carry
@@ -25,28 +24,27 @@ def dedupe_job(
 ) -> LiveJob:
     """Append to ``records`` all but those whose previous copy arrived at most ``memory_seconds`` before them.
 
-    ``dropDuplicatesWithinWatermark`` would not let a copy prolong the memory, and would lose overdue files. So each
-    batch is compared with a table of the records that are still remembered.
+    ``dropDuplicatesWithinWatermark`` would not let a copy prolong the memory, and would lose overdue files. So the
+    records' fingerprints are kept by the hour, and each batch looks up its own in the hours around it, however long
+    ago those are. An overdue record also gives way to a later copy that has settled already.
     """
     job = LiveJob(folder, settings)
     log = job.add_log("records", records.schema)
-    memory = job.add_state("memory", f"{records.schema.toDDL()}, settled boolean")
-    arrival = F.unix_micros("arrived_at")
+    arrival = F.unix_millis("arrived_at")
+    marks_schema = "fingerprint binary, arrived_at timestamp, record_id bigint, batch_id bigint"
+    memory = job.add_history("_state/memory", marks_schema, arrival, period="hour")
+    clock = Carry(job.add_state("clock", "time_millis bigint"), settings.file_delay_seconds * 1000 + 1)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        known = memory.before_batch(batch_id).unionByName(batch.withColumn("settled", F.lit(False)))
-        [(newest,)] = known.agg(F.zeroifnull(F.max(arrival))).collect()
-        horizon = newest - settings.file_delay_seconds * 1_000_000
-        remembered = known.where(arrival >= horizon - memory_seconds * 1_000_000)
-
-        def append_kept() -> None:
-            kept = flag_resent(known, memory_seconds).where(~F.col("resent") & ~F.col("settled"))
-            log.append(batch_id, kept.select(*batch.columns), pending=arrival >= horizon)
-
-        def remember() -> None:
-            memory.write_batch(batch_id, remembered.withColumn("settled", arrival < horizon))
-
-        side_by_side(folder.spark, append_kept, remember)
+        def newest(previous: DataFrame, _: int) -> DataFrame:
+            return previous.union(batch.select(arrival)).agg(F.max("time_millis").alias("time_millis"))
+
+        _, progress = clock.advance(batch_id, newest)
+        marks = batch.select(fingerprint(), "arrived_at", "record_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        known = memory.read_around(memory.append(batch_id, marks), memory_seconds * 1000)
+        known = known.where(F.col("batch_id") < batch_id).withColumn("settled", arrival <= progress.settled_before)
+        kept = drop_resent(log.pending_before(batch_id).unionByName(batch), known, memory_seconds)
+        log.append(batch_id, kept, pending=arrival > progress.settled)
 
     job.add_query("records", records, on_batch)
     return job

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from linepulse.session import is_local, side_by_side
 from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.folders import Folder
-from linepulse.sources.sinks import BatchLog, SnapshotTable
+from linepulse.sources.history import History
+from linepulse.sources.sinks import BatchLog, DeltaTable, SnapshotTable
 
 OnBatch = Callable[[DataFrame, int], object]
 
@@ -58,13 +60,12 @@ class LiveJob:
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, large_state: bool = False) -> None:
         self.folder = folder
         self.settings = settings
-        self.outputs: dict[str, BatchLog | SnapshotTable] = {}
+        self.outputs: dict[str, BatchLog | DeltaTable | History | SnapshotTable] = {}
         self._options = _STREAM_OPTIONS | (_LARGE_STATE_OPTIONS if large_state else {})
         if is_local(folder.spark):
             # State partitions are never coalesced, and Spark's default of 200 would cost one machine as many stores.
             self._options["spark.sql.shuffle.partitions"] = str(folder.spark.sparkContext.defaultParallelism)
         self._writers: dict[str, DataStreamWriter] = {}
-        self._states: list[SnapshotTable] = []
 
     def add_log(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> BatchLog:
         """An output that every batch appends to."""
@@ -78,8 +79,18 @@ class LiveJob:
 
     def add_state(self, name: str, schema: StructType | str) -> SnapshotTable:
         """A table that only the job's next batch reads."""
-        self._states.append(SnapshotTable(self.folder / "_state" / name, schema))
-        return self._states[-1]
+        self.outputs[f"_state/{name}"] = table = SnapshotTable(self.folder / "_state" / name, schema)
+        return table
+
+    def add_deltas(self, name: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]) -> DeltaTable:
+        """A keyed table of which every batch writes only the keys that it touches."""
+        self.outputs[name] = table = DeltaTable(self.folder / name, schema, merge)
+        return table
+
+    def add_history(self, name: str, schema: StructType | str, millis: Column, **options: object) -> History:
+        """A table by day or hour, any period of which a batch may add to."""
+        self.outputs[name] = table = History(self.folder / name, schema, millis, **options)
+        return table
 
     def add_query(self, name: str, stream: DataFrame, on_batch: OnBatch, mode: str = "append") -> None:
         """A streaming query with a checkpoint of its own. After a failure, ``on_batch`` sees its batch again."""
@@ -103,6 +114,13 @@ class LiveJob:
         """What an output holds now."""
         return self.outputs[name].read()
 
+    def identity(self) -> str:
+        """A name that tells this job's batches from those of others in a shared table. It survives restarts."""
+        folder = self.folder / "_state" / "identity"
+        if not folder.names():
+            (folder / uuid.uuid4().hex).create()
+        return folder.names()[0]
+
     def has_run(self) -> bool:
         """Whether there is a checkpoint to resume from."""
         return any(self._checkpoint(name).exists() for name in self._writers)
@@ -126,7 +144,7 @@ class LiveJob:
     def _check_tables_are_own(self) -> None:
         """A new checkpoint counts batches from 0, so tables that are there already would pass for its own work."""
         if not self.has_run():
-            for table in [*self.outputs.values(), *self._states]:
+            for table in self.outputs.values():
                 if table.folder.exists():
                     raise SettingsError(f"{table.folder.path} has no checkpoint of this job; use a new output folder")
 

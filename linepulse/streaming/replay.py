@@ -4,28 +4,33 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import quotient
 from linepulse.operators.archive import as_feed
-from linepulse.settings import SettingsError
+from linepulse.operators.ordering import count_up_to
+from linepulse.session import side_by_side
+from linepulse.settings import Settings, SettingsError
 from linepulse.sources.feed import capture, follow_lines, follow_records
 from linepulse.sources.folders import Folder
 from linepulse.sources.scratch import materialize, scratch_folder
 from linepulse.streaming.job import LiveJob
 
 _LEAST_DELIVERIES = 2
-_ROWS_PER_DELIVERY = 2_000_000_000
+_ROWS_PER_CORE = 2_000_000
 # A delivery has a file for every core to read, however few the table has, unless these would be smaller than this.
 _LEAST_ROWS_PER_FILE = 20_000
+# The files of one delivery are in no order, so a batch has to take them all.
+_WHOLE_DELIVERIES = Settings(batch_megabytes=0)
 
 
 class Replay:
     """All rows of a stored table, unchanged, as files that reach an inbox in order of ``arrived_at``.
 
-    The files come in deliveries that each cover the same length of time. Build a job on ``stream`` and ``play`` it.
+    The files come in deliveries of about equal size, which by default the cluster's cores can hold as one batch.
+    Build a job on ``stream`` and ``play`` it.
     """
 
     def __init__(
@@ -37,14 +42,16 @@ class Replay:
         deliveries: int | None,
     ) -> None:
         arrival = F.unix_millis("arrived_at")
-        [(size, first, last)] = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()
-        first, self.last_millis = (first, last) if size else (0, 0)
-        deliveries = deliveries or max(_LEAST_DELIVERIES, math.ceil(size / _ROWS_PER_DELIVERY))
-        delivery = quotient(arrival - first, (self.last_millis - first) // deliveries + 1).alias("delivery")
+        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        deliveries = deliveries or max(_LEAST_DELIVERIES, math.ceil(size / (cores * _ROWS_PER_CORE)))
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        [(ends,)] = rows.agg(F.percentile_approx(arrival, shares, 100 * deliveries)).collect()
+        *cuts, self.last_millis = ends or [0]
+        cuts_column = F.from_json(F.lit(str(cuts)), "array<bigint>")
+        delivery = count_up_to(cuts_column, len(cuts), arrival - 1).alias("delivery")
 
         self._files = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._inbox = self._files / "waiting", self._files / "inbox"
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         file_rows = max(_LEAST_ROWS_PER_FILE, size // (deliveries * cores))
         writer = rows.select(*payload, delivery).write.partitionBy("delivery")
         writer.save(self._waiting.path, file_format, maxRecordsPerFile=file_rows)
@@ -54,26 +61,30 @@ class Replay:
     @classmethod
     def of_lines(cls, lines: DataFrame, deliveries: int | None = None) -> Replay:
         """Stored feed lines, as the text files of a captured feed."""
-        return cls(lines, [capture()], "text", lambda inbox: follow_lines(inbox, captured=True), deliveries)
+        follow = partial(follow_lines, captured=True, settings=_WHOLE_DELIVERIES)
+        return cls(lines, [capture(lines)], "text", follow, deliveries)
 
     @classmethod
-    def of_archive(cls, archive: DataFrame, deliveries: int | None = None) -> Replay:
+    def of_archive(cls, archive: DataFrame, deliveries: int | None = None, time_format: str | None = None) -> Replay:
         """Recorded lines, arriving as they did while they were recorded."""
-        return cls.of_lines(materialize(as_feed(archive), "feed"), deliveries)
+        return cls.of_lines(materialize(as_feed(archive, time_format), "feed"), deliveries)
 
     @classmethod
     def of_records(cls, records: DataFrame, deliveries: int | None = None) -> Replay:
         """Stored typed records, as Parquet files. Fields that the job does not read may be left out."""
-        return cls(records, records.columns, "parquet", follow_records, deliveries)
+        return cls(records, records.columns, "parquet", partial(follow_records, settings=_WHOLE_DELIVERIES), deliveries)
 
-    def play(self, job: LiveJob) -> LiveJob:
-        """Let the job catch up with each delivery in turn. It stops after each and resumes from its checkpoint."""
-        if job.has_run():
-            raise SettingsError(f"a replay would add to the results in {job.folder.path}; use a new output folder")
+    def play(self, *jobs: LiveJob) -> LiveJob:
+        """Let the jobs catch up with each delivery in turn, and return the first.
+
+        They stop after each delivery and resume from their checkpoints.
+        """
+        if used := next(filter(LiveJob.has_run, jobs), None):
+            raise SettingsError(f"a replay would add to the results in {used.folder.path}; use a new output folder")
         for number in self._waiting.numbers("delivery"):
             (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
-            job.catch_up()
-        return job
+            side_by_side(self._inbox.spark, *(job.catch_up for job in jobs))
+        return jobs[0]
 
     def __enter__(self) -> Replay:
         return self

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse import schemas
@@ -11,22 +11,24 @@ from linepulse.functions.records import clock_gap_within, is_active, is_start, i
 from linepulse.functions.values import present
 from linepulse.operators import sessions
 from linepulse.operators.ordering import last_per_key
-from linepulse.operators.placement import located, placed
+from linepulse.operators.placement import located
 from linepulse.schemas import ELEMENT_INTERVAL, SESSION_COLUMNS
+from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
-from linepulse.streaming.carry import Carry
+from linepulse.streaming.carry import Progress
 from linepulse.streaming.job import LiveJob
-from linepulse.streaming.tracking import arrival_hold_millis, not_before_settled
+from linepulse.streaming.tracking import Arrivals
 
 
 def active_sessions_job(records: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
     """Keep the table ``sessions`` of those open by record time, in whatever order the records arrive.
 
     No record is too late, so the state store has to remember closed sessions as well: one row for each id.
+    A batch writes only the sessions that it mentions.
     """
     job = LiveJob(folder, settings, large_state=True)
-    table = job.add_snapshot("sessions", schemas.OPEN_SESSIONS)
+    table = job.add_deltas("sessions", f"{schemas.OPEN_SESSIONS}, stays boolean, batch_id bigint", _still_open)
     deciding = (
         located(records.where(present("last_update")))
         .groupBy("session_id")
@@ -35,39 +37,50 @@ def active_sessions_job(records: DataFrame, folder: Folder, settings: Settings =
         .select(*SESSION_COLUMNS, is_active().alias("stays"))
     )
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        # Stored rows have no value in ``stays``, so an update always sorts after the row it replaces.
-        both = table.before_batch(batch_id).unionByName(updates, allowMissingColumns=True)
-        newest = last_per_key(both, ["session_id"], ["stays"])
-        table.write_batch(batch_id, newest.where(~F.col("stays").eqNullSafe(False)).drop("stays"))
+    def upsert(updates: DataFrame, batch_id: int) -> None:
+        table.before_batch(batch_id)
+        table.add(batch_id, updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    job.add_query("sessions", deciding, merge, mode="update")
+    job.add_query("sessions", deciding, upsert, mode="update")
     return job
 
 
+def _still_open(updates: DataFrame) -> DataFrame:
+    """The sessions that their last update leaves open. Folded rows have no batch, so any update comes after them."""
+    newest = last_per_key(updates, ["session_id"], ["batch_id"])
+    return newest.where(~F.col("stays").eqNullSafe(False)).select(*SESSION_COLUMNS)
+
+
 def session_changes_job(records: DataFrame, folder: Folder, settings: Settings = DEFAULTS) -> LiveJob:
-    """Append to ``changes`` whenever an interval opens a session, moves it to another element or closes it."""
-    job = LiveJob(folder, settings)
-    log = job.add_log("changes", schemas.SESSION_CHANGES)
-    stream = placed(records, settings).select("session_id", *ELEMENT_INTERVAL, "last_update", "state", "record_id")
-    carry = Carry(job.add_state("sessions", sessions.with_moves(stream).schema), arrival_hold_millis(settings))
+    """Append to ``changes`` whenever an interval opens a session, moves it to another element or closes it.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            both = previous.select(*batch.columns).unionByName(not_before_settled(batch, settled, settings))
-            following = F.lead("time_millis").over(Window.partitionBy("session_id").orderBy("time_millis"))
-            open_when_settled = is_active() & (following.isNull() | (following > settled))
-            return (
-                sessions.with_moves(sessions.deciding_per_interval(both))
-                .withColumn("_needed", (F.col("time_millis") > settled) | open_when_settled)
-                .where("_needed")
-                .drop("_needed")
-            )
-
-        moves, progress = carry.advance(batch_id, merge)
-        progress.append(log, sessions.session_changes(moves))
-
-    job.add_query("changes", stream, on_batch)
+    Only the unsettled intervals are carried along. What came before is looked up for the sessions in them.
+    """
+    job = LiveJob(folder, settings)
+    log, arrivals = job.add_log("changes", schemas.SESSION_CHANGES), Arrivals(job)
+    stream = arrivals.stream(located(records))
+    columns = ["session_id", *ELEMENT_INTERVAL, "last_update", "state", "record_id"]
+    schema = stream.select(*columns).schema.toDDL()
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, ["session_id"], ["time_millis"])
+
+    settled_sessions = job.add_deltas("_state/settled", schema, newest)
+
+    def merge(previous: DataFrame, batch: DataFrame, _: int, settled: int) -> DataFrame:
+        return sessions.deciding_per_interval(previous.where(F.col("time_millis") > settled).unionByName(batch))
+
+    def publish(recent: DataFrame, progress: Progress) -> None:
+        earlier = settled_sessions.before_batch(progress.batch_id, lambda rows: rows.where(is_active()))
+        before = newest(earlier.join(recent.select("session_id"), "session_id", "left_semi"))
+        settling = newest(recent.where(F.col("time_millis") <= progress.settled))
+        side_by_side(
+            folder.spark,
+            lambda: progress.append(log, sessions.session_changes(sessions.with_moves(before.unionByName(recent)))),
+            lambda: settled_sessions.add(progress.batch_id, settling),
+        )
+
+    job.add_steps("changes", stream, arrivals.step("recent", schema, columns, merge, publish))
     return job
 
 
@@ -76,24 +89,27 @@ def start_stop_job(
 ) -> LiveJob:
     """Write each start to ``matches`` with its session's first stop within ``wait_millis``, whichever came first.
 
+    Starts and stops are kept by the hour. A batch adds its own, and matches anew only its own sessions in the hours
+    around them, however long ago those are. New input can only move a stop forward, so the earliest stated counts.
     A join of two streams would pair every start of a reused session id with every one of its stops.
     """
+
+    def least_stop(stated: DataFrame) -> DataFrame:
+        return stated.groupBy("session_id", "start_millis").agg(F.min("stop_millis").alias("stop_millis"))
+
     job = LiveJob(folder, settings)
-    log = job.add_log("matches", "session_id string, start_millis bigint, stop_millis bigint")
+    schema = "session_id string, start_millis bigint, stop_millis bigint"
+    matches = job.add_history("matches", schema, F.col("start_millis"), merge=least_stop)
     usable = present("session_id") & clock_gap_within(settings.record_delay_seconds) & (is_start() | is_stop())
-    marks = records.where(usable).select(
+    stream = records.where(usable).select(
         "session_id", F.unix_millis("last_update").alias("time_millis"), is_stop().alias("stops")
     )
-    disorder_millis = (2 * settings.record_delay_seconds + settings.file_delay_seconds) * 1000
-    carry = Carry(job.add_state("marks", marks.schema), wait_millis + disorder_millis + 1)
+    marks = job.add_history("_state/marks", stream.schema, F.col("time_millis"), period="hour")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            return previous.where(F.col("time_millis") > settled).unionByName(batch).distinct()
-
-        recent, progress = carry.advance(batch_id, merge)
-        matches = sessions.match_starts(recent, wait_millis)
-        log.append(batch_id, matches, pending=F.col("start_millis") > progress.settled)
+        nearby = marks.read_around(marks.append(batch_id, batch.distinct()), wait_millis)
+        touched = nearby.join(batch.select("session_id").distinct(), "session_id", "left_semi").distinct()
+        matches.append(batch_id, sessions.match_starts(touched, wait_millis))
 
-    job.add_query("matches", marks, on_batch)
+    job.add_query("matches", stream, on_batch)
     return job

@@ -1,99 +1,163 @@
 """The two things that live jobs keep track of: counters per element and interval, and open sessions.
 
 Both go by the interval in which a record arrived. A file that shows up after its interval has settled is not
-dropped, as it would be behind a watermark, but takes effect in the newest interval.
+dropped, as it would be behind a watermark, but takes effect in the newest interval and is logged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse import schemas
+from linepulse.functions.clock import interval_end
 from linepulse.functions.records import is_active
-from linepulse.operators.health import count_records
+from linepulse.operators.health import count_records, sum_counters
 from linepulse.operators.ordering import last_per_key
 from linepulse.operators.placement import in_intervals
 from linepulse.operators.sessions import by_arrival
-from linepulse.schemas import COUNTERS, ELEMENT, ELEMENT_INTERVAL, SESSION_COLUMNS
-from linepulse.settings import Settings
+from linepulse.schemas import ELEMENT, ELEMENT_INTERVAL, SESSION_COLUMNS
+from linepulse.session import side_by_side
 from linepulse.streaming.carry import Carry, Progress
 from linepulse.streaming.job import LiveJob, Step
 
 Publish = Callable[[DataFrame, Progress], object]
+Merge = Callable[[DataFrame, DataFrame, int, int], DataFrame]
 
+_ORIGIN = ["file_name", "modified_at", "arrived_at"]
 _DECIDING_LINES = f"{schemas.OPEN_SESSIONS}, time_millis bigint, last_update string, state string, line string"
 
 
-def by_interval(records: DataFrame, ticks: DataFrame | None, settings: Settings) -> DataFrame:
-    """A stream of located records, and of the clock's ticks if there are any, in their intervals of arrival."""
-    return in_intervals(records if ticks is None else records.unionByName(ticks, allowMissingColumns=True), settings)
+class Arrivals:
+    """How one job places records, and the ``ticks`` of a clock if it has one, in intervals of arrival.
 
+    The job's output ``log_name`` lists the records that count in a later interval than that of their file's
+    modification time, by file and element.
+    """
 
-def track_counters(job: LiveJob, publish: Publish) -> Step:
+    def __init__(self, job: LiveJob, ticks: DataFrame | None = None, log_name: str = "overdue") -> None:
+        self.job = job
+        self._ticks = ticks
+        self._unclaimed_log = job.add_log(log_name, schemas.OVERDUE_RECORDS)
+        # An interval has settled when the newest one ends this much later.
+        self._hold_millis = job.settings.interval_millis + job.settings.file_delay_seconds * 1000
+
+    def stream(self, records: DataFrame) -> DataFrame:
+        """Located records and the ticks, in their intervals. Typed records tell no file, and only their arrival."""
+        if "modified_at" not in records.columns:
+            records = records.withColumns({"file_name": F.lit(None).cast("string"), "modified_at": F.col("arrived_at")})
+        if self._ticks is not None:
+            records = records.unionByName(self._ticks, allowMissingColumns=True)
+        return in_intervals(records, self.job.settings)
+
+    def step(self, name: str, schema: str, columns: Sequence[str], merge: Merge, publish: Publish) -> Step:
+        """A step that carries ``merge(previous rows, records, batch id, time settled)`` along and publishes it."""
+        carry = Carry(self.job.add_state(name, schema), self._hold_millis, _is_tick())
+        # All steps of a job place the records alike, so the first one keeps the log.
+        log, self._unclaimed_log = self._unclaimed_log, None
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            def merge_batch(previous: DataFrame, settled: int) -> DataFrame:
+                return merge(previous, self._placed(batch, settled).select(*columns), batch_id, settled)
+
+            def log_overdue() -> None:
+                own_interval = interval_end("modified_at", self.job.settings.interval_millis)
+                overdue = self._placed(batch, progress.settled_before).where(F.col("time_millis") > own_interval)
+                if overdue.count():
+                    by_file = overdue.groupBy(*_ORIGIN, *ELEMENT_INTERVAL)
+                    log.append(batch_id, by_file.agg(F.count("*").alias("records")))
+
+            rows, progress = carry.advance(batch_id, merge_batch)
+            side_by_side(batch.sparkSession, lambda: publish(rows, progress), *([log_overdue] if log else []))
+
+        return Step([*columns, *_ORIGIN], on_batch)
+
+    def _placed(self, batch: DataFrame, settled: int) -> DataFrame:
+        """Move the records of a settled interval to the newest one, and hold the tick back to the batch's files.
+
+        A batch of limited size may have left later files waiting, and the clock must not overtake them.
+        """
+        time = F.col("time_millis")
+        if self._ticks is not None:
+            reached = batch.where(~_is_tick() & (time > settled)).agg(F.max(time)).scalar()
+            time = F.when(_is_tick(), F.least(time, reached)).otherwise(time)
+        return batch.withColumn("time_millis", F.when(time > settled, time).otherwise(settled + self._hold_millis))
+
+
+def track_counters(arrivals: Arrivals, publish: Publish) -> Step:
     """Add each batch of placed records to the counters, and ``publish`` the recent ones.
 
     These are the unsettled intervals, a sliding baseline's length before them, and each element's last interval
     before that, however old.
     """
-    settings = job.settings
-    carry = Carry(job.add_state("counters", schemas.INTERVAL_COUNTERS), arrival_hold_millis(settings), _is_tick())
+    settings = arrivals.job.settings
     baseline_millis = (settings.window_size - 1) * settings.interval_millis
 
-    def on_batch(records: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            added = count_records(not_before_settled(records, settled, settings), settings)
-            following = F.lead("time_millis").over(Window.partitionBy(*ELEMENT).orderBy("time_millis"))
-            return (
-                previous.unionByName(added)
-                .repartition(*ELEMENT)
-                .groupBy(*ELEMENT_INTERVAL)
-                .agg(*(F.sum(name).alias(name) for name in COUNTERS))
-                .withColumn("_next", following)
-                .where(F.col("_next").isNull() | (F.col("_next") > settled - baseline_millis))
-                .drop("_next")
-            )
-
-        recent, progress = carry.advance(batch_id, merge)
+    def merge(previous: DataFrame, records: DataFrame, _: int, settled: int) -> DataFrame:
+        following = F.lead("time_millis").over(Window.partitionBy(*ELEMENT).orderBy("time_millis"))
+        return (
+            sum_counters(previous.unionByName(count_records(records, settings)).repartition(*ELEMENT))
+            .withColumn("_next", following)
+            .where(F.col("_next").isNull() | (F.col("_next") > settled - baseline_millis))
+            .drop("_next")
+        )
+
+    def publish_counters(recent: DataFrame, progress: Progress) -> None:
         publish(recent.where(~_is_tick()), progress)
 
-    return Step([*ELEMENT_INTERVAL, "state", "duration"], on_batch)
+    columns = [*ELEMENT_INTERVAL, "state", "duration"]
+    return arrivals.step("counters", schemas.INTERVAL_COUNTERS, columns, merge, publish_counters)
 
 
-def track_sessions(job: LiveJob, publish: Publish) -> Step:
-    """Merge each batch of parsed lines into the table of open sessions, and ``publish`` these.
+def track_sessions(arrivals: Arrivals, publish: Publish) -> Step:
+    """Apply each batch of parsed lines to the sessions, and ``publish`` how many are open on each element.
 
-    A closed session is remembered until its interval has settled, since the rest of that interval may still come.
+    A batch writes only the sessions that it mentions. It looks up what they were before, and moves the elements'
+    counts by one for each that opened, moved or closed. A closed session is remembered at least until its interval
+    has settled, since the rest of that interval may still come.
     """
-    settings = job.settings
-    carry = Carry(job.add_state("sessions", _DECIDING_LINES), arrival_hold_millis(settings), _is_tick())
+    order = by_arrival(tie_break="line")
 
-    def on_batch(records: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            unsettled = F.col("time_millis") > settled
-            kept = previous.where(is_active() | unsettled).withColumn("line", F.when(unsettled, F.col("line")))
-            arrived = not_before_settled(records, settled, settings)
-            return last_per_key(kept.unionByName(arrived), ["session_id"], by_arrival(tie_break="line"))
+    def deciding(lines: DataFrame) -> DataFrame:
+        return last_per_key(lines, ["session_id"], order)
 
-        deciding, progress = carry.advance(batch_id, merge)
-        publish(deciding.where(is_active()).select(*SESSION_COLUMNS), progress)
+    sessions = arrivals.job.add_deltas("_state/deciding", _DECIDING_LINES, deciding)
 
-    return Step([*SESSION_COLUMNS, "time_millis", "last_update", "state", "line"], on_batch)
+    def merge(counts: DataFrame, lines: DataFrame, batch_id: int, settled: int) -> DataFrame:
+        unsettled = F.col("time_millis") > settled
 
+        def still_needed(rows: DataFrame) -> DataFrame:
+            return rows.where(is_active() | unsettled).withColumn("line", F.when(unsettled, F.col("line")))
 
-def arrival_hold_millis(settings: Settings) -> int:
-    """An interval has settled when the newest one ends this much later."""
-    return settings.interval_millis + settings.file_delay_seconds * 1000
+        earlier = sessions.before_batch(batch_id, still_needed)
+        mentioned = sessions.add(batch_id, deciding(lines))
+        changes = _count_changes(earlier.join(mentioned.select("session_id"), "session_id", "left_semi"), mentioned)
+        totals = F.max("time_millis").alias("time_millis"), F.sum("sessions").alias("sessions")
+        return counts.unionByName(changes).groupBy(*ELEMENT).agg(*totals).where((F.col("sessions") > 0) | unsettled)
 
+    def publish_counts(counts: DataFrame, progress: Progress) -> None:
+        time = F.lit(progress.current).cast("bigint").alias("time_millis")
+        publish(counts.where(F.col("sessions") > 0).select(time, *ELEMENT, "sessions"), progress)
 
-def not_before_settled(records: DataFrame, settled: int, settings: Settings) -> DataFrame:
-    """Move the records of a file whose interval has settled to the newest one."""
-    time = F.col("time_millis")
-    newest = settled + arrival_hold_millis(settings)
-    return records.withColumn("time_millis", F.when(time > settled, time).otherwise(newest))
+    columns = [*SESSION_COLUMNS, "time_millis", "last_update", "state", "line"]
+    return arrivals.step("session_counts", schemas.SESSION_COUNTS, columns, merge, publish_counts)
 
 
 def _is_tick() -> Column:
     return F.col("bras").isNull()
+
+
+def _count_changes(earlier: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """For each mentioned session, -1 where it was open before and +1 where it is open now."""
+    line = F.struct(*by_arrival(tie_break="line"), *ELEMENT, is_active().cast("bigint").alias("open"))
+    both = earlier.select("session_id", line.alias("old"), line.alias("any")).unionByName(
+        mentioned.select("session_id", line.alias("any")), allowMissingColumns=True
+    )
+
+    def side(deciding: Column, sign: int) -> Column:
+        return F.struct(*(deciding[x].alias(x) for x in ELEMENT_INTERVAL), (sign * deciding["open"]).alias("sessions"))
+
+    sides = F.array(side(F.max("old"), -1), side(F.max("any"), 1))
+    return both.groupBy("session_id").agg(sides.alias("sides")).select(F.inline("sides"))

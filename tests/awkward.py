@@ -68,9 +68,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "line_activity": _with_repeats(dice, activity),
         "ip_lookups": [(number, dice.rarely([None], _address(dice)), _time(dice)) for number in range(300)],
         "element_masks": [_mask(dice, number) for number in range(40)],
+        "delayed_feed": [_relayed_line(dice, number, row) for number, row in enumerate(_records(dice, 900))],
     }
 
 
+def _relayed_line(dice: _Dice, number: int, row: dict) -> tuple:
+    modified_at = row["arrived_at"] - timedelta(seconds=dice.choice([0, 0, 0.000001, 20, 120, -600, 30 * 86_400]))
+    return number, f"{modified_at} {row['arrived_at']}", modified_at, row["arrived_at"], _line(dice, row)
+
+
 def _with_repeats(dice: _Dice, rows: list) -> list:
     return rows + dice.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
 

@@ -10,6 +10,7 @@ from linepulse.operators.skew import MIN_ROWS_OPTION
 from linepulse.session import build_session
 from linepulse.settings import Settings
 from linepulse.sources.folders import Folder
+from linepulse.sources.sinks import MOST_DELTAS_OPTION
 from linepulse.sources.stores import ResultStore, open_store
 from linepulse.sources.tables import TABLES
 from tests.awkward import awkward_tables
@@ -18,7 +19,7 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, in which a few dozen rows are enough to make a key hot."""
+    """A session far from UTC, in which a few dozen rows make a key hot and state is folded every other batch."""
     work = tmp_path_factory.mktemp("spark")
     options = {
         "spark.sql.shuffle.partitions": "8",
@@ -28,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
         "spark.ui.showConsoleProgress": "false",
         MIN_ROWS_OPTION: "30",
+        MOST_DELTAS_OPTION: "2",
     }
     session = build_session("tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -38,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 _PAIRING_OR_PER_ROW_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 _WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
@@ -18,3 +22,17 @@ def plan_of(result: DataFrame) -> str:
 def assert_parallel_plan(result: DataFrame) -> None:
     plan = plan_of(result)
     assert not _PAIRING_OR_PER_ROW_PYTHON.search(plan) and not _WINDOW_IN_ONE_TASK.search(plan), plan
+
+
+@contextmanager
+def checking_written_plans() -> Iterator[None]:
+    """Hold every table that is written to the same standard, in a stream's batch or on the way to a result."""
+    writer = ClassicFrame.write
+
+    def checked_writer(rows: DataFrame):
+        assert_parallel_plan(rows)
+        return writer.fget(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(checked_writer))
+        yield

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -28,7 +29,7 @@ def settings_file(tmp_path: Path, text: str) -> str:
 
 def test_the_example_settings_are_the_defaults():
     example = Path(__file__).parents[1] / "conf" / "linepulse.properties"
-    assert Settings(interval_seconds=1, window_size=9, idle_ticks=True).updated_from(example) == DEFAULTS
+    assert Settings(interval_seconds=1, window_size=9, idle_ticks=False).updated_from(example) == DEFAULTS
 
 
 def test_settings_ignore_comments_and_report_unknown_keys(tmp_path, caplog):
@@ -97,7 +98,67 @@ def test_a_job_for_typed_records_follows_the_text_feed(spark, tmp_path, folder):
     inbox.drop_lines(500, [line(last_update="2024/01/01 00:00:05"), line(session_id="s3", last_update="soon")])
     folder.create()
     main(["follow", "active-sessions", inbox.path, folder.path, "--once", "--text"])
-    assert_rows(SnapshotTable(folder / "sessions", "session_id string").read(), [("s2",)])
+    main(["read", "active-sessions", "sessions", folder.path, "--save", str(tmp_path / "open")])
+    assert_rows(spark.read.parquet(str(tmp_path / "open")).select("session_id"), [("s2",)])
+
+
+def test_backfilled_rows_reach_the_dashboard_queries_on_the_live_store(spark, tmp_path, folder):
+    def view(name: str):
+        main(["dashboard", name, folder.path, "--now-millis", str(millis(900)), "--save", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    inbox, recorded = Inbox(spark, tmp_path / "inbox"), Inbox(spark, tmp_path / "archive")
+    inbox.drop_lines(601, [line()] * 12)
+    inbox.drop_lines(721, [line()] * 24)
+    recorded.drop_lines(0, [line(last_update="01.01.2024 00:01")] * 6)
+    folder.create()
+    main(["follow", "health", inbox.path, folder.path, "--once"])
+    main(["backfill", recorded.path, folder.path, "--time-format", "dd.MM.yyyy HH:mm"])
+
+    bras, node = "10.0.0.4", "10.0.0.4/1"
+    assert_rows(view("drilldown"), [(1, node, 780, 0.05), (2, node, 180, 0.1), (3, node, 60, 0.2)])
+    assert_rows(view("pivot"), [(60, None, None, None, 0)])
+    assert_rows(view("tree"), [(node, bras, 1), (bras, "Global", 0), ("Global", None, 0)])
+    assert_rows(view("freshness"), [(bras, node, millis(840), 60), (None, None, millis(840), 60)])
+
+
+def test_a_job_adds_to_database_tables_that_have_their_own_column_names(spark, tmp_path, folder, capsys):
+    # Derby runs embedded in Spark's own process, in memory.
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    sql = getattr(spark.sparkContext._jvm, "java.sql.DriverManager").getConnection(url).createStatement()
+    keys = "node VARCHAR(40), server VARCHAR(20), endMillis BIGINT"
+    sql.execute(f"CREATE TABLE CDRSTATS ({keys}, rate FLOAT, rateChange FLOAT, starts FLOAT, stops FLOAT, note INT)")
+    sql.execute(f"CREATE TABLE SESSIONS ({keys}, online BIGINT)")
+    sql.execute(f"INSERT INTO CDRSTATS VALUES ('10.0.0.4/1', '10.0.0.4', {millis(240)}, 2.5, 0, 1, 0, 7)")
+    text = f"databaseURL = {url}\nsessionsColumns = endMillis, server, node, online\n"
+    text += "statisticsColumns = endMillis, server, node, rate, rateChange, starts, stops"
+    inbox, settings = Inbox(spark, tmp_path / "inbox"), ["--settings", settings_file(tmp_path, text)]
+    inbox.drop_lines(1, [line()] * 6)
+    folder.create()
+    main([*settings, "follow", "health", inbox.path, folder.path, "--once"])
+    main([*settings, "report", "rate-history", folder.path, "--dslam", "10.0.0.4/1", "--now-millis", str(millis(240))])
+    main([*settings, "report", "sessions", folder.path])
+    history, sessions = map(json.loads, capsys.readouterr().out.splitlines())
+    assert history["cdrRates"] == [[120, 0.05], [0, 2.5]] and sessions["sessionsPerBras"] == [["10.0.0.4", 1]]
+
+
+def test_tables_in_a_folder_refuse_other_column_names(folder):
+    FolderStore(folder, Settings(sessions_columns=("a", "b", "c", "d"))).create()
+    with pytest.raises(SettingsError, match="has the columns a,b,c,d"):
+        FolderStore(folder).read(SESSIONS_TABLE)
+
+
+def test_the_mask_job_takes_hand_edited_lists_and_reports_bad_entries(spark, tmp_path, folder):
+    inbox, lists = Inbox(spark, tmp_path / "inbox"), tmp_path / "state.properties"
+    elements = [("10.0.0.4", 1), ("10.0.0.4", 2), ("10.0.0.4", 3), ("10.0.0.9", 1)]
+    inbox.drop_lines(1, [line(bras=bras, nas_port=vlan << 12) for bras, vlan in elements])
+    lists.write_text("# today\nbrokenVLAN = 02, two,\nbrokenBRAS = 9\nbrokenDSLAM = 10.0.0.4/3\nbrokenVALN = 1")
+    folder.create()
+    main(["follow", "mask", inbox.path, folder.path, "--once", "--text", "--masks", str(lists)])
+    counts = SnapshotTable(folder / "counts", "dslam string, masked bigint").read()
+    assert_rows(counts, [("10.0.0.4/1", 0), ("10.0.0.4/2", 1), ("10.0.0.4/3", 1), ("10.0.0.9/1", 1)])
+    faulty = SnapshotTable(folder / "faulty_masks", "entry string, status string").read()
+    assert_rows(faulty, [("two", "unreadable"), ("1", "unknown_kind")])
 
 
 def test_recorded_files_are_replayed_by_their_own_times_but_not_twice(spark, tmp_path, folder):
@@ -161,12 +222,13 @@ def test_exported_records_can_be_sliced_and_followed(spark, tmp_path, folder, ca
     assert "|b/1  |2 " in capsys.readouterr().out
 
 
-def test_the_result_tables_are_loaded_purged_and_dropped(tmp_path, folder):
+def test_the_result_tables_are_loaded_purged_and_dropped(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, stats_history=[], session_counts=[(1, "b", "b/1", 4), (2, "b", "b/1", 5)])
     folder.create()
     main(["tables", "load", folder.path, "--data-dir", data_dir])
     main(["tables", "purge", folder.path])
     assert_rows(FolderStore(folder).read(SESSIONS_TABLE), [(2, "b", "b/1", 5)])
+    assert spark.read.parquet((folder / SESSIONS_TABLE).path).count() == 1
     main(["tables", "drop", folder.path])
     assert not FolderStore(folder).exists(SESSIONS_TABLE)
 

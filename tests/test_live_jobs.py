@@ -103,6 +103,7 @@ def test_a_slightly_delayed_file_corrects_its_interval_and_an_overdue_one_counts
         [(millis(9120), 20 / 120, 0), (millis(9240), 35 / 120, 0.75)],
     )
     assert_rows(store.read(SESSIONS_TABLE), [(millis(9240), *ELEMENT, 25)])
+    assert_rows(job.read("overdue").select("file_name", "time_millis", "records"), [("2.txt", millis(9240), 5)])
 
 
 def test_the_console_prints_the_first_twenty_nodes_in_order(inbox, folder, capsys):

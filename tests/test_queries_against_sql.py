@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from linepulse.plans.catalog import QUERIES
 from tests.compare import assert_matches_sql
-from tests.explain import assert_parallel_plan
+from tests.explain import assert_parallel_plan, checking_written_plans
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
 
@@ -24,9 +25,10 @@ def comparisons(request, spark):
         assert_parallel_plan(result)
         assert_matches_sql(result, QUERIES[name].sql, data_dir)
 
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(compare, name) for name in STATED_IN_SQL if name in selected}
-    pool.shutdown(cancel_futures=True)
+    with checking_written_plans() if request.param == "awkward_dir" else nullcontext():
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {name: pool.submit(compare, name) for name in STATED_IN_SQL if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)

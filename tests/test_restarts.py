@@ -6,6 +6,7 @@ the job is built anew, and one batch crashes after its writes, so that it is run
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -37,22 +38,24 @@ CRASHING_BATCH = 3
 
 
 def captured(row: tuple) -> str:
-    _, file_name, arrived_at, text = row
-    return f"{(arrived_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)}\t{quote_plus(file_name)}\t{text}"
+    _, file_name, *times, text = row
+    micros = ((time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in reversed(times))
+    return f"{' '.join(map(str, micros))}\t{quote_plus(file_name)}\t{text}"
 
 
-def rough_replay(table: str, new_folder):
-    def replayed(spark, data_dir, build, *_):
-        work: Path = new_folder()
+def rough_replay(usual_table: str, root: Path):
+    def replayed(spark, data_dir, build, *_, table=usual_table):
+        work = root / uuid.uuid4().hex
         inbox, folder = Inbox(spark, work / "inbox"), Folder(spark, str(work / "job"))
-        rows = sql_rows(f"SELECT * FROM {table} ORDER BY arrived_at, 1", data_dir)
-        stream = follow_lines(inbox, captured=True) if table == "cdr_lines" else follow_records(inbox)
+        clock = "visible_at" if table == "delayed_feed" else "arrived_at"
+        rows = sql_rows(f"SELECT * FROM {table} ORDER BY {clock}, 1", data_dir)
+        stream = follow_records(inbox) if table == "cdr_records" else follow_lines(inbox, captured=True)
         for number in range(len(CUTS) - 1):
             part = rows[int(CUTS[number] * len(rows)) : int(CUTS[number + 1] * len(rows))]
-            if table == "cdr_lines":
-                inbox.drop_lines(number, map(captured, part))
-            else:
+            if table == "cdr_records":
                 inbox.drop_records(part)
+            else:
+                inbox.drop_lines(number, map(captured, part))
             job = build(stream, folder)
             if number == CRASHING_BATCH:
                 job.crashes = True
@@ -81,11 +84,11 @@ def rough_runs(request, spark, awkward_dir, tmp_path_factory):
         assert_matches_sql(QUERIES[name].run(spark, awkward_dir), QUERIES[name].sql, awkward_dir)
 
     selected = {item.callspec.params["name"] for item in request.session.items if "rough_runs" in item.fixturenames}
-    folders = [tmp_path_factory.mktemp("rough") for _ in selected]
+    root = tmp_path_factory.mktemp("rough")
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
         patch.setattr(LiveJob, "add_query", add_crashing_query)
-        patch.setattr(live_feed, "_replayed", rough_replay("cdr_lines", folders.pop))
-        patch.setattr(live_records, "_replayed", rough_replay("cdr_records", folders.pop))
+        patch.setattr(live_feed, "_replayed", rough_replay("cdr_lines", root))
+        patch.setattr(live_records, "_replayed", rough_replay("cdr_records", root))
         yield {name: pool.submit(compare, name) for name in REPLAYED if name in selected}
 
 
@@ -100,10 +103,9 @@ def test_live_and_batch_results_agree_under_other_settings(spark, awkward_dir, f
     counters = health.count_records(in_intervals(parsing.valid_records(lines), settings), settings)
 
     store = FolderStore(folder / "store")
-    with Replay.of_lines(lines, deliveries=30) as replay:
-        replay.play(feed_jobs.statistics_job(replay.stream, store, folder / "statistics", settings))
+    with Replay.of_lines(lines, deliveries=8) as replay:
+        scores = feed_jobs.scores_job(replay.stream, folder / "scores", settings)
+        replay.play(feed_jobs.statistics_job(replay.stream, store, folder / "statistics", settings), scores)
+    assert len(scores.outputs["scores"].folder.numbers("batch")) == 8
     assert_rows(store.read(STATISTICS_TABLE), health.health_measures(counters, settings).collect())
-
-    with Replay.of_lines(lines, deliveries=30) as replay:
-        job = replay.play(feed_jobs.scores_job(replay.stream, folder / "scores", settings))
-    assert_rows(job.read("scores"), anomalies.sigma_scores(counters, settings).collect())
+    assert_rows(scores.read("scores"), anomalies.sigma_scores(counters, settings).collect())

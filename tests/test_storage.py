@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 from linepulse import schemas
 from linepulse.jobs import files, maintenance
 from linepulse.operators import archive, parsing
+from linepulse.sources import folders
 from linepulse.sources.feed import read_archive
 from linepulse.sources.scratch import scratch_folder
 from linepulse.sources.sinks import BatchLog, SnapshotTable
-from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE
+from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
 from tests.compare import assert_rows
+from tests.explain import plan_of
 from tests.rows import Inbox, at, frame, line, millis, record
 
 DAY = 86_400
@@ -30,14 +34,50 @@ def names_in(folder) -> list[str]:
     return sorted(path.name for path in Path(folder.path).iterdir())
 
 
-def test_a_run_removes_only_the_versions_it_wrote(spark, folder):
-    SnapshotTable(folder, "id bigint").replace(spark.range(1))
-    (folder / "notes").create()
+def test_a_run_deletes_only_its_own_versions_and_shelves_those_of_earlier_runs(spark, folder, monkeypatch):
     table = SnapshotTable(folder, "id bigint")
-    for _ in range(5):
+    spark.range(1).write.parquet((folder / "version=0").path)
+    (folder / "notes").create()
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(folders, "_MADE_BY_THIS_RUN", "_made-by-another")
+        table.replace(spark.range(1, 2))
+    for _ in range(4):
         table.replace(table.read().select((F.col("id") + 1).alias("id")))
     assert_rows(table.read(), [(5,)])
-    assert names_in(folder) == ["notes", "version=0", "version=3", "version=4", "version=5"]
+    assert names_in(folder) == [folders.SUPERSEDED, "notes", "version=0", "version=3", "version=4", "version=5"]
+    [shelved] = names_in(folder / folders.SUPERSEDED)
+    assert shelved.startswith("version=1-") and list(Path(folder.path, folders.SUPERSEDED, shelved).glob("*.parquet"))
+
+
+def test_a_finished_day_is_folded_and_a_time_limit_prunes_days(spark, folder):
+    store = FolderStore(folder)
+    store.create()
+    times = [millis(seconds) for seconds in (*range(120, 1320, 120), DAY, DAY + 120)]
+    for batch_id, pair in enumerate(pairwise(times)):
+        rows = frame(spark, schemas.STATISTICS, [(time, "b", "b/1") for time in pair])
+        store.append_statistics("job", batch_id, rows, settled_millis=pair[0])
+    assert_rows(store.read(STATISTICS_TABLE).select("time_millis"), zip(times))
+    assert names_in(folder / STATISTICS_TABLE / "version=0" / f"day={millis(0)}") == ["segment=base.0"]
+    recent = store.read(STATISTICS_TABLE, since_millis=millis(DAY))
+    assert_rows(recent.select("time_millis"), [(millis(DAY + 120),)])
+    assert re.search(rf"PartitionFilters: \[[^]]*day#\w+ >= {millis(DAY)}", plan_of(recent))
+
+
+def test_streams_that_share_a_table_restate_only_their_own_rows(spark, store):
+    def rows(*rates: tuple):
+        return frame(spark, schemas.STATISTICS, [(time, "b", "b/1", rate) for time, rate in rates])
+
+    store.create()
+    store.replace(STATISTICS_TABLE, rows((2, 1.0), (2, None), (9, 1.0)))
+    for writer in ("one", "one", "other"):
+        store.append_statistics(writer, 0, rows((1, 1.0), (2, 1.0)), settled_millis=1)
+    store.append_statistics("one", 1, rows((2, 5.0), (3, 5.0)), settled_millis=2)
+    wanted = [(1, 1), (1, 1), (2, 1), (2, 1), (2, None), (2, 5), (3, 5), (9, 1)]
+    assert_rows(store.read(STATISTICS_TABLE).select("time_millis", "cdr_rate"), wanted)
+    store.upsert_statistics(rows((1, 7.0), (3, 7.0)))
+    store.append_statistics("other", 1, rows(), settled_millis=9)
+    wanted = [(1, 7), (2, 1), (2, None), (2, 5), (3, 7), (9, 1)]
+    assert_rows(store.read(STATISTICS_TABLE).select("time_millis", "cdr_rate"), wanted)
 
 
 def test_pending_rows_last_until_the_next_batch_and_a_batch_counts_once(spark, folder):
@@ -109,25 +149,20 @@ def test_a_repeated_or_failed_merge_leaves_the_same_sessions(spark, folder):
     assert names_in(folder) == ["version=0", "version=1", "version=2"]
 
 
-def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, folder):
+def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, store, folder, tmp_path):
     element = ("10.0.0.4", "10.0.0.4/1")
     stored = [(millis(seconds), *element, 9.0) for seconds in (120, 120, 240, DAY + 120)]
-    history = maintenance.history_table(folder / "history")
-    maintenance.add_to_history(history, frame(spark, schemas.STATISTICS, stored))
+    store.create()
+    store.replace(STATISTICS_TABLE, frame(spark, schemas.STATISTICS, stored))
     texts = [line(last_update=at(5)), line(last_update=at(400)), line(last_update="soon"), "noise"]
     for _ in range(2):
-        maintenance.backfill_statistics(history, frame(spark, "line string", zip(texts)), folder / "bad")
-    assert_rows(
-        history.read().select("time_millis", "cdr_rate", "recomputed"),
-        [
-            (millis(120), 1 / 120, True),
-            (millis(240), 9, False),
-            (millis(480), 1 / 120, True),
-            (millis(DAY + 120), 9, False),
-        ],
-    )
-    assert (history.folder / "version=2").numbers("day") == [millis(0)]
-    assert_rows(SnapshotTable(folder / "bad", "reason string").read(), [("last_update",), ("field_count",)])
+        recomputed = maintenance.backfill_statistics(store, frame(spark, "line string", zip(texts)), folder)
+    fresh, kept = [(millis(120), 1 / 120), (millis(480), 1 / 120)], [(millis(240), 9), (millis(DAY + 120), 9)]
+    assert_rows(recomputed.select("time_millis", "cdr_rate"), fresh)
+    assert_rows(store.read(STATISTICS_TABLE).select("time_millis", "cdr_rate"), fresh + kept)
+    assert_rows(SnapshotTable(folder / "lines", "reason string").read(), [("last_update",), ("field_count",)])
+    if isinstance(store, FolderStore):
+        assert [path.name for path in sorted(tmp_path.rglob("segment=*"))] == ["segment=base.2", "segment=base.0"]
 
 
 def test_compacting_again_replaces_just_the_hours_it_covers(spark, folder):
@@ -143,6 +178,7 @@ def test_ingesting_again_leaves_the_same_tables(spark, folder):
         written = files.ingest_lines(lines, folder)
     assert_rows(written.accepted.select("line_id", "dslam"), [(1, "10.0.0.4/1"), (2, "10.0.0.4/1")])
     assert_rows(written.quarantined, [(3, " noise ", "field_count")])
+    assert spark.read.parquet(folder.path).count() == 3
 
 
 def test_exported_records_parse_back_to_themselves(spark, folder):
@@ -168,6 +204,7 @@ def test_slices_lose_no_line_and_replace_those_of_an_earlier_run(spark, tmp_path
     assert_rows(written.accepted, slices.items())
     assert_rows(written.quarantined.select("line"), [("",), ("header",)])
     assert names_in(written.folder) == ["slice_no=1", "slice_no=2", "slice_no=4"]
+    assert read_archive(folder).count() == 7
 
 
 def test_slices_follow_another_time_format_in_utc(spark, folder):
