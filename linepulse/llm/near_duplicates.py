@@ -2,18 +2,21 @@
 
 1. Exact copies become one text with a count.
 2. The trees are cut at the shortest prefix that can be needed. A text that is alone in all its subtrees is done.
-3. The others are gathered into blocks of bounded size, those that share subtrees together. A text also goes to the
-   tile of its own block and any other that it shares a subtree with. So each pair has exactly one tile, and a text
+3. The others are gathered into blocks of bounded size, those that share subtrees together. A text goes to the tile
+   of its own block and any block that it shares a subtree with. So each pair has exactly one tile, and a text
    travels about once however many trees there are.
 4. Each tile climbs its sorted tries until the target recall, and verifies every candidate on the whole shingle sets.
 
 Counting the links within a group of near copies takes a comparison for each. A large group's are spread over its
-tiles, and each tile reports only a count and a representative per text.
+tiles, and each tile reports only a count and a representative per text. Where only the classes are wanted, a large
+group is first connected through a sample of its texts, and those that are then known to be one class are not compared
+with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,15 @@ from linepulse.operators.ordering import last_per_key
 
 BLOCK_TEXTS = 512
 
+Report = Callable[[np.ndarray, np.ndarray, Links], pa.Table]
+
 # A longer text takes the room of several in its block.
 _SHINGLES_PER_PLACE = 512
+# A subtree with more texts than fill this many blocks is worth connecting beforehand.
+_CROWDED_BLOCKS = 8
+_NO_CROWD = -1
 _SIGNED = "id bigint, check int, digest binary, size bigint, roots array<bigint>"
-_MEMBER_FIELDS = ["text_id", "copies", "block", "partners"]
+_BLOCKS = "text_id bigint, crowd bigint, block bigint"
 _MEMBERS = "text_id bigint, copies bigint, block bigint, partners array<bigint>, labels binary, shingles binary"
 
 
@@ -43,81 +51,124 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest(), block_tex
     A class is all that links connect, and is named after its least ``doc_id``. Words lie between ASCII white space
     and are compared unchanged, over whole texts. A text shorter than a shingle is linked to those with the same
     words, so null and empty texts form one class. Repeated rows are linked like any copies, and a row without an
-    id ranks by the hash of its text.
+    id ranks by the hash of its text. Other columns stay, and an empty table gives an empty one.
     """
+    with workspace(docs.sparkSession, "forest") as store:
+        classes = stored(_Join(docs, forest, block_texts, store).classes(), "classes")
     digest, name = unused_name(), unused_name()
-    classes, found = _classes(docs, forest, block_texts).select("digest", F.struct("*")), F.col(name)
+    by_digest, found = classes.select("digest", F.struct("*")).toDF(digest, name), F.col(name)
     columns = {"class_id": found["first"]["id"], "n_links": found["n_links"], "class_size": found["class_size"]}
-    joined = docs.withColumn(digest, _digest()).join(classes.toDF(digest, name), digest, "left")
-    return joined.withColumns(columns).drop(digest, name)
+    return docs.withColumn(digest, _digest()).join(by_digest, digest, "left").withColumns(columns).drop(digest, name)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Of each of the ``near_duplicate_classes`` the one row with the least id, unchanged."""
-    firsts = _classes(docs, forest, block_texts).where(F.col("key") == F.col("first")).select("key.*")
+    with workspace(docs.sparkSession, "forest") as store:
+        join = _Join(docs, forest, block_texts, store)
+        firsts = stored(join.classes(join.crowds()).where(F.col("key") == F.col("first")).select("key.*"), "firsts")
     keyed, key = with_key(docs)
     return last_per_key(keyed.join(firsts.toDF(*key), key, "left_semi"), key, key).drop(*key)
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Every link ``(doc_id, other_id, similarity)`` between different texts, each named by its least id."""
-
-    def pairs(text_ids: np.ndarray, _: np.ndarray, links: Links) -> pa.Table:
-        return pa.table({"a": text_ids[links.one], "b": text_ids[links.other], "similarity": links.similarity})
-
     with workspace(docs.sparkSession, "forest") as store:
-        texts = store(_distinct_texts(docs, forest))
-        members = _members(docs, texts, forest, block_texts, store)
-        linked = _search_tiles(members, forest, pairs, "a bigint, b bigint, similarity double")
+        join = _Join(docs, forest, block_texts, store)
+        linked = join.search(_pairs, "a bigint, b bigint, similarity double")
         for end in ("a", "b"):
-            linked = linked.join(texts.select(F.col("text_id").alias(end), F.col("id").alias(f"id_{end}")), end)
+            linked = linked.join(join.texts.select(F.col("text_id").alias(end), F.col("id").alias(f"id_{end}")), end)
         ends = F.least("id_a", "id_b").alias("doc_id"), F.greatest("id_a", "id_b").alias("other_id")
         return stored(linked.select(*ends, "similarity"), "pairs")
 
 
-def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Per ``digest``: its least ``key``, ``n_links``, the ``class_size``, and the ``first`` key of the class."""
-    with workspace(docs.sparkSession, "forest") as store:
-        texts = store(_distinct_texts(docs, forest))
-        members = _members(docs, texts, forest, block_texts, store)
-        summaries = _search_tiles(members, forest, _summary, "text_id bigint, leader bigint, links bigint")
-        leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
-        linked = store(summaries.groupBy("text_id").agg(F.sum("links").alias("links"), leaders))
+class _Join:
+    """``texts`` has each text once, with a ``text_id``, its ``digest``, its ``copies`` and its least key.
 
-        # Each tile has connected its own texts. What is left is to connect the leaders that one text has in several.
-        linked = linked.withColumn("a", F.col("leaders")[0])
-        merged = connected_components(linked.select("a", F.explode("leaders").alias("b"))).toDF("a", "component")
-        placed = texts.join(linked.join(merged, "a", "left"), "text_id", "left").select(
+    A table of *crowds* gives some texts a number. Texts with the same number are not compared.
+    """
+
+    def __init__(self, docs: DataFrame, forest: Forest, block_texts: int, store: Store) -> None:
+        self._rows, self._forest, self._block_texts, self._store = keyed_texts(docs), forest, block_texts, store
+        signed = self._rows.withColumn("digest", _digest()).mapInArrow(partial(_sign, forest), _SIGNED)
+        first = F.min(F.struct(*KEY, "size", "roots")).alias("first")
+        texts = signed.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
+        self.texts = store(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        entries = self.texts.select("text_id", "size", F.explode("roots").alias("root"))
+        totals = {"texts": F.count("*"), "leader": F.min("text_id")}
+        self._shared = store(_with_totals(entries, "root", having=F.col("texts") > 1, **totals))
+
+    def classes(self, crowds: DataFrame | None = None) -> DataFrame:
+        """Per ``digest``: its least ``key``, the ``n_links`` found, the ``class_size`` and its ``first`` key."""
+        placed = self.texts.join(self._components(crowds, known=crowds), "text_id", "left").select(
             "digest",
             "copies",
             F.struct(*KEY).alias("key"),
-            F.coalesce("component", "a", "text_id").alias("component"),
+            F.coalesce("component", "text_id").alias("component"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
-        classified = _with_totals(store(placed), "component", first=F.min("key"), class_size=F.sum("copies"))
-        return stored(classified.drop("component", "copies"), "classes")
+        classified = _with_totals(self._store(placed), "component", first=F.min("key"), class_size=F.sum("copies"))
+        return classified.drop("component", "copies")
+
+    def crowds(self) -> DataFrame | None:
+        """The large components that appear when the texts of crowded subtrees meet only a block's worth of them."""
+        crowded = self._shared.where(F.col("texts") > _CROWDED_BLOCKS * self._block_texts)
+        if crowded.isEmpty():
+            return None
+        is_sampled = F.pmod(F.xxhash64("text_id"), F.col("texts")) < self._block_texts
+        waiting = crowded.groupBy("text_id").agg(F.max("texts").alias("texts")).where(~is_sampled)
+        components = self._components(waiting.select("text_id", F.lit(0).alias("crowd")))
+        large = _with_totals(components, "component", having=F.col("texts") > self._block_texts, texts=F.count("*"))
+        return self._store(large.select("text_id", F.col("component").alias("crowd")))
+
+    def search(self, report: Report, schema: str, crowds: DataFrame | None = None) -> DataFrame:
+        """What ``report`` makes of each tile's text ids, their copies and their links."""
+        forest = self._forest
+        routed = last_per_key(self._rows.join(self._routes(crowds), KEY), KEY, KEY)
+        sent = routed.mapInArrow(partial(_describe, forest), _MEMBERS).withColumn("partner", F.explode("partners"))
+        tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        return tiles.drop("partners").groupBy("low", "high").applyInArrow(lambda x: _search(forest, x, report), schema)
+
+    def _components(self, crowds: DataFrame | None, known: DataFrame | None = None) -> DataFrame:
+        """The ``links`` and the ``component`` of each linked text. ``known`` crowds are connected already."""
+        summaries = self.search(_summary, "text_id bigint, leader bigint, links bigint", crowds)
+        if known is not None:
+            summaries = summaries.union(known.select("text_id", "crowd", F.lit(0)))
+        leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
+        linked = self._store(summaries.groupBy("text_id").agg(F.sum("links").alias("links"), leaders))
+        # Each tile has connected its own texts. What is left is to connect the leaders that one text has in several.
+        linked = linked.withColumn("a", F.col("leaders")[0])
+        merged = connected_components(linked.select("a", F.explode("leaders").alias("b"))).toDF("a", "merged")
+        return linked.join(merged, "a", "left").select("text_id", "links", F.coalesce("merged", "a").alias("component"))
+
+    def _routes(self, crowds: DataFrame | None) -> DataFrame:
+        """For each text that shares a subtree: its ``block``, and the ``partners`` that it has to meet."""
+        homes = self._shared.groupBy("text_id", "size").agg(F.min("leader").alias("home"))
+        if crowds is None:
+            homes = homes.withColumn("crowd", F.lit(_NO_CROWD))
+        else:
+            homes = homes.join(crowds, "text_id", "left").fillna(_NO_CROWD, "crowd")
+        fill = partial(_fill_blocks, self._block_texts * _SHINGLES_PER_PLACE)
+        filled = homes.orderBy("crowd", "home", "text_id").mapInArrow(fill, _BLOCKS)
+        placed = self._shared.join(self._store(filled.withColumn("block", F.xxhash64("crowd", "block"))), "text_id")
+
+        crowd, present = F.col("crowd"), F.col("present")
+        strangers = F.filter(present, lambda each: (each["crowd"] != crowd) | (crowd == _NO_CROWD))
+        subtrees = (
+            placed.groupBy("root")
+            .agg(F.sort_array(F.collect_set(F.struct("crowd", "block"))).alias("present"))
+            .withColumn("crowd", F.explode(F.array_distinct(present["crowd"])))
+            .select("root", "crowd", strangers["block"].alias("blocks"))
+        )
+        partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
+        met = placed.join(subtrees, ["root", "crowd"])
+        routes = met.groupBy("text_id").agg(F.min("block").alias("block"), partners)
+        return routes.join(self.texts.select("text_id", "copies", *KEY), "text_id")
 
 
 def _digest() -> Column:
     return F.unhex(F.sha1(text_or_empty()))
 
 
-def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each text once: its ``digest``, its ``copies``, its least key, its ``size`` in shingles and its ``roots``."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_slices(batches):
-            shingles, offsets = forest.shingles(batch["text"])
-            roots = forest.roots(shingles, offsets).view(np.int64).ravel()
-            columns = {"size": np.diff(offsets), "roots": arrays.lists(np.arange(len(offsets)) * forest.trees, roots)}
-            yield pa.record_batch({name: batch[name] for name in (*KEY, "digest")} | columns)
-
-    signed = keyed_texts(docs).withColumn("digest", _digest()).mapInArrow(sign, _SIGNED)
-    first = F.min(F.struct(*KEY, "size", "roots")).alias("first")
-    texts = signed.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    return texts.select(F.monotonically_increasing_id().alias("text_id"), "digest", "copies", "first.*")
-
-
 def _with_totals(rows: DataFrame, key: str, having: Column | bool = True, **totals: Column) -> DataFrame:
     """The rows with aggregates over all that have the same number in ``key``.
 
@@ -128,53 +179,45 @@ def _with_totals(rows: DataFrame, key: str, having: Column | bool = True, **tota
     return rows.join(grouped.where(F.lit(having)).withColumn(key, F.bitwise_not(key)), key)
 
 
-def _members(docs: DataFrame, texts: DataFrame, forest: Forest, block_texts: int, store: Store) -> DataFrame:
-    """The texts that share a subtree, with their ``block``, the ``partners`` of that, their labels and shingles."""
-    entries = texts.select("text_id", "size", F.explode("roots").alias("root"))
-    shared = store(_with_totals(entries, "root", F.col("texts") > 1, texts=F.count("*"), leader=F.min("text_id")))
-
-    def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, task = 0, TaskContext.get().partitionId()
-        for batch in batches:
-            offsets = used + arrays.offsets_of(np.maximum(batch["size"].to_numpy(), _SHINGLES_PER_PLACE))
-            blocks, used = offsets[:-1] // (block_texts * _SHINGLES_PER_PLACE), offsets[-1]
-            yield pa.record_batch({"text_id": batch["text_id"], "block": task << 32 | blocks})
-
-    homes = shared.groupBy("text_id", "size").agg(F.min("leader").alias("home")).orderBy("home", "text_id")
-    placed = shared.join(store(homes.mapInArrow(fill_blocks, "text_id bigint, block bigint")), "text_id")
-    met = _with_totals(placed, "root", blocks=F.sort_array(F.collect_set("block")))
-    partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
-    routes = met.groupBy("text_id").agg(F.min("block").alias("block"), partners)
-    routes = routes.join(texts.select("text_id", "copies", *KEY), "text_id")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_slices(batches):
-            shingles, offsets = forest.shingles(batch["text"])
-            labels = [row.tobytes() for row in forest.labels(shingles, offsets)]
-            ordered = map(np.sort, np.split(shingles, offsets[1:-1]))
-            sets = [hashes[arrays.group_offsets(hashes)[:-1]].tobytes() for hashes in ordered]
-            yield pa.record_batch({name: batch[name] for name in _MEMBER_FIELDS} | {"labels": labels, "shingles": sets})
-
-    return last_per_key(keyed_texts(docs).join(routes, KEY), KEY, KEY).mapInArrow(describe, _MEMBERS)
-
-
-def _search_tiles(
-    members: DataFrame, forest: Forest, report: Callable[[np.ndarray, np.ndarray, Links], pa.Table], schema: str
-) -> DataFrame:
-    """What ``report`` makes of each tile's text ids, their copies and their links."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        blocks = tile["block"].to_numpy()
-        # A tile of two blocks leaves the pairs within either to that block's own tile.
-        ranks = np.arange(len(blocks)) if tile["low"][0] == tile["high"][0] else blocks
-        labels = np.frombuffer(b"".join(tile["labels"].to_pylist()), np.uint64).reshape(-1, forest.trees)
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        links = forest.search(labels, sets, ranks[:, None] < ranks)
-        return report(tile["text_id"].to_numpy(), tile["copies"].to_numpy(), links)
-
-    sent = members.withColumn("partner", F.explode("partners")).drop("partners")
-    tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy("low", "high").applyInArrow(search, schema)
+def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.in_slices(batches):
+        shingles, offsets = forest.shingles(batch["text"])
+        roots = forest.roots(shingles, offsets).view(np.int64).ravel()
+        columns = {"size": np.diff(offsets), "roots": arrays.lists(np.arange(len(offsets)) * forest.trees, roots)}
+        yield pa.record_batch({name: batch[name] for name in (*KEY, "digest")} | columns)
+
+
+def _fill_blocks(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    used, task = 0, TaskContext.get().partitionId()
+    for batch in batches:
+        offsets = used + arrays.offsets_of(np.maximum(batch["size"].to_numpy(), _SHINGLES_PER_PLACE))
+        blocks, used = task << 32 | offsets[:-1] // capacity, offsets[-1]
+        yield pa.record_batch({"text_id": batch["text_id"], "crowd": batch["crowd"].cast(pa.int64()), "block": blocks})
+
+
+def _describe(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.in_slices(batches):
+        shingles, offsets = forest.shingles(batch["text"])
+        ordered = map(np.sort, np.split(shingles, offsets[1:-1]))
+        columns = {
+            "labels": [row.tobytes() for row in forest.labels(shingles, offsets)],
+            "shingles": [hashes[arrays.group_offsets(hashes)[:-1]].tobytes() for hashes in ordered],
+        }
+        yield pa.record_batch({name: batch[name] for name in ("text_id", "copies", "block", "partners")} | columns)
+
+
+def _search(forest: Forest, tile: pa.Table, report: Report) -> pa.Table:
+    blocks = tile["block"].to_numpy()
+    # A tile of two blocks leaves the pairs within either to that block's own tile.
+    ranks = np.arange(len(blocks)) if tile["low"][0] == tile["high"][0] else blocks
+    labels = np.frombuffer(b"".join(tile["labels"].to_pylist()), np.uint64).reshape(-1, forest.trees)
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+    links = forest.search(labels, sets, ranks[:, None] < ranks)
+    return report(tile["text_id"].to_numpy(), tile["copies"].to_numpy(), links)
+
+
+def _pairs(text_ids: np.ndarray, _: np.ndarray, links: Links) -> pa.Table:
+    return pa.table({"a": text_ids[links.one], "b": text_ids[links.other], "similarity": links.similarity})
 
 
 def _summary(text_ids: np.ndarray, copies: np.ndarray, links: Links) -> pa.Table:

@@ -66,6 +66,12 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(drop_near_duplicates(documents(spark, rows)), [rows[1], rows[3], rows[4]])
 
 
+def test_connecting_a_crowd_beforehand_leaves_the_same_rows(spark):
+    rows = list(enumerate([*families(), *(f"{prose('base', 90)} {n}" for n in range(150))]))
+    firsts = {class_id for _, class_id, _, _ in brute_force(rows)}
+    assert_rows(drop_near_duplicates(documents(spark, rows), block_texts=4), [rows[first] for first in firsts])
+
+
 def test_an_empty_table_gives_nothing(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
