@@ -22,7 +22,11 @@ _PHRASE_WORDS = 3
 
 
 class Lines(NamedTuple):
-    """The lines of many texts, blank ones left out. ``offsets`` groups them by text, ``word_offsets`` their words."""
+    """The lines of many texts, blank ones left out, grouped by text in ``offsets``.
+
+    ``word_offsets`` groups the ``word_slots`` by line. A word counts once there, or repeating a good word would
+    outweigh all that speaks against a line.
+    """
 
     features: np.ndarray
     starts: np.ndarray
@@ -68,8 +72,14 @@ class LineReader:
         ]
         traits = [np.log(counts), np.log(mean(sizes)), kinds[starts] == UPPER, kinds[ends - 1] == _FULL_STOP]
         features = np.column_stack([*map(np.sqrt, shares), *traits]).astype(np.float32)
-        slots, lengths = (hashes % WORD_SLOTS).astype(np.int32), ends - starts
-        return Lines(features, starts - text_offsets[arrays.owners(offsets)], lengths, slots, word_offsets, offsets)
+        in_text = starts - text_offsets[arrays.owners(offsets)]
+        return Lines(features, in_text, ends - starts, *_distinct_slots(hashes, word_offsets), offsets)
+
+
+def _distinct_slots(hashes: np.ndarray, word_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    held = np.sort(arrays.owners(word_offsets) * WORD_SLOTS + (hashes % WORD_SLOTS).astype(np.int64))
+    lines, slots = np.divmod(held[arrays.group_offsets(held)[:-1]], WORD_SLOTS)
+    return slots.astype(np.int32), np.searchsorted(lines, np.arange(len(word_offsets)))
 
 
 def _kind_shares(kinds: np.ndarray, starts: np.ndarray) -> np.ndarray:
