@@ -1,68 +1,43 @@
 """The main text of web pages, found by scoring the element tree.
 
-Page furniture is pruned by its tags, roles and class names. Each remaining paragraph earns points for its length and
-its commas and passes them on to its ancestors, less with every level. An element's points are discounted by the share
-of its text that lies in links. The best container is kept, with those of its siblings that read like more of the same.
-Pages are independent, so nothing is shuffled.
+Each paragraph outside the page's furniture earns points for its length and its commas and passes them on to its
+ancestors, less with every level. An element's points are discounted by the share of its text that lies in links. The
+best container is kept, with those of its siblings that read like more of the same. Pages are independent, so nothing
+is shuffled.
 """
 
 from __future__ import annotations
 
-import re
-from typing import NamedTuple
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.corpus import text_or_empty
 from linepulse.llm.html_tree import HEADINGS, Element, Page
+from linepulse.llm.page_furniture import ARTICLE_TAGS, POST_WORDS, Paragraph, names_of, paragraphs_without_furniture
 
-# Tags, and words in a class, id or role, that mark what is not the article, and words that mark what is.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_ARTICLE_TAGS = frozenset({"article", "main"})
+_ARTICLE_WORDS = POST_WORDS | {"body", "content", "main", "text"}
 # Elements that are a paragraph, or a part of a list or table, and never the container of an article.
 _PARTS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre tbody thead tr ul".split())
 
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# A class such as "has-sidebar" or "tag-cookies" tells about the element, and not what it is.
-_REMARKS = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_][\w-]*")
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-
+# The shares of a paragraph's points that reach its container and the next ancestors of that.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 _MOST_LENGTH_POINTS = 3
-_ARTICLE_BONUS = 2
+_BONUS = 2
 _SIBLING_SHARE = 0.2
-_SIBLING_CHARS = 80
+_PROSE_CHARS = 80
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.8
 
 
-class _Paragraph(NamedTuple):
-    text: str
-    element: int
-    link_chars: int
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row with ``text``, the article in its whole ``html``, and ``n_chars``, the code points of that.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
     order by an empty line. A page that is null, empty or all furniture has an empty text. Of containers with equal
-    scores the first wins. Rows are handled one by one, so repeated rows stay.
+    scores the first wins. Rows are handled one by one, so repeated rows and other columns stay.
     """
     text = F.arrow_udf(_main_texts, "string")(text_or_empty("html").cast("binary"))
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -74,93 +49,41 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _main_text(html: str) -> str:
     page = Page(html)
-    names = [_names(element) if element.attributes else frozenset() for element in page.elements]
-    paragraphs = _paragraphs(page, _furniture(page, names))
-    kept = _Scores(page.elements, names, paragraphs).kept_elements()
+    names = [names_of(element) for element in page.elements]
+    paragraphs = paragraphs_without_furniture(page, names)
+    kept = _ScoredTree(page.elements, names, paragraphs).kept_elements()
     return "\n\n".join(paragraph.text for paragraph in paragraphs if kept[paragraph.element])
 
 
-def _names(element: Element) -> frozenset[str]:
-    values = _REMARKS.sub("", " ".join(_NAMES.findall(element.attributes)))
-    return frozenset(word.lower() for word in _WORDS.findall(values))
-
-
-def _furniture(page: Page, names: list[frozenset[str]]) -> list[bool]:
-    """Whether each element is, or lies in, something other than the article."""
-    wrappers = _wrappers(page)
-    pruned, in_article = [False], [False]
-    for number, element in enumerate(page.elements[1:], 1):
-        tag, attributes, inside = element.tag, element.attributes, in_article[element.parent]
-        is_page_header = not inside and (tag == "header" or "header" in names[number])
-        is_hidden = attributes and (_HIDDEN.search(attributes) or "hidden" in _QUOTED.sub("", attributes).split())
-        is_named = not _FURNITURE_WORDS.isdisjoint(names[number]) and page.elements[element.block].tag != "pre"
-        is_furniture = tag in _FURNITURE_TAGS or tag == "form" or is_page_header or is_hidden or is_named
-        pruned.append(pruned[element.parent] or bool(is_furniture and number not in wrappers))
-        in_article.append(inside or tag in _ARTICLE_TAGS)
-    return pruned
-
-
-def _wrappers(page: Page) -> set[int]:
-    """The elements that hold the page as a whole, whatever they are called; some sites put it all in a form."""
-    elements, wrappers = page.elements, {0}
-    sizes = [0] * len(elements)
-    for run in page.runs:
-        for text, number, _ in run:
-            sizes[number] += len(text)
-    total, holds_title = sum(sizes), set()
-    for number in range(len(elements) - 1, 0, -1):
-        element = elements[number]
-        sizes[element.parent] += sizes[number]
-        if element.tag == "h1" or number in holds_title:
-            holds_title.add(element.parent)
-        is_layout = element.tag == "form" or (element.tag == "div" and number in holds_title)
-        if element.tag in ("body", "main") or number in wrappers or (is_layout and sizes[number] > 0.8 * total > 200):
-            wrappers |= {number, element.parent}
-    return wrappers
-
-
-def _paragraphs(page: Page, pruned: list[bool]) -> list[_Paragraph]:
-    paragraphs = []
-    for run in page.runs:
-        fragments = [fragment for fragment in run if not pruned[fragment[1]]]
-        if text := " ".join("".join(text for text, _, _ in fragments).split()):
-            link_chars = sum(len(text.strip()) for text, _, is_link in fragments if is_link)
-            paragraphs.append(_Paragraph(text, page.elements[fragments[0][1]].block, min(link_chars, len(text))))
-    return paragraphs
-
-
-class _Scores:
-    """For each element of a page: the characters under it, their link density, and its score."""
-
-    def __init__(self, elements: list[Element], names: list[frozenset[str]], paragraphs: list[_Paragraph]) -> None:
-        self.elements = elements
+def _points(text: str) -> float:
+    for_length = min(len(text) / _PARAGRAPH_CHARS, 1) + min(len(text) // _CHARS_PER_POINT, _MOST_LENGTH_POINTS)
+    return for_length + text.count(",") + text.count("，") + text.count("、")
+
+
+class _ScoredTree:
+    """The elements of a page, by their numbers, with the characters under each, their link density and a score.
+
+    A container counts double if it calls itself the article, and again if the text after the title begins in it.
+    """
+
+    def __init__(self, elements: list[Element], names: list[frozenset[str]], paragraphs: list[Paragraph]) -> None:
+        self.elements, self.paragraphs = elements, paragraphs
         self.parents = [elements[element.parent].block for element in elements]
-        self.chars, links, points = [0] * len(elements), [0] * len(elements), [0.0] * len(elements)
-        containers = [0]
+        self.containers = [0]
         for number, element in enumerate(elements[1:], 1):
             is_container = element.block == number and element.tag not in _PARTS
-            containers.append(number if is_container else containers[element.parent])
-
-        for text, number, link_chars in paragraphs:
-            self.chars[number] += len(text)
-            links[number] += link_chars
-            earned = min(len(text) / _PARAGRAPH_CHARS, 1) + min(len(text) // _CHARS_PER_POINT, _MOST_LENGTH_POINTS)
-            earned += text.count(",") + text.count("，") + text.count("、")
-            number = containers[number]
-            for share in _SHARES:
-                points[number] += earned * share
-                if not number:
-                    break
-                number = containers[self.parents[number]]
-        for number in range(len(elements) - 1, 0, -1):
-            self.chars[self.parents[number]] += self.chars[number]
-            links[self.parents[number]] += links[number]
-
+            self.containers.append(number if is_container else self.containers[element.parent])
+        self.chars = self._totals([len(paragraph.text) for paragraph in paragraphs])
+        links = self._totals([paragraph.link_chars for paragraph in paragraphs])
         self.densities = [linked / max(chars, 1) for linked, chars in zip(links, self.chars)]
-        self.scores = [earned * (1 - density) for earned, density in zip(points, self.densities)]
+        self.title, self.opening = self._title_and_opening()
+
+        self.scores = [points * (1 - density) for points, density in zip(self._passed_on_points(), self.densities)]
         for number, element in enumerate(elements):
-            if element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(names[number]):
-                self.scores[number] *= _ARTICLE_BONUS
+            if element.tag in ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(names[number]):
+                self.scores[number] *= _BONUS
+        if self.opening is not None:
+            self.scores[self.opening] *= _BONUS
 
     def kept_elements(self) -> list[bool]:
         """Whether each element lies in the best container or a fitting sibling, and not in a list of links there."""
@@ -174,48 +97,79 @@ class _Scores:
             if number == best:
                 kept.append(True)
             elif kept[parent]:
-                kept.append(not self._is_menu(number))
+                is_box = self.elements[number].tag in ("div", "ol", "section", "ul")
+                kept.append(not (is_box and self.densities[number] > _MENU_LINK_DENSITY))
             else:
                 kept.append(parent == self.parents[best] and self._continues(number, best, score))
         return kept
 
+    def _totals(self, amounts: list[int]) -> list[int]:
+        """For each element, the sum of an amount over all paragraphs under it."""
+        totals = [0] * len(self.elements)
+        for paragraph, amount in zip(self.paragraphs, amounts):
+            totals[paragraph.element] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.parents[number]] += totals[number]
+        return totals
+
+    def _passed_on_points(self) -> list[float]:
+        points = [0.0] * len(self.elements)
+        for paragraph in self.paragraphs:
+            earned, number = _points(paragraph.text), self.containers[paragraph.element]
+            for share in _SHARES:
+                points[number] += earned * share
+                if not number:
+                    break
+                number = self.containers[self.parents[number]]
+        return points
+
+    def _title_and_opening(self) -> tuple[int | None, int | None]:
+        """The longest top-level heading, and the container of the first prose after it."""
+        tags = [self.elements[paragraph.element].tag for paragraph in self.paragraphs]
+        headings = [index for index, tag in enumerate(tags) if tag == "h1"]
+        if not headings:
+            return None, None
+        index = max(headings, key=lambda index: len(self.paragraphs[index].text))
+        prose = (
+            self.containers[number]
+            for (text, number, link_chars), tag in zip(self.paragraphs[index:], tags[index:])
+            if tag not in HEADINGS and (tag == "p" or len(text) >= _PROSE_CHARS) and link_chars < len(text) / 2
+        )
+        return self._bare_wrapper(self.paragraphs[index].element), next(prose, None)
+
     def _whole(self, best: int) -> int:
         """The article element that the best container is a section of, or else its outermost bare wrapper."""
         number = best
         while number and self.elements[number].tag != "article":
             number = self.parents[number]
-        if number:
-            return number
-        while best and self.chars[self.parents[best]] == self.chars[best]:
-            best = self.parents[best]
-        return best
+        return number or self._bare_wrapper(best)
 
-    def _is_menu(self, number: int) -> bool:
-        is_box = self.elements[number].tag in ("div", "ol", "section", "ul")
-        return is_box and self.densities[number] > _MENU_LINK_DENSITY
+    def _bare_wrapper(self, number: int) -> int:
+        """The outermost element that holds no other text than this one."""
+        while number and self.chars[self.parents[number]] == self.chars[number]:
+            number = self.parents[number]
+        return number
 
     def _continues(self, number: int, best: int, score: float) -> bool:
-        """An element that calls itself the article is complete, but for a title above it and further articles."""
-        tag = self.elements[number].tag
+        """A container that holds the title or calls itself the article is continued only by more of its own kind."""
+        sibling, article = self.elements[number], self.elements[best]
         if self.densities[number] > _PROSE_LINK_DENSITY:
             return False
-        if self.elements[best].tag in _ARTICLE_TAGS and tag != "article":
-            return tag == "h1" and number < best
-        if tag in HEADINGS:
-            return number < best or self._leads_on(number, best, score)
-        if tag in _PARTS:
-            return self.chars[number] >= _SIBLING_CHARS or (tag == "p" and self.chars[number] >= self.chars[best] / 4)
-        return self.scores[number] >= _SIBLING_SHARE * score or self._is_twin(number, best)
-
-    def _leads_on(self, heading: int, best: int, score: float) -> bool:
-        """Whether the block after a heading is kept."""
-        for number in range(heading + 1, len(self.elements)):
-            if self.elements[number].block == number:
-                return self.elements[number].tag not in HEADINGS and self._continues(number, best, score)
-        return False
-
-    def _is_twin(self, number: int, best: int) -> bool:
-        """Whether a sibling is marked up just like the best container, as the sections of one article are."""
-        one, other = self.elements[number], self.elements[best]
-        is_alike = (one.tag, one.attributes) == (other.tag, other.attributes)
-        return is_alike and bool(one.attributes or one.tag == "section")
+        if number == self.title:
+            return number < best
+        is_alike = (sibling.tag, sibling.attributes) == (article.tag, article.attributes)
+        if is_alike and (sibling.attributes or sibling.tag in ("article", "section")):
+            return True
+        if article.tag in ARTICLE_TAGS or (self.title and self._bare_wrapper(self.parents[self.title]) == best):
+            return False
+        if sibling.tag in HEADINGS:
+            following = self._next_block(number)
+            is_body = following is not None and self.elements[following].tag not in HEADINGS
+            return is_body and (following == best or self._continues(following, best, score))
+        if sibling.tag in _PARTS:
+            return self.chars[number] >= min(_PROSE_CHARS, self.chars[best] / 4)
+        return self.scores[number] >= _SIBLING_SHARE * score
+
+    def _next_block(self, after: int) -> int | None:
+        later = range(after + 1, len(self.elements))
+        return next((number for number in later if self.elements[number].block == number), None)

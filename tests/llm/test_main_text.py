@@ -17,6 +17,7 @@ ONE, TWO, THREE, NOISE = (f"{prose(seed, 15)}, {prose(-seed, 15)}, and so on." f
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more, and more</a>' for n in range(12))
 THREAD = f"<div><p>{NOISE}</p><p>{NOISE}</p><p>{NOISE}</p></div>" * 4
+SIGNED = f"<div><div><a href=/u>someone</a> wrote</div><p>{NOISE}</p><p>{NOISE}</p></div>"
 
 CASES = {
     "semantic tags": (
@@ -26,6 +27,10 @@ CASES = {
     ),
     "link density alone": (f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights kept.</div>", [ONE, TWO]),
     "longer comments": (f'<div class="post">{BODY}</div><section id="userComments">{THREAD}</section>', [ONE, TWO]),
+    "comments and a notice without names": (
+        f"<div><div><h1>Title</h1>{BODY}</div><div>{SIGNED * 5}</div><div><p>{NOISE}</p></div></div>",
+        ["Title", ONE, TWO],
+    ),
     "furniture inside": (
         f'<div><p>{ONE}</p><div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p><input></form><p hidden>{NOISE}</p>'
         f'<ul>{LINKS}</ul><p style="display: none">{NOISE}</p><p>{TWO}<button>Like</button></p></div>',
@@ -36,6 +41,11 @@ CASES = {
         f'<p>{THREE}</p><div class="part"><p>End.</p></div><div>Back to top</div></div>',
         ["Title", *[ONE, TWO] * 3, "More", THREE, "End."],
     ),
+    "title in the post's own header": (
+        f'<div id="header"><h1>Site</h1></div><div class="post"><div class="post-header"><h1>Title</h1></div>'
+        f'<div class="post-body">{BODY}<h2 id="social-history">History</h2>{BODY}</div><div>3 views</div></div>',
+        ["Title", ONE, TWO, "History", ONE, TWO],
+    ),
     "sections": (
         f"<article><h1>Title</h1><section>{BODY * 3}</section><section><h2>End</h2><p>Yes.</p></section></article>",
         ["Title", *[ONE, TWO] * 3, "End", "Yes."],
