@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from linepulse.llm import arc, warc
+from linepulse.llm.__main__ import main
 from tests.compare import assert_rows
 from tests.llm.texts import with_clashing_columns
 
@@ -63,7 +64,7 @@ def test_both_versions_are_read_by_their_declared_lengths(spark, tmp_path):
     assert_rows(captures.select(*columns), wanted * 2)
 
 
-def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
+def test_the_command_reports_damage_and_converts_the_rest(spark, tmp_path, monkeypatch):
     sound = record("http://sound.example/", OK)
     files = {
         "noise": opening() + b"no header\nat all\n" + sound,
@@ -71,10 +72,12 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
         "wrong": opening() + record("http://long.example/", b"12345").replace(b" 5\n", b" 2\n") + sound,
         "broken": gzip.compress(opening() + sound) + gzip.compress(TRICKY)[:12],
     }
-    records = arc.read_arc(spark, folder_of(tmp_path / "in", **files))
-    problems = records.where("problem is not null").select(F.substring_index("archive", "/", -1), "problem")
+    monkeypatch.setattr("linepulse.llm.__main__.build_session", lambda: spark)
+    main(["convert_archives", folder_of(tmp_path / "in", **files), str(tmp_path)])
+    problems = spark.read.parquet(str(tmp_path / "damage")).select(F.substring_index("archive", "/", -1), "problem")
     assert_rows(problems, zip(files, ["unreadable_header", "truncated", "wrong_length", "damaged_compression"]))
-    assert_rows(arc.to_warc(records).select("target_uri").dropna(), [("http://sound.example/",)] * 4)
+    converted = warc.read_warc(spark, str(tmp_path / "warc"))
+    assert_rows(converted.select("target_uri").dropna(), [("http://sound.example/",)] * 4)
 
 
 def test_a_converted_record_is_written_byte_for_byte(spark, tmp_path):
