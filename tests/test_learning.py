@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,14 @@ def test_planted_oddities_rank_first(spark):
     assert (traits["uploader"], traits["bad copper"]) == ("bytes_up", "fault_share")
 
 
+def test_lines_that_inspections_found_bad_rank_above_those_found_sound(spark, sample_dir):
+    reports = pd.read_parquet(f"{sample_dir}/line_reports.parquet")
+    inspected = reports.merge(models.unusual_subscribers(spark, sample_dir).toPandas(), on="phone")
+    scores = {finding: rows.score.to_numpy() for finding, rows in inspected.groupby(inspected.finding.str.lower())}
+    for finding, least in (("faulty", 0.85), ("abused", 0.7)):
+        assert (scores[finding][:, None] > scores["nothing_found"]).mean() >= least
+
+
 def test_every_awkward_line_is_ranked(spark, awkward_dir):
     ranked = models.unusual_subscribers(spark, awkward_dir).toPandas().sort_values("place")
     lines = sql_rows("SELECT DISTINCT phone FROM cdr_records WHERE phone <> '' AND session_id IS NOT NULL", awkward_dir)
