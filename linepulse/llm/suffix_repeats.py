@@ -17,7 +17,7 @@ suffixes at once: the distinct snippets of a larger bucket are searched as a cor
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched, groupby
 from operator import attrgetter
@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_rows: int
     whatever their ``doc_id``, null included, so repeated rows are copies of each other and lose their text.
     """
     with workspace(docs.sparkSession, "suffixes") as store:
-        covered = _Search.of(min_bytes, bucket_rows, _covered_bytes).run(keyed_texts(docs), store)
+        covered = _Search.of(min_bytes, bucket_rows, lists_all=False).run(keyed_texts(docs), store)
         spans = stored(merged_spans(covered), "repeated-spans")
     return annotate(docs, spans, lambda found: _cut(spans_or_none(found)))
 
@@ -91,7 +91,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_rows: int
     """
     overlap = min_bytes - 1
     with workspace(docs.sparkSession, "suffixes") as store:
-        found = store(_Search.of(min_bytes, bucket_rows, _occurrences).run(keyed_texts(docs), store))
+        found = store(_Search.of(min_bytes, bucket_rows, lists_all=True).run(keyed_texts(docs), store))
         places = found.distinct()
         windows = F.max(F.col("end") - F.col("start") - overlap)
         pieces = store(places.groupBy("piece").agg(F.count("*").alias("count"), windows.alias("windows")))
@@ -116,19 +116,19 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_rows: int
 
 @dataclass(frozen=True)
 class _Search:
-    """A search whose windows hold ``grams`` grams. ``report`` turns the repeats of a bucket into rows."""
+    """A search whose windows hold ``grams`` grams. Unless it ``lists_all``, it reports only covered bytes."""
 
     min_bytes: int
     grams: int
     bucket_rows: int
-    report: Callable[[list[_Suffix], Iterable[_Repeat]], Iterator[tuple]]
+    lists_all: bool
 
     @classmethod
-    def of(cls, min_bytes: int, bucket_rows: int, report: Callable) -> _Search:
+    def of(cls, min_bytes: int, bucket_rows: int, lists_all: bool) -> _Search:
         """Grams of a third of a window are too long for common phrases, and still leave few anchors."""
         if min_bytes < 1 or bucket_rows < 4:
             raise ValueError("min_bytes must be at least 1 and bucket_rows at least 4")
-        return cls(min_bytes, min_bytes - min_bytes // 3, bucket_rows, report)
+        return cls(min_bytes, min_bytes - min_bytes // 3, bucket_rows, lists_all)
 
     def run(self, texts: DataFrame, store: Store) -> DataFrame:
         anchors = store(texts.mapInArrow(self._list_anchors, _ANCHORS))
@@ -164,7 +164,9 @@ class _Search:
         return places.select(*KEY, (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"), "piece")
 
     def _anchors(self, texts: pa.Array) -> arrays.Minima:
-        return arrays.window_minima(*arrays.flat_bytes(texts), self.min_bytes - self.grams + 1, self.grams)
+        gram = self.min_bytes - self.grams + 1
+        anchors = arrays.window_minima(*arrays.flat_bytes(texts), gram, self.grams)
+        return anchors if self.lists_all else _thinned(anchors, gram, self.min_bytes)
 
     def _list_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches):
@@ -191,11 +193,27 @@ class _Search:
         columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
         suffixes = (suffix for values in columns for suffix in map(_Suffix, *values))
         buckets = (list(bucket) for _, bucket in groupby(suffixes, attrgetter("bucket")))
-        rows = (row for bucket in buckets for row in self.report(bucket, _maximal_repeats(bucket, self.min_bytes)))
+        report = _occurrences if self.lists_all else _covered_bytes
+        rows = (row for bucket in buckets for row in report(bucket, _maximal_repeats(bucket, self.min_bytes)))
         for some in batched(rows, _ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=_OCCURRENCES)
 
 
+def _thinned(anchors: arrays.Minima, gram: int, min_bytes: int) -> arrays.Minima:
+    """Enough of the anchors to cover every repeated byte.
+
+    Where one gram overlaps itself at a steady step, the text is periodic and has an anchor in every period. Deep
+    inside such a run all snippets are equal, so one in every half window covers as much as all do.
+    """
+    positions, half = anchors.positions, max(1, min_bytes // 2)
+    steps = np.diff(positions, prepend=0)
+    runs = arrays.group_offsets(arrays.owners(anchors.offsets), anchors.hashes, steps)
+    begins, ends = (np.repeat(positions[bounds], np.diff(runs)) for bounds in (runs[:-1], runs[1:] - 1))
+    is_deep = (steps <= gram) & (np.minimum(positions - begins, ends - positions) > 2 * min_bytes)
+    kept = np.flatnonzero(~is_deep | (positions // half != (positions - steps) // half))
+    return arrays.Minima(np.searchsorted(kept, anchors.offsets), *(column[kept] for column in anchors[1:]))
+
+
 def _marked(anchors: arrays.Minima, numbers: pa.ListArray) -> np.ndarray:
     """Whether each anchor is among the ``numbers`` of its text."""
     marked = np.zeros(len(anchors.hashes), bool)

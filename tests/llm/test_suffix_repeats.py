@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
 def tangled_rows() -> list[tuple]:
     """Copies, edited copies, periodic text and random text over a tiny alphabet, and odd rows."""
     chance, base = random.Random(5), prose("base", 25)
-    texts = [base, base, "a" * 90, "ab" * 6, "xyz" * 30, "", None, "short"]
+    texts = [base, base, "a" * 200, "ab" * 6, f"<{'xyz' * 90}>", "", None, "short"]
     texts += [base[:at] + "#" + base[at + 1 :] for at in chance.sample(range(len(base)), 20)]
     texts += [prose(n, 3) + base[20 : 28 + n] + prose(-n, 3) for n in range(1, 20)]
     texts += ["".join(chance.choices("aéè", k=chance.randrange(60))) for _ in range(40)]
@@ -61,8 +61,8 @@ def test_the_limit_is_exact_and_cuts_leave_whole_characters_in_long_texts(spark)
     filler = prose("long", 200_000)
     # The two accented letters share their first byte, which makes the second repeat 200 bytes long.
     rows = [(1, f"<{one[:199]}>"), (2, f"[{one[:199]}]"), (3, f"{filler}<{other[:199]}é>"), (4, f"[{other[:199]}è]")]
-    result = remove_repeats(documents(spark, [*rows, (5, "na " * 5000)])).select("doc_id", "text", "n_removed")
-    assert_rows(result, [(*rows[0], 0), (*rows[1], 0), (3, f"{filler}<>", 200), (4, "[]", 200), (5, "", 15_000)])
+    result = remove_repeats(documents(spark, [*rows, (5, "a" * 3_000_000)])).select("doc_id", "text", "n_removed")
+    assert_rows(result, [(*rows[0], 0), (*rows[1], 0), (3, f"{filler}<>", 200), (4, "[]", 200), (5, "", 3_000_000)])
 
 
 def test_groups_are_maximal_and_list_every_occurrence(spark):
