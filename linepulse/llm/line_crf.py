@@ -93,24 +93,25 @@ class _Chains:
     def __init__(self, model: LineModel, lines: Lines) -> None:
         self.lines, self.follows = lines, _follows(lines.offsets)
         standard = np.clip((lines.features - model.centre) / model.spread, -_MOST_SPREADS, _MOST_SPREADS)
-        own = np.column_stack([standard, np.ones(len(standard))])
-        follows = self.follows[:, None]
-        self.features = np.hstack([own, np.roll(own, 1, axis=0) * follows, np.roll(own * follows, -1, axis=0)])
+        self.features = np.column_stack([standard, np.ones(len(standard))])
         self.word_counts = np.diff(lines.word_offsets)
         self.word_values = self.word_counts**-0.25
 
     def infer(self, weights: np.ndarray) -> tuple[np.ndarray, Marginals]:
         transitions, words, features = np.split(weights, [4, 4 + WORD_SLOTS])
-        by_words = np.add.reduceat(words.take(self.lines.word_slots), self.lines.word_offsets[:-1])
-        emissions = _dot(features, self.features.T) + by_words * self.word_values
+        own, for_next, for_previous = (_dot(each, self.features.T) for each in np.split(features, 3))
+        emissions = own + np.roll(for_next, 1) * self.follows + np.roll(for_previous * self.follows, -1)
+        emissions += np.add.reduceat(words.take(self.lines.word_slots), self.lines.word_offsets[:-1]) * self.word_values
         return emissions, forward_backward(emissions, transitions.reshape(2, 2), self.lines.offsets)
 
-    def emission_slopes(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._per_word(errors * self.word_values), _dot(errors, self.features)
+    def emission_slopes(self, errors: np.ndarray) -> list[np.ndarray]:
+        of_next, of_previous = np.roll(errors * self.follows, -1), np.roll(errors, 1) * self.follows
+        by_features = (_dot(each, self.features) for each in (errors, of_next, of_previous))
+        return [self._per_word(errors * self.word_values), *by_features]
 
     def step_sizes(self) -> np.ndarray:
         """A weight moves the more slowly the more data it has."""
-        words, features = self._per_word(self.word_values**2), (self.features**2).sum(axis=0)
+        words, features = self._per_word(self.word_values**2), np.tile((self.features**2).sum(axis=0), 3)
         return 1 / (np.concatenate([np.full(4, len(self.features)), words, features]) + len(self.features) / 20)
 
     def _per_word(self, per_line: np.ndarray) -> np.ndarray:
