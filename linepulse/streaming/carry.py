@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.sources.history import History
 from linepulse.sources.sinks import BatchLog, SnapshotTable
 
 _NEVER = -(2**62)
@@ -34,7 +35,7 @@ class Progress:
         """The rows that this batch has to publish: those not yet settled, up to the current time."""
         return rows.where(F.col("time_millis").between(self.settled_before + 1, self.current))
 
-    def append(self, log: BatchLog, rows: DataFrame) -> None:
+    def append(self, log: BatchLog | History, rows: DataFrame) -> None:
         """Log the rows that earlier batches have not settled; those that may yet change are pending."""
         log.append(self.batch_id, self.unpublished(rows), pending=F.col("time_millis") > self.settled)
 

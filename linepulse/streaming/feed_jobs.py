@@ -80,7 +80,7 @@ def scores_job(
 ) -> LiveJob:
     """Append every element's score in every interval to ``scores``."""
     job = LiveJob(folder, settings)
-    scores = job.add_log("scores", schemas.SCORES)
+    scores = job.add_history("scores", schemas.SCORES, F.col("time_millis"))
 
     def publish(counters: DataFrame, progress: Progress) -> None:
         progress.append(scores, anomalies.sigma_scores(counters, settings, until=F.lit(progress.current)))

@@ -57,7 +57,7 @@ def session_changes_job(records: DataFrame, folder: Folder, settings: Settings =
     Only the unsettled intervals are carried along. What came before is looked up for the sessions in them.
     """
     job = LiveJob(folder, settings)
-    log, arrivals = job.add_log("changes", schemas.SESSION_CHANGES), Arrivals(job)
+    log, arrivals = job.add_history("changes", schemas.SESSION_CHANGES, F.col("time_millis")), Arrivals(job)
     stream = arrivals.stream(located(records))
     columns = ["session_id", *ELEMENT_INTERVAL, "last_update", "state", "record_id"]
     schema = stream.select(*columns).schema.toDDL()

@@ -106,6 +106,6 @@ def test_live_and_batch_results_agree_under_other_settings(spark, awkward_dir, f
     with Replay.of_lines(lines, deliveries=8) as replay:
         scores = feed_jobs.scores_job(replay.stream, folder / "scores", settings)
         replay.play(feed_jobs.statistics_job(replay.stream, store, folder / "statistics", settings), scores)
-    assert len(scores.outputs["scores"].folder.numbers("batch")) == 8
+    assert (scores.folder / "_checkpoints" / "scores" / "commits").count("[0-9]") == 8
     assert_rows(store.read(STATISTICS_TABLE), health.health_measures(counters, settings).collect())
     assert_rows(scores.read("scores"), anomalies.sigma_scores(counters, settings).collect())
