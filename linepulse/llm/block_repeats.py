@@ -29,8 +29,9 @@ from linepulse.llm.workspace import stored, workspace
 
 WINDOW_WORDS = 13
 
-# A task packs the entries of this much text at a time, and a shard receives those of about as much.
-_PACKED_BYTES = 4 << 20
+# The amounts of text whose entries a task packs at a time, and a shard receives.
+_PACKED_BYTES = 2 << 20
+_SHARD_BYTES = 4 << 20
 _SHARDS_PER_TASK = 4
 _SHARD_BASE = 0xD1342543DE82EF95
 _INDEX, _PROBE, _SETTLED = range(3)
@@ -73,7 +74,7 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     spark, texts = docs.sparkSession, keyed_texts(docs)
     [(size,)] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    search = _Search(window, max(size // _PACKED_BYTES, tasks * _SHARDS_PER_TASK))
+    search = _Search(window, max(size // _SHARD_BYTES, tasks * _SHARDS_PER_TASK))
 
     # Tasks read their texts in order, so that a repeated task packs and settles the same entries.
     with workspace(spark, "blocks") as store:
