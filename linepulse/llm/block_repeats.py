@@ -20,12 +20,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.llm import arrays
 from linepulse.llm.corpus import KEY, annotate, keyed_texts, merged_spans, spans_or_none, text_or_empty, total_length
-from linepulse.llm.workspace import stored, workspace
+from linepulse.llm.workspace import Store, stored, workspace
 
 WINDOW_WORDS = 13
 
@@ -36,10 +36,10 @@ _SHARDS_PER_TASK = 4
 _SHARD_BASE = 0xD1342543DE82EF95
 _INDEX, _PROBE, _SETTLED = range(3)
 _PARCELS = "shard bigint, kind bigint, entries binary"
-_BLOCK = np.dtype([("tag", "u4"), ("id", "i8")])
+_BLOCK = np.dtype([("tag", "i4"), ("id", "i8")])
 _EXTENSION = np.dtype([("tag", "u8"), ("id", "i8"), ("check", "i4"), ("start", "i4")])
 _MATCH = np.dtype([("id", "i8"), ("check", "i4"), ("start", "i4"), ("source_id", "i8"), ("shift", "i4")])
-_REPEATS = "id bigint, check int, start int, end int, source_id bigint, source_start int"
+_MATCHES = "id bigint, check int, start int, source_id bigint, shift int"
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -48,7 +48,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     The source is a document with a smaller id. Where several hold a passage, any may be named, and a repeat ends
     where another source takes over. Odd rows count as in ``remove_repeats``.
     """
-    return _repeats(docs, window).drop("check").withColumnRenamed("id", "doc_id")
+    with workspace(docs.sparkSession, "blocks") as store:
+        return stored(_repeats(docs, window, store).drop("check").withColumnRenamed("id", "doc_id"), "repeats")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -65,26 +66,35 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         cut = F.arrow_udf(_cut_words, "text string, n_words bigint")(text_or_empty(), spans)
         return {"text": cut["text"], "n_words": cut["n_words"], "n_removed": total_length(spans), "spans": spans}
 
-    return annotate(docs, stored(merged_spans(_repeats(docs, window)), "repeated-words"), columns)
+    with workspace(docs.sparkSession, "blocks") as store:
+        return annotate(docs, stored(merged_spans(_repeats(docs, window, store)), "repeated-words"), columns)
 
 
-def _repeats(docs: DataFrame, window: int) -> DataFrame:
+def _repeats(docs: DataFrame, window: int, store: Store) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    texts = keyed_texts(docs)
     [(size,)] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _Search(window, max(size // _SHARD_BYTES, tasks * _SHARDS_PER_TASK))
 
     # Tasks read their texts in order, so that a repeated task packs and settles the same entries.
-    with workspace(spark, "blocks") as store:
-        blocks = texts.sortWithinPartitions(*KEY).mapInArrow(search.index_and_probes, _PARCELS)
-        hits = store(blocks.groupBy("shard").applyInArrow(_probe, "id bigint, tags binary"))
-        hit_texts = texts.join(hits.groupBy("id").agg(F.collect_list("tags").alias("tags")), "id")
-        extensions = hit_texts.sortWithinPartitions(*KEY).mapInArrow(search.extend_hits, _PARCELS)
-        matches = store(extensions.groupBy("shard").applyInArrow(_match, "id bigint, matches binary"))
-        by_text = matches.groupBy("id").agg(F.collect_list("matches").alias("matches"))
-        return stored(by_text.mapInArrow(search.chain, _REPEATS), "repeats")
+    blocks = texts.sortWithinPartitions(*KEY).mapInArrow(search.index_and_probes, _PARCELS)
+    hits = store(blocks.groupBy("shard").applyInArrow(_probe, "tag int, id bigint"))
+    hit_texts = texts.join(hits.repartition("id").groupBy("id").agg(F.collect_list("tag").alias("tags")), "id")
+    extensions = hit_texts.sortWithinPartitions(*KEY).mapInArrow(search.extend_hits, _PARCELS)
+    return _chained(store(extensions.groupBy("shard").applyInArrow(_match, _MATCHES)), window)
+
+
+def _chained(matches: DataFrame, window: int) -> DataFrame:
+    """Join the matched windows that follow each other in a document and in its source."""
+    chain = F.col("start") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("start"))
+    return (
+        matches.withColumn("chain", chain)
+        .groupBy(*KEY, "source_id", "shift", "chain")
+        .agg(F.min("start").alias("start"), (F.max("start") + window).alias("end"))
+        .select(*KEY, "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+    )
 
 
 @dataclass(frozen=True)
@@ -134,19 +144,6 @@ class _Search:
             yield self._pack(_PROBE, routes, extensions.take(unsettled))
             yield self._pass_on(matches)
 
-    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join the matched windows that follow each other in a document and in its source."""
-        for batch in batches:
-            matches = arrays.flat_bytes(batch["matches"].flatten())[0].view(_MATCH)
-            matches = matches.take(np.lexsort([matches["start"], matches["check"], matches["id"]]))
-            matches = matches.take(arrays.group_offsets(matches["id"], matches["check"], matches["start"])[:-1])
-            diagonal = [matches[name] for name in (*KEY, "source_id", "shift")]
-            chains = arrays.group_offsets(*diagonal, matches["start"] - np.arange(len(matches)))
-            first, ends = matches.take(chains[:-1]), matches["start"][chains[1:] - 1] + self.window
-            columns = {name: first[name] for name in (*KEY, "start")} | {"end": ends, "source_id": first["source_id"]}
-            columns["source_start"] = first["start"] + first["shift"]
-            yield pa.record_batch({name: column.copy() for name, column in columns.items()})
-
     def _rolling(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every run of a block's length: its hash, the number of its text and its place there."""
         counts = arrays.window_counts(offsets, self.block)
@@ -180,11 +177,8 @@ def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return records
 
 
-def _per_document(name: str, ids: np.ndarray, values: np.ndarray) -> pa.Table:
-    order = np.argsort(ids)
-    groups = arrays.group_offsets(ids[order])
-    packed = arrays.binaries(groups * values.itemsize, values.take(order).view(np.uint8))
-    return pa.table({"id": ids[order[groups[:-1]]], name: packed})
+def _table(records: np.ndarray) -> pa.Table:
+    return pa.table({name: records[name].copy() for name in records.dtype.names})
 
 
 def _probe(shard: pa.Table) -> pa.Table:
@@ -199,23 +193,20 @@ def _probe(shard: pa.Table) -> pa.Table:
         is_hit = (tags[found] == probes["tag"]) & (earliest[found] < probes["id"])
         was_hit = np.bincount(found[is_hit], minlength=len(tags)) > 0
         ends += [probes[is_hit], index[np.repeat(was_hit, np.diff(blocks))]]
-    ends = np.concatenate(ends)
-    return _per_document("tags", ends["id"], ends["tag"])
+    return _table(np.concatenate(ends))
 
 
 def _is_listed(tags: np.ndarray, owners: np.ndarray, lists: pa.ListArray) -> np.ndarray:
-    """Whether each tag is in the packed lists of its own text."""
-    data, offsets = arrays.flat_bytes(lists.flatten())
-    listed_for = arrays.owners(offsets[arrays.offsets_of(lists.value_lengths().to_numpy())] // 4)
-    listed = np.sort(listed_for << 32 | data.view(np.uint32))
+    """Whether each tag is in the list of its own text."""
+    listed_for = arrays.owners(arrays.offsets_of(lists.value_lengths().to_numpy()))
+    listed = np.sort(listed_for << 32 | lists.flatten().to_numpy().view(np.uint32))
     sought = owners << 32 | tags
     return listed[np.searchsorted(listed[:-1], sought)] == sought
 
 
 def _match(shard: pa.Table) -> pa.Table:
     matches, _ = _match_with_earliest(_unpack(shard, _PROBE, _EXTENSION))
-    matches = np.concatenate([matches, _unpack(shard, _SETTLED, _MATCH)])
-    return _per_document("matches", matches["id"], matches)
+    return _table(np.concatenate([matches, _unpack(shard, _SETTLED, _MATCH)]))
 
 
 def _match_with_earliest(extensions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
