@@ -9,10 +9,12 @@
 
 A row per word would be several times larger than the corpus, so entries travel packed, in one value per shard of
 the hash space. A task settles what its own documents share and sends each hash only once, so no shard runs hot.
+Where there are too many shards for a task to fill a value for each, the entries go by way of a relay.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from linepulse.llm import arrays
@@ -33,6 +35,7 @@ WINDOW_WORDS = 13
 _PACKED_BYTES = 2 << 20
 _SHARD_BYTES = 4 << 20
 _SHARDS_PER_TASK = 4
+_MOST_DIRECT_SHARDS = 1 << 14
 _SHARD_BASE = 0xD1342543DE82EF95
 _INDEX, _PROBE, _SETTLED = range(3)
 _PARCELS = "shard bigint, kind bigint, entries binary"
@@ -80,10 +83,10 @@ def _repeats(docs: DataFrame, window: int, store: Store) -> DataFrame:
 
     # Tasks read their texts in order, so that a repeated task packs and settles the same entries.
     blocks = texts.sortWithinPartitions(*KEY).mapInArrow(search.index_and_probes, _PARCELS)
-    hits = store(blocks.groupBy("shard").applyInArrow(_probe, "tag int, id bigint"))
+    hits = store(search.by_shard(blocks, _BLOCK, _BLOCK).applyInArrow(_probe, "tag int, id bigint"))
     hit_texts = texts.join(hits.repartition("id").groupBy("id").agg(F.collect_list("tag").alias("tags")), "id")
     extensions = hit_texts.sortWithinPartitions(*KEY).mapInArrow(search.extend_hits, _PARCELS)
-    return _chained(store(extensions.groupBy("shard").applyInArrow(_match, _MATCHES)), window)
+    return _chained(store(search.by_shard(extensions, _EXTENSION, _MATCH).applyInArrow(_match, _MATCHES)), window)
 
 
 def _chained(matches: DataFrame, window: int) -> DataFrame:
@@ -106,6 +109,19 @@ class _Search:
     def block(self) -> int:
         return (self.window + 1) // 2
 
+    @property
+    def band(self) -> int:
+        """How many shards share their relays. Senders and relays then each fill the square root of all shards."""
+        return 1 if self.shards <= _MOST_DIRECT_SHARDS else math.isqrt(self.shards)
+
+    def by_shard(self, parcels: DataFrame, open_layout: np.dtype, settled_layout: np.dtype) -> GroupedData:
+        def relay(received: pa.Table) -> pa.Table:
+            layouts = {_INDEX: open_layout, _PROBE: open_layout, _SETTLED: settled_layout}
+            opened = {kind: _unpack(received, kind, _addressed(layout)) for kind, layout in layouts.items()}
+            return pa.Table.from_batches(_parcels(kind, each["shard"], each["entry"]) for kind, each in opened.items())
+
+        return (parcels if self.band == 1 else parcels.groupBy("shard").applyInArrow(relay, _PARCELS)).groupBy("shard")
+
     def index_and_probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each hash as a probe of the last document that has it and, if it is a block, index it for the first."""
         for batch in arrays.in_slices(batches, _PACKED_BYTES):
@@ -154,14 +170,26 @@ class _Search:
         return self._pack(_SETTLED, arrays.mix(settled["id"].astype(np.uint64)), settled)
 
     def _pack(self, kind: int, routes: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-        """A row per shard. All first bytes of the entries come first, and so on, which lets the shuffle shrink ids."""
-        shards = ((routes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        groups = arrays.group_offsets(shards[order])
-        raw = entries.take(order).view(np.uint8).reshape(-1, entries.itemsize)
-        packed = pa.array([raw[low:high].T.tobytes() for low, high in pairwise(groups.tolist())], pa.binary())
-        names = shards[order[groups[:-1]]].astype(np.int64)
-        return pa.record_batch({"shard": names, "kind": np.full(len(names), kind), "entries": packed})
+        """The entries in parcels for their shards, or for one of the relays of their shard's band."""
+        shards = ((routes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards + self.band))
+        if self.band == 1:
+            return _parcels(kind, shards, entries)
+        relays = shards - shards % self.band + int(routes.sum()) % self.band
+        return _parcels(kind, relays, _records(_addressed(entries.dtype), shards, entries))
+
+
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([("shard", "u4"), ("entry", layout)])
+
+
+def _parcels(kind: int, shards: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    """A row per shard. All first bytes of its entries come first, and so on, which lets the shuffle shrink ids."""
+    order = np.argsort(shards, kind="stable")
+    groups = arrays.group_offsets(shards[order])
+    raw = entries.take(order).view(np.uint8).reshape(-1, entries.itemsize)
+    packed = pa.array([raw[low:high].T.tobytes() for low, high in pairwise(groups.tolist())], pa.binary())
+    names = shards[order[groups[:-1]]].astype(np.int64)
+    return pa.record_batch({"shard": names, "kind": np.full(len(names), kind), "entries": packed})
 
 
 def _unpack(shard: pa.Table, kind: int, layout: np.dtype) -> np.ndarray:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from linepulse.llm import queries
+from linepulse.llm import block_repeats, queries
 from linepulse.llm.block_repeats import find_repeats, remove_repeats
 from tests.compare import assert_rows
 from tests.llm.texts import documents, marked_runs, prose, sample_sql, split_words, with_clashing_columns
@@ -29,8 +29,11 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("window", "vocabulary"), [(13, ["a", "é"]), (6, ["a", "b", "A", "a\xa0b", "c."])])
-def test_removal_equals_brute_force(spark, window, vocabulary):
+@pytest.mark.parametrize(
+    ("window", "vocabulary", "direct_shards"), [(13, ["a", "é"], 1000), (6, ["a", "b", "A", "a\xa0b", "c."], 4)]
+)
+def test_removal_equals_brute_force_with_and_without_relays(spark, monkeypatch, window, vocabulary, direct_shards):
+    monkeypatch.setattr(block_repeats, "_MOST_DIRECT_SHARDS", direct_shards)
     chance = random.Random(window)
 
     def text() -> str:
