@@ -202,15 +202,16 @@ class _Search:
 def _thinned(anchors: arrays.Minima, gram: int, min_bytes: int) -> arrays.Minima:
     """Enough of the anchors to cover every repeated byte.
 
-    Where one gram overlaps itself at a steady step, the text is periodic and has an anchor in every period. Deep
-    inside such a run all snippets are equal, so one in every half window covers as much as all do.
+    Where one gram overlaps itself at a steady step, the text is periodic and has an anchor in every period. The
+    snippets wholly inside such a run are equal, so the outer two and one per half window cover as much as all do.
     """
     positions, half = anchors.positions, max(1, min_bytes // 2)
     steps = np.diff(positions, prepend=0)
     runs = arrays.group_offsets(arrays.owners(anchors.offsets), anchors.hashes, steps)
     begins, ends = (np.repeat(positions[bounds], np.diff(runs)) for bounds in (runs[:-1], runs[1:] - 1))
-    is_deep = (steps <= gram) & (np.minimum(positions - begins, ends - positions) > 2 * min_bytes)
-    kept = np.flatnonzero(~is_deep | (positions // half != (positions - steps) // half))
+    is_inside = (steps <= gram) & (anchors.first > begins) & (positions < ends)
+    is_between = is_inside & np.roll(is_inside, 1) & np.roll(is_inside, -1)
+    kept = np.flatnonzero(~is_between | (positions // half != (positions - steps) // half))
     return arrays.Minima(np.searchsorted(kept, anchors.offsets), *(column[kept] for column in anchors[1:]))
 
 
