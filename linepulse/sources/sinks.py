@@ -125,19 +125,21 @@ class DeltaTable:
     def read(self) -> DataFrame:
         return self._merge(self._read(self._parts_before(math.inf)))
 
-    def before_batch(self, batch_id: int, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows of all earlier batches, unmerged. If they are due to be folded, only what ``prune`` keeps stays."""
-        _check_sequence(self.folder, "delta", batch_id)
-        parts = self._parts_before(batch_id)
-        if len(parts) <= int(self.folder.spark.conf.get(MOST_DELTAS_OPTION, str(_MOST_DELTAS))):
-            return self._read(parts)
-        base = self.folder.publish(f"base={batch_id}", prune(self._merge(self._read(parts))).write.parquet)
-        for part in parts:
-            part.retire()
-        return self._read([base])
+    def before_batch(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches, unmerged."""
+        return self._read(self._parts_before(batch_id))
+
+    def fold_if_due(self, batch_id: int, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """At the start of a batch, fold the earlier ones if they are many. Only what ``prune`` keeps stays."""
+        if len(self._parts_before(batch_id)) > int(self.folder.spark.conf.get(MOST_DELTAS_OPTION, str(_MOST_DELTAS))):
+            self.folder.publish(f"base={batch_id}", prune(self._merge(self.before_batch(batch_id))).write.parquet)
+            for name in self.folder.names("{base,delta}=*"):
+                if int(name.partition("=")[2]) < batch_id:
+                    (self.folder / name).retire()
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt has, and return what is stored."""
+        _check_sequence(self.folder, "delta", batch_id)
         return self._read([self.folder.publish(f"delta={batch_id}", rows.write.parquet)])
 
     def _parts_before(self, batch_id: float) -> list[Folder]:

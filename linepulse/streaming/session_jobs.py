@@ -38,7 +38,7 @@ def active_sessions_job(records: DataFrame, folder: Folder, settings: Settings =
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.before_batch(batch_id)
+        table.fold_if_due(batch_id)
         table.add(batch_id, updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     job.add_query("sessions", deciding, upsert, mode="update")
@@ -71,7 +71,8 @@ def session_changes_job(records: DataFrame, folder: Folder, settings: Settings =
         return sessions.deciding_per_interval(previous.where(F.col("time_millis") > settled).unionByName(batch))
 
     def publish(recent: DataFrame, progress: Progress) -> None:
-        earlier = settled_sessions.before_batch(progress.batch_id, lambda rows: rows.where(is_active()))
+        settled_sessions.fold_if_due(progress.batch_id, lambda rows: rows.where(is_active()))
+        earlier = settled_sessions.before_batch(progress.batch_id)
         before = newest(earlier.join(recent.select("session_id"), "session_id", "left_semi"))
         settling = newest(recent.where(F.col("time_millis") <= progress.settled))
         side_by_side(

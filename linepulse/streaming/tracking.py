@@ -131,8 +131,8 @@ def track_sessions(arrivals: Arrivals, publish: Publish) -> Step:
         def still_needed(rows: DataFrame) -> DataFrame:
             return rows.where(is_active() | unsettled).withColumn("line", F.when(unsettled, F.col("line")))
 
-        earlier = sessions.before_batch(batch_id, still_needed)
-        mentioned = sessions.add(batch_id, deciding(lines))
+        sessions.fold_if_due(batch_id, still_needed)
+        earlier, mentioned = sessions.before_batch(batch_id), sessions.add(batch_id, deciding(lines))
         changes = _count_changes(earlier.join(mentioned.select("session_id"), "session_id", "left_semi"), mentioned)
         totals = F.max("time_millis").alias("time_millis"), F.sum("sessions").alias("sessions")
         return counts.unionByName(changes).groupBy(*ELEMENT).agg(*totals).where((F.col("sessions") > 0) | unsettled)

@@ -17,7 +17,7 @@ from linepulse.operators import archive, parsing
 from linepulse.sources import folders
 from linepulse.sources.feed import read_archive
 from linepulse.sources.scratch import scratch_folder
-from linepulse.sources.sinks import BatchLog, SnapshotTable
+from linepulse.sources.sinks import BatchLog, DeltaTable, SnapshotTable
 from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
 from tests.compare import assert_rows
 from tests.explain import plan_of
@@ -49,6 +49,15 @@ def test_a_run_deletes_only_its_own_versions_and_shelves_those_of_earlier_runs(s
     assert shelved.startswith("version=1-") and list(Path(folder.path, folders.SUPERSEDED, shelved).glob("*.parquet"))
 
 
+def test_deltas_stay_few_across_restarts_and_repeated_batches(spark, folder):
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 5, 6]:
+        table = DeltaTable(folder, "id bigint", lambda rows: rows.distinct())
+        table.fold_if_due(batch_id, lambda rows: rows.where("id > 0"))
+        table.add(batch_id, spark.range(batch_id, batch_id + 2))
+    assert_rows(table.read(), zip(range(1, 8)))
+    assert names_in(folder) == ["base=5", "delta=5", "delta=6"]
+
+
 def test_a_finished_day_is_folded_and_a_time_limit_prunes_days(spark, folder):
     store = FolderStore(folder)
     store.create()
