@@ -19,6 +19,7 @@ from linepulse.llm.corpus import text_or_empty, unused_name
 from linepulse.llm.workspace import Store, stored, workspace
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_IDENTITY = ["id", "content"]
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -49,10 +50,10 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The drawn rows, once for each draw, with their ``epoch`` and their ``position`` in the mix, both from 0."""
-        key, draw = unused_name(), unused_name()
-        draws = self._draws.select(F.col("identity").alias(key), F.struct("epoch", "position").alias(draw))
-        drawn = self._docs.withColumn(key, _identity()).dropDuplicates([key]).join(draws, key)
-        return drawn.withColumns({name: F.col(draw)[name] for name in ("epoch", "position")}).drop(key, draw)
+        *key, draw = (unused_name() for _ in range(3))
+        draws = self._draws.select(*_IDENTITY, F.struct("epoch", "position")).toDF(*key, draw)
+        drawn = self._docs.withColumns(dict(zip(key, _identity()))).dropDuplicates(key).join(draws, key)
+        return drawn.withColumns({name: F.col(draw)[name] for name in ("epoch", "position")}).drop(*key, draw)
 
 
 def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
@@ -68,7 +69,7 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
-    columns = {"identity": _identity(), "size": size, "row": F.monotonically_increasing_id()}
+    columns = dict(zip(_IDENTITY, _identity())) | {"size": size, "row": F.monotonically_increasing_id()}
     named = [F.col("doc_id").cast("bigint"), F.col("source").cast("string")]
     sizes = stored(docs.select(*named, *(column.alias(name) for name, column in columns.items())), "sizes")
 
@@ -79,22 +80,22 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
         sources, budget = _targets(ranked.withColumn("weight", weight.cast("double")), budget_share, max_epochs, store)
 
         queued = sizes.where(F.col("size") > 0).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        queued = queued.drop("doc_id").withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "identity"))
-        in_queue = ["epoch", "lot", "identity", "row"]
+        queued = queued.drop("doc_id").withColumn("lot", F.xxhash64(F.lit(seed), "epoch", *_IDENTITY))
+        in_queue = ["epoch", "lot", *_IDENTITY, "row"]
         queued = _with_source(_totals_before(queued, [*by_name, *in_queue], store, ahead=F.col("size")), sources)
         served = F.col("ahead") - max_epochs * F.col("source_offset") + F.col("size")
         timed = queued.where(F.col("target") > 0).select((served / F.col("target")).alias("finish"), *in_queue, "size")
 
         merged = _totals_before(store(timed), ["finish", *in_queue], store, spent=F.col("size"), position=F.lit(1))
         draws = merged.where(F.col("spent") + F.col("size") / 2 <= budget)
-        draws = stored(draws.select("row", "identity", "size", "epoch", "position"), "draws")
+        draws = stored(draws.select("row", *_IDENTITY, "size", "epoch", "position"), "draws")
     return Mix(sources.select("source", "source_size", "weight", "target"), docs, sizes, draws)
 
 
-def _identity() -> Column:
-    """Equal for the rows that the mix cannot tell apart."""
-    content = F.xxhash64(text_or_empty(), F.col("source").cast("string"))
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), content.alias("content"))
+def _identity() -> list[Column]:
+    """Two numbers that are equal for the rows that the mix cannot tell apart."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return [F.zeroifnull(doc_id), F.xxhash64(doc_id, text_or_empty(), F.col("source").cast("string"))]
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
