@@ -72,7 +72,8 @@ def mark_revisits(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES, rank:
 def write_warc(records: DataFrame, path: str, records_per_file: int = 50_000, gzip_level: int = 1) -> None:
     """Write ``.warc.gz`` files into the new folder ``path``, each record a gzip member of its own.
 
-    Null fields are left out, null content is empty, and line breaks in a field become spaces.
+    A file holds at most ``records_per_file`` records, so that a reading task can hold it. Null fields are left out,
+    null content is empty, and line breaks in a field become spaces.
     """
     values = {header: F.col(name) for name, header in HEADERS.items() if name in records.columns}
     has_payload = ~F.col("record_type").isin("warcinfo", "metadata")
@@ -90,7 +91,8 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 50_000, gz
         return pa.array((member[:-1] for member in padded), pa.binary())
 
     member = F.arrow_udf(members, "binary")(F.concat(head, "block", F.lit(b"\r\n\r\n")))
-    blocks.withColumn("sha1", F.sha1("block")).select(member.cast("string")).write.text(path, "none", lineSep="\x00")
+    writer = blocks.withColumn("sha1", F.sha1("block")).select(member.cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\x00")
     folder = Folder(records.sparkSession, path)
     for name in folder.names("part-*.txt"):
         (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")

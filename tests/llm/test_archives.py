@@ -130,6 +130,13 @@ def test_repeated_payloads_come_back_as_revisits_of_the_earliest(spark, tmp_path
     assert_rows(read.select(*columns, "payload_sha1"), [(*row, hashlib.sha1(x).hexdigest()) for *row, x in wanted])
 
 
+def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path):
+    captures = b"".join(record(f"http://a.example/{number}", OK) for number in range(7))
+    records = arc.to_warc(arc.read_arc(spark, folder_of(tmp_path / "in", old=captures)))
+    warc.write_warc(records, str(tmp_path / "out"), records_per_file=3)
+    assert sorted(len(gzip_members(file.read_bytes())) for file in (tmp_path / "out").glob("*.warc.gz")) == [1, 3, 3]
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     records = warc.mark_revisits(arc.to_warc(arc.read_arc(spark, folder_of(tmp_path / "in"))))
     warc.write_warc(records, str(tmp_path / "out"))
