@@ -28,11 +28,13 @@ _IMPLIED_ENDS = {
 # Whatever is left open runs to the end of the page, so nothing is scanned twice.
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-           |({_RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           |({_RAW_TEXT})(?=[\s/>])(?:[^>]*+(?<=["'\s]/)>|/>|.*?(?:</\1\s*>|\Z))
            |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
            |[!?/][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# An anchor that only names a place in the page is no link, and is often left open.
+_BOOKMARK = re.compile(r"(?!.*href).*\b(?:name|id)\s*=", re.IGNORECASE | re.DOTALL)
 
 
 class Element:
@@ -56,7 +58,7 @@ class Page:
         self.runs: list[list[tuple[str, int, bool]]] = [[]]
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
-        self._after_break = False
+        self._after_break = self._anchor_links = False
 
         parts = _MARKUP.split(html)
         self._text(parts[0])
@@ -69,7 +71,7 @@ class Page:
                 self._text(text)
 
     def _text(self, text: str) -> None:
-        self.runs[-1].append((unescape(text), self._open[-1], self._open_tags["a"] > 0))
+        self.runs[-1].append((unescape(text), self._open[-1], self._anchor_links and self._open_tags["a"] > 0))
         self._after_break = self._after_break and text.isspace()
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -81,6 +83,7 @@ class Page:
             self._after_break = True
         elif tag == "a":
             self._end("a")
+            self._anchor_links = not _BOOKMARK.match(attributes)
         while is_block and ((around := self._open_block()) == "p" or around in _IMPLIED_ENDS.get(tag, ())):
             self._end(around)
         if tag in _VOID or (attributes.endswith("/") and not is_block and tag != "a"):

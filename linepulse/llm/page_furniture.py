@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from linepulse.llm.html_tree import HEADINGS, Element, Page
@@ -14,17 +15,27 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
 POST_WORDS = frozenset({"article", "entry", "post", "story"})
+_LAYOUT_WORDS = frozenset({"container", "content", "layout", "main", "page", "site", "wrapper"})
+_TITLES = frozenset({"h1", "h2"})
 
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-cookies" tells about the element, and not what it is.
 _REMARKS = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_][\w-]*")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words for a shape that are written as one with the word for the purpose, as in "commentlist" or "adbox".
+_SHAPE = re.compile(r"(?<=.)(?:area|bar|block|box|form|list|slot)$")
+# How a thread of comments is headed in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -45,35 +56,56 @@ class Paragraph(NamedTuple):
 def names_of(element: Element) -> frozenset[str]:
     """The words in an element's class, id and role."""
     values = element.attributes and _REMARKS.sub("", " ".join(_NAMES.findall(element.attributes)))
-    return frozenset(word.lower() for word in _WORDS.findall(values)) if values else frozenset()
+    words = [word.lower() for word in _WORDS.findall(values)]
+    return frozenset(words + [_SHAPE.sub("", word) for word in words])
 
 
 def paragraphs_without_furniture(page: Page, names: list[frozenset[str]]) -> list[Paragraph]:
-    pruned, paragraphs = _marked_as_furniture(page, names), []
+    """If pruning took the title and most of the text, it is done again with the way to the post kept open."""
+    wrappers = _wrappers(page)
+    paragraphs = _paragraphs(page, _marked_as_furniture(page, names, wrappers))
+    has_title = any(page.elements[paragraph.element].tag == "h1" for paragraph in paragraphs)
+    if not has_title and (around := _around_post(page.elements, names)):
+        with_post = _paragraphs(page, _marked_as_furniture(page, names, wrappers | around))
+        if _length(with_post) > 2 * _length(paragraphs):
+            paragraphs = with_post
+    return _Comments(page.elements, names, paragraphs).removed() or paragraphs
+
+
+def _paragraphs(page: Page, pruned: list[bool]) -> list[Paragraph]:
+    paragraphs = []
     for run in page.runs:
         fragments = [fragment for fragment in run if not pruned[fragment[1]]]
         if text := " ".join("".join(text for text, _, _ in fragments).split()):
             link_chars = sum(len(text.strip()) for text, _, is_link in fragments if is_link)
             paragraphs.append(Paragraph(text, page.elements[fragments[0][1]].block, min(link_chars, len(text))))
-    in_comment = _in_comments(page.elements, names, paragraphs)
-    return [paragraph for paragraph in paragraphs if not in_comment[paragraph.element]] or paragraphs
+    return paragraphs
+
 
+def _length(paragraphs: list[Paragraph]) -> int:
+    return sum(len(paragraph.text) for paragraph in paragraphs)
 
-def _marked_as_furniture(page: Page, names: list[frozenset[str]]) -> list[bool]:
+
+def _is_hidden(element: Element) -> bool:
+    attributes = element.attributes
+    return bool(attributes and (_HIDDEN.search(attributes) or "hidden" in _QUOTED.sub("", attributes).split()))
+
+
+def _marked_as_furniture(page: Page, names: list[frozenset[str]], wrappers: set[int]) -> list[bool]:
     """Whether each element is, or lies in, something that its markup sets apart from the article."""
-    wrappers = _wrappers(page)
     pruned, in_article = [False], [False]
     for number, element in enumerate(page.elements[1:], 1):
-        tag, attributes, named = element.tag, element.attributes, names[number]
+        tag, named = element.tag, names[number]
         is_article = tag in ARTICLE_TAGS or (tag != "body" and not POST_WORDS.isdisjoint(named))
         in_article.append(in_article[element.parent] or is_article)
         is_page_header = not in_article[-1] and (tag == "header" or "header" in named)
-        is_hidden = attributes and (_HIDDEN.search(attributes) or "hidden" in _QUOTED.sub("", attributes).split())
+        is_attribution = tag == "footer" and page.elements[element.parent].tag == "blockquote"
         # In highlighted code "comment" is a colour, and the id of a heading only repeats its words.
         is_prose = tag in HEADINGS or page.elements[element.block].tag == "pre"
         is_named = not is_prose and not _FURNITURE_WORDS.isdisjoint(named)
-        is_furniture = tag in _FURNITURE_TAGS or is_page_header or is_hidden or is_named
-        pruned.append(pruned[element.parent] or bool(is_furniture and number not in wrappers))
+        is_tagged = tag in _FURNITURE_TAGS and not is_attribution
+        is_furniture = is_tagged or is_page_header or is_named or _is_hidden(element)
+        pruned.append(pruned[element.parent] or (is_furniture and number not in wrappers))
     return pruned
 
 
@@ -97,25 +129,99 @@ def _wrappers(page: Page) -> set[int]:
     return wrappers
 
 
-def _in_comments(elements: list[Element], names: list[frozenset[str]], paragraphs: list[Paragraph]) -> list[bool]:
-    """Whether each element lies in one of several like boxes that each open with a byline and go on with more.
+def _around_post(elements: list[Element], names: list[frozenset[str]]) -> set[int]:
+    """The first post with a title, and its ancestors, unless one of them is furniture and nothing else.
 
-    A byline is a short paragraph with a link or a figure in it, such as an author's name or a date.
+    Names such as "layout sidebar-right" or "post comments-open" can describe the very way to the article.
     """
-    first, counts = [len(paragraphs)] * len(elements), [0] * len(elements)
-    for index, (_, number, _) in enumerate(paragraphs):
-        first[number], counts[number] = min(first[number], index), counts[number] + 1
-    alike = defaultdict(list)
-    for number in range(len(elements) - 1, 0, -1):
-        tag, parent = elements[number].tag, elements[number].parent
-        first[parent], counts[parent] = min(first[parent], first[number]), counts[parent] + counts[number]
-        if counts[number] > 1 and tag in ("article", "div", "li"):
-            text, holder, link_chars = paragraphs[first[number]]
-            is_short = len(text) < _BYLINE_CHARS and elements[holder].tag not in HEADINGS
-            if is_short and (link_chars or any(map(str.isdigit, text))):
-                alike[parent, tag, names[number], elements[holder].tag].append(number)
-    boxes = {number for siblings in alike.values() if len(siblings) > 1 for number in siblings}
-    inside = [False]
+    posts, titled = {0: 0}, []
     for number, element in enumerate(elements[1:], 1):
-        inside.append(inside[element.parent] or (number in boxes and counts[number] <= _COMMENT_PARAGRAPHS))
-    return inside
+        tag, named = element.tag, names[number]
+        is_plain = _FURNITURE_WORDS.isdisjoint(named)
+        is_post = tag == "article" or (is_plain and not POST_WORDS.isdisjoint(named))
+        is_passable = is_plain or is_post or not _LAYOUT_WORDS.isdisjoint(named)
+        if element.parent in posts and is_passable and tag not in _FURNITURE_TAGS and not _is_hidden(element):
+            posts[number] = number if is_post else posts[element.parent]
+            if tag in _TITLES and posts[number]:
+                titled.append((tag, posts[number]))
+    around, (_, number) = set(), min(titled, default=("", 0))
+    while number:
+        around.add(number)
+        number = elements[number].parent
+    return around
+
+
+class _Comments:
+    """Finds reader comments that have no telling name. The paragraphs under an element are a range of indices."""
+
+    def __init__(self, elements: list[Element], names: list[frozenset[str]], paragraphs: list[Paragraph]) -> None:
+        self._elements, self._names, self._paragraphs = elements, names, paragraphs
+        self._first, self._counts = first, counts = [len(paragraphs)] * len(elements), [0] * len(elements)
+        for index, (_, number, _) in enumerate(paragraphs):
+            first[number], counts[number] = min(first[number], index), counts[number] + 1
+        for number in range(len(elements) - 1, 0, -1):
+            parent = elements[number].parent
+            first[parent], counts[parent] = min(first[parent], first[number]), counts[parent] + counts[number]
+
+    def removed(self) -> list[Paragraph]:
+        """All other paragraphs."""
+        kept, position = [], 0
+        for start, end in sorted([*self._signed_boxes(), *self._inner_articles(), *self._announced()]):
+            kept += self._paragraphs[position:start]
+            position = max(position, end)
+        return kept + self._paragraphs[position:]
+
+    def _signed_boxes(self) -> Iterator[tuple[int, int]]:
+        """Several like boxes that each open with a byline and go on with more, unless prose runs on around them.
+
+        A byline is a short paragraph with a link or a figure in it, such as an author's name or a date.
+        """
+        alike = defaultdict(list)
+        for number, element in enumerate(self._elements):
+            if self._counts[number] > 1 and element.tag in ("article", "div", "li"):
+                text, holder, link_chars = self._paragraphs[self._first[number]]
+                opener = self._elements[holder].tag
+                if len(text) < _BYLINE_CHARS and opener not in HEADINGS and (link_chars or any(map(str.isdigit, text))):
+                    alike[element.parent, element.tag, self._names[number], opener].append(self._range(number))
+        for (parent, *_), boxes in alike.items():
+            is_amid_prose = self._is_prose_of(parent, boxes[0][0] - 1) and self._is_prose_of(parent, boxes[-1][1])
+            if len(boxes) > 1 and not is_amid_prose:
+                yield from ((start, end) for start, end in boxes if end - start <= _COMMENT_PARAGRAPHS)
+
+    def _inner_articles(self) -> Iterator[tuple[int, int]]:
+        """Untitled articles inside an article that has begun its own text, which is how HTML marks up comments."""
+        outer = [0]
+        for number, element in enumerate(self._elements[1:], 1):
+            around = outer[element.parent]
+            outer.append(number if element.tag == "article" else around)
+            if element.tag == "article" and around and self._counts[number]:
+                if self._first[number] > self._first[around] + 1 and self._tag(self._first[number]) not in HEADINGS:
+                    yield self._range(number)
+
+    def _announced(self) -> Iterator[tuple[int, int]]:
+        """The last section of a container, if its heading announces comments."""
+        next_heading = {}
+        for index in range(len(self._paragraphs) - 1, 0, -1):
+            (text, number, _), tag = self._paragraphs[index], self._tag(index)
+            if tag not in HEADINGS:
+                continue
+            if tag == "h1" or not _COMMENTS_HEADING.fullmatch(text):
+                next_heading[tag] = index
+                continue
+            while number and self._counts[number] == 1:
+                number = self._elements[number].parent
+            _, end = self._range(number)
+            if all(place >= end for rank, place in next_heading.items() if rank <= tag):
+                yield index, end
+
+    def _range(self, number: int) -> tuple[int, int]:
+        return self._first[number], self._first[number] + self._counts[number]
+
+    def _tag(self, index: int) -> str:
+        return self._elements[self._paragraphs[index].element].tag
+
+    def _is_prose_of(self, parent: int, index: int) -> bool:
+        if not 0 <= index < len(self._paragraphs):
+            return False
+        text, number, _ = self._paragraphs[index]
+        return self._tag(index) == "p" and self._elements[number].parent == parent and len(text) > _BYLINE_CHARS

@@ -18,6 +18,8 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more, and more</a>' for n in range(12))
 THREAD = f"<div><p>{NOISE}</p><p>{NOISE}</p><p>{NOISE}</p></div>" * 4
 SIGNED = f"<div><div><a href=/u>someone</a> wrote</div><p>{NOISE}</p><p>{NOISE}</p></div>"
+TITLED, ARTICLE = f"<h1>Title</h1>{BODY}", ["Title", ONE, TWO]
+TEASER = f"<article><h2>Other</h2>{THREAD}</article>"
 
 CASES = {
     "semantic tags": (
@@ -31,6 +33,44 @@ CASES = {
         f"<div><div><h1>Title</h1>{BODY}</div><div>{SIGNED * 5}</div><div><p>{NOISE}</p></div></div>",
         ["Title", ONE, TWO],
     ),
+    "comments under a heading": (f"<div>{TITLED}<h3>3 Comments</h3>{SIGNED * 3}</div>", ARTICLE),
+    "comments in the article": (f"<article>{TITLED}<section><h2>Comments</h2>{THREAD}</section></article>", ARTICLE),
+    "comments beside the article": (f"<div>{TITLED}</div><div><h2>Reader comments (4)</h2>{THREAD}</div>", ARTICLE),
+    "comments as inner articles": (f"<article>{TITLED}<article><p>{NOISE}</p></article></article>", ARTICLE),
+    "a section about comments": (
+        f"<article>{TITLED}<h2>Comments</h2><p>{THREE}</p><h2>Loops</h2><p>Yes.</p></article>",
+        [*ARTICLE, "Comments", THREE, "Loops", "Yes."],
+    ),
+    "a part as inner article": (
+        f"<article>{TITLED}<article><h2>Part</h2><p>{THREE}</p></article></article>",
+        [*ARTICLE, "Part", THREE],
+    ),
+    "numbered steps": (
+        f"<div>{TITLED}<div><p>Step 1<p>{ONE}</div><div><p>Step 2<p>{TWO}</div><p>{THREE}</p></div>",
+        [*ARTICLE, "Step 1", ONE, "Step 2", TWO, THREE],
+    ),
+    "names written as one word": (
+        f'<div class="commentary">{TITLED}<ol class="commentlist"><li>{NOISE}</ol><p class="adbox">{NOISE}</p></div>',
+        ARTICLE,
+    ),
+    "a post that tells of its comments": (
+        f'<article class="post comments-open">{TITLED}</article><div class="comments">{TEASER}</div>',
+        ARTICLE,
+    ),
+    "a layout that tells of its sidebar": (
+        f'<div class="page sidebar-left"><div class="sidebar">{TEASER}</div><div class="post"><h2>Title</h2>{BODY}',
+        ARTICLE,
+    ),
+    "only teasers": (f'<aside>{TEASER}</aside><div class="related">{TEASER}</div><div hidden>{TEASER}</div>', []),
+    "a quotation's source": (
+        f"<article>{BODY}<blockquote><p>said</p><footer>someone</footer></blockquote></article>",
+        [ONE, TWO, "said", "someone"],
+    ),
+    "tags that close themselves": (
+        f'<script src="a.js"/><div><a name="top"/><p>{ONE}</p><iframe src="a" /><p>{TWO}</p></div>',
+        [ONE, TWO],
+    ),
+    "an address that ends in a slash": (f"<div>{BODY}<script src=http://a.example/>{NOISE}</script></div>", [ONE, TWO]),
     "furniture inside": (
         f'<div><p>{ONE}</p><div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p><input></form><p hidden>{NOISE}</p>'
         f'<ul>{LINKS}</ul><p style="display: none">{NOISE}</p><p>{TWO}<button>Like</button></p></div>',
