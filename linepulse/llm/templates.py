@@ -14,7 +14,8 @@ from linepulse.llm.characters import DIGIT, LOWER, OTHER, SPACE, UPPER, Characte
 LITERAL, NUMBER, UNIT, NAME = range(4)
 TYPE_BITS = 3
 
-# English number words, common units, and the words that open a sentence without being a name.
+# English number words, common units, the pronouns that change with a name, and the words that open a sentence without
+# being a name.
 _NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
@@ -26,10 +27,12 @@ _UNIT_WORDS = (
     "liter liters litre litres cup cups gallon gallons ms s sec second seconds min minute minutes h hr hour hours day "
     "days week weeks month months year years cent cents dollar dollars euro euros yen percent degree degrees"
 )
+_PRONOUNS = "he she him her his hers himself herself"
 _OPENERS = (
     "a after all an and as at before but by each every find for from he her his how if in is it its of on she so that "
     "the their then there these they this to we what when where which while who why with you"
 )
+_PRONOUN_SYMBOL = NAME + 1
 _ON_ITS_OWN = SPACE + 1
 _KANA_AND_IDEOGRAPHS = slice(0x3040, 0xA000)
 
@@ -50,13 +53,16 @@ class Canonicaliser:
         self._characters.set_kind(_UNIT_SIGNS, _ON_ITS_OWN)
         self._characters.kinds[_KANA_AND_IDEOGRAPHS] = _ON_ITS_OWN
         self._folded = (self._characters.folded % 0xFFFF).astype(np.uint16)
-        lexicons = (_NUMBER_WORDS, f"{_UNIT_SIGNS} {_UNIT_WORDS}", _OPENERS)
-        self._numbers, self._units, self._openers = (_Lexicon(self._tokens(pa.array([x]))[-1]) for x in lexicons)
+        self._numbers, self._units, self._pronouns, self._openers = (
+            _Lexicon(self._tokens(pa.array([words]))[-1])
+            for words in (_NUMBER_WORDS, f"{_UNIT_SIGNS} {_UNIT_WORDS}", _PRONOUNS, _OPENERS)
+        )
 
     def readings(self, texts: pa.Array) -> tuple[Template, Template]:
         """The texts with slots for numbers and units, and the same with slots for names too.
 
-        Names are told by their capital, so only the first reading survives a change of case.
+        Names are told by their capital, so only the first reading survives a change of case. Another name may bring
+        other pronouns with it, so the second reading does not tell these apart.
         """
         points, kinds, tokens, hashes = self._tokens(texts)
         continues = np.ones(len(hashes) + 1, bool)
@@ -74,21 +80,22 @@ class Canonicaliser:
         is_name = (kinds[tokens.starts[capitals] + 1] == LOWER) & ~self._openers.holds(hashes[capitals])
         with_names = types.copy()
         with_names[capitals[is_name]] = NAME
+        neutral = np.where(self._pronouns.holds(hashes), _PRONOUN_SYMBOL, hashes)
 
-        def template(types: np.ndarray) -> Template:
+        def template(types: np.ndarray, literals: np.ndarray) -> Template:
             slots = np.flatnonzero(types)
             # "Mary Ann" and "twenty-five" each fill one slot.
             gaps = tokens.starts[slots] - 1
             joins = continues[slots] & (types[slots - 1] == types[slots]) & (tokens.ends[slots - 1] == gaps)
             joins &= (points[gaps] == ord(" ")) | (points[gaps] == ord("-"))
             heads, tails = slots[~joins], slots[joins]
-            symbols, values = hashes.copy(), np.zeros_like(hashes)
+            symbols, values = literals.copy(), np.zeros_like(hashes)
             symbols[heads] = types[heads]
             values[heads] = np.add.reduceat(hashes[slots], np.flatnonzero(~joins)) << 2 | types[heads]
             offsets = tokens.offsets - np.searchsorted(tails, tokens.offsets)
             return Template(np.delete(symbols, tails), np.delete(values, tails), offsets)
 
-        return template(types), template(with_names)
+        return template(types, hashes), template(with_names, neutral)
 
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Runs, np.ndarray]:
         points, offsets = arrays.flat_code_points(texts)

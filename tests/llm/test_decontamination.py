@@ -16,15 +16,18 @@ TRADE = (
 )
 ORIGINAL = TRADE.format("Tom", "Ann", "Ann", "Tom", 12, 5, "3 km", "$4", "Rome")
 REWRITTEN = TRADE.format("Mary Jo", "Émile", "Émile", "Mary Jo", "1,250.5", "twenty-one", "7miles", "€9", "Lima")
+GIFT = "{0} buys {3} pens and {1} hands {4} to {2} teacher. How many pens does {1} keep?"
 PASSAGE = prose("passage", 40)
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, "what do owls eat today"), (4, "1 2 3 4 5, 6, 7, 8, 9")]
-BENCHMARK += [(5, None), (6, ""), (7, "yes")]
+BENCHMARK += [(5, None), (6, ""), (7, "yes"), (8, GIFT.format("Tom", "he", "his", 12, 5))]
 
 CASES = {
     "verbatim": (f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}", [1], False),
     "upper case": (ORIGINAL.upper(), [1], False),
     "other spacing": (ORIGINAL.lower().replace(". ", " ;\n").replace(" ", "  "), [1], False),
     "other values": (f"Homework: {REWRITTEN}", [1], True),
+    "other pronouns": (GIFT.format("Ida", "she", "her", 9, 2), [8], True),
+    "other words than pronouns": (GIFT.format("Ida", "nobody", "any", 9, 2), [], False),
     "asked twice": (f"{REWRITTEN} {ORIGINAL}", [1], False),
     "names do not recur": (TRADE.format("Bob", "Eve", "Joe", "Sue", 7, 2, "3 km", "$4", "Oslo"), [], False),
     "names fall together": (TRADE.format("Bob", "Bob", "Bob", "Bob", 7, 2, "3 km", "$4", "Oslo"), [], False),
