@@ -68,7 +68,8 @@ def rate_change_report(statistics: DataFrame, now_millis: int | None = None) ->
         )
     )
     rank = F.row_number().over(Window.partitionBy("hour_millis", "bras").orderBy("dslam"))
-    numbered = nodes.join(_first_ids(nodes), ["hour_millis", "bras"]).withColumn("id", F.col("first_id") + rank - 1)
+    numbered = nodes.join(_first_ids(statistics), ["hour_millis", "bras"])
+    numbered = numbered.withColumn("id", F.col("first_id") + rank - 1)
     node_id = F.col("id").cast("string")
 
     def entries(each: Column) -> Column:
@@ -91,13 +92,14 @@ def rate_change_report(statistics: DataFrame, now_millis: int | None = None) ->
     return servers.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
 
 
-def _first_ids(nodes: DataFrame) -> DataFrame:
+def _first_ids(statistics: DataFrame) -> DataFrame:
     """Per hour and access server, how many of the hour's nodes belong to servers before it."""
 
     def count_on(totals: Column, size: Column) -> Column:
         return F.array_append(totals, F.element_at(totals, -1) + size)
 
-    sizes = nodes.groupBy("hour_millis", "bras").count()
+    nodes = statistics.groupBy(hour_of_interval(F.col("time_millis")).alias("hour_millis"), "dslam")
+    sizes = nodes.agg(F.min("bras").alias("bras")).groupBy("hour_millis", "bras").count()
     hours = sizes.groupBy("hour_millis").agg(F.sort_array(F.collect_list(F.struct("bras", "count"))).alias("servers"))
     first_ids = F.aggregate(F.col("servers.count"), F.array(F.lit(0).cast("bigint")), count_on)
     pairs = F.arrays_zip(F.col("servers.bras").alias("bras"), first_ids.alias("first_id"))
