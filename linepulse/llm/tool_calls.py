@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.json_schema import kind_of, parse_strictly, violations
-from linepulse.llm.workspace import stored, workspace
+from linepulse.llm.workspace import Store, stored, workspace
 from linepulse.operators.ordering import Earlier, KeyOrder
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -44,7 +44,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     with workspace(messages.sparkSession, "calls") as store:
         calls = store(_validated(_ordered_calls(logged.where(has_calls)), store(_schemas(tools))))
         results = store(logged.where(is_result).select("conv_id", *_PLACE, "call_id", "text"))
-        linked = stored(_link(_check_references(calls), results), "tool-events")
+        linked = stored(_link(_check_references(calls, store), results), "tool-events")
 
     spoken = logged.where(~is_result & (~has_calls | (F.col("text") != "")))
     said = _event("message", F.array(), content=F.col("text"), role=F.col("role"))
@@ -135,14 +135,16 @@ def _validated(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     return calls.join(schemas, "name", "left").withColumn("problems", problems).drop("schema", "is_known", "circular")
 
 
-def _check_references(calls: DataFrame) -> DataFrame:
-    """Flag the calls that refer to an id that neither their own message nor an earlier one has."""
-    place = F.struct("conv_id", *_PLACE).alias("place")
-    made = calls.select("conv_id", "call_id", place).groupBy(F.struct("conv_id", "call_id").alias("call"))
-    referring = calls.select("conv_id", place, F.explode("outside").alias("call_id"))
-    unresolved = (
-        referring.select(F.struct("conv_id", "call_id").alias("call"), "place")
-        .join(stored(made.agg(F.min("place").alias("first")), "first-calls"), "call", "left")
+def _check_references(calls: DataFrame, store: Store) -> DataFrame:
+    """Flag the calls that refer to an id that neither their own message nor an earlier one has.
+
+    The references are stored, which tells Spark their size. While they are few, no other call is shuffled for them.
+    """
+    call, place = F.struct("conv_id", "call_id").alias("call"), F.struct("conv_id", *_PLACE).alias("place")
+    referring = store(calls.select("conv_id", place, F.explode("outside").alias("call_id")).select(call, "place"))
+    made = calls.select(call, place).join(referring.select("call"), "call", "left_semi")
+    unresolved = store(
+        referring.join(store(made.groupBy("call").agg(F.min("place").alias("first"))), "call", "left")
         .where(F.col("first").isNull() | (F.col("first") > F.col("place")))
         .select("place", F.lit(True).alias("unresolved"))
         .distinct()
