@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,26 @@ from pyspark.sql import functions as F
 
 from linepulse.llm import arrays
 from linepulse.llm.corpus import KEY, annotate, keyed_texts
-from linepulse.llm.templates import NAME, TYPE_BITS, Canonicaliser, Template
+from linepulse.llm.templates import NAME, TYPE_BITS, VERBATIM, WITH_NAMES, WITH_NUMBERS, Canonicaliser, Template
 from linepulse.llm.workspace import stored, workspace
 
 _MOST_FILTER_WORDS = 1 << 21
 _FILTER_WORDS_PER_WINDOW = 8
 _FILTER_SHIFTS = (40, 46, 52)
-_WINDOWS = "id bigint, check int, reading bigint, tokens bigint, position bigint, hash bigint, slots array<bigint>"
+_WINDOWS = (
+    "id bigint, check int, reading bigint, form bigint, tokens bigint, position bigint, hash bigint, "
+    "slots array<bigint>"
+)
+# A window matches with any values in its slots, with its own values only, or only a text that is nothing else.
+_OPEN, _FILLED, _WHOLE_TEXT = range(3)
+
+
+class _Shape(NamedTuple):
+    """A kind of window. Documents are searched only for the kinds that the benchmark has."""
+
+    reading: int
+    form: int
+    width: int
 
 
 @dataclass(frozen=True)
@@ -36,7 +50,9 @@ class LeakRule:
     """When a document counts as holding an item.
 
     ``min_tokens`` of the item, or all if it has fewer, must lie in matching windows of ``window`` tokens. A shorter
-    item is one window. A window needs ``min_literals`` tokens that are no slots, or any table of figures would match.
+    item is one window. A window with under ``min_literals`` tokens that are no slots matches only with the same values
+    in its slots, or any table of figures would match. An item of under ``min_literals`` words that is a single word
+    or has no number, such as "yes", turns up anywhere by chance, so it matches only a document that is nothing else.
     ``min_consistency`` is the share of an alignment's slot fillings that must be free of conflict.
     """
 
@@ -82,12 +98,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     with workspace(docs.sparkSession, "templates") as store:
         items = keyed_texts(benchmark, "item_id").distinct()
         known = store(items.mapInArrow(lambda batches: _item_windows(batches, rule), _WINDOWS))
-        [(count, widths)] = known.agg(F.count("*"), F.collect_set(F.size("slots"))).collect()
+        shape = F.struct("reading", "form", F.size("slots"))
+        [(count, found)] = known.agg(F.count("*"), F.collect_set(shape)).collect()
+        shapes = [_Shape(*row) for row in found]
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, count))
-        seen = keyed_texts(docs).mapInArrow(lambda batches: _likely_windows(batches, widths, bloom), _WINDOWS)
+        seen = keyed_texts(docs).mapInArrow(lambda batches: _likely_windows(batches, shapes, bloom), _WINDOWS)
 
         of_item = {name: f"item_{name}" for name in (*KEY, "tokens", "position", "slots")}
-        matches = seen.drop("tokens").join(known.withColumnsRenamed(of_item), ["reading", "hash"])
+        matches = seen.drop("tokens").join(known.withColumnsRenamed(of_item), ["reading", "form", "hash"])
         leaks = stored(_judge(_alignments(matches).where(F.col("consistency") >= rule.min_consistency), rule), "leaks")
         bloom.unpersist()
         return leaks
@@ -122,11 +140,11 @@ def _judge(alignments: DataFrame, rule: LeakRule) -> DataFrame:
         F.size(_union(F.when(~F.col("changed"), F.col("covered")))).alias("unchanged"),
     )
     matched, needed = F.size("covered"), F.least(F.lit(rule.min_tokens), "item_tokens").cast("int")
-    # The reading without name slots cannot check the names in its gaps, so its tokens must come in one stretch.
+    # A reading without name slots cannot check the names in its gaps, so its tokens must come in one stretch.
     stretches = F.filter("covered", lambda first, index: F.get("covered", index + needed - 1) == first + needed - 1)
     coverage = F.max(matched / F.col("item_tokens"))
     return (
-        readings.where(F.when(F.col("reading") == 0, F.size(stretches) > 0).otherwise(matched >= needed))
+        readings.where(F.when(F.col("reading") != WITH_NAMES, F.size(stretches) > 0).otherwise(matched >= needed))
         .groupBy(*KEY, "item_id")
         .agg(
             F.max(matched).alias("matched_tokens"),
@@ -160,41 +178,59 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
-    for batch, reading, template in _templates(batches):
-        widths = np.minimum(np.diff(template.offsets), rule.window)
-        literals = arrays.offsets_of(template.values == 0)
-        for width in np.unique(widths[widths > 0]).tolist():
-            counts = arrays.window_counts(template.offsets, width) * (widths == width)
-            starts = arrays.ranges(template.offsets[:-1], counts)
-            starts = starts[literals[starts + width] - literals[starts] >= rule.min_literals]
-            hashes = arrays.rolling_hashes(template.symbols, width).view(np.int64)
-            yield _window_rows(batch, reading, template, hashes, starts, width)
-
-
-def _likely_windows(batches: Iterator[pa.RecordBatch], widths: list[int], bloom: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch, reading, template in _templates(batches):
-        for width in widths:
-            hashes = arrays.rolling_hashes(template.symbols, width).view(np.int64)
-            yield _window_rows(batch, reading, template, hashes, _passing(hashes, bloom.value), width)
-
-
-def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Template]]:
+    for batch, readings in _templates(batches):
+        words, numeric = np.diff(readings[VERBATIM].offsets), readings[WITH_NUMBERS]
+        has_number = np.diff(arrays.offsets_of(numeric.values != 0)[numeric.offsets]) > 0
+        commonplace = (words < rule.min_literals) & ((words == 1) | ~has_number)
+        for reading, template in enumerate(readings):
+            widths = np.minimum(np.diff(template.offsets), rule.window)
+            literals = arrays.offsets_of(template.values == 0)
+            for width in np.unique(widths[widths > 0]).tolist():
+                counts = arrays.window_counts(template.offsets, width) * (widths == width)
+                starts = arrays.ranges(template.offsets[:-1], counts)
+                few_literals = literals[starts + width] - literals[starts] < rule.min_literals
+                forms = np.select([np.repeat(commonplace, counts), few_literals], [_WHOLE_TEXT, _FILLED], _OPEN)
+                for form in np.unique(forms).tolist():
+                    shape = _Shape(reading, form, width)
+                    yield _window_rows(batch, shape, template, _hashes(template, shape), starts[forms == form])
+
+
+def _likely_windows(
+    batches: Iterator[pa.RecordBatch], shapes: list[_Shape], bloom: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for batch, readings in _templates(batches):
+        for shape in shapes:
+            template = readings[shape.reading]
+            hashes = _hashes(template, shape)
+            starts = _passing(hashes, bloom.value)
+            if shape.form == _WHOLE_TEXT:
+                starts = np.intersect1d(starts, template.offsets[:-1][np.diff(template.offsets) == shape.width])
+            yield _window_rows(batch, shape, template, hashes, starts)
+
+
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[Template, ...]]]:
     canonicaliser = Canonicaliser()
     for batch in arrays.in_slices(batches):
-        for reading, template in enumerate(canonicaliser.readings(batch["text"])):
-            yield batch, reading, template
+        yield batch, canonicaliser.readings(batch["text"])
+
+
+def _hashes(template: Template, shape: _Shape) -> np.ndarray:
+    tokens = template.symbols if shape.form == _OPEN else template.symbols + template.values
+    return arrays.rolling_hashes(tokens, shape.width).view(np.int64)
 
 
 def _window_rows(
-    batch: pa.RecordBatch, reading: int, template: Template, hashes: np.ndarray, starts: np.ndarray, width: int
+    batch: pa.RecordBatch, shape: _Shape, template: Template, hashes: np.ndarray, starts: np.ndarray
 ) -> pa.RecordBatch:
     """The windows at ``starts``, but for those that run past the end of their text."""
+    reading, form, width = shape
     owners = np.searchsorted(template.offsets, starts, "right") - 1
     inside = starts + width <= template.offsets[owners + 1]
     starts, owners = starts[inside], owners[inside]
     slots = template.values.view(np.int64)[np.add.outer(starts, np.arange(width)).ravel()]
     columns = {
         "reading": np.full(len(starts), reading),
+        "form": np.full(len(starts), form),
         "tokens": np.diff(template.offsets)[owners],
         "position": starts - template.offsets[owners],
         "hash": hashes[starts],

@@ -13,6 +13,7 @@ from linepulse.llm.characters import DIGIT, LOWER, OTHER, SPACE, UPPER, Characte
 # The value of a slot keeps its type in the two lowest bits. A literal token has the value 0.
 LITERAL, NUMBER, UNIT, NAME = range(4)
 TYPE_BITS = 3
+WITH_NUMBERS, WITH_NAMES, VERBATIM = range(3)
 
 # English number words, common units, the pronouns that change with a name, and the words that open a sentence without
 # being a name.
@@ -58,11 +59,12 @@ class Canonicaliser:
             for words in (_NUMBER_WORDS, f"{_UNIT_SIGNS} {_UNIT_WORDS}", _PRONOUNS, _OPENERS)
         )
 
-    def readings(self, texts: pa.Array) -> tuple[Template, Template]:
-        """The texts with slots for numbers and units, and the same with slots for names too.
+    def readings(self, texts: pa.Array) -> tuple[Template, Template, Template]:
+        """The texts with slots for numbers and units, with slots for names too, and without any slots.
 
-        Names are told by their capital, so only the first reading survives a change of case. Another name may bring
-        other pronouns with it, so the second reading does not tell these apart.
+        Names are told by their capital, so the second reading does not survive a change of case. Another name may
+        bring other pronouns with it, so that reading does not tell these apart. A slot can take in the word next
+        to it, so only the third reading of a passage is the same wherever the passage stands.
         """
         points, kinds, tokens, hashes = self._tokens(texts)
         continues = np.ones(len(hashes) + 1, bool)
@@ -91,11 +93,14 @@ class Canonicaliser:
             heads, tails = slots[~joins], slots[joins]
             symbols, values = literals.copy(), np.zeros_like(hashes)
             symbols[heads] = types[heads]
-            values[heads] = np.add.reduceat(hashes[slots], np.flatnonzero(~joins)) << 2 | types[heads]
+            firsts = np.flatnonzero(~joins)
+            ranks = arrays.ranges(0, np.diff(firsts, append=len(slots))).astype(np.uint64)
+            values[heads] = np.add.reduceat(arrays.mix(hashes[slots] + ranks), firsts) << 2 | types[heads]
             offsets = tokens.offsets - np.searchsorted(tails, tokens.offsets)
             return Template(np.delete(symbols, tails), np.delete(values, tails), offsets)
 
-        return template(types, hashes), template(with_names, neutral)
+        verbatim = Template(hashes, np.zeros_like(hashes), tokens.offsets)
+        return template(types, hashes), template(with_names, neutral), verbatim
 
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Runs, np.ndarray]:
         points, offsets = arrays.flat_code_points(texts)

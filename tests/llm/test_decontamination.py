@@ -20,6 +20,10 @@ GIFT = "{0} buys {3} pens and {1} hands {4} to {2} teacher. How many pens does {
 PASSAGE = prose("passage", 40)
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, "what do owls eat today"), (4, "1 2 3 4 5, 6, 7, 8, 9")]
 BENCHMARK += [(5, None), (6, ""), (7, "yes"), (8, GIFT.format("Tom", "he", "his", 12, 5))]
+MEAN = "What is the mean of 12, 15, 18, 21, 24 and 27?"
+SCORES = "{0} wants the sum of 31, 8, 77, 5, 64 and 90"
+BENCHMARK += [(9, MEAN), (10, "What is 17 * 23 + 45?"), (11, "Calculate 8418 + 4111"), (12, "2 3 5 7 11 13 17")]
+BENCHMARK += [(13, SCORES.format("Tom")), (14, "42")]
 
 CASES = {
     "verbatim": (f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}", [1], False),
@@ -36,6 +40,15 @@ CASES = {
     "short item": ("So, what do owls eat today? Mice.", [3], False),
     "very long": (f"{PASSAGE} {prose('long', 150_000)} {ORIGINAL}", [1, 2], False),
     "other figures": ("9 8 7 6 5, 4, 3, 2, 1, yes", [], False),
+    "dense in numbers": (f"{prose(3, 30)} {MEAN} {prose(4, 30)}", [9], False),
+    "two literals": ("Try this. What is 17 * 23 + 45? Good luck.", [10], False),
+    "a number follows": ("what is 17 * 23 + 45 436", [10], False),
+    "three tokens": ("Now calculate 8418 + 4111 by hand.", [11], False),
+    "only figures": ("The primes 2 3 5 7 11 13 17 19 come first.", [12], False),
+    "same figures for another name": (SCORES.format("Ida"), [13], True),
+    "figures in another order": ("17 13 11 7 5 3 2", [], False),
+    "another sum": ("What is 18 * 24 + 46? Not 42.", [], False),
+    "nothing but a word": ("Yes.", [7], False),
     "same topic": ("Tom has 12 apples and a basket. How many pears does Ann buy at the market for $4?", [], False),
     "clean": (prose("clean", 300), [], False),
     "empty": ("", [], False),
