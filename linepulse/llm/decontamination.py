@@ -2,8 +2,9 @@
 
 1. Documents and items become templates, and their windows of tokens are joined by hash.
 2. The windows that put an item at one place in a document are an alignment. It counts if its slots are consistent:
-   what the item repeats, the document repeats too, and different names stay different.
-3. A document leaks an item if its consistent alignments cover enough of the item's tokens.
+   what the item repeats, the document repeats too, and different names stay different. Otherwise only those of its
+   windows count that have the item's own values.
+3. A document leaks an item if the windows that count cover enough of the item's tokens.
 
 Only the windows that pass a Bloom filter of the benchmark's are shuffled. The filter is at most 16 MB; a benchmark
 too large for it lets more windows through to the join and changes no result.
@@ -53,7 +54,8 @@ class LeakRule:
     item is one window. A window with under ``min_literals`` tokens that are no slots matches only with the same values
     in its slots, or any table of figures would match. An item of under ``min_literals`` words that is a single word
     or has no number, such as "yes", turns up anywhere by chance, so it matches only a document that is nothing else.
-    ``min_consistency`` is the share of an alignment's slot fillings that must be free of conflict.
+    ``min_consistency`` is the share of an alignment's slot fillings that must be free of conflict, for its windows
+    with other values to count.
     """
 
     window: int = 8
@@ -106,18 +108,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
         of_item = {name: f"item_{name}" for name in (*KEY, "tokens", "position", "slots")}
         matches = seen.drop("tokens").join(known.withColumnsRenamed(of_item), ["reading", "form", "hash"])
-        leaks = stored(_judge(_alignments(matches).where(F.col("consistency") >= rule.min_consistency), rule), "leaks")
+        leaks = stored(_judge(_alignments(matches, rule), rule), "leaks")
         bloom.unpersist()
         return leaks
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Per place of an item in a document: the item's tokens that are ``covered``, and how its slots are filled."""
+def _alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per place of an item in a document: the item's tokens that are ``covered``, and whether any has ``changed``."""
     covered = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["slots"] != 0)
     place = (F.col("position") - F.col("item_position")).alias("place")
     alignments = matches.groupBy(*KEY, "item_id", "item_check", "reading", "item_tokens", place).agg(
-        _union(covered).alias("covered"), _union(filled).alias("fillings")
+        _union(covered).alias("covered"),
+        _union(F.when(F.col("slots") == F.col("item_slots"), covered)).alias("intact"),
+        _union(filled).alias("fillings"),
     )
 
     def conflict(one: Column, other: Column) -> Column:
@@ -126,10 +130,11 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
     fillings = F.col("fillings")
     in_conflict = F.size(F.filter(fillings, lambda one: F.exists(fillings, lambda other: conflict(one, other))))
-    return alignments.withColumns(
+    consistency = 1 - in_conflict / F.greatest(F.size(fillings), F.lit(1))
+    return alignments.withColumn("consistent", consistency >= rule.min_consistency).withColumns(
         {
-            "consistency": 1 - in_conflict / F.greatest(F.size(fillings), F.lit(1)),
-            "changed": F.exists(fillings, lambda pair: pair["item_slots"] != pair["slots"]),
+            "covered": F.when(F.col("consistent"), F.col("covered")).otherwise(F.col("intact")),
+            "changed": F.col("consistent") & F.exists(fillings, lambda pair: pair["item_slots"] != pair["slots"]),
         }
     )
 

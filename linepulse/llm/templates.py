@@ -22,12 +22,12 @@ _NUMBER_WORDS = (
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
 )
 _UNIT_SIGNS = "$€£¥%°"
-_UNIT_WORDS = (
-    "mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches ft foot feet yard "
-    "yards mile miles mph kph mg g kg gram grams kilogram kilograms ton tons oz ounce ounces lb lbs pound pounds ml l "
-    "liter liters litre litres cup cups gallon gallons ms s sec second seconds min minute minutes h hr hour hours day "
-    "days week weeks month months year years cent cents dollar dollars euro euros yen percent degree degrees"
+_UNIT_WORDS = "mm cm m km ft mph kph mg g kg oz ml l ms s sec min h hr yen percent"
+_REGULAR_UNITS = (
+    "meter metre kilometer kilometre yard mile gram kilogram ton ounce lb pound liter litre cup gallon second minute "
+    "hour day week month year cent dollar euro degree"
 )
+_UNIT_PLURALS = {unit: f"{unit}s" for unit in _REGULAR_UNITS.split()} | {"inch": "inches", "foot": "feet"}
 _PRONOUNS = "he she him her his hers himself herself"
 _OPENERS = (
     "a after all an and as at before but by each every find for from he her his how if in is it its of on she so that "
@@ -54,10 +54,13 @@ class Canonicaliser:
         self._characters.set_kind(_UNIT_SIGNS, _ON_ITS_OWN)
         self._characters.kinds[_KANA_AND_IDEOGRAPHS] = _ON_ITS_OWN
         self._folded = (self._characters.folded % 0xFFFF).astype(np.uint16)
+        singulars, plurals = " ".join(_UNIT_PLURALS), " ".join(_UNIT_PLURALS.values())
         self._numbers, self._units, self._pronouns, self._openers = (
             _Lexicon(self._tokens(pa.array([words]))[-1])
-            for words in (_NUMBER_WORDS, f"{_UNIT_SIGNS} {_UNIT_WORDS}", _PRONOUNS, _OPENERS)
+            for words in (_NUMBER_WORDS, f"{_UNIT_SIGNS} {_UNIT_WORDS} {singulars} {plurals}", _PRONOUNS, _OPENERS)
         )
+        forms = self._tokens(pa.array([plurals, singulars]))[-1].reshape(2, -1)
+        self._plurals, self._singulars = forms[:, np.argsort(forms[0])]
 
     def readings(self, texts: pa.Array) -> tuple[Template, Template, Template]:
         """The texts with slots for numbers and units, with slots for names too, and without any slots.
@@ -77,6 +80,8 @@ class Canonicaliser:
         after, before = numbers[continues[numbers + 1]] + 1, numbers[continues[numbers]] - 1
         beside = np.concatenate([after, before[initials[before] == _ON_ITS_OWN]])
         types[beside[self._units.holds(hashes[beside])]] = UNIT
+        units, fillings = np.flatnonzero(types == UNIT), hashes.copy()
+        fillings[units] = self._in_singular(hashes[units])
 
         capitals = np.flatnonzero((initials == UPPER) & (types == LITERAL) & (tokens.ends - tokens.starts > 1))
         is_name = (kinds[tokens.starts[capitals] + 1] == LOWER) & ~self._openers.holds(hashes[capitals])
@@ -95,13 +100,18 @@ class Canonicaliser:
             symbols[heads] = types[heads]
             firsts = np.flatnonzero(~joins)
             ranks = arrays.ranges(0, np.diff(firsts, append=len(slots))).astype(np.uint64)
-            values[heads] = np.add.reduceat(arrays.mix(hashes[slots] + ranks), firsts) << 2 | types[heads]
+            values[heads] = np.add.reduceat(arrays.mix(fillings[slots] + ranks), firsts) << 2 | types[heads]
             offsets = tokens.offsets - np.searchsorted(tails, tokens.offsets)
             return Template(np.delete(symbols, tails), np.delete(values, tails), offsets)
 
         verbatim = Template(hashes, np.zeros_like(hashes), tokens.offsets)
         return template(types, hashes), template(with_names, neutral), verbatim
 
+    def _in_singular(self, units: np.ndarray) -> np.ndarray:
+        """Whether a unit is in the plural depends on its number, so both forms fill a slot with the same value."""
+        nearest = np.searchsorted(self._plurals[:-1], units)
+        return np.where(self._plurals[nearest] == units, self._singulars[nearest], units)
+
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Runs, np.ndarray]:
         points, offsets = arrays.flat_code_points(texts)
         kinds = np.append(self._characters.kinds.take(points), np.full(2, OTHER, np.uint8))

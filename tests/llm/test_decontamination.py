@@ -24,6 +24,10 @@ MEAN = "What is the mean of 12, 15, 18, 21, 24 and 27?"
 SCORES = "{0} wants the sum of 31, 8, 77, 5, 64 and 90"
 BENCHMARK += [(9, MEAN), (10, "What is 17 * 23 + 45?"), (11, "Calculate 8418 + 4111"), (12, "2 3 5 7 11 13 17")]
 BENCHMARK += [(13, SCORES.format("Tom")), (14, "42")]
+HIKE = "a walker climbs the hill for {0} and then rests by the lake for {1} before going home"
+CRATES = "each of the 6 crates in the old barn holds exactly {0} melons that ripened under the warm sun last summer"
+SHARED = f"{prose('before', 14)} 7 boxes of {{0}} eggs"
+BENCHMARK += [(15, HIKE.format("2 hours", "3 hours")), (16, CRATES.format(6)), (17, SHARED.format(7))]
 
 CASES = {
     "verbatim": (f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}", [1], False),
@@ -49,6 +53,11 @@ CASES = {
     "figures in another order": ("17 13 11 7 5 3 2", [], False),
     "another sum": ("What is 18 * 24 + 46? Not 42.", [], False),
     "nothing but a word": ("Yes.", [7], False),
+    "a unit in the singular": (HIKE.format("1 hour", "4 hours"), [15], True),
+    "an irregular singular": (HIKE.format("1 foot", "4 feet"), [15], True),
+    "units do not recur": (HIKE.format("1 day", "4 hours"), [], False),
+    "unchanged around a conflict": (CRATES.format(9), [16], False),
+    "unchanged before a conflict": (SHARED.format(9), [17], False),
     "same topic": ("Tom has 12 apples and a basket. How many pears does Ann buy at the market for $4?", [], False),
     "clean": (prose("clean", 300), [], False),
     "empty": ("", [], False),
