@@ -7,17 +7,19 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import floor_to, to_millis
+from linepulse.functions.clock import HOUR_MILLIS, floor_to, to_millis
 from linepulse.functions.records import is_start
 from linepulse.functions.values import present
 from linepulse.operators.copies import MEMORY_SECONDS, drop_resent, fingerprint
 from linepulse.operators.skew import HotKeys
 from linepulse.operators.timelines import with_run_start
-from linepulse.settings import DEFAULTS, Settings
+from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.folders import Folder
 from linepulse.streaming.carry import Carry
 from linepulse.streaming.job import LiveJob
 
+_SLOT = ["phone", "slot"]
+
 
 def dedupe_job(
     records: DataFrame, folder: Folder, settings: Settings = DEFAULTS, memory_seconds: int = MEMORY_SECONDS
@@ -55,32 +57,42 @@ def reconnect_bursts_job(
 ) -> LiveJob:
     """Write to ``bursts`` the stretches in which a line starts sessions less than ``pause_seconds`` apart.
 
-    A burst shows while it is still going on. Its sessions are kept as rows, so that counting them stays exact
-    and parallel for a line that never pauses; ``session_window`` would have to gather them in one value.
+    A burst shows while it is still going on. Starts are kept by the hour. A batch adds its own and states anew the
+    bursts that they fall into, however long ago those are, reading ever more hours until it has seen each to its ends.
+    Sessions stay rows, so that counting them is exact and parallel for a line that never pauses; ``session_window``
+    would have to gather them in one value.
     """
+    if (folder / "bursts").count("batch=*"):
+        raise SettingsError(f"{folder.path} holds bursts without their starts; use a new output folder")
     job = LiveJob(folder, settings)
-    log = job.add_log("bursts", "phone string, start_millis bigint, end_millis bigint, sessions bigint")
-    arrival = F.unix_micros("arrived_at")
-    starts = records.where(is_start() & present("phone", "session_id")).select(
-        "phone", "session_id", arrival.alias("begin"), arrival.alias("end")
+    schema = "phone string, start_millis bigint, end_millis bigint, sessions bigint"
+    log = job.add_history("bursts", schema, F.col("start_millis"), merge=_widest_bursts)
+    stream = records.where(is_start() & present("phone", "session_id")).select(
+        "phone", "session_id", F.unix_micros("arrived_at").alias("micros")
     )
-    members_schema = "phone string, session_id string, begin bigint, end bigint, time_millis bigint"
-    carry = Carry(job.add_state("members", members_schema), (pause_seconds + settings.file_delay_seconds) * 1000 + 1)
+    starts_schema = "phone string, session_id string, micros bigint, batch_id bigint"
+    starts = job.add_history("_state/starts", starts_schema, to_millis(F.col("micros")), period="hour")
+    pause_micros = pause_seconds * 1_000_000
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame, settled: int) -> DataFrame:
-            going_on = previous.where(F.col("time_millis") > settled).drop("time_millis")
-            return _burst_members(going_on.unionByName(batch), pause_seconds * 1_000_000)
-
-        members, progress = carry.advance(batch_id, merge)
-        bursts = members.groupBy(
-            "phone", to_millis(F.col("begin")).alias("start_millis"), F.col("time_millis").alias("end_millis")
-        ).agg(F.count("*").alias("sessions"))
-        log.append(
-            batch_id, bursts.where(F.col("sessions") >= least_sessions), pending=F.col("end_millis") > progress.settled
-        )
-
-    job.add_query("bursts", starts, on_batch)
+        hours = starts.append(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        phones, reach_millis = batch.select("phone").distinct(), HOUR_MILLIS
+        while True:
+            nearby = starts.read_around(hours, reach_millis).join(phones, "phone", "left_semi")
+            nearby = nearby.withColumn("slot", floor_to(F.col("micros"), pause_micros))
+            slots = _touched_bursts(nearby, batch_id, pause_micros)
+            [(longest,)] = slots.agg(F.zeroifnull(F.max(F.col("end_millis") - F.col("start_millis")))).collect()
+            needed_millis = longest + pause_seconds * 1000
+            if needed_millis < reach_millis:
+                break
+            reach_millis = 2 * needed_millis
+
+        members = HotKeys(nearby, _SLOT).join(nearby.select(*_SLOT, "session_id"), slots, "inner", "session_id")
+        bursts = members.groupBy("phone", "start_millis", "end_millis")
+        counted = bursts.agg(F.count_distinct("session_id").alias("sessions"))
+        log.append(batch_id, counted.where(F.col("sessions") >= least_sessions))
+
+    job.add_query("bursts", stream, on_batch)
     return job
 
 
@@ -113,22 +125,29 @@ def heavy_logins_job(
     return job
 
 
-def _burst_members(spans: DataFrame, pause_micros: int) -> DataFrame:
-    """One row per burst and session, with the ``begin`` and ``end`` of the whole burst.
+def _touched_bursts(starts: DataFrame, batch_id: int, pause_micros: int) -> DataFrame:
+    """The slots of the bursts that hold a start of that batch, each with the times of its whole burst.
 
     Starts within one slot as long as the pause share a burst, so only a line's slots need to be put in order.
     """
-    keys = ["phone", "slot"]
-    slotted = spans.withColumn("slot", floor_to(F.col("begin"), pause_micros))
-    slots = slotted.groupBy(*keys).agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    slots = starts.groupBy(*_SLOT).agg(
+        F.min("micros").alias("begin"), F.max("micros").alias("end"), F.max("batch_id").alias("batch_id")
+    )
+    burst = Window.partitionBy("phone", "run_start")
     bursts = with_run_start(slots, ["phone"], pause_micros - 1, "begin", "end").select(
-        *keys,
-        F.col("run_start").alias("begin"),
-        F.max("end").over(Window.partitionBy("phone", "run_start")).alias("end"),
+        *_SLOT,
+        to_millis(F.col("run_start")).alias("start_millis"),
+        F.max(to_millis(F.col("end"))).over(burst).alias("end_millis"),
+        F.max("batch_id").over(burst).alias("batch_id"),
     )
-    return (
-        HotKeys(slotted, keys)
-        .join(slotted.select(*keys, "session_id"), bursts, "inner", spread_by="session_id")
-        .select("phone", "session_id", "begin", "end", to_millis(F.col("end")).alias("time_millis"))
-        .distinct()
+    return bursts.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _widest_bursts(stated: DataFrame) -> DataFrame:
+    """New starts can only fill, widen or join bursts, so a statement gives way to any other that spans it."""
+    longest = stated.groupBy("phone", "start_millis").agg(
+        F.max("end_millis").alias("end_millis"), F.max("sessions").alias("sessions")
     )
+    earlier = Window.partitionBy("phone").orderBy("start_millis").rowsBetween(Window.unboundedPreceding, -1)
+    marked = longest.withColumn("spanned", F.max("end_millis").over(earlier) >= F.col("end_millis"))
+    return marked.where(~F.col("spanned").eqNullSafe(True)).drop("spanned")

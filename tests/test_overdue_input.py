@@ -86,6 +86,17 @@ def test_an_overdue_copy_is_dropped_on_either_side_of_its_settled_original(inbox
     assert_rows(kept, [(millis(5000),), (millis(20_000),), (millis(DAY),)])
 
 
+def test_overdue_starts_complete_join_and_prolong_bursts(inbox, folder):
+    def starts(phone: str, *seconds: int) -> list[dict]:
+        return [record(second, phone=phone, session_id=f"s{second}") for second in seconds]
+
+    first = starts("two", 0, 100) + starts("split", 0, 10, 20, 500, 510, 520) + starts("long", *range(0, 20_001, 250))
+    overdue = starts("two", 100, 200) + starts("split", 260) + starts("long", -200)
+    job = one_by_one(flood_jobs.reconnect_bursts_job, inbox, folder, first, starts("two", DAY), overdue)
+    wanted = [("two", 0, 200, 3), ("split", 0, 520, 7), ("long", -200, 20_000, 82)]
+    assert_rows(job.read("bursts"), [(phone, millis(begin), millis(end), size) for phone, begin, end, size in wanted])
+
+
 @pytest.mark.parametrize(
     "build",
     [
