@@ -136,6 +136,9 @@ def _report(options: Namespace) -> None:
     _, store = _result_store(options)
     table = SESSIONS_TABLE if options.page == "sessions" else STATISTICS_TABLE
     rows, now_millis = _result_table(store, table, options.since_millis), _now_millis(options)
+    if options.save_parts:
+        _report_lines(options, rows, now_millis).write.text(options.save_parts)
+        return
     if options.page == "sessions":
         documents = reports.sessions_report(rows)
     elif options.page == "rate-changes":
@@ -150,6 +153,14 @@ def _report(options: Namespace) -> None:
             print(document)
 
 
+def _report_lines(options: Namespace, rows: DataFrame, now_millis: int) -> DataFrame:
+    if options.page == "sessions":
+        return reports.sessions_report_lines(rows)
+    if options.page == "rate-changes":
+        return reports.rate_change_report_lines(rows, now_millis)
+    return reports.rate_history_report_lines(rows, options.dslam, now_millis)
+
+
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -354,7 +365,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report)
     report.add_argument("page", choices=["sessions", "rate-changes", "rate-history"])
     report.add_argument("--dslam", default=dashboard.DEFAULT_DSLAM, help="the access node of the page rate-history")
-    report.add_argument("--save", metavar="FOLDER", help="write the documents to this new folder")
+    target = report.add_mutually_exclusive_group()
+    target.add_argument("--save", metavar="FOLDER", help="write the documents to this new folder")
+    target.add_argument("--save-parts", metavar="FOLDER", help="write them in parallel, as files to join in name order")
 
     tables = command(_tables)
     tables.add_argument("action", choices=["create", "load", "describe", "purge", "drop"])

@@ -1,12 +1,14 @@
 """The dashboard's three JSON documents.
 
 Entries are rendered and sorted in parallel, in fragments, and only the last concatenation happens in one task per
-document. A document is still a single value, so pass in the time range to show; the row-level operators in
-``dashboard`` are the interface for results of any size.
+document. For documents too large for a single value, the ``*_lines`` functions leave that step out: their rows, read
+in order, are the same JSON with line breaks between the fragments.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,36 @@ from linepulse.functions.json_text import (
 from linepulse.functions.values import finite, present
 from linepulse.operators.dashboard import DEFAULT_DSLAM, change_band, latest_snapshot, session_totals, with_age
 from linepulse.schemas import ELEMENT
+from linepulse.sources.scratch import materialize
 
 _RATE_DECIMALS = 6
 
 
 def sessions_report(session_counts: DataFrame) -> DataFrame:
     """One document with the open sessions per access node and per access server in the newest snapshot."""
+    nodes, servers = _session_fragments(session_counts)
+    report = json_object(
+        sessionsPerDslam=json_array(joined_in_order(F.col("nodes"), "place")),
+        sessionsPerBras=json_array(joined_in_order(F.col("servers"), "place")),
+    )
+    fragments = nodes.unionByName(servers, allowMissingColumns=True)
+    return fragments.agg(F.max("time_millis").alias("time_millis"), report.alias("report"))
+
+
+def sessions_report_lines(session_counts: DataFrame) -> DataFrame:
+    """The document of ``sessions_report`` as sorted lines of ``text``."""
+    nodes, servers = _session_fragments(session_counts)
+    once, nowhere = session_counts.sparkSession.range(1), F.lit(None)
+    return _as_lines(
+        once.select(nowhere, F.lit('{"sessionsPerDslam":[')),
+        nodes.select("place", "nodes"),
+        once.select(nowhere, F.lit('],"sessionsPerBras":[')),
+        servers.select("place", "servers"),
+        once.select(nowhere, F.lit("]}")),
+    )
+
+
+def _session_fragments(session_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     snapshot = latest_snapshot(session_counts)
     server, sessions = json_string(F.col("bras")), json_number(F.col("sessions"))
     node_entry = json_array(json_string(F.col("dslam")), server, sessions)
@@ -38,19 +64,35 @@ def sessions_report(session_counts: DataFrame) -> DataFrame:
     servers = session_totals(snapshot, "bras").select(
         F.col("bras").alias("place"), json_array(server, sessions).alias("servers")
     )
+    return nodes, servers
+
+
+def rate_change_report(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
+    """Per hour, a document with its banded rate changes, a dictionary of its access nodes and its age."""
+    servers = _rate_change_fragments(statistics, now_millis)
     report = json_object(
-        sessionsPerDslam=json_array(joined_in_order(F.col("nodes"), "place")),
-        sessionsPerBras=json_array(joined_in_order(F.col("servers"), "place")),
+        dslamMap=json_object(joined_in_order(F.col("members"), "bras")),
+        events=json_array(joined_in_order(F.col("entries"), "bras")),
+        maxTime=json_number(F.min("age")),
     )
-    fragments = nodes.unionByName(servers, allowMissingColumns=True)
-    return fragments.agg(F.max("time_millis").alias("time_millis"), report.alias("report"))
+    return servers.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
 
 
-def rate_change_report(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
-    """Per hour, a document with its banded rate changes, a dictionary of its access nodes and its age.
+def rate_change_report_lines(statistics: DataFrame, now_millis: int | None = None) -> DataFrame:
+    """The documents of ``rate_change_report`` as sorted lines of ``text``, hour after hour."""
+    servers = materialize(_rate_change_fragments(statistics, now_millis), "fragments")
+    hours, nowhere = servers.groupBy("hour_millis").agg(F.min("age").alias("age")), F.lit(None)
+    return _as_lines(
+        hours.select("hour_millis", nowhere, F.lit('{"dslamMap":{')),
+        servers.select("hour_millis", "bras", "members"),
+        hours.select("hour_millis", nowhere, F.lit('},"events":[')),
+        servers.select("hour_millis", "bras", "entries"),
+        hours.select("hour_millis", nowhere, F.format_string('],"maxTime":%s}', json_number(F.col("age")))),
+    )
 
-    Nodes are numbered and rendered per access server, which counts on from the nodes of the servers before it.
-    """
+
+def _rate_change_fragments(statistics: DataFrame, now_millis: int | None) -> DataFrame:
+    """Nodes are numbered and rendered per access server, which counts on from the nodes of the servers before it."""
     # Most rows only tell that their node was there. They are merged, and repeated events counted, before any list.
     time, band = F.col("time_millis"), change_band()
     condensed = statistics.groupBy(
@@ -78,18 +120,12 @@ def rate_change_report(statistics: DataFrame, now_millis: int | None = None) ->
 
     member = F.concat(F.lit('"'), node_id, F.lit('":'), json_string(F.col("dslam")))
     node_events = F.when(present("size"), F.array_join(F.transform("events", entries), ","))
-    servers = numbered.groupBy("hour_millis", "bras").agg(
+    return numbered.groupBy("hour_millis", "bras").agg(
         joined_in_order(member, "id").alias("members"),
         F.nullif(joined_in_order(node_events, "id"), F.lit("")).alias("entries"),
         F.min("age").alias("age"),
         F.sum("size").alias("size"),
     )
-    report = json_object(
-        dslamMap=json_object(joined_in_order(F.col("members"), "bras")),
-        events=json_array(joined_in_order(F.col("entries"), "bras")),
-        maxTime=json_number(F.min("age")),
-    )
-    return servers.groupBy("hour_millis").agg(F.zeroifnull(F.sum("size")).alias("events"), report.alias("report"))
 
 
 def _first_ids(statistics: DataFrame) -> DataFrame:
@@ -118,6 +154,19 @@ def rate_history_report(statistics: DataFrame, dslam: str = DEFAULT_DSLAM, now_m
     return days.agg(F.lit(dslam).alias("dslam"), *_history_columns(F.lit(dslam)))
 
 
+def rate_history_report_lines(
+    statistics: DataFrame, dslam: str = DEFAULT_DSLAM, now_millis: int | None = None
+) -> DataFrame:
+    """The document of ``rate_history_report`` as sorted lines of ``text``."""
+    days = _daily_rate_fragments(with_age(statistics.where(F.col("dslam") == dslam), statistics, now_millis))
+    once, nowhere = statistics.sparkSession.range(1), F.lit(None)
+    return _as_lines(
+        once.select(nowhere, F.lit('{"cdrRates":[')),
+        days.select("day", "entries"),
+        once.select(nowhere, F.format_string('],"dslam":%s}', json_string(F.lit(dslam)))),
+    )
+
+
 def _daily_rate_fragments(aged: DataFrame) -> DataFrame:
     entry = json_array(json_number(F.col("seconds_ago")), json_fixed_point(F.col("rate"), _RATE_DECIMALS))
     return (
@@ -131,3 +180,20 @@ def _daily_rate_fragments(aged: DataFrame) -> DataFrame:
 def _history_columns(dslam: Column) -> list[Column]:
     report = json_object(cdrRates=json_array(joined_in_order(F.col("entries"), "day")), dslam=json_string(dslam))
     return [F.zeroifnull(F.sum("points")).alias("points"), report.alias("report")]
+
+
+def _as_lines(*sections: DataFrame) -> DataFrame:
+    """The fragments of all sections in order, with a comma before each but the first of its section.
+
+    A section's columns are the keys of a document, if there are several, then a fragment's place and its text.
+    """
+    document = sections[0].columns[:-2]
+    keys, place = [*document, "section"], F.struct("place")
+    numbered = (
+        section.toDF(*document, "place", "text").withColumn("section", F.lit(number))
+        for number, section in enumerate(sections)
+    )
+    fragments = materialize(reduce(DataFrame.union, numbered).where(present("text")), "lines")
+    firsts = fragments.groupBy(*keys).agg(F.min(place).alias("first"))
+    text = F.concat(F.when(place == F.col("first"), "").otherwise(","), "text")
+    return fragments.join(firsts, keys).orderBy(*keys, "place").select(text.alias("text"))

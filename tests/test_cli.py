@@ -8,13 +8,14 @@ from pathlib import Path
 
 import pytest
 
+from linepulse import schemas
 from linepulse.cli import main
 from linepulse.plans.catalog import QUERIES
 from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.sinks import SnapshotTable
 from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
 from tests.compare import assert_rows
-from tests.rows import Inbox, at, line, millis, record, write_tables
+from tests.rows import Inbox, at, frame, line, millis, record, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -244,3 +245,20 @@ def test_a_query_takes_its_parameters_and_saves_its_result(spark, tmp_path, fold
 def test_every_query_is_listed(capsys):
     main(["list"])
     assert [row.split()[1] for row in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+@pytest.mark.parametrize("page", ["sessions", "rate-changes", "rate-history", "rate-history --dslam unknown"])
+def test_a_document_saved_in_parts_is_the_printed_one(spark, tmp_path, monkeypatch, capsys, uncoalesced, page):
+    nodes = [(bras, f"{bras}/{number}") for bras in ("10.0.0.1", "b", 'é"\n', None) for number in (2, 10)]
+    rates = [(millis(hour * 3600), *node, 1.5, 0.9 * (node[0] != "10.0.0.1")) for hour in (1, 2, 50) for node in nodes]
+    tables = {
+        SESSIONS_TABLE: frame(spark, schemas.SESSION_COUNTS, [(1000, *node, 4) for node in nodes]),
+        STATISTICS_TABLE: frame(spark, schemas.STATISTICS, rates),
+    }
+    monkeypatch.setattr("linepulse.cli._result_table", lambda _, table, since: tables[table])
+    command = ["report", page.split()[0], str(tmp_path), *page.split()[1:], "--now-millis", str(millis(200_000))]
+    main(command)
+    main([*command, "--save-parts", str(tmp_path / "parts")])
+    parts = [path.read_text(encoding="utf-8") for path in sorted((tmp_path / "parts").glob("part-*"))]
+    assert len(parts) > 1
+    assert "".join(parts).replace("\n", "") == capsys.readouterr().out.replace("\n", "")
