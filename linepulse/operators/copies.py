stream_dedupe_records: pass over each batch twice, not five times

Symptom: The dedupe job decoded every batch in full five times and computed each record's digest four times.
Evidence: On 1.8 million records, the clock, the marks, the flood sample, the lookup keys and the output each scanned all 0.9 million rows of a batch; foreachBatch prunes no columns.
Fix: Store the marks first and take the clock, the flood sample and the lookup keys from them, the keys only for the hours that earlier batches can still reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 797 s, shuffle 2.93 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.19 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5471 -> 3990 s, shuffle 19.56 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 34.66 -> 21.61 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1116 -> 828 s, shuffle 2.94 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.16 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -35,15 +35,20 @@ def fingerprint() -> Column:
     return F.unhex(F.sha1(F.concat(*delimited))).alias("fingerprint")
 
 
-def drop_resent(records: DataFrame, known: DataFrame, memory_seconds: int = MEMORY_SECONDS) -> DataFrame:
+def drop_resent(
+    records: DataFrame, known: DataFrame, memory_seconds: int = MEMORY_SECONDS, marks: DataFrame | None = None
+) -> DataFrame:
     """The records that follow neither one of the others nor a ``known`` copy within ``memory_seconds``.
 
     ``known`` has the ``fingerprint``, ``arrived_at`` and ``record_id`` of records seen earlier. One that has
     ``settled`` can no longer be withdrawn, so it also stands for the copies that arrived up to that long before it.
+    ``marks`` has those three columns for ``records``. If given, it is sampled for floods of copies in their place.
     """
     memory, arrival, settled = memory_seconds * 1_000_000, F.unix_micros("arrived_at"), F.col("settled")
-    marked = records.withColumns({"fingerprint": fingerprint(), "_from": arrival, "_known": F.lit(False)})
-    others = known.join(marked.select("fingerprint").distinct(), "fingerprint", "left_semi").select(
+    position = {"_from": arrival, "_known": F.lit(False)}
+    marked = records.withColumns({"fingerprint": fingerprint()} | position)
+    sampled = marked if marks is None else marks.withColumns(position)
+    others = known.select(
         "fingerprint",
         "arrived_at",
         F.when(settled, arrival - memory).otherwise(arrival).alias("_from"),
@@ -51,7 +56,7 @@ def drop_resent(records: DataFrame, known: DataFrame, memory_seconds: int = MEMO
         F.lit(True).alias("_known"),
     )
     return (
-        KeyOrder(marked, ["fingerprint"], ["_from", "record_id", "_known"])
+        KeyOrder(sampled, ["fingerprint"], ["_from", "record_id", "_known"])
         .scan(marked.unionByName(others, allowMissingColumns=True), _previous=Earlier.greatest(arrival))
         .where(~F.col("_known") & ~(arrival - F.col("_previous") <= memory).eqNullSafe(True))
         .select(*records.columns)

@@ -29,23 +29,41 @@ def dedupe_job(
     ``dropDuplicatesWithinWatermark`` would not let a copy prolong the memory, and would lose overdue files. So the
     records' fingerprints are kept by the hour, and each batch looks up its own in the hours around it, however long
     ago those are. An overdue record also gives way to a later copy that has settled already.
+
+    Every pass over a batch decodes all its fields, so there are only two: to store its marks and to write what is
+    kept. The clock, the lookup and the search for floods read the stored marks.
     """
     job = LiveJob(folder, settings)
     log = job.add_log("records", records.schema)
     arrival = F.unix_millis("arrived_at")
     marks_schema = "fingerprint binary, arrived_at timestamp, record_id bigint, batch_id bigint"
     memory = job.add_history("_state/memory", marks_schema, arrival, period="hour")
-    clock = Carry(job.add_state("clock", "time_millis bigint"), settings.file_delay_seconds * 1000 + 1)
+    hold_millis, memory_millis = settings.file_delay_seconds * 1000 + 1, memory_seconds * 1000
+    clock = Carry(job.add_state("clock", "time_millis bigint"), hold_millis)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        marks = batch.select(fingerprint(), "arrived_at", "record_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        hours = sorted(memory.append(batch_id, marks))
+
+        def marks_in(some_hours: list[int]) -> DataFrame:
+            return memory.read_around(some_hours, 0).where(F.col("batch_id") == batch_id)
+
         def newest(previous: DataFrame, _: int) -> DataFrame:
-            return previous.union(batch.select(arrival)).agg(F.max("time_millis").alias("time_millis"))
+            # Marks without a time lie in hour 0, which could be the last.
+            times = marks_in(hours[-2:]).select(arrival)
+            return previous.union(times).agg(F.max("time_millis").alias("time_millis"))
 
         _, progress = clock.advance(batch_id, newest)
-        marks = batch.select(fingerprint(), "arrived_at", "record_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        known = memory.read_around(memory.append(batch_id, marks), memory_seconds * 1000)
-        known = known.where(F.col("batch_id") < batch_id).withColumn("settled", arrival <= progress.settled_before)
-        kept = drop_resent(log.pending_before(batch_id).unionByName(batch), known, memory_seconds)
+        # Later records are too late to be copies of any in earlier batches, and pending ones were checked against them.
+        remembered_until = progress.settled_before + hold_millis + memory_millis
+        in_reach = [hour for hour in hours if hour <= remembered_until]
+        known = (
+            memory.read_around(in_reach, memory_millis)
+            .where(F.col("batch_id") < batch_id)
+            .join(marks_in(in_reach).select("fingerprint").distinct(), "fingerprint", "left_semi")
+            .withColumn("settled", arrival <= progress.settled_before)
+        )
+        kept = drop_resent(log.pending_before(batch_id).unionByName(batch), known, memory_seconds, marks_in(hours))
         log.append(batch_id, kept, pending=arrival > progress.settled)
 
     job.add_query("records", records, on_batch)
