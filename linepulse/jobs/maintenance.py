@@ -19,16 +19,20 @@ from linepulse.sources.folders import Folder
 from linepulse.sources.history import History
 from linepulse.sources.scratch import materialize
 from linepulse.sources.sinks import SnapshotTable
-from linepulse.sources.stores import RESULT_TABLES, SESSIONS_TABLE, ResultStore, fitting_rows, refused_rows
+from linepulse.sources.stores import RESULT_TABLES, SESSIONS_TABLE, ResultStore, Screening, fitting_rows, refused_rows
 
 
 def load_result_tables(store: ResultStore, contents: Mapping[str, DataFrame], quarantine: Folder) -> None:
     """Create the result tables if absent and fill the named ones. Rows that do not fit are refused, never cut."""
 
     def load(table: str) -> None:
-        refused = refused_rows(contents[table])
-        SnapshotTable(quarantine / table, refused.schema).replace(refused)
-        store.replace(table, fitting_rows(contents[table]))
+        screening = Screening(contents[table])
+
+        def set_aside() -> None:
+            refused = screening.refused()
+            SnapshotTable(quarantine / table, refused.schema).replace(refused)
+
+        store.replace(table, screening.fitting, before_commit=set_aside)
 
     store.create()
     side_by_side(quarantine.spark, *(partial(load, table) for table in contents))

@@ -51,6 +51,10 @@ class SnapshotTable:
         _check_sequence(self.folder, "version", batch_id)
         return self._read(self.folder / f"version={batch_id - 1}" if batch_id else None, self.schema)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the content after a stream's batch is stored already."""
+        return (self.folder / f"version={batch_id}").exists()
+
     def write_batch(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the content after a stream's batch and return it."""
         return self._read(self._publish(batch_id, rows.write.format(self._format).save), self.schema)

@@ -22,6 +22,7 @@ from linepulse.settings import DEFAULTS, Settings, SettingsError
 from linepulse.sources.folders import Folder
 from linepulse.sources.history import History
 from linepulse.sources.sinks import SnapshotTable, read_folder
+from linepulse.sources.tally import Tally
 
 STATISTICS_TABLE = "cdrstats"
 SESSIONS_TABLE = "sessions"
@@ -54,6 +55,20 @@ def refused_rows(rows: DataFrame) -> DataFrame:
     return with_refusal(rows).where(present("reason"))
 
 
+class Screening:
+    """Rows on their way into a result table. Writing the ``fitting`` ones shows whether there are any others."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._any_refused = Tally(with_refusal(rows), F.max(present("reason")))
+        self.fitting = fitting_rows(self._any_refused.rows)
+
+    def refused(self) -> DataFrame:
+        """The others with their ``reason``, after that write. If it met none, the rows are not computed again."""
+        refused = refused_rows(self._rows)
+        return refused.limit(0) if self._any_refused.figures() == [False] else refused
+
+
 class ResultStore(ABC):
     """Where the statistics and the session snapshot live. A write that fails raises, and may be repeated."""
 
@@ -82,8 +97,11 @@ class ResultStore(ABC):
         return rows if since_millis is None else rows.where(F.col("time_millis") > since_millis)
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content, even if there are none."""
+    def replace(self, table: str, rows: DataFrame, before_commit: Callable[[], object] = lambda: None) -> None:
+        """Make ``rows`` the table's whole content, even if there are none.
+
+        ``before_commit`` runs when they are written but not yet shown. If it fails, the table stays as it was.
+        """
 
     @abstractmethod
     def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:
@@ -141,12 +159,17 @@ class FolderStore(ResultStore):
             self._tables[name].replace_with(lambda path: Folder(self._spark, path).create())
             self._tables[name].retire_outdated()
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, before_commit: Callable[[], object] = lambda: None) -> None:
+        def fill(version: Folder) -> None:
+            if table == STATISTICS_TABLE:
+                self._upsert(version, rows)
+            else:
+                self._as_stored(table, rows).write.parquet(version.path)
+            before_commit()
+
+        self._new_version(table, fill)
         if table == STATISTICS_TABLE:
-            self._new_version(table, lambda version: self._upsert(version, rows))
             self._tables[table].retire_outdated()
-        else:
-            self._new_version(table, lambda version: self._as_stored(table, rows).write.parquet(version.path))
 
     def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:
         is_pending = F.col(self._names[STATISTICS_TABLE]["time_millis"]) > settled_millis
@@ -224,8 +247,9 @@ class DatabaseStore(ResultStore):
         for name in filter(self.exists, [*RESULT_TABLES, self._PENDING]):
             self._execute(f"DROP TABLE {name}")
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, before_commit: Callable[[], object] = lambda: None) -> None:
         with self._staged(table, rows) as staging:
+            before_commit()
             self._execute(f"DELETE FROM {table}", self._insertion(table, staging))
 
     def append_statistics(self, writer: str, batch_id: int, rows: DataFrame, settled_millis: int) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linepulse.sources.history import History
 from linepulse.sources.sinks import BatchLog, SnapshotTable
+from linepulse.sources.tally import Tally
 
 _NEVER = -(2**62)
 
@@ -61,14 +62,20 @@ class Carry:
             settled_before = self._last.settled
         else:
             settled_before = self._measure(previous, batch_id - 1, _NEVER).settled
-        rows = self._table.write_batch(batch_id, merge(previous, settled_before))
-        self._last = self._measure(rows, batch_id, settled_before)
+        # A repeated batch keeps the rows of its first attempt, so it has to measure those.
+        repeated = self._table.has_batch(batch_id)
+        merged = Tally(merge(previous, settled_before), *self._newest_times(settled_before))
+        rows = self._table.write_batch(batch_id, merged.rows)
+        self._last = self._measure(rows, batch_id, settled_before, None if repeated else merged.figures())
         return rows, self._last
 
-    def _measure(self, rows: DataFrame, batch_id: int, settled_before: int) -> Progress:
-        time = F.col("time_millis")
-        unsettled = rows.where(time > settled_before)
-        [(newest, tick)] = unsettled.agg(F.max(time), F.max(F.when(self._is_tick, time))).collect()
+    def _newest_times(self, settled_before: int) -> list[Column]:
+        """Aggregates for the newest unsettled row and the newest unsettled tick."""
+        time = F.when(F.col("time_millis") > settled_before, F.col("time_millis"))
+        return [F.max(time), F.max(F.when(self._is_tick, time))]
+
+    def _measure(self, rows: DataFrame, batch_id: int, settled_before: int, tallied: list | None = None) -> Progress:
+        newest, tick = tallied or rows.agg(*self._newest_times(settled_before)).first()
         if newest is None:
             return Progress(batch_id, settled_before, settled_before, settled_before)
         settled = newest - self._hold_millis

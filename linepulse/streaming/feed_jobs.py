@@ -6,7 +6,8 @@ appear when the interval is over. Without it they appear at once, and stay pendi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,7 @@ from linepulse.schemas import ELEMENT
 from linepulse.session import side_by_side
 from linepulse.settings import DEFAULTS, Settings
 from linepulse.sources.folders import Folder
-from linepulse.sources.stores import (
-    RESULT_TABLES,
-    SESSIONS_TABLE,
-    STATISTICS_TABLE,
-    ResultStore,
-    fitting_rows,
-    refused_rows,
-)
+from linepulse.sources.stores import RESULT_TABLES, SESSIONS_TABLE, STATISTICS_TABLE, ResultStore, Screening
 from linepulse.streaming.carry import Progress
 from linepulse.streaming.job import LiveJob, Step
 from linepulse.streaming.tracking import Arrivals, track_counters, track_sessions
@@ -159,25 +153,36 @@ def _keep_statistics(arrivals: Arrivals, store: ResultStore) -> Step:
         rows = progress.unpublished(health.health_measures(counters, job.settings))
         if job.settings.apply_thresholds:
             rows = rows.where(health.is_alert(job.settings))
-        store.append_statistics(job.identity(), progress.batch_id, storable(rows, progress), progress.settled)
+        with storable(rows, progress) as fitting:
+            store.append_statistics(job.identity(), progress.batch_id, fitting, progress.settled)
 
     return track_counters(arrivals, publish)
 
 
 def _keep_snapshot(arrivals: Arrivals, store: ResultStore) -> Step:
     storable = _storable(arrivals.job, store, SESSIONS_TABLE)
-    return track_sessions(arrivals, lambda rows, progress: store.replace(SESSIONS_TABLE, storable(rows, progress)))
 
+    def publish(rows: DataFrame, progress: Progress) -> None:
+        with storable(rows, progress) as fitting:
+            store.replace(SESSIONS_TABLE, fitting)
 
-def _storable(job: LiveJob, store: ResultStore, table: str) -> Callable[[DataFrame, Progress], DataFrame]:
-    """A filter that logs the rows that do not fit the store; in a database, one would fail its batch for ever."""
+    return track_sessions(arrivals, publish)
+
+
+def _storable(job: LiveJob, store: ResultStore, table: str) -> Callable[[DataFrame, Progress], AbstractContextManager]:
+    """A context for writing the rows that fit the store, which then logs the others.
+
+    In a database, one of those would fail its batch for ever.
+    """
     if not store.limits_width:
-        return lambda rows, _: rows
+        return lambda rows, _: nullcontext(rows)
     refused = job.add_log(f"refused_{table}", f"{RESULT_TABLES[table]}, reason string")
 
-    def set_aside(rows: DataFrame, progress: Progress) -> DataFrame:
-        progress.append(refused, refused_rows(rows))
-        return fitting_rows(rows)
+    @contextmanager
+    def set_aside(rows: DataFrame, progress: Progress) -> Iterator[DataFrame]:
+        screening = Screening(rows)
+        yield screening.fitting
+        progress.append(refused, screening.refused())
 
     return set_aside
 

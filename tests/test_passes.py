@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark import Accumulator
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse import schemas
+from linepulse.jobs import maintenance
 from linepulse.operators.copies import drop_resent, fingerprint
-from linepulse.sources.feed import follow_records
-from linepulse.streaming import flood_jobs
+from linepulse.settings import Settings
+from linepulse.sources.feed import follow_lines, follow_records
+from linepulse.sources.sinks import BatchLog, SnapshotTable
+from linepulse.sources.stores import SESSIONS_TABLE, STATISTICS_TABLE, FolderStore
+from linepulse.streaming import feed_jobs, flood_jobs
+from linepulse.streaming.carry import Carry
 from tests.compare import assert_rows
-from tests.rows import START_MILLIS, Inbox, frame, millis, record
+from tests.explain import plan_of
+from tests.rows import START_MILLIS, Inbox, frame, line, millis, record
 
 
 @pytest.fixture
@@ -32,6 +41,10 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), reads
 
 
+def fail(*_, **__):
+    raise OSError("storage is down")
+
+
 def deduplicated(inbox, folder, *files: list[dict]) -> DataFrame:
     """What is kept of the files, with a restart after each."""
     for records in files:
@@ -73,3 +86,82 @@ def test_a_flood_is_found_in_the_marks_and_spread_over_tasks(spark, uncoalesced)
     kept = drop_resent(flood, marks.limit(0).withColumn("settled", F.lit(False)), 1, marks)
     sizes = kept.select(F.spark_partition_id()).toPandas().value_counts().to_list()
     assert sum(sizes) == 1500 and len(sizes) >= 5 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_load_that_refuses_nothing_reads_its_rows_once_and_empties_the_quarantine(spark, folder):
+    store, quarantine = FolderStore(folder / "store"), SnapshotTable(folder / STATISTICS_TABLE, "reason string")
+    quarantine.replace(frame(spark, "reason string", [("bras is too long",)]))
+    fitting = [(1, "b", "b/1", 0.5, None, 1.0, 0.0)] * 2 + [(None,) * 7]
+    rows, reads = counting_reads(frame(spark, schemas.STATISTICS, fitting))
+    maintenance.load_result_tables(store, {STATISTICS_TABLE: rows}, folder)
+    assert_rows(store.read(STATISTICS_TABLE), fitting)
+    assert_rows(quarantine.read(), [])
+    assert reads.value == len(fitting)
+
+
+@pytest.mark.parametrize(("fitting", "refused"), [(0, 0), (0, 2), (1, 2)])
+def test_a_table_that_is_loaded_from_itself_loses_no_refused_row(spark, store, folder, fitting, refused):
+    rows = frame(spark, schemas.STATISTICS, [(1, "b", "b/1")] * fitting + [(2, "b", "b/2")] * refused)
+    store.create()
+    store.replace(STATISTICS_TABLE, rows)
+    spoilt = store.read(STATISTICS_TABLE).withColumn("cdr_rate", F.when(F.col("time_millis") == 2, math.nan))
+    maintenance.load_result_tables(store, {STATISTICS_TABLE: spoilt}, folder)
+    assert_rows(store.read(STATISTICS_TABLE).select("time_millis"), [(1,)] * fitting)
+    assert_rows(SnapshotTable(folder / STATISTICS_TABLE, "time_millis bigint").read(), [(2,)] * refused)
+
+
+def test_a_load_changes_nothing_if_its_quarantine_cannot_be_written(spark, store, folder, monkeypatch):
+    monkeypatch.setattr(SnapshotTable, "replace", fail)
+    rows = frame(spark, schemas.STATISTICS, [(1, "b", "b/1"), (1, "b" * 21, "b/1")])
+    with pytest.raises(OSError, match="storage is down"):
+        maintenance.load_result_tables(store, {STATISTICS_TABLE: rows}, folder)
+    assert_rows(store.read(STATISTICS_TABLE), [])
+
+
+def test_a_batch_computes_its_results_again_only_if_some_are_refused(inbox, folder, monkeypatch):
+    append, rescanned = BatchLog.append, []
+
+    def watched(log, batch_id, rows, **options):
+        if "/refused_" in log.folder.path and "FileScan" in plan_of(rows):
+            rescanned.append(batch_id)
+        append(log, batch_id, rows, **options)
+
+    monkeypatch.setattr(BatchLog, "append", watched)
+    inbox.drop_lines(0, [line()])
+    inbox.drop_lines(1, [line(session_id="s2", bras="x" * 21)])
+    store = FolderStore(folder, Settings(strict_columns=True))
+    job = feed_jobs.health_job(follow_lines(inbox, files_per_batch=1), store, folder)
+    job.catch_up()
+    for table in (STATISTICS_TABLE, SESSIONS_TABLE):
+        assert_rows(store.read(table).select("bras"), [("10.0.0.4",)])
+        assert_rows(job.read(f"refused_{table}").select("bras"), [("x" * 21,)])
+    assert rescanned == [1, 1]
+
+
+def test_refused_rows_that_could_not_be_logged_are_logged_on_restart(inbox, store, folder, monkeypatch):
+    store.limits_width = True
+    inbox.drop_lines(0, [line(), line(bras="x" * 21)])
+    job = feed_jobs.statistics_job(follow_lines(inbox), store, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr(job.outputs["refused_cdrstats"], "append", fail)
+        job.catch_up()
+    job.catch_up()
+    assert_rows(store.read(STATISTICS_TABLE).select("bras"), [("10.0.0.4",)])
+    assert_rows(job.read("refused_cdrstats").select("bras"), [("x" * 21,)])
+
+
+def test_carried_rows_are_read_back_for_their_progress_only_when_a_batch_is_repeated(spark, folder, monkeypatch):
+    table, reads = SnapshotTable(folder, "time_millis bigint"), []
+
+    def write_batch(batch_id, rows):
+        stored, counter = counting_reads(SnapshotTable.write_batch(table, batch_id, rows))
+        reads.append(counter)
+        return stored
+
+    def advance(*times: int | None) -> tuple[int, int]:
+        _, progress = Carry(table, 10).advance(0, lambda *_: frame(spark, table.schema, zip(times)))
+        return progress.settled, progress.current
+
+    monkeypatch.setattr(table, "write_batch", write_batch)
+    assert advance(None, 50, 50, 20) == advance(99) == (40, 50)
+    assert [counter.value for counter in reads] == [0, 4]
