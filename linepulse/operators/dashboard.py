@@ -52,12 +52,16 @@ def topology_tree(snapshot: DataFrame) -> DataFrame:
     return leaves.union(servers).union(root)
 
 
-def dslam_index(statistics: DataFrame) -> DataFrame:
-    """Dense ids from 0 for all access nodes, in text order of their least access server and their name."""
+def dslam_index(statistics: DataFrame, *details: str) -> DataFrame:
+    """Dense ids from 0 for all access nodes, in text order of their least access server and their name.
+
+    ``details`` names further columns to keep, each of which has one value per node.
+    """
     # ``min`` of a text would sort every row of the table, whereas ``distinct`` only hashes them.
     rank = F.row_number().over(Window.partitionBy("dslam").orderBy("bras"))
-    nodes = statistics.select(*ELEMENT).distinct().withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
-    return numbered(nodes, ELEMENT, "dslam_id", first=0).select("dslam", "dslam_id", "bras")
+    elements = statistics.select(*ELEMENT, *details).distinct()
+    nodes = elements.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    return numbered(nodes, ELEMENT, "dslam_id", first=0).select("dslam", "dslam_id", "bras", *details)
 
 
 def change_band(four_bands: bool = False) -> Column:
@@ -118,16 +122,21 @@ def data_freshness(statistics: DataFrame, now_millis: int) -> DataFrame:
 
 
 def node_overview(statistics: DataFrame, snapshot: DataFrame, now_millis: int | None = None) -> DataFrame:
-    """A row per access node: its id, its ``points`` and their age, its events in each of four bands, its sessions."""
-    band = change_band(four_bands=True)
-    nodes = statistics.groupBy("dslam").agg(
+    """A row per access node: its id, its ``points`` and their age, its events in each of four bands, its sessions.
+
+    The statistics are read once; the ids and the newest time come from their totals.
+    """
+    band, node = change_band(four_bands=True), Window.partitionBy("dslam")
+    elements = statistics.groupBy(*ELEMENT).agg(
         F.count("*").alias("points"),
         F.max("time_millis").alias("time_millis"),
         *(F.count_if(band == value).alias(name) for name, value in BANDS.items()),
     )
+    totals = {name: F.sum(name).over(node) for name in ("points", *BANDS)}
+    totals["time_millis"] = F.max("time_millis").over(node)
+    nodes = dslam_index(elements.withColumns(totals), *totals)
     return (
-        with_age(nodes, statistics, now_millis)
-        .join(dslam_index(statistics), "dslam")
+        with_age(nodes.where(present("dslam")), nodes, now_millis)
         .join(session_totals(snapshot, "dslam"), "dslam", "left")
         .select("dslam", "dslam_id", "points", "seconds_ago", *BANDS, F.zeroifnull("sessions").alias("sessions"))
     )

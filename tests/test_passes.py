@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.jobs import maintenance
+from linepulse.operators import dashboard
 from linepulse.operators.copies import drop_resent, fingerprint
 from linepulse.settings import Settings
 from linepulse.sources.feed import follow_lines, follow_records
@@ -165,3 +166,21 @@ def test_carried_rows_are_read_back_for_their_progress_only_when_a_batch_is_repe
     monkeypatch.setattr(table, "write_batch", write_batch)
     assert advance(None, 50, 50, 20) == advance(99) == (40, 50)
     assert [counter.value for counter in reads] == [0, 4]
+
+
+def test_the_overview_reads_the_statistics_once(spark):
+    rows = [(1000, "a", "a/1", 1, -0.9), (3000, "a", "a/1", 1, 0.3), (9000, "a", "a/2", 1, 0)]
+    statistics, reads = counting_reads(frame(spark, schemas.STATISTICS, rows))
+    overview = dashboard.node_overview(statistics, frame(spark, schemas.SESSION_COUNTS, [(9000, "a", "a/1", 7)]))
+    assert_rows(overview, [("a/1", 0, 2, 6, 1, 0, 1, 0, 7), ("a/2", 1, 1, 0, 0, 0, 0, 0, 0)])
+    assert reads.value == len(rows)
+
+
+def test_the_overview_of_nulls_repeats_a_node_under_several_servers_and_no_rows(spark):
+    shared = [(1000, "z", "x", 1, 0.9)] * 2 + [(2000, None, "x", 1, math.nan), (None, "b", "x", 1, -0.3)]
+    statistics = frame(spark, schemas.STATISTICS, [*shared, (9000, "a", None), (None, "a", "y")])
+    snapshot = frame(spark, schemas.SESSION_COUNTS, [(1, "z", "x", 2), (1, "b", "x", 3), (1, "a", None, 4)])
+    wanted = [("x", 0, 4, 7, 0, 1, 0, 2, 5), ("y", 2, 1, None, 0, 0, 0, 0, 0)]
+    assert_rows(dashboard.node_overview(statistics, snapshot), wanted)
+    assert_rows(dashboard.node_overview(statistics, snapshot, 5000).select("seconds_ago"), [(3,), (None,)])
+    assert_rows(dashboard.node_overview(statistics.limit(0), snapshot), [])
